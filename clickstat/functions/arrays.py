@@ -1,0 +1,97 @@
+"""Expressions that treat many columns as one array.
+
+A click log is wide. Writing one expression per column gives generated methods that are too large
+for the JVM to compile, so operators pack the columns into an array and loop over it instead.
+"""
+
+from __future__ import annotations
+
+import json
+import zlib
+from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """A list, possibly nested, as one literal; Catalyst folds it before the query runs."""
+    return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})
+
+
+def name_at(names: Sequence[str], ordinal: str = "ordinal") -> Column:
+    """The element of ``names`` that the zero-based column ``ordinal`` points to."""
+    return constant(list(names), "array<string>")[F.col(ordinal)]
+
+
+def nan_as_null(rows: DataFrame, columns: Sequence[str]) -> list[str]:
+    """SQL text for each of ``columns``, in which a missing value is always null, never NaN."""
+    floating = {name for name, kind in rows.dtypes if kind in ("float", "double")}
+    return [f"nanvl({quoted(c)}, NULL)" if c in floating else quoted(c) for c in columns]
+
+
+def column_array(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """Columns of one kind, all numbers or all strings, as an array with nulls where missing."""
+    return F.expr(f"array({', '.join(nan_as_null(rows, columns))})")
+
+
+def missing_flags(rows: DataFrame, columns: Sequence[str]) -> Column:
+    """An array with 1 for each of ``columns`` that is null or NaN, and 0 for the others."""
+    flags = ", ".join(f"int({cell} IS NULL)" for cell in nan_as_null(rows, columns))
+    return F.expr(f"CAST(array({flags}) AS array<int>)")
+
+
+def array_total(values: Column, start: int | float = 0) -> Column:
+    """``start`` plus the elements of an array of the same type."""
+    return F.aggregate(values, F.lit(start), lambda total, value: total + value)
+
+
+def take(table: Sequence[Any], element_type: str, codes: Column) -> Column:
+    """Replace every element of the array ``codes`` by the entry of ``table`` at that index."""
+    entries = constant(list(table), f"array<{element_type}>")
+    return F.transform(codes, lambda code: entries[code])
+
+
+class TokenCodes(NamedTuple):
+    """The integer that stands for each value of one categorical column."""
+
+    known: Mapping[str, int]
+    other: int
+    null: int
+
+
+def token_codes(tokens: Column, columns: Sequence[TokenCodes]) -> Column:
+    """Translate an array with one token per column into the array of their codes.
+
+    Spark searches a literal map or array from its start. The known tokens are therefore grouped
+    by checksum, which makes a lookup cost the same for three tokens as for three thousand.
+    """
+    width = 2 * max((len(column.known) for column in columns), default=0) + 1
+    names: list[list[str]] = []
+    codes: list[list[int]] = []
+    for column in columns:
+        first = len(names)
+        names += [[] for _ in range(width + 1)]
+        codes += [[column.other] for _ in range(width)] + [[column.null]]
+        for token, code in column.known.items():
+            group = first + zlib.crc32(token.encode()) % width
+            names[group].append(token)
+            codes[group].append(code)
+    names_by_group = constant(names, "array<array<string>>")
+    codes_by_group = constant(codes, "array<array<int>>")
+
+    def group_of(token: Column, ordinal: Column) -> Column:
+        return ordinal * (width + 1) + F.coalesce(F.crc32(token) % width, F.lit(width))
+
+    def code_of(token: Column, group: Column) -> Column:
+        place = F.array_position(names_by_group[group], token)
+        return codes_by_group[group][F.coalesce(place, F.lit(0))]
+
+    tokens = tokens.cast("array<string>")
+    return F.zip_with(tokens, F.transform(tokens, group_of), code_of)

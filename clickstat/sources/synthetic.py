@@ -1,0 +1,52 @@
+"""Examples with a planted linear rule, for checking that training finds a known answer."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from clickstat.functions.hashing import DEFAULT_SEED, hash_normal, hash_uniform
+from clickstat.functions.logistic import signed_prediction
+from clickstat.roles import SIGNED_EXAMPLES, ColumnRoles
+
+# The default rule: weights of the bias, i0, i1, c0 and c1, and the noise added to the score.
+PLANTED_WEIGHTS = (8, -3, -1, 3, 8)
+NOISE_MEAN = 5
+NOISE_DEVIATION = 1
+
+
+def plant_labels(
+    rows: DataFrame,
+    roles: ColumnRoles = SIGNED_EXAMPLES,
+    weights: Sequence[float] = PLANTED_WEIGHTS,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Set each row's label to the sign of a noisy linear score of its numeric features."""
+    bias, *slopes = map(float, weights)
+    score = NOISE_DEVIATION * hash_normal(F.col(roles.key), f"{seed}:noise") + (NOISE_MEAN + bias)
+    for name, slope in zip(roles.numeric, slopes, strict=True):
+        score += F.col(name) * slope
+    return rows.withColumn(roles.label, signed_prediction(score).cast("bigint"))
+
+
+def synthetic_examples(
+    keys: DataFrame, weights: Sequence[float] = PLANTED_WEIGHTS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """One signed example per row of the one-column table ``keys``, such as ``spark.range(n)``.
+
+    The counters are uniform on 0..9, and ``c0`` and ``c1`` indicate the sides of a fair coin.
+    A key always gives the same example, however the table is partitioned.
+    """
+    roles = SIGNED_EXAMPLES
+
+    def draw(name: str, values: int) -> Column:
+        return F.floor(hash_uniform(F.col(roles.key), f"{seed}:{name}") * values)
+
+    features = (
+        keys.toDF(roles.key)
+        .withColumns({"i0": draw("i0", 10), "i1": draw("i1", 10), "c0": draw("c0", 2)})
+        .withColumn("c1", 1 - F.col("c0"))
+    )
+    return plant_labels(features, roles, weights, seed).select(roles.key, *roles.columns)

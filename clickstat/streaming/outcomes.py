@@ -1,0 +1,131 @@
+"""Streams that bring impressions together with the reports about them, in either order."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clickstat.functions.timestamps import day_of
+from clickstat.operators.evaluation import confusion_counts
+from clickstat.operators.joins import with_keys_in
+from clickstat.operators.labels import (
+    ATTRIBUTION_SECONDS,
+    attribute_clicks,
+    is_usable_report,
+    verdict,
+)
+from clickstat.operators.ordering import top_per_group
+from clickstat.operators.scoring import score_with, with_predictions
+from clickstat.operators.terms import Model
+from clickstat.roles import CLICK_LOG, ColumnRoles
+from clickstat.runtime import persisted
+from clickstat.sources.versions import Version
+from clickstat.streaming.job import RevisingJob
+
+_KEY = "impression_id"
+
+
+def _days_around(days: Iterable[str], offsets: range) -> set[str]:
+    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}
+
+
+class ClickAttribution(RevisingJob):
+    """Labels each impression by whether a click was reported within a window after it was shown.
+
+    An impression is written at once, and again whenever a later click concerns it. Spark's own
+    stream join would hold back non-clicks until a watermark passes, and then drop late clicks. Here
+    both sides wait in tables partitioned by day instead, and since a click lies close in time to
+    its impression, a batch reads only the days next to its own rows.
+    """
+
+    output_mode = "append"
+    table = "labelled"
+
+    def __init__(
+        self,
+        feed: DataFrame,
+        reports: DataFrame,
+        output: str,
+        window_seconds: int = ATTRIBUTION_SECONDS,
+        roles: ColumnRoles = CLICK_LOG,
+    ) -> None:
+        self._impression_columns = [_KEY, "shown_at", *roles.features]
+        self._click_columns = [_KEY, "report_id", "reported_at"]
+        self._window_seconds = window_seconds
+        shown = feed.where("shown_at IS NOT NULL").select(*self._impression_columns)
+        clicks = reports.where(f"label = 1 AND {_KEY} IS NOT NULL").select(*self._click_columns)
+        super().__init__(shown.unionByName(clicks, allowMissingColumns=True), output)
+
+    def _revise(self, batch: DataFrame, version: Version) -> None:
+        reach = math.ceil(timedelta(seconds=self._window_seconds) / timedelta(days=1))
+        with persisted(batch):
+            new_clicks = batch.where("report_id IS NOT NULL").select(*self._click_columns)
+            click_days = version.write_days("clicks", new_clicks, day_of("reported_at"), append=True)
+
+            touched = batch.where("report_id IS NULL").select(*self._impression_columns)
+            days = {str(day) for (day,) in touched.select(day_of("shown_at")).distinct().collect()}
+            if self.table in version.tables:
+                clicked_days = _days_around(click_days, range(-reach, 1))
+                earlier = version.read(self.table, clicked_days).select(*self._impression_columns)
+                touched = touched.unionByName(with_keys_in(earlier, new_clicks, _KEY))
+                days |= clicked_days
+
+            clicks = version.read("clicks", _days_around(days, range(reach + 1)))
+            with persisted(touched.distinct()) as impressions:
+                labelled = attribute_clicks(impressions, clicks, self._window_seconds)
+                version.write_days(self.table, labelled, day_of("shown_at"), append=True)
+
+    def result(self) -> DataFrame:
+        """The current row of every impression: its features, label and clicks."""
+        written = super().result()
+        return top_per_group(written, [_KEY], [F.desc("click_reports")], 1).drop("place")
+
+
+class ModelMonitor(RevisingJob):
+    """Keeps a model's confusion counts and loss per day of ``shown_at``, as labels come and change.
+
+    Both streams feed one aggregation whose state is an impression's margin and its latest report.
+    That is a join in which replays change nothing and a much-reported impression stays one row.
+    Changed impressions are logged by day, and only their days are counted again.
+    """
+
+    output_mode = "update"
+    table = "days"
+
+    def __init__(
+        self,
+        feed: DataFrame,
+        reports: DataFrame,
+        model: Model,
+        output: str,
+        roles: ColumnRoles = CLICK_LOG,
+    ) -> None:
+        scored = score_with(feed.where("shown_at IS NOT NULL"), [model], roles)
+        shown = scored.select(_KEY, day_of("shown_at").alias("shown_day"), "margin")
+        reported = reports.where(is_usable_report()).select(_KEY, verdict().alias("verdict"))
+        events = shown.unionByName(reported, allowMissingColumns=True)
+        super().__init__(self._per_impression(events), output)
+
+    @staticmethod
+    def _per_impression(events: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("shown_day", "margin", "verdict"))
+        return events.groupBy(_KEY).agg(*latest)
+
+    def _revise(self, batch: DataFrame, version: Version) -> None:
+        day = F.col("shown_day")
+        changed_days = version.write_days("outcomes", batch.where(day.isNotNull()), day, append=True)
+        current = self._per_impression(version.read("outcomes", changed_days))
+        figures = (
+            with_predictions(current, "verdict.label")
+            .groupBy(day)
+            .agg(
+                F.count_if(F.col("verdict").isNull()).alias("pending_rows"),
+                *confusion_counts(),
+                F.avg("loss").alias("mean_loss"),
+            )
+        )
+        version.write_days(self.table, figures, day)
