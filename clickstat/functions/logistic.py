@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickstat.functions.wide import double_sql, quoted, total_of
+
 DECISION_THRESHOLD = 0.5
 MARGIN_DECIMALS = 9
 
@@ -19,6 +23,12 @@ def click_sign(label: Column) -> Column:
     return F.when(label == 1, 1).when(label == 0, -1)
 
 
+def linear_margin(vector: str, weights: Sequence[float]) -> Column:
+    """The margin of the array column ``vector``; ``weights`` has the bias first."""
+    bias, *slopes = map(double_sql, weights)
+    return total_of([bias, *(f"{quoted(vector)}[{i}] * {slope}" for i, slope in enumerate(slopes))])
+
+
 def probability(margin: Column) -> Column:
     """The click probability. Extreme margins give 0 or 1, never NaN."""
     return 1 / (1 + F.exp(-margin))

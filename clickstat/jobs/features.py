@@ -9,6 +9,7 @@ from clickstat.operators.fitting import KEEP_COUNT, fit_encoding
 from clickstat.operators.sparse import indicator_entries, numbered_vocabulary, with_positions
 from clickstat.operators.split import is_training
 from clickstat.roles import ColumnRoles
+from clickstat.runtime import on_all_cores
 from clickstat.sources.models import save_encoding
 from clickstat.sources.tables import write_table
 
@@ -23,7 +24,7 @@ def build_feature_table(
     """
     encoding = fit_encoding(rows.where(is_training()), roles, keep_count)
     save_encoding(rows.sparkSession, encoding, output)
-    vectors = encoding.encode(rows).select(roles.key, "split", roles.label, "features")
+    vectors = encoding.encode(on_all_cores(rows)).select(roles.key, "split", roles.label, "features")
     return write_table(vectors, f"{output}/vectors", partition_by=["split"])
 
 

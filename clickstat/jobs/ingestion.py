@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.roles import CLICK_LOG, ColumnRoles
-from clickstat.runtime import run_together
+from clickstat.runtime import on_all_cores, run_together
 from clickstat.sources.click_log import (
     ACCEPTED,
     LINE_CLASSES,
@@ -31,7 +31,7 @@ def validate_log(lines: DataFrame, output: str, roles: ColumnRoles = CLICK_LOG)
     others go unchanged to ``quarantine``, with their file name and class. The counts are taken
     from these two tables, so they account for exactly what was written.
     """
-    classified = classify_lines(lines.select("file_name", "line"), roles)
+    classified = classify_lines(on_all_cores(lines.select("file_name", "line")), roles)
     is_accepted = F.col("line_class") == ACCEPTED
     typed = parse_lines(classified.where(is_accepted), roles, keep=["file_name"])
     accepted, quarantined = run_together(

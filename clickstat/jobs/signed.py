@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
-from clickstat.functions.arrays import array_total, constant
 from clickstat.learning.descent import DescentSettings, Run, descend
 from clickstat.learning.design import TRAIN_PART, open_design
 from clickstat.operators.encoding import Encoding
@@ -55,13 +54,12 @@ def predict_signed(
     rows: DataFrame, weights: DataFrame, roles: ColumnRoles = SIGNED_EXAMPLES
 ) -> DataFrame:
     """Standardise a table on its own moments, and classify each row under (slot, weight) rows."""
-    bias, *slopes = load_start_weights(weights, 1 + len(roles.numeric)).tolist()
-    effects = F.zip_with("features", constant(slopes, "array<double>"), lambda x, w: x * w)
+    slot_weights = load_start_weights(weights, 1 + len(roles.numeric))
     margin = F.col("margin")
     return (
         fit_scaling(rows, roles)
         .encode(rows)
-        .withColumn("margin", array_total(effects, bias))
+        .withColumn("margin", logistic.linear_margin("features", slot_weights))
         .select(
             roles.key,
             *(F.col("features")[i].alias(f"x_{name}") for i, name in enumerate(roles.numeric)),

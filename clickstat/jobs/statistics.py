@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import name_at
+from clickstat.functions.wide import name_at
 from clickstat.functions.timestamps import day_of
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.roles import ColumnRoles

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from clickstat.runtime import ship_with_tasks
+from clickstat.runtime import on_all_cores, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -183,7 +183,7 @@ class PackedRows:
         self.shape = shape
         self._blocks = rows.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
         if cache:
-            self._blocks.persist()
+            self._blocks = on_all_cores(self._blocks).persist()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self._mergers = min(cores, MAX_COLLECTED_SUMS)
         self._needs_merging = True
@@ -202,7 +202,7 @@ class PackedRows:
             dealt = partial_sums.repartition(self._mergers, "sums")
             partial_sums = dealt.mapInArrow(_merge_partition, _SUM_SCHEMA)
         sums = Sums(probe)
-        for row in partial_sums.collect():
-            sums.flat += np.frombuffer(row.sums)
+        for part in partial_sums.toArrow()["sums"]:
+            sums.flat += np.frombuffer(part.as_buffer())
         self._needs_merging = sums.tasks[0] > MAX_COLLECTED_SUMS
         return sums

@@ -157,7 +157,7 @@ def open_design(
         part.alias("part"),
         sign.alias("sign"),
         basis.values(rows).alias("values"),
-        basis.levels(rows).alias("levels"),
+        basis.levels().alias("levels"),
     )
     shape = RowShape(basis.value_count, len(roles.categorical), basis.width)
     with PackedRows(examples, shape, cache) as packed:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import name_at, quoted
+from clickstat.functions.wide import name_at, quoted
 from clickstat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,16 +21,19 @@ ship_with_tasks(__name__)
 POOLING_LANES = 1024
 CORRELATION_DECIMALS = 9
 
-# The ordinals of a pair, its row count, its means, and its sums of products of deviations.
-_SUMMARY = ("a", "b", "n", "mean_a", "mean_b", "aa", "bb", "ab")
+# The ordinals of a pair and its row count; for either column an observed value, and the mean's
+# offset from it; and the sums of the products of deviations from the means.
+_SUMMARY = ("a", "b", "n", "origin_a", "origin_b", "offset_a", "offset_b", "aa", "bb", "ab")
 
 
 def _pair_moments(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     if len(x) == 0:
-        return (0.0,) * 6
-    mean_x, mean_y = x[0] + (x - x[0]).mean(), y[0] + (y - y[0]).mean()
-    x, y = x - mean_x, y - mean_y
-    return len(x), mean_x, mean_y, x @ x, y @ y, x @ y
+        return (0.0,) * 8
+    origins = x[0], y[0]
+    x, y = x - x[0], y - y[0]
+    offsets = x.mean(), y.mean()
+    x, y = x - offsets[0], y - offsets[1]
+    return len(x), *origins, *offsets, x @ x, y @ y, x @ y
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,19 +49,18 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pool(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge summaries. Deviations are taken before squaring, so large values lose no digits."""
+    """Merge summaries. Only differences are ever squared, so large values lose no digits."""
     group = Window.partitionBy(*keys)
-    for side in "ab":
-        origin = F.expr(f"max(if(n > 0, mean_{side}, NULL))").over(group)
-        summaries = summaries.withColumn(f"origin_{side}", F.coalesce(origin, F.lit(0.0)))
-        summaries = summaries.withColumn(f"d{side}", F.expr(f"mean_{side} - origin_{side}"))
+    shared = {f"shared_{x}": F.expr(f"max(if(n > 0, origin_{x}, NULL))").over(group) for x in "ab"}
+    gaps = {f"d{x}": F.expr(f"(origin_{x} - shared_{x}) + offset_{x}") for x in "ab"}
     size = "greatest(sum(n), 1)"
-    means = [f"max(origin_{x}) + sum(n * d{x}) / {size} AS mean_{x}" for x in "ab"]
-    products = [
-        f"sum({x}{y}) + (sum(n * d{x} * d{y}) - sum(n * d{x}) * sum(n * d{y}) / {size}) AS {x}{y}"
-        for x, y in ("aa", "bb", "ab")
-    ]
-    return summaries.groupBy(*keys).agg(*map(F.expr, ["sum(n) AS n", *means, *products]))
+    merged = ["sum(n) AS n"]
+    for x in "ab":
+        merged += [f"max(shared_{x}) AS origin_{x}", f"sum(n * d{x}) / {size} AS offset_{x}"]
+    for x, y in ("aa", "bb", "ab"):
+        between = f"sum(n * d{x} * d{y}) - sum(n * d{x}) * sum(n * d{y}) / {size}"
+        merged.append(f"sum({x}{y}) + ({between}) AS {x}{y}")
+    return summaries.withColumns(shared).withColumns(gaps).groupBy(*keys).agg(*map(F.expr, merged))
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -12,15 +12,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import (
-    TokenCodes,
-    array_total,
-    column_array,
+from clickstat.functions.wide import (
+    compiled_apart,
     constant,
-    missing_flags,
+    double_sql,
+    entry_sql,
+    missing_count,
+    nan_as_null,
     quoted,
-    take,
-    token_codes,
+    token_code_sql,
+    total_of,
 )
 from clickstat.operators.terms import BIAS_TERM, RARE, Term
 
@@ -84,13 +85,12 @@ class Encoding:
 
     def bucket(self, rows: DataFrame) -> DataFrame:
         """Fill the categorical features, then replace tokens that are not kept by the rare one."""
-        tokens = take([token for _, token in self._buckets()], "string", self._bucket_codes(rows))
-        places = {slots.feature: place for place, slots in enumerate(self.categorical)}
-        return rows.withColumn("_tokens", tokens).selectExpr(
-            *(
-                f"_tokens[{places[name]}] AS {quoted(name)}" if name in places else quoted(name)
-                for name in rows.columns
-            )
+        buckets = {
+            slots.feature: entry_sql(self._buckets(slots), "string", self._code_sql(slots))
+            for slots in self.categorical
+        }
+        return rows.selectExpr(
+            *(f"{buckets.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
         )
 
     def bucket_of(self, ordinal: Column, token: Column) -> Column:
@@ -107,35 +107,49 @@ class Encoding:
         deviation. A slot that is constant in training becomes 0.
         """
 
-        def slot_value(term: Term, token: str) -> float:
+        def number(slot: NumericSlot, cell: str) -> str:
+            x = f"coalesce({cell}, {double_sql(slot.fill)})"
+            if not scaled:
+                return x
+            standardised = f"({x} - {double_sql(slot.center)}) / {double_sql(slot.spread)}"
+            return standardised if slot.spread else "0D"
+
+        def indicator(term: Term, token: str) -> float:
             x = float(term.token == token)
             if not scaled:
                 return x
             return (x - term.center) / term.spread if term.spread else 0.0
 
-        blocks = [
-            [slot_value(term, token) for term in self._indicators(slots)]
-            for slots, token in self._buckets()
-        ]
-        features = F.concat(
-            constant([1.0] if bias else [], "array<double>"),
-            self._numeric_values(rows, scaled),
-            F.flatten(take(blocks, "array<double>", self._bucket_codes(rows))),
+        cells = nan_as_null(rows, [slot.feature for slot in self.numeric])
+        numbers = ["1D"] * bias + list(map(number, self.numeric, cells))
+        pieces = [f"CAST(array({', '.join(numbers)}) AS array<double>)"]
+        codes = {f"_code_{place}": slots for place, slots in enumerate(self.categorical)}
+        for code, slots in codes.items():
+            terms = self._indicators(slots)
+            by_code = [[indicator(term, token) for term in terms] for token in self._buckets(slots)]
+            pieces.append(entry_sql(by_code, "array<double>", code))
+        return (
+            rows.selectExpr("*", *(f"{self._code_sql(s)} AS {code}" for code, s in codes.items()))
+            .withColumn("features", F.expr(compiled_apart(f"concat({', '.join(pieces)})")))
+            .drop(*codes)
         )
-        return rows.withColumn("features", features)
 
     def audit(self, rows: DataFrame) -> DataFrame:
         """Add how many of a row's cells are filled, are rare, and are left without a slot."""
+
+        def is_rare(slots: CategorySlots) -> str:
+            common = {token: 0 for token in slots.kept if token != self.rare_token}
+            return token_code_sql(slots.feature, common, other=1, null=int(slots.fill not in common))
+
         features = [slot.feature for slot in (*self.numeric, *self.categorical)]
-        rare = [int(token == self.rare_token) for _, token in self._buckets()]
-        slotless = [int(token not in slots.train_rows) for slots, token in self._buckets()]
-        counts = {
-            "filled_cells": array_total(missing_flags(rows, features)),
-            "rare_cells": array_total(take(rare, "int", F.col("_codes"))),
-            "slotless_cells": array_total(take(slotless, "int", F.col("_codes"))),
-        }
-        coded = rows.withColumn("_codes", self._bucket_codes(rows))
-        return coded.withColumns(counts).drop("_codes")
+        without_rare_slot = [s for s in self.categorical if self.rare_token not in s.train_rows]
+        return rows.withColumns(
+            {
+                "filled_cells": missing_count(rows, features),
+                "rare_cells": total_of([is_rare(slots) for slots in self.categorical]),
+                "slotless_cells": total_of([is_rare(slots) for slots in without_rare_slot]),
+            }
+        )
 
     def _null_bucket(self, slots: CategorySlots) -> str:
         return slots.fill if slots.fill in slots.kept else self.rare_token
@@ -153,34 +167,11 @@ class Encoding:
             for token, count in sorted(slots.train_rows.items())
         ]
 
-    def _buckets(self) -> list[tuple[CategorySlots, str]]:
+    def _buckets(self, slots: CategorySlots) -> list[str]:
         """Everything that a cell can become; a bucket's code is its place in this list."""
-        return [
-            (slots, token)
-            for slots in self.categorical
-            for token in sorted({*slots.kept, self.rare_token})
-        ]
-
-    def _bucket_codes(self, rows: DataFrame) -> Column:
-        codes = {slots.feature: {} for slots in self.categorical}
-        for code, (slots, token) in enumerate(self._buckets()):
-            codes[slots.feature][token] = code
-        columns = [
-            TokenCodes(known, other=known[self.rare_token], null=known[self._null_bucket(slots)])
-            for slots, known in zip(self.categorical, codes.values())
-        ]
-        return token_codes(column_array(rows, list(codes)), columns)
+        return sorted({*slots.kept, self.rare_token})
 
-    def _numeric_values(self, rows: DataFrame, scaled: bool) -> Column:
-        def slot_value(value: Column, slot: Column) -> Column:
-            x = F.coalesce(value, slot["fill"])
-            if not scaled:
-                return x
-            return F.when(slot["spread"] == 0, 0.0).otherwise((x - slot["center"]) / slot["spread"])
-
-        raw = column_array(rows, [slot.feature for slot in self.numeric]).cast("array<double>")
-        slots = constant(
-            [asdict(slot) for slot in self.numeric],
-            "array<struct<fill: double, center: double, spread: double>>",
-        )
-        return F.zip_with(raw, slots, slot_value)
+    def _code_sql(self, slots: CategorySlots) -> str:
+        codes = {token: code for code, token in enumerate(self._buckets(slots))}
+        null, other = codes[self._null_bucket(slots)], codes.pop(self.rare_token)
+        return token_code_sql(slots.feature, codes, other, null)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
-from clickstat.functions.arrays import name_at
+from clickstat.functions.wide import name_at
 from clickstat.operators.ordering import numbered, running_totals
 from clickstat.operators.scoring import score_without_each_feature, with_predictions
 from clickstat.operators.terms import Model

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import column_array, constant, name_at
+from clickstat.functions.wide import column_array, constant, name_at
 from clickstat.operators.ordering import top_per_group
 from clickstat.operators.split import is_training
 from clickstat.sources.workspace import checkpointed

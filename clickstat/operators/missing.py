@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import missing_flags, name_at, nan_as_null
+from clickstat.functions.wide import name_at, nan_as_null
 from clickstat.functions.logistic import is_labelled
 from clickstat.operators.frequency import count_where
 from clickstat.roles import ColumnRoles
 
+BITS_PER_MASK = 63
+
 
 def _usable_label(roles: ColumnRoles) -> Column:
     label = F.col(roles.label)
@@ -43,10 +47,17 @@ def missing_by_feature(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
 def missing_together(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Every combination of missing features that occurs, written as one digit per feature."""
     table_rows = rows.agg(F.count("*")).scalar()
-    pattern = F.array_join(missing_flags(rows, roles.features).cast("array<string>"), "")
+    cells = nan_as_null(rows, roles.features)
+    # Rows are grouped by bit masks, and only the groups are spelled out.
+    masks, digits = [], []
+    for number, chunk in enumerate(batched(cells, BITS_PER_MASK)):
+        bits = (f"if({cell} IS NULL, {1 << bit}L, 0L)" for bit, cell in enumerate(reversed(chunk)))
+        masks.append(F.expr(f"{' | '.join(bits)} AS mask_{number}"))
+        digits.append(F.lpad(F.bin(f"mask_{number}"), len(chunk), "0"))
     return (
-        rows.groupBy(pattern.alias("null_pattern"))
+        rows.groupBy(*masks)
         .agg(F.count("*").alias("row_count"), F.avg(_usable_label(roles)).alias("click_rate"))
+        .withColumn("null_pattern", F.concat(*digits))
         .select(
             "null_pattern",
             F.regexp_count("null_pattern", F.lit("1")).alias("missing_features"),

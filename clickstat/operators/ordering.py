@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import constant
+from clickstat.functions.wide import constant
 from clickstat.sources.workspace import checkpointed
 
 RANKING_LANES = 256

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from clickstat.functions.arrays import constant, name_at, nan_as_null
+from clickstat.functions.wide import constant, name_at, nan_as_null
 from clickstat.operators.frequency import cells, count_where
 from clickstat.operators.ordering import running_totals
 from clickstat.roles import ColumnRoles

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
-from clickstat.functions.arrays import array_total, constant, name_at
+from clickstat.functions.wide import double_sql, entry_sql, name_at, quoted, total_of
 from clickstat.operators.frequency import value_counts
 from clickstat.operators.sparse import match_tokens
 from clickstat.operators.terms import BIAS, RARE, Basis, Model
@@ -22,44 +22,41 @@ from clickstat.sources.models import (
 from clickstat.sources.workspace import checkpointed
 
 
-def with_margins(rows: DataFrame, models: Sequence[Model], roles: ColumnRoles) -> DataFrame:
-    """Add ``margins``, an array with one element per model. Each token is looked up only once."""
-    basis = Basis((term for model in models for term in model.terms), roles)
+def score_with(
+    rows: DataFrame, models: Sequence[Model], roles: ColumnRoles, rare_token: str | None = RARE
+) -> DataFrame:
+    """One row per input row and model, with ``model_name`` and ``margin`` added.
+
+    This is a projection without a join or a shuffle, and works on streams too. Each token is looked
+    up once, however many models there are.
+    """
+    basis = Basis((term for model in models for term in model.terms), roles, rare_token)
 
     def margin(model: Model) -> Column:
         coefficients = basis.projection(model.terms).coefficients(model.weights)
-        effects = basis.effects(coefficients, F.col("_numbers"), F.col("_levels"))
-        return array_total(effects, float(coefficients[0]))
-
-    return (
-        rows.withColumns({"_numbers": basis.numbers(rows), "_levels": basis.levels(rows)})
-        .withColumn("margins", F.array(*map(margin, models)).cast("array<double>"))
-        .drop("_numbers", "_levels")
-    )
-
-
-def score_with(rows: DataFrame, models: Sequence[Model], roles: ColumnRoles) -> DataFrame:
-    """One row per input row and model, with ``model_name`` and ``margin`` added.
+        return total_of([double_sql(coefficients[0]), *basis.effects(rows, coefficients)])
 
-    This needs no join and no shuffle, and works on streams too.
-    """
-    each_model = F.posexplode_outer("margins").alias("_model", "margin")
+    margins = {f"_margin_{number}": margin(model) for number, model in enumerate(models)}
+    each_model = F.posexplode(F.array(*margins).cast("array<double>")).alias("_model", "margin")
     return (
-        with_margins(rows, models, roles)
-        .select(*rows.columns, each_model)
+        basis.with_codes(rows)
+        .withColumns(margins)
+        .select("*", each_model)
         .withColumn("model_name", name_at([model.name for model in models], "_model"))
-        .drop("_model")
+        .drop("_model", *margins, *basis.code_columns)
     )
 
 
-def _score_by_join(rows: DataFrame, terms: DataFrame, roles: ColumnRoles) -> DataFrame:
+def _score_by_join(
+    rows: DataFrame, terms: DataFrame, roles: ColumnRoles, rare_token: str | None
+) -> DataFrame:
     """:func:`score_with` for models whose tokens have to stay in a table.
 
     A small core model scores every token as if no term named it. The named tokens are joined to
     the cells, and add what they are worth beyond that.
     """
     is_category = F.col("feature").isin(*roles.categorical)
-    is_rare = F.col("token") == RARE
+    is_rare = (F.col("token") == F.lit(rare_token)).eqNullSafe(True)
     indicators = terms.where(is_category).withColumn(
         "slope", F.expr("if(spread = 0, 0D, weight / spread)")
     )
@@ -105,18 +102,20 @@ def score(
     terms: DataFrame,
     roles: ColumnRoles,
     model_name: str | None = None,
+    rare_token: str | None = RARE,
     max_inline_terms: int = MAX_INLINE_TERMS,
 ) -> DataFrame:
     """Add ``model_name`` and ``margin`` for one model in a table of terms, or for each of them.
 
     An unknown name raises a :class:`ValueError`. Models of any size work: beyond
     ``max_inline_terms`` they are joined to the rows, and rows with equal keys must be copies.
+    ``rare_token`` stands for all tokens without a term; with None, every token stands for itself.
     """
     try:
         models = load_models(terms, model_name, max_inline_terms)
     except ModelTooLargeError:
-        return _score_by_join(rows, select_model(terms, model_name), roles)
-    return score_with(rows, models, roles)
+        return _score_by_join(rows, select_model(terms, model_name), roles, rare_token)
+    return score_with(rows, models, roles, rare_token)
 
 
 def with_predictions(scored: DataFrame, label: str | None = None) -> DataFrame:
@@ -141,12 +140,13 @@ def score_without_each_feature(rows: DataFrame, model: Model, roles: ColumnRoles
     """
     basis = Basis(model.terms, roles)
     coefficients = basis.projection(model.terms).coefficients(model.weights)
-    effects = basis.effects(coefficients, basis.numbers(rows), basis.levels(rows))
-    if_missing = constant(basis.missing_effects(coefficients), "array<double>")
-    change = if_missing[F.col("ordinal")] - F.col("effect")
+    effects = {f"_effect_{n}": sql for n, sql in enumerate(basis.effects(rows, coefficients))}
+    if_missing = entry_sql(basis.missing_effects(coefficients), "double", "ordinal")
+    label = quoted(roles.label)
     return (
-        rows.select(roles.label, effects.alias("effects"))
-        .withColumn("margin", array_total(F.col("effects"), float(coefficients[0])))
-        .select(roles.label, "margin", F.posexplode_outer("effects").alias("ordinal", "effect"))
-        .select(roles.label, "ordinal", "margin", (F.col("margin") + change).alias("withheld"))
+        basis.with_codes(rows)
+        .selectExpr(label, *(f"{sql} AS {name}" for name, sql in effects.items()))
+        .withColumn("margin", total_of([double_sql(coefficients[0]), *effects]))
+        .selectExpr(label, "margin", f"posexplode(array({', '.join(effects)})) AS (ordinal, effect)")
+        .selectExpr(label, "ordinal", "margin", f"margin + ({if_missing} - effect) AS withheld")
     )

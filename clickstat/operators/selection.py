@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import constant
+from clickstat.functions.wide import constant
 from clickstat.functions.logistic import margin_grade
 from clickstat.operators.scoring import with_predictions
 

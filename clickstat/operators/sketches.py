@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import name_at, nan_as_null
+from clickstat.functions.wide import name_at, nan_as_null
 from clickstat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)

@@ -11,14 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import (
-    TokenCodes,
-    column_array,
-    constant,
-    missing_flags,
-    take,
-    token_codes,
-)
+from clickstat.functions.wide import double_sql, entry_sql, nan_as_null, token_code_sql
 from clickstat.roles import ColumnRoles
 
 BIAS = "bias"
@@ -54,7 +47,10 @@ class Model:
 
 @dataclass(frozen=True, eq=False)
 class Projection:
-    """The sparse matrix that turns a row's basis coordinates into the values of some terms."""
+    """The sparse matrix that turns a row's basis coordinates into the values of some terms.
+
+    Its entries are listed by ascending slot.
+    """
 
     slots: np.ndarray
     coordinates: np.ndarray
@@ -70,10 +66,21 @@ class Projection:
     def per_slot(self, sums: np.ndarray) -> np.ndarray:
         """Turn sums per coordinate, along the first axis, into sums per term."""
         result = np.zeros((self.slot_count, *sums.shape[1:]))
-        np.add.at(result, self.slots, (sums[self.coordinates].T * self.factors).T)
+        slots, firsts = np.unique(self.slots, return_index=True)
+        result[slots] = np.add.reduceat((sums[self.coordinates].T * self.factors).T, firsts)
         return result
 
 
+class _Levels(NamedTuple):
+    """A categorical feature's coordinates: ``first`` plus the code of the row's value."""
+
+    first: int
+    codes: dict[str, int]
+
+
+_NULL_CODE, _OTHER_CODE, _FIRST_TOKEN_CODE = 0, 1, 2
+
+
 class Basis:
     """Coordinates of a row of which all given terms are linear functions.
 
@@ -85,7 +92,9 @@ class Basis:
     with different encodings share one lookup per cell and, in training, one cached table.
     """
 
-    def __init__(self, terms: Iterable[Term], roles: ColumnRoles, rare_token: str = RARE) -> None:
+    def __init__(
+        self, terms: Iterable[Term], roles: ColumnRoles, rare_token: str | None = RARE
+    ) -> None:
         self.roles = roles
         self._rare_token = rare_token
         fills, tokens = defaultdict(set), defaultdict(set)
@@ -98,45 +107,64 @@ class Basis:
         self.value_count = len(roles.numeric) * (2 if self._flags_missing else 1)
 
         self.width = 1 + self.value_count
-        self._codes: dict[str, TokenCodes] = {}
+        self._levels: dict[str, _Levels] = {}
         for name in roles.categorical:
             named = sorted(tokens[name] - {None, rare_token})
-            known = {token: self.width + 2 + place for place, token in enumerate(named)}
-            self._codes[name] = TokenCodes(known, null=self.width, other=self.width + 1)
-            self.width += 2 + len(named)
+            codes = {token: code for code, token in enumerate(named, _FIRST_TOKEN_CODE)}
+            self._levels[name] = _Levels(self.width, codes)
+            self.width += _FIRST_TOKEN_CODE + len(named)
+        self.code_columns = [f"_code_{place}" for place in range(len(self._levels))]
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Look up each token once, adding the ``code_columns`` that :meth:`effects` refers to."""
+        lookups = (
+            f"{token_code_sql(name, levels.codes, _OTHER_CODE, _NULL_CODE)} AS {column}"
+            for column, (name, levels) in zip(self.code_columns, self._levels.items())
+        )
+        return rows.selectExpr("*", *lookups)
 
-    def numbers(self, rows: DataFrame) -> Column:
-        """Each numeric feature less its fill value, and null where it is missing."""
-        raw = column_array(rows, self.roles.numeric).cast("array<double>")
-        origins = constant(self._origins, "array<double>")
-        return F.zip_with(raw, origins, lambda value, origin: value - origin)
+    def _offsets(self, rows: DataFrame) -> list[str]:
+        cells = nan_as_null(rows, self.roles.numeric)
+        return [f"({cell} - {double_sql(origin)})" for cell, origin in zip(cells, self._origins)]
 
     def values(self, rows: DataFrame) -> Column:
-        """The coordinates from 1 to ``value_count``."""
-        values = F.transform(self.numbers(rows), lambda value: F.coalesce(value, F.lit(0.0)))
-        if not self._flags_missing:
-            return values
-        return F.concat(values, missing_flags(rows, self.roles.numeric).cast("array<double>"))
-
-    def levels(self, rows: DataFrame) -> Column:
-        """For each categorical feature, the one coordinate that is 1."""
-        return token_codes(column_array(rows, self.roles.categorical), list(self._codes.values()))
+        """The array of the coordinates from 1 to ``value_count``."""
+        values = [f"coalesce({offset}, 0D)" for offset in self._offsets(rows)]
+        if self._flags_missing:
+            values += [f"if({offset} IS NULL, 1D, 0D)" for offset in self._offsets(rows)]
+        return F.expr(f"CAST(array({', '.join(values)}) AS array<double>)")
+
+    def levels(self) -> Column:
+        """The array with, for each categorical feature, the one coordinate that is 1."""
+        coordinates = (
+            token_code_sql(
+                name,
+                {token: first + code for token, code in codes.items()},
+                other=first + _OTHER_CODE,
+                null=first + _NULL_CODE,
+            )
+            for name, (first, codes) in self._levels.items()
+        )
+        return F.expr(f"CAST(array({', '.join(coordinates)}) AS array<int>)")
 
     def missing_effects(self, coefficients: np.ndarray) -> list[float]:
         """What each feature adds to the margin of a row that lacks it."""
         count = len(self.roles.numeric)
         numeric = coefficients[1 + count : 1 + 2 * count] if self._flags_missing else [0] * count
-        categorical = [coefficients[codes.null] for codes in self._codes.values()]
+        categorical = [coefficients[first + _NULL_CODE] for first, _ in self._levels.values()]
         return [float(effect) for effect in (*numeric, *categorical)]
 
-    def effects(self, coefficients: np.ndarray, numbers: Column, levels: Column) -> Column:
-        """What each feature adds to ``coefficients[0]`` to give the margin of a row."""
-        slopes = constant(coefficients[1 : 1 + len(self.roles.numeric)].tolist(), "array<double>")
-        if_missing = constant(self.missing_effects(coefficients), "array<double>")
-        return F.concat(
-            F.transform(numbers, lambda value, i: F.coalesce(value * slopes[i], if_missing[i])),
-            take(coefficients.tolist(), "double", levels),
-        )
+    def effects(self, rows: DataFrame, coefficients: np.ndarray) -> list[str]:
+        """SQL text for what each feature adds to ``coefficients[0]`` to give a row's margin."""
+        numeric = zip(self._offsets(rows), coefficients[1:], self.missing_effects(coefficients))
+        effects = [
+            f"coalesce({offset} * {double_sql(slope)}, {double_sql(if_missing)})"
+            for offset, slope, if_missing in numeric
+        ]
+        for column, (first, codes) in zip(self.code_columns, self._levels.values()):
+            by_code = coefficients[first : first + _FIRST_TOKEN_CODE + len(codes)]
+            effects.append(entry_sql(by_code.tolist(), "double", column))
+        return effects
 
     def projection(self, terms: Sequence[Term]) -> Projection:
         """Express one model's terms, all of which the basis was built from, on the basis."""
@@ -164,14 +192,14 @@ class Basis:
             yield 1 + place, 1.0
             if self._flags_missing:
                 yield 1 + len(self.roles.numeric) + place, term.if_null - self._origins[place]
-        elif term.feature in self._codes:
-            codes = self._codes[term.feature]
+        elif term.feature in self._levels:
+            first, codes = self._levels[term.feature]
             yield 0, -term.center
-            yield codes.null, term.if_null
+            yield first + _NULL_CODE, term.if_null
             if term.token == self._rare_token:
-                yield codes.other, 1.0
-                for token, code in codes.known.items():
+                yield first + _OTHER_CODE, 1.0
+                for token, code in codes.items():
                     if token not in named:
-                        yield code, 1.0
+                        yield first + code, 1.0
             elif term.token is not None:
-                yield codes.known[term.token], 1.0
+                yield first + codes[term.token], 1.0

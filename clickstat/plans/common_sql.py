@@ -65,10 +65,13 @@ CONFUSION = """
 def scores(rows: str, model: str | None = None) -> str:
     """``effects`` per row, model and term, and ``scores`` per row and model, for a table."""
     return f"""
-    terms AS (
-        SELECT *, list(token) FILTER (token <> 'rare') OVER (PARTITION BY model_name, feature)
-            AS named
-        FROM model_terms WHERE {f"model_name = '{model}'" if model else "true"}),
+    terms AS (FROM model_terms WHERE {f"model_name = '{model}'" if model else "true"}),
+    named AS (
+        SELECT model_name, feature, token AS v, true AS is_named FROM terms WHERE token <> 'rare'),
+    marked AS MATERIALIZED (
+        FROM (SELECT impression_id, {TOKEN_CELLS} FROM {rows})
+        JOIN (SELECT DISTINCT model_name, feature FROM terms) USING (feature)
+        LEFT JOIN named USING (model_name, feature, v)),
     inputs AS (
         SELECT impression_id, terms.*, 1.0::DOUBLE AS x
         FROM (SELECT impression_id, 'bias' AS feature FROM {rows}) JOIN terms USING (feature)
@@ -78,9 +81,9 @@ def scores(rows: str, model: str | None = None) -> str:
         UNION ALL
         SELECT impression_id, terms.*,
             CASE WHEN v IS NULL THEN if_null
-                 WHEN token = 'rare' THEN if(list_contains(named, v), 0, 1)
+                 WHEN token = 'rare' THEN if(is_named, 0, 1)
                  ELSE if(v = token, 1, 0) END
-        FROM (SELECT impression_id, {TOKEN_CELLS} FROM {rows}) JOIN terms USING (feature)),
+        FROM marked JOIN terms USING (model_name, feature)),
     effects AS NOT MATERIALIZED (
         SELECT impression_id, model_name, feature,
             if(spread = 0, 0, weight * (x - center) / spread) AS effect,

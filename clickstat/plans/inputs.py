@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstat.operators.split import with_split
 from clickstat.roles import CLICK_LOG
-from clickstat.sources.tables import read_on_all_cores
+from clickstat.sources.tables import read_table
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled log."""
-    return read_on_all_cores(spark, data_dir, "impressions")
+    return read_table(spark, data_dir, "impressions")
 
 
 def split_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def split_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, unlabelled traffic as it was delivered: some rows are exact replays of others."""
-    return read_on_all_cores(spark, data_dir, "impression_feed")
+    return read_table(spark, data_dir, "impression_feed")
 
 
 def distinct_feed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -10,12 +10,12 @@ from clickstat.jobs.profiling import SAMPLE_FRACTION, profile_log, profile_sampl
 from clickstat.jobs.training import train_on_log
 from clickstat.operators.split import sample_rows
 from clickstat.sources.archive import keyed_lines, restore_log_files
-from clickstat.sources.tables import read_on_all_cores, read_table
+from clickstat.sources.tables import read_table
 from clickstat.sources.workspace import new_folder
 
 
 def _log_folder(spark: SparkSession, data_dir: str) -> str:
-    return restore_log_files(read_on_all_cores(spark, data_dir, "log_lines"))
+    return restore_log_files(read_table(spark, data_dir, "log_lines"))
 
 
 def load_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def load_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each log file's lines by defect; sound lines are loaded and the others quarantined."""
-    lines = read_on_all_cores(spark, data_dir, "log_lines")
+    lines = read_table(spark, data_dir, "log_lines")
     return validate_log(lines, new_folder(spark, "validation"))
 
 

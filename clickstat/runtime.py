@@ -11,12 +11,27 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Above this input size per core, a table has enough row groups to keep the cores busy.
+SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+
 
 def build_session(name: str = "clickstat") -> SparkSession:
     """The active session, or a new one; master and resources come from ``spark-submit``."""
     return SparkSession.builder.appName(name).getOrCreate()
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small table out to all cores, ahead of work that costs much more than its scan.
+
+    Spark cannot split a Parquet row group, so one core would otherwise do all of that work. A
+    large table is left as it lies, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a ``with`` block. Lost partitions are recomputed."""

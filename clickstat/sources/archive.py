@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions.parsing import LINE_END_PATTERN
+from clickstat.runtime import on_all_cores
 from clickstat.sources.click_log import write_lines
 from clickstat.sources.workspace import new_folder
 
@@ -13,7 +14,7 @@ from clickstat.sources.workspace import new_folder
 def restore_log_files(archive: DataFrame) -> str:
     """Write archived lines back into log files in the shared folder, and return their path."""
     folder = new_folder(archive.sparkSession, "log-files")
-    write_lines(archive, folder)
+    write_lines(on_all_cores(archive), folder)
     return folder
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import quoted
+from clickstat.functions.wide import quoted
 from clickstat.functions.parsing import is_blank, parse_integer, tab_fields
 from clickstat.roles import CLICK_LOG, ColumnRoles
 

@@ -6,10 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstat.functions.hashing import hash_normal
 from clickstat.operators.encoding import Encoding
 from clickstat.operators.terms import Model, Term
 from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, small_table
+from clickstat.sources.versions import VersionedFolder
 
 # Up to this many terms are collected and travel in the query plan.
 MAX_INLINE_TERMS = 50_000
@@ -21,6 +23,12 @@ class ModelTooLargeError(ValueError):
     """The terms are too many to collect, and have to be joined to the rows instead."""
 
 
+def read_terms(spark: SparkSession, path: str) -> DataFrame:
+    """The terms of the newest model exported to ``path``, or of the plain table that lies there."""
+    exported = VersionedFolder(spark, path).latest()
+    return exported.read("terms") if exported else spark.read.parquet(path)
+
+
 def select_model(terms: DataFrame, name: str | None) -> DataFrame:
     """The terms of one model, or of all if ``name`` is None."""
     return terms if name is None else terms.where(F.col("model_name") == name)
@@ -59,6 +67,12 @@ def terms_table(spark: SparkSession, model: Model) -> DataFrame:
     return small_table(spark, records, f"{SCHEMAS['model_terms']}, slot int")
 
 
+def random_weights(spark: SparkSession, seed: int) -> DataFrame:
+    """A (slot, weight) table of standard-normal starting weights, the same for the same seed."""
+    slots = spark.range(MAX_INLINE_TERMS).toDF("slot")
+    return slots.withColumn("weight", hash_normal(F.col("slot"), seed))
+
+
 def load_start_weights(table: DataFrame | None, slots: int) -> np.ndarray:
     """The first ``slots`` weights of a (slot, weight) table; 0 without a row or without a table."""
     weights = np.zeros(slots)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import partial
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,6 @@ from pyspark.sql.types import StructType
 
 from clickstat.roles import CLICK_LOG
 from clickstat.runtime import run_together
-from clickstat.sources.files import Folder
 
 _FEATURES = ", ".join(
     [f"{name} int" for name in CLICK_LOG.numeric]
@@ -38,30 +36,12 @@ SCHEMAS = {
     ),
 }
 
-# A table is dealt out only between these sizes: below, one task is quicker than a shuffle, and
-# above, it has enough row groups to keep the cores busy.
-SMALLEST_DEALT_BYTES = 1 << 20
-LARGEST_DEALT_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for work that costs much more per row than the scan does.
-
-    Spark cannot split a row group, so a small table would be processed by one core. Such a table
-    is dealt out by its first column; a large one is read as it lies, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    sizes = list(islice(Folder(spark, f"{data_dir}/{name}.parquet").file_sizes(), cores))
-    is_small = SMALLEST_DEALT_BYTES < sum(sizes) < cores * LARGEST_DEALT_BYTES_PER_CORE
-    return rows.repartition(cores, rows.columns[0]) if len(sizes) < cores and is_small else rows
-
-
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return what was written. An existing path is refused."""
     rows.write.partitionBy(*partition_by).parquet(path)

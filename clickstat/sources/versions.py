@@ -21,6 +21,7 @@ from clickstat.sources.files import Folder
 
 UNDATED = "undated"
 _WHOLE_TABLE = "all"
+_DAY_FOLDER = "of_day"
 
 
 @dataclass
@@ -53,14 +54,14 @@ class Version:
         Returns those days as ISO dates, with :data:`UNDATED` for rows whose day is null.
         """
         location = self._new_location(name)
-        dated = rows.withColumn("day", F.coalesce(day.cast("string"), F.lit(UNDATED)))
-        dated.write.partitionBy("day").parquet(f"{self.folder.path}/{location}")
+        dated = rows.withColumn(_DAY_FOLDER, F.coalesce(day.cast("string"), F.lit(UNDATED)))
+        dated.write.partitionBy(_DAY_FOLDER).parquet(f"{self.folder.path}/{location}")
         entries = self.folder.names(location)
-        days = [entry.removeprefix("day=") for entry in entries if entry.startswith("day=")]
+        days = [entry.partition("=")[2] for entry in entries if entry.startswith(_DAY_FOLDER)]
         parts = dict(self.tables[name]["parts"]) if name in self.tables else {}
         for written in days:
             earlier = parts.get(written, []) if append else []
-            parts[written] = [*earlier, f"{location}/day={written}"]
+            parts[written] = [*earlier, f"{location}/{_DAY_FOLDER}={written}"]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
         return days
 

@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.arrays import (
-    TokenCodes,
-    array_total,
-    column_array,
-    missing_flags,
-    token_codes,
-)
 from clickstat.functions.logistic import is_labelled
 from clickstat.functions.timestamps import hour_of, seconds_after
+from clickstat.functions.wide import missing_count, token_code_sql, total_of
 from clickstat.operators.frequency import most_frequent, value_counts
 from clickstat.operators.scoring import score_with, with_predictions
 from clickstat.operators.terms import RARE, Model
@@ -40,8 +34,8 @@ class LogIngest(AppendingJob):
             F.count("*").alias("row_count"),
             F.count_if(is_labelled(F.col(roles.label))).alias("labelled_rows"),
             F.count_if(F.col(roles.label) == 1).alias("click_rows"),
-            F.sum(array_total(missing_flags(table, roles.numeric))).alias("null_counters"),
-            F.sum(array_total(missing_flags(table, roles.categorical))).alias("null_tokens"),
+            F.sum(missing_count(table, roles.numeric)).alias("null_counters"),
+            F.sum(missing_count(table, roles.categorical)).alias("null_tokens"),
         )
 
 
@@ -121,14 +115,14 @@ class FeedHealth(RevisingJob):
         for term in model.terms:
             if term.feature in known and term.token not in (None, RARE):
                 known[term.feature][term.token] = 0
-        is_unknown = [TokenCodes(tokens, other=1, null=0) for tokens in known.values()]
+        is_unknown = [token_code_sql(name, codes, other=1, null=0) for name, codes in known.items()]
         is_late = F.col("received_at") > seconds_after("shown_at", LATE_AFTER_SECONDS)
         figures = {
             "row_count": F.lit(1),
             "late_rows": is_late.eqNullSafe(True).cast("int"),
             "undated_rows": F.col("shown_at").isNull().cast("int"),
-            "null_cells": array_total(missing_flags(feed, roles.features)),
-            "unknown_cells": array_total(token_codes(column_array(feed, list(known)), is_unknown)),
+            "null_cells": missing_count(feed, roles.features),
+            "unknown_cells": total_of(is_unknown),
         }
         hourly = feed.withColumn("hour_start", hour_of("received_at"))
         checked = hourly.withColumns(figures).select(roles.key, "hour_start", *figures)

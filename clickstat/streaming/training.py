@@ -7,8 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.learning.descent import DescentSettings
-from clickstat.learning.design import TRAIN_PART, NoTrainingRowsError, Point, open_design
+from clickstat.learning.descent import guarded_step
+from clickstat.learning.design import TRAIN_PART, NoTrainingRowsError, open_design
 from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_model, terms_table
@@ -20,8 +20,8 @@ from clickstat.streaming.job import RevisingJob
 class OnlineTraining(RevisingJob):
     """Publishes the model's terms after every batch, and continues from them after a restart.
 
-    A batch takes one pass, which gives both the gradient and the loss before the step. The model
-    has not seen these rows yet, so that loss is an honest measure of how it is doing.
+    Nobody looks at these weights before they are used, so a step is shortened if it would make the
+    model worse on its own batch, as one stuck counter can.
     """
 
     output_mode = "append"
@@ -37,29 +37,37 @@ class OnlineTraining(RevisingJob):
     ) -> None:
         super().__init__(impressions.select(*roles.columns), output)
         self._start = model
-        self._settings = DescentSettings(steps=1, learning_rate=learning_rate)
+        self._learning_rate = learning_rate
         self._roles = roles
 
     def _revise(self, batch: DataFrame, version: Version) -> None:
         model = self._start
         if self.table in version.tables:
             model = load_model(version.read(self.table), model.name)
-        part = F.lit(TRAIN_PART)
         try:
-            with open_design(batch, self._roles, model.terms, part=part, cache=False) as design:
-                (found,) = design.assess([Point(model.weights)])
+            with open_design(batch, self._roles, model.terms, part=F.lit(TRAIN_PART)) as design:
+                before, after, rate = guarded_step(design, model.weights, self._learning_rate)
         except NoTrainingRowsError:
-            version.notes.update(row_count=0, loss_before=None)
+            version.notes["row_count"] = 0
         else:
-            weights = self._settings.update(model.weights, found.gradient, found.train.rows)
-            model = replace(model, weights=weights)
-            version.notes.update(row_count=found.train.rows, loss_before=found.train.loss)
+            model = replace(model, weights=after.weights)
+            version.notes.update(
+                row_count=before.train.rows,
+                learning_rate=rate,
+                loss_before=before.train.loss,
+                loss_after=after.train.loss,
+            )
         version.write(self.table, terms_table(self._spark, model).drop("slot").coalesce(1))
 
     def progress(self) -> DataFrame:
-        """Per batch, its labelled rows and their loss before the model learned from them."""
+        """Per batch: its labelled rows, the rate used, and their loss before and after the step.
+
+        ``loss_before`` is measured on rows that the model had not seen, like a test loss.
+        """
+        fields = ("row_count", "learning_rate", "loss_before", "loss_after")
         return small_table(
             self._spark,
-            [(v.number, v.notes["row_count"], v.notes["loss_before"]) for v in self.versions.history()],
-            "batch int, row_count bigint, loss_before double",
+            [(v.number, *map(v.notes.get, fields)) for v in self.versions.history()],
+            "batch int, row_count bigint, learning_rate double, "
+            "loss_before double, loss_after double",
         )

@@ -1,12 +1,13 @@
 """One local Spark session for all tests, and the data folders that whole queries run on."""
 
 import os
+from functools import partial
 
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from clickstat.sources.tables import SCHEMAS
+from clickstat.sources.tables import SCHEMAS, small_table
 from tests.awkward_tables import write_awkward_tables
 
 AWKWARD = "awkward"
@@ -47,6 +48,35 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a DataFrame from tuples and a schema."""
+    return partial(small_table, spark)
+
+
+@pytest.fixture
+def setting(spark):
+    """Changes session settings for the length of one test."""
+    changed = {}
+
+    def change(name, value):
+        changed.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in changed.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def output(tmp_path):
+    """A path that does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp(AWKWARD)
@@ -64,7 +94,7 @@ def data_dir(request, awkward_dir):
 @pytest.fixture(scope="session")
 def duck(data_dir):
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for name in SCHEMAS:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     yield connection
     connection.close()
