@@ -18,6 +18,11 @@ def is_labelled(label: Column) -> Column:
     return label.isin(0, 1)
 
 
+def usable_label(label: Column) -> Column:
+    """The label if it is 0 or 1, else null. Its average is a click rate."""
+    return F.when(is_labelled(label), label)
+
+
 def click_sign(label: Column) -> Column:
     """+1 for a click, -1 for none, and null for any other label."""
     return F.when(label == 1, 1).when(label == 0, -1)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from clickstat.functions.wide import compiled_apart, string_sql
+
 INTEGER_PATTERN = r"\A *[+-]?[0-9]+ *\z"
-BLANK_PATTERN = r"\A[ \t]*\z"
+BLANK_CHARACTERS = " \t"
 LINE_END_PATTERN = r"\r\n|\r|\n"
 
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
-    return line.rlike(BLANK_PATTERN)
+    return F.ltrim(line, F.lit(BLANK_CHARACTERS)) == ""
 
 
 def tab_fields(line: Column) -> Column:
@@ -20,10 +22,11 @@ def tab_fields(line: Column) -> Column:
     return F.split(line, "\t")
 
 
-def parse_integer(field: Column) -> Column:
-    """A sign and ASCII digits, with spaces around them, as a 32-bit integer; else null.
+def integer_sql(field: str) -> str:
+    """SQL text that reads a sign and ASCII digits, with spaces around them, as a 32-bit integer.
 
-    The pattern is stricter than a cast, which also skips control characters, and it spares the
-    cast an exception for each of the many empty fields.
+    Anything else gives null. The pattern is stricter than a cast, which also skips control
+    characters, and it spares the cast an exception for each of the many empty fields.
     """
-    return F.when(field.rlike(INTEGER_PATTERN), field.try_cast("int"))
+    is_integer = f"{field} RLIKE {string_sql(INTEGER_PATTERN)}"
+    return compiled_apart(f"if({is_integer}, try_cast({field} AS int), NULL)")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.roles import CLICK_LOG, ColumnRoles
-from clickstat.runtime import on_all_cores, run_together
+from clickstat.runtime import on_all_cores, persisted, run_together
 from clickstat.sources.click_log import (
     ACCEPTED,
     LINE_CLASSES,
@@ -28,21 +28,19 @@ def validate_log(lines: DataFrame, output: str, roles: ColumnRoles = CLICK_LOG)
     """Sort lines into sound and damaged ones, and return the count of each class per file.
 
     ``lines`` has ``file_name`` and ``line``. Sound lines are written, typed, to ``accepted``. The
-    others go unchanged to ``quarantine``, with their file name and class. The counts are taken
-    from these two tables, so they account for exactly what was written.
+    others go unchanged to ``quarantine``, with their file name and class, and the counts to
+    ``defects``.
     """
-    classified = classify_lines(on_all_cores(lines.select("file_name", "line")), roles)
     is_accepted = F.col("line_class") == ACCEPTED
-    typed = parse_lines(classified.where(is_accepted), roles, keep=["file_name"])
-    accepted, quarantined = run_together(
-        lines.sparkSession,
-        lambda: write_table(typed, f"{output}/accepted"),
-        lambda: write_table(classified.where(~is_accepted), f"{output}/quarantine"),
-    )
     per_class = [F.count_if(F.col("line_class") == name).alias(name) for name in LINE_CLASSES]
-    return (
-        quarantined.select("file_name", "line_class")
-        .union(accepted.select("file_name", F.lit(ACCEPTED)))
-        .groupBy("file_name")
-        .agg(F.count("*").alias("line_count"), *per_class)
-    )
+    lines = on_all_cores(lines.select("file_name", "line"))
+    with persisted(classify_lines(lines, roles)) as checked:
+        defects = checked.groupBy("file_name").agg(F.count("*").alias("line_count"), *per_class)
+        written = write_table(defects, f"{output}/defects")
+        typed = parse_lines(checked.where(is_accepted), roles, keep=["file_name"])
+        run_together(
+            lines.sparkSession,
+            lambda: write_table(typed, f"{output}/accepted"),
+            lambda: write_table(checked.where(~is_accepted), f"{output}/quarantine"),
+        )
+    return written

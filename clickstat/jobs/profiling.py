@@ -16,7 +16,7 @@ from clickstat.sources.tables import write_reports
 HISTOGRAM_BINS = 15
 SAMPLE_HISTOGRAM_BINS = 30
 SAMPLE_FRACTION = 0.05
-# The commonest values are listed for the first eleven counters, the largest counts for all features.
+# Common values are listed for the first eleven counters, and the largest counts for all features.
 TOP_VALUES = 20
 TOP_VALUE_COUNTERS = 11
 TOP_COUNTS = 3

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.wide import name_at
 from clickstat.functions.timestamps import day_of
+from clickstat.functions.wide import name_at
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.roles import ColumnRoles
 from clickstat.sources.versions import VersionedFolder
@@ -28,7 +28,11 @@ class TokenCounts:
         if self._store.latest():
             return
         counts = value_counts(rows, self._roles.categorical).selectExpr(
-            "feature", "value AS token", "row_count", "0L AS feed_rows", "date(NULL) AS last_feed_day"
+            "feature",
+            "value AS token",
+            "row_count",
+            "0L AS feed_rows",
+            "date(NULL) AS last_feed_day",
         )
         with self._store.publish() as version:
             version.write("counts", counts)

@@ -15,15 +15,18 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from clickstat.runtime import on_all_cores, ship_with_tasks
+from clickstat.runtime import has_small_input, on_all_cores, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Small enough for the matrices of a block to stay in the processor's cache.
-BLOCK_ROWS = 1024
+BLOCK_ROWS = 2048
 # At most this many partial sums are collected; more are first added up by as many tasks.
 MAX_COLLECTED_SUMS = 64
+# Smaller factors change no sum, but their products underflow, which slows the processor down.
+NEGLIGIBLE_CURVATURE = 1e-30
 
 _BLOCK_SCHEMA = "part bigint, sign double, size bigint, values binary, levels binary"
 _SUM_SCHEMA = "sums binary"
@@ -48,7 +51,8 @@ class Probe:
     """The weight vectors that one pass evaluates, as the rows of ``coefficients``.
 
     Vector ``k`` trains on every part of the table but ``held_out[k]``. The vectors listed in
-    ``curved`` also get the Hessian over the first ``curvature_width`` coordinates.
+    ``curved`` also get the Hessian over the first ``curvature_width`` coordinates; single precision
+    is twice as fast, and enough for a Hessian that only guides a search.
     ``class_weights`` scale the derivatives of negative and of positive examples.
     """
 
@@ -57,6 +61,7 @@ class Probe:
     curved: Sequence[int] = ()
     curvature_width: int = 0
     class_weights: tuple[float, float] = (1.0, 1.0)
+    curvature_type: type = np.float64
 
 
 class Sums:
@@ -130,17 +135,24 @@ def _add_block(sums: Sums, block: dict, shape: RowShape, probe: Probe) -> None:
         margins = vectors[:, :1] + vectors[:, numeric] @ values.T
         margins += [vector[levels].sum(axis=1) for vector in vectors]
 
-    errors = -sign * margins
-    decay = np.exp(-np.abs(errors))
     cell = (np.arange(len(vectors)), held_out.astype(int), positive)
     sums.rows[cell] += size
-    sums.losses[cell] += np.maximum(errors, 0).sum(axis=1) + np.log1p(decay).sum(axis=1)
     sums.predicted[cell] += np.count_nonzero(margins >= 0, axis=1)
+
+    # Three arrays are reused from here on, since allocating one costs more than filling it.
+    errors = np.multiply(margins, -sign, out=margins)
+    decay = np.copysign(errors, -1)
+    np.exp(decay, out=decay)
+    spare = np.log1p(decay)
+    sums.losses[cell] += spare.sum(axis=1) + np.maximum(errors, 0, out=spare).sum(axis=1)
     if held_out.all():
         return
 
     weights = probe.class_weights[positive] * ~held_out
-    slopes = np.maximum(decay, errors > 0) / (1 + decay) * (-sign * weights[:, None])
+    denominators = np.add(decay, 1, out=spare)
+    slopes = np.maximum(decay, errors > 0, out=errors)
+    slopes /= denominators
+    slopes *= -sign * weights[:, None]
     if multiply:
         sums.gradients += slopes @ matrix
     else:
@@ -148,10 +160,14 @@ def _add_block(sums: Sums, block: dict, shape: RowShape, probe: Probe) -> None:
         sums.gradients[:, numeric] += slopes @ values
         for gradient, slope in zip(sums.gradients, slopes):
             np.add.at(gradient, levels.ravel(), slope.repeat(shape.level_count))
-    for hessian, k in zip(sums.hessians, probe.curved):
-        root = sign * np.sqrt(weights[k] * decay[k]) / (1 + decay[k])
-        scaled = matrix[:, : probe.curvature_width] * root[:, None]
-        hessian += scaled.T @ scaled
+    if probe.curved:
+        leading = matrix[:, : probe.curvature_width].astype(probe.curvature_type, copy=False)
+        scaled = np.empty_like(leading)
+        for hessian, k in zip(sums.hessians, probe.curved):
+            root = sign * np.sqrt(weights[k] * decay[k]) / denominators[k]
+            root[decay[k] < NEGLIGIBLE_CURVATURE] = 0
+            np.multiply(leading, root.astype(scaled.dtype)[:, None], out=scaled)
+            hessian += scaled.T @ scaled
 
 
 def _sum_partition(
@@ -181,12 +197,12 @@ class PackedRows:
 
     def __init__(self, rows: DataFrame, shape: RowShape, cache: bool = True) -> None:
         self.shape = shape
-        self._blocks = rows.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
-        if cache:
-            self._blocks = on_all_cores(self._blocks).persist()
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self._mergers = min(cores, MAX_COLLECTED_SUMS)
-        self._needs_merging = True
+        self._needs_merging = cores > MAX_COLLECTED_SUMS or not has_small_input(rows)
+        self._blocks = on_all_cores(rows).mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
+        if cache:
+            self._blocks.persist()
 
     def __enter__(self) -> PackedRows:
         return self
@@ -199,7 +215,7 @@ class PackedRows:
         work = partial(_sum_partition, shape=self.shape, probe=probe)
         partial_sums = self._blocks.mapInArrow(work, _SUM_SCHEMA)
         if self._needs_merging:
-            dealt = partial_sums.repartition(self._mergers, "sums")
+            dealt = partial_sums.repartition(self._mergers, F.spark_partition_id())
             partial_sums = dealt.mapInArrow(_merge_partition, _SUM_SCHEMA)
         sums = Sums(probe)
         for part in partial_sums.toArrow()["sums"]:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -164,11 +164,11 @@ def descend_together(
     per step. Passes are run on demand, so a consumer that stops early saves the rest.
     """
     if lookahead is None:
-        is_light = len(runs) <= MAX_LOOKAHEAD_RUNS and design.rows.shape.width <= MAX_LOOKAHEAD_WIDTH
-        lookahead = LOOKAHEAD_STEPS if is_light else 1
+        is_narrow = design.rows.shape.width <= MAX_LOOKAHEAD_WIDTH
+        lookahead = LOOKAHEAD_STEPS if is_narrow and len(runs) <= MAX_LOOKAHEAD_RUNS else 1
     paths = [_Path(run, lookahead) for run in runs]
     while any(wanted := [path.points() for path in paths]):
-        found = iter(design.assess([point for points in wanted for point in points]))
+        found = iter(design.assess(list(chain(*wanted)), curvature_type=np.float32))
         for index, (path, points) in enumerate(zip(paths, wanted)):
             for step in path.advance(list(islice(found, len(points)))):
                 yield index, step

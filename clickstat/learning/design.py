@@ -6,7 +6,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -108,15 +108,13 @@ class Design:
     rows: PackedRows
     layouts: Sequence[Projection]
 
-    def assess(
-        self, points: Sequence[Point], class_weights: tuple[float, float] = (1.0, 1.0)
-    ) -> list[Assessment]:
-        """Evaluate any number of points in one pass over the rows."""
+    def assess(self, points: Sequence[Point], **options: Any) -> list[Assessment]:
+        """Evaluate any number of points in one pass; ``options`` are those of :class:`Probe`."""
         curved = [number for number, point in enumerate(points) if point.curved]
         coefficients = [self.layouts[point.layout].coefficients(point.weights) for point in points]
         held_out = np.array([point.held_out for point in points])
         width = self.rows.shape.width
-        sums = self.rows.sums(Probe(np.array(coefficients), held_out, curved, width, class_weights))
+        sums = self.rows.sums(Probe(np.array(coefficients), held_out, curved, width, **options))
         hessians = dict(zip(curved, sums.hessians))
 
         def assessment(number: int, point: Point) -> Assessment:

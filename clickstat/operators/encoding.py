@@ -139,7 +139,8 @@ class Encoding:
 
         def is_rare(slots: CategorySlots) -> str:
             common = {token: 0 for token in slots.kept if token != self.rare_token}
-            return token_code_sql(slots.feature, common, other=1, null=int(slots.fill not in common))
+            fill_is_rare = int(slots.fill not in common)
+            return token_code_sql(slots.feature, common, other=1, null=fill_is_rare)
 
         features = [slot.feature for slot in (*self.numeric, *self.categorical)]
         without_rare_slot = [s for s in self.categorical if self.rare_token not in s.train_rows]

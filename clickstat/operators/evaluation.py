@@ -21,9 +21,16 @@ OUTCOMES = ("tp", "fn", "fp", "tn")
 
 
 def _judged(scored: DataFrame, label: str) -> DataFrame:
-    """The labelled rows with their predictions, and with the label named ``clicked``."""
-    labelled = scored.where(logistic.is_labelled(F.col(label))).withColumn("clicked", F.col(label))
-    return with_predictions(labelled, "clicked")
+    """The rows with their predictions, and with ``clicked``: the label if it is usable, else null.
+
+    Aggregates skip the nulls, so a model without any labelled row still has its line in a report.
+    """
+    clicked = logistic.usable_label(F.col(label))
+    return with_predictions(scored.withColumn("clicked", clicked), "clicked")
+
+
+def _labelled(scored: DataFrame, label: str) -> DataFrame:
+    return _judged(scored.where(logistic.is_labelled(F.col(label))), label)
 
 
 def confusion_counts() -> list[Column]:
@@ -62,11 +69,11 @@ def loss_report(scored: DataFrame, label: str) -> DataFrame:
         _judged(scored, label)
         .groupBy("model_name")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("clicked").alias("row_count"),
             F.sum("loss").alias("total_loss"),
             F.avg("loss").alias("mean_loss"),
             F.avg(as_published).alias("mean_loss_as_published"),
-            F.coalesce(entropy, F.lit(0.0)).alias("baseline_loss"),
+            F.when(rate.isin(0.0, 1.0), 0.0).otherwise(entropy).alias("baseline_loss"),
         )
     )
 
@@ -75,7 +82,7 @@ def calibration(scored: DataFrame, label: str, bins: int = 20) -> DataFrame:
     """Predicted and observed click rates in equal-width probability bins, per model."""
     place = F.least(F.floor(F.col("probability") * bins) + 1, F.lit(bins)).cast("int")
     return (
-        _judged(scored, label)
+        _labelled(scored, label)
         .groupBy("model_name", place.alias("bin"))
         .agg(
             F.count("*").alias("row_count"),
@@ -94,7 +101,7 @@ def metrics_by_threshold(scored: DataFrame, label: str) -> DataFrame:
     nearest = "int(rint(probability * 100))"
     reached = F.expr(f"{nearest} - int(probability < {nearest} / 100) AS threshold_pct")
     counts = (
-        _judged(scored, label)
+        _labelled(scored, label)
         .groupBy(reached)
         .agg(F.sum("clicked").alias("clicks"), F.expr("sum(1 - clicked) AS others"))
     )
@@ -118,20 +125,22 @@ def metrics_by_threshold(scored: DataFrame, label: str) -> DataFrame:
     return with_metrics(confusion).drop("accuracy").withColumn("is_best", is_best)
 
 
-def ranking_report(scored: DataFrame, label: str, by: Sequence[str]) -> DataFrame:
-    """Exact AUC and average precision per group, with its counts, expected clicks and mean loss.
+def ranking_report(
+    scored: DataFrame, label: str, by: Sequence[str], summed: Sequence[str] = ()
+) -> DataFrame:
+    """Exact AUC and average precision per group, with the totals of the columns in ``summed``.
 
     Rows with equal margins are counted together. Running totals then tell each margin how many
     clicks and non-clicks rank below it, so no pair of rows is ever formed.
     """
+    totals = [F.sum(name).alias(name) for name in summed]
     grades = (
         _judged(scored, label)
         .groupBy(*by, logistic.margin_grade(F.col("margin")).alias("grade"))
         .agg(
-            F.sum("clicked").alias("clicks"),
-            F.expr("sum(1 - clicked) AS others"),
-            F.sum("probability").alias("expected"),
-            F.sum("loss").alias("loss"),
+            F.expr("count_if(clicked = 1) AS clicks"),
+            F.expr("count_if(clicked = 0) AS others"),
+            *totals,
         )
     )
     pairs_won = "sum(clicks * (others_before + others / 2))"
@@ -141,20 +150,32 @@ def ranking_report(scored: DataFrame, label: str, by: Sequence[str]) -> DataFram
         running_totals(grades, by, "grade", ["clicks", "others"])
         .groupBy(*by)
         .agg(
-            F.expr("sum(clicks + others) AS row_count"),
             F.expr("sum(clicks) AS click_rows"),
             F.expr("sum(others) AS other_rows"),
-            F.expr("sum(expected) AS expected_clicks"),
-            F.expr("sum(loss) / sum(clicks + others) AS mean_loss"),
             F.expr(f"try_divide({pairs_won}, double(sum(clicks)) * sum(others)) AS auc"),
             F.expr(f"try_divide(sum(clicks * ({precision})), sum(clicks)) AS average_precision"),
+            *totals,
         )
     )
 
 
+def segment_report(scored: DataFrame, label: str, segment: str) -> DataFrame:
+    """One model's observed and expected clicks, mean loss and AUC per value of ``segment``."""
+    labelled = scored.where(logistic.is_labelled(F.col(label)))
+    size = F.col("click_rows") + F.col("other_rows")
+    return ranking_report(labelled, label, [segment], summed=["probability", "loss"]).select(
+        segment,
+        size.alias("row_count"),
+        "click_rows",
+        F.col("probability").alias("expected_clicks"),
+        (F.col("loss") / size).alias("mean_loss"),
+        "auc",
+    )
+
+
 def lift_by_decile(scored: DataFrame, label: str, key: str) -> DataFrame:
     """The clicks in each tenth of one model's rows, best margins first and ties by ``key``."""
-    graded = _judged(scored, label).select(
+    graded = _labelled(scored, label).select(
         logistic.margin_grade(F.col("margin")).alias("grade"), key, "clicked"
     )
     ranked, total = numbered(graded, [F.desc("grade"), key])

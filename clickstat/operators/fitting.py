@@ -169,5 +169,5 @@ def fit_scaling(rows: DataFrame, roles: ColumnRoles) -> Encoding:
     )
     found = {roles.numeric[row.ordinal]: row for row in sorted(moments.collect())}
     _require_values(roles.numeric, found)
-    slots = [NumericSlot(name, m.center, m.missing, m.center, m.spread) for name, m in found.items()]
+    slots = [NumericSlot(c, m.center, m.missing, m.center, m.spread) for c, m in found.items()]
     return Encoding(max(m.row_count for m in found.values()), slots, categorical=[])

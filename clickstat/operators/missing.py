@@ -7,24 +7,19 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstat.functions.logistic import usable_label
 from clickstat.functions.wide import name_at, nan_as_null
-from clickstat.functions.logistic import is_labelled
 from clickstat.operators.frequency import count_where
 from clickstat.roles import ColumnRoles
 
 BITS_PER_MASK = 63
 
 
-def _usable_label(roles: ColumnRoles) -> Column:
-    label = F.col(roles.label)
-    return F.when(is_labelled(label), label)
-
-
 def missing_by_feature(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """Each feature's missing cells, and the click rates with and without a value."""
     present = ", ".join(f"count({cell})" for cell in nan_as_null(rows, roles.features))
     by_label = (
-        rows.groupBy(_usable_label(roles).alias("clicked"))
+        rows.groupBy(usable_label(F.col(roles.label)).alias("clicked"))
         .agg(F.count("*").alias("row_count"), F.expr(f"array({present}) AS counts"))
         .select("clicked", "row_count", F.posexplode("counts").alias("ordinal", "present"))
         .withColumn("absent", F.col("row_count") - F.col("present"))
@@ -56,7 +51,10 @@ def missing_together(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
         digits.append(F.lpad(F.bin(f"mask_{number}"), len(chunk), "0"))
     return (
         rows.groupBy(*masks)
-        .agg(F.count("*").alias("row_count"), F.avg(_usable_label(roles)).alias("click_rate"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg(usable_label(F.col(roles.label))).alias("click_rate"),
+        )
         .withColumn("null_pattern", F.concat(*digits))
         .select(
             "null_pattern",

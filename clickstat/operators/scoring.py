@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
-from clickstat.functions.wide import double_sql, entry_sql, name_at, quoted, total_of
+from clickstat.functions.wide import (
+    compiled_apart,
+    double_sql,
+    entry_sql,
+    name_at,
+    quoted,
+    total_of,
+)
 from clickstat.operators.frequency import value_counts
 from clickstat.operators.sparse import match_tokens
 from clickstat.operators.terms import BIAS, RARE, Basis, Model
@@ -83,9 +90,12 @@ def _score_by_join(
         .selectExpr("model_name", "feature", "token AS value", "slope - rare_slope AS gain")
     )
     tokens = rows.select(roles.key, *roles.categorical).distinct()
-    in_use = checkpointed(value_counts(tokens, roles.categorical).join(gains, ["feature", "value"]))
+    # Tokens without a term stay in this table, so that a common one never reaches the shuffle.
+    counts = value_counts(tokens, roles.categorical)
+    in_use = checkpointed(counts.join(gains, ["feature", "value"], "left"))
     row_gains = (
         match_tokens(tokens, roles.categorical, roles.key, in_use)
+        .where("gain IS NOT NULL")
         .groupBy(roles.key, "model_name")
         .agg(F.sum("gain").alias("_gain"))
     )
@@ -140,13 +150,14 @@ def score_without_each_feature(rows: DataFrame, model: Model, roles: ColumnRoles
     """
     basis = Basis(model.terms, roles)
     coefficients = basis.projection(model.terms).coefficients(model.weights)
-    effects = {f"_effect_{n}": sql for n, sql in enumerate(basis.effects(rows, coefficients))}
+    effects = compiled_apart(f"array({', '.join(basis.effects(rows, coefficients))})")
+    summands = [f"get(effects, {ordinal})" for ordinal in range(len(roles.features))]
     if_missing = entry_sql(basis.missing_effects(coefficients), "double", "ordinal")
     label = quoted(roles.label)
     return (
         basis.with_codes(rows)
-        .selectExpr(label, *(f"{sql} AS {name}" for name, sql in effects.items()))
-        .withColumn("margin", total_of([double_sql(coefficients[0]), *effects]))
-        .selectExpr(label, "margin", f"posexplode(array({', '.join(effects)})) AS (ordinal, effect)")
+        .selectExpr(label, f"{effects} AS effects")
+        .withColumn("margin", total_of([double_sql(coefficients[0]), *summands]))
+        .selectExpr(label, "margin", "posexplode_outer(effects) AS (ordinal, effect)")
         .selectExpr(label, "ordinal", "margin", f"margin + ({if_missing} - effect) AS withheld")
     )

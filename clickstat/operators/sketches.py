@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.wide import name_at, nan_as_null
+from clickstat.functions.wide import compiled_apart, name_at, nan_as_null
 from clickstat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -42,14 +42,18 @@ def distinct_growth(
     default precision has a standard error of 0.8%. Values are hashed first, since the sketch
     would skip the empty string.
     """
+    hashes = {
+        f"_hash_{ordinal}": f"if({cell} IS NULL, NULL, xxhash64({cell}))"
+        for ordinal, cell in enumerate(nan_as_null(rows, columns))
+    }
     figures = ", ".join(
-        f"struct(count({cell}) AS present, hll_sketch_agg("
-        f"if({cell} IS NULL, NULL, xxhash64({cell})), {precision_bits}) AS sketch)"
-        for cell in nan_as_null(rows, columns)
+        f"struct(count({name}) AS present, hll_sketch_agg({name}, {precision_bits}) AS sketch)"
+        for name in hashes
     )
     so_far = Window.partitionBy("ordinal").orderBy(day)
     return (
-        rows.groupBy(day)
+        rows.selectExpr("*", *(f"{compiled_apart(sql)} AS {name}" for name, sql in hashes.items()))
+        .groupBy(day)
         .agg(F.expr(f"array({figures}) AS figures"))
         .select(day, F.posexplode_outer("figures").alias("ordinal", "daily"))
         .select(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.operators.ordering import numbered
+from clickstat.runtime import on_all_cores
 
 BROADCAST_BYTES = 32 << 20
 ENTRY_OVERHEAD_BYTES = 48
@@ -74,7 +75,7 @@ def with_positions(
 
     ``key`` is unique, so a group holds at most one position per column.
     """
-    matches = match_tokens(rows, columns, key, vocabulary, broadcast_bytes)
+    matches = match_tokens(on_all_cores(rows, key), columns, key, vocabulary, broadcast_bytes)
     found = matches.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions"))
     nothing = F.array().cast("array<bigint>")
     return rows.join(found, key, "left").withColumn("positions", F.coalesce("positions", nothing))

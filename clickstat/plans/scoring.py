@@ -59,15 +59,13 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's exact AUC and average precision."""
     scored = _scored_log(spark, data_dir)
-    report = evaluation.ranking_report(scored, CLICK_LOG.label, by=["model_name"])
-    return report.select("model_name", "click_rows", "other_rows", "auc", "average_precision")
+    return evaluation.ranking_report(scored, CLICK_LOG.label, by=["model_name"])
 
 
 def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's calibration, loss and AUC for each value of the category c1."""
     scored = _scored_log(spark, data_dir, LIVE_MODEL)
-    report = evaluation.ranking_report(scored, CLICK_LOG.label, by=["c1"])
-    return report.select("c1", "row_count", "click_rows", "expected_clicks", "mean_loss", "auc")
+    return evaluation.segment_report(scored, CLICK_LOG.label, "c1")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

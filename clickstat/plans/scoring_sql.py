@@ -105,7 +105,8 @@ FROM placed GROUP BY placed.decile
 
 FEATURE_WITHHOLDING = f"""
 WITH {_LIVE},
-changes AS (SELECT impression_id, feature, sum(null_effect - effect) AS d FROM effects GROUP BY ALL),
+changes AS (
+    SELECT impression_id, feature, sum(null_effect - effect) AS d FROM effects GROUP BY ALL),
 variants AS (
     SELECT *, margin + coalesce(d, 0) AS withheld
     FROM (SELECT *, unnest({list(CLICK_LOG.features)}) AS feature FROM judged)

@@ -32,7 +32,8 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's score of every arriving impression, once each."""
     replay = Replay(spark)
     arrivals = replay.rows(feed(spark, data_dir))
-    return replay.through(traffic.LiveScoring(arrivals, _live_model(spark, data_dir), replay.output))
+    model = _live_model(spark, data_dir)
+    return replay.through(traffic.LiveScoring(arrivals, model, replay.output))
 
 
 def stream_hourly_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:

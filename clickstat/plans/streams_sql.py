@@ -27,7 +27,8 @@ FROM parsed GROUP BY file_name
 
 LIVE_SCORES = f"""
 WITH {DISTINCT_FEED}, {scores("feed", "live")}
-SELECT impression_id, request_id, probability, prediction FROM feed JOIN scores USING (impression_id)
+SELECT impression_id, request_id, probability, prediction
+FROM feed JOIN scores USING (impression_id)
 """
 
 HOURLY_CLICK_RATE = """
@@ -47,7 +48,8 @@ FROM (SELECT {TOKEN_CELLS} FROM feed) GROUP BY feature, v QUALIFY place <= 3
 
 FEED_HEALTH = f"""
 WITH {DISTINCT_FEED},
-known AS (SELECT feature, token AS v FROM model_terms WHERE model_name = 'live' AND token <> 'rare'),
+known AS (
+    SELECT feature, token AS v FROM model_terms WHERE model_name = 'live' AND token <> 'rare'),
 unknowns AS (
     SELECT impression_id, count(v) AS unknown_count
     FROM (SELECT impression_id, {TOKEN_CELLS} FROM feed) ANTI JOIN known USING (feature, v)
@@ -56,7 +58,8 @@ copies AS (SELECT impression_id, count(*) AS delivered FROM impression_feed GROU
 SELECT date_trunc('hour', received_at) AS hour_start, sum(delivered)::BIGINT AS deliveries,
     count(*) AS row_count,
     count(*) FILTER (received_at > shown_at + INTERVAL 3600 SECONDS) AS late_rows,
-    count(*) FILTER (shown_at IS NULL) AS undated_rows, sum({NULL_CELL_COUNT})::BIGINT AS null_cells,
+    count(*) FILTER (shown_at IS NULL) AS undated_rows,
+    sum({NULL_CELL_COUNT})::BIGINT AS null_cells,
     sum(coalesce(unknown_count, 0))::BIGINT AS unknown_cells
 FROM feed JOIN copies USING (impression_id) LEFT JOIN unknowns USING (impression_id) GROUP BY 1
 """

@@ -12,7 +12,7 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Above this input size per core, a table has enough row groups to keep the cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 16 << 20
+SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 
 def build_session(name: str = "clickstat") -> SparkSession:
@@ -20,16 +20,26 @@ def build_session(name: str = "clickstat") -> SparkSession:
     return SparkSession.builder.appName(name).getOrCreate()
 
 
-def on_all_cores(rows: DataFrame) -> DataFrame:
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session lives in one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def has_small_input(rows: DataFrame) -> bool:
+    """Whether the files behind ``rows`` are too small to give every core a row group."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+    return size < rows.sparkSession.sparkContext.defaultParallelism * SMALL_INPUT_BYTES_PER_CORE
+
+
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small table out to all cores, ahead of work that costs much more than its scan.
 
     Spark cannot split a Parquet row group, so one core would otherwise do all of that work. A
     large table is left as it lies, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
-    return rows.repartition(cores) if size < cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores, *keys) if has_small_input(rows) else rows
 
 
 @contextmanager

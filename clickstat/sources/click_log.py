@@ -11,8 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstat.functions.parsing import integer_sql, is_blank, tab_fields
 from clickstat.functions.wide import quoted
-from clickstat.functions.parsing import is_blank, parse_integer, tab_fields
 from clickstat.roles import CLICK_LOG, ColumnRoles
 
 ACCEPTED = "accepted"
@@ -47,10 +47,12 @@ def parse_lines(
     fields = lines.where(~is_blank(F.col("line"))).select(
         *keep, tab_fields(F.col("line")).alias("_fields")
     )
-    parsed = F.transform(F.slice("_fields", 1, len(numbers)), parse_integer)
-    return fields.withColumn("_numbers", parsed).selectExpr(
+    return fields.selectExpr(
         *map(quoted, keep),
-        *(f"get(_numbers, {place}) AS {quoted(name)}" for place, name in enumerate(numbers)),
+        *(
+            f"{integer_sql(f'get(_fields, {place})')} AS {quoted(name)}"
+            for place, name in enumerate(numbers)
+        ),
         *(
             f"nullif(get(_fields, {place}), '') AS {quoted(name)}"
             for place, name in enumerate(roles.categorical, start=len(numbers))
@@ -65,18 +67,16 @@ def read_click_log(spark: SparkSession, path: str, roles: ColumnRoles = CLICK_LO
 
 def classify_lines(lines: DataFrame, roles: ColumnRoles = CLICK_LOG) -> DataFrame:
     """Add ``line_class``: the first of :data:`LINE_CLASSES` that describes the line."""
-
-    def is_bad_number(field: Column) -> Column:
-        return (field != "") & parse_integer(field).isNull()
-
     fields = F.col("_fields")
-    label = F.coalesce(parse_integer(fields[0]), F.lit(-1))
+    label = F.expr(f"coalesce({integer_sql('get(_fields, 0)')}, -1)")
+    counters = [f"get(_fields, {place})" for place in range(1, 1 + len(roles.numeric))]
+    defects = [f"({field} != '' AND {integer_sql(field)} IS NULL)" for field in counters]
     line_class = (
         F.when(is_blank(F.col("line")), "blank")
         .when(F.size(fields) < len(roles.columns), "too_short")
         .when(F.size(fields) > len(roles.columns), "too_long")
         .when(~label.isin(0, 1), "bad_label")
-        .when(F.exists(F.slice(fields, 2, len(roles.numeric)), is_bad_number), "bad_number")
+        .when(F.expr(" OR ".join(defects) or "false"), "bad_number")
         .otherwise(ACCEPTED)
     )
     return (

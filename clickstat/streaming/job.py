@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickstat.runtime import is_local
 from clickstat.sources.versions import Version, VersionedFolder
 
 
@@ -25,6 +26,9 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
         ),
         f"{state_store}.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    if is_local(spark):
+        # Every partition opens its own state store, and streams do not merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
@@ -104,7 +108,8 @@ class RevisingJob(StreamJob):
             self._revise(batch, version)
 
     def _writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process_batch)
+        writer = self._stream.writeStream.outputMode(self.output_mode)
+        return writer.foreachBatch(self.process_batch)
 
     def result(self) -> DataFrame:
         """The table as of the last finished batch."""

@@ -64,7 +64,8 @@ class ClickAttribution(RevisingJob):
         reach = math.ceil(timedelta(seconds=self._window_seconds) / timedelta(days=1))
         with persisted(batch):
             new_clicks = batch.where("report_id IS NOT NULL").select(*self._click_columns)
-            click_days = version.write_days("clicks", new_clicks, day_of("reported_at"), append=True)
+            click_day = day_of("reported_at")
+            click_days = version.write_days("clicks", new_clicks, click_day, append=True)
 
             touched = batch.where("report_id IS NULL").select(*self._impression_columns)
             days = {str(day) for (day,) in touched.select(day_of("shown_at")).distinct().collect()}
@@ -117,7 +118,8 @@ class ModelMonitor(RevisingJob):
 
     def _revise(self, batch: DataFrame, version: Version) -> None:
         day = F.col("shown_day")
-        changed_days = version.write_days("outcomes", batch.where(day.isNotNull()), day, append=True)
+        changed = batch.where(day.isNotNull())
+        changed_days = version.write_days("outcomes", changed, day, append=True)
         current = self._per_impression(version.read("outcomes", changed_days))
         figures = (
             with_predictions(current, "verdict.label")

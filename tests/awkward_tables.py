@@ -93,13 +93,13 @@ def _log_lines(rng):
         row = _features(rng) | {"label": int(rng.random() < 0.3)} | changes
         return "\t".join("" if row[name] is None else str(row[name]) for name in CLICK_LOG.columns)
 
-    bad_numbers = ["x", "1.5", "1e3", " 7 ", "+12", "-0", "007", "4300000000", "٣", "\x0b7", "7\x85"]
+    numbers = ["x", "1.5", "1e3", " 7 ", "+12", "-0", "007", "4300000000", "٣", "\x0b7", "7\x85"]
     lines = [line() for _ in range(260)]
-    lines += [line(i2=text) for text in [*bad_numbers, " ", "-", "0" * 30 + "5", str(INT_MAX + 1)]]
+    lines += [line(i2=text) for text in [*numbers, " ", "-", "0" * 30 + "5", str(INT_MAX + 1)]]
     lines += [line(label=text) for text in ["", "2", "-1", " +1 ", "yes"]]
     lines += ["", " \t ", "\t" * 39, "1", line()[:60], line() + "\t", line() + line()]
     lines += ["\t".join(CLICK_LOG.columns), line().replace("\t", ","), line(c0='"open')]
-    lines += [line() + "\r", line(c5="a\nb"), line(c6="a\r\n1"), line(c7="a b")]
+    lines += [line() + "\r", line(c5="a\nb"), line(c6="a\r\n1"), line(c7="a\u2028b")]
     lines += [lines[0]] * 30
     names = ["day.tsv", "day.tsv", "Day.tsv", "", "_a b+c%41.tsv", "dir/é=*.parts"]
     return [
@@ -132,7 +132,8 @@ def _signed_examples(rng):
     for number in range(60):
         i0, c0 = rng.randrange(10), rng.randrange(2)
         label = 1 if i0 + 3 * c0 + rng.gauss(0, 2) > 6 else -1
-        rows.append({"example_id": number, "label": label, "i0": i0, "i1": 4, "c0": c0, "c1": 1 - c0})
+        features = {"i0": i0, "i1": 4, "c0": c0, "c1": 1 - c0}
+        rows.append({"example_id": number, "label": label} | features)
     return rows
 
 

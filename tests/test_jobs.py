@@ -119,10 +119,11 @@ def test_the_written_encoding_reproduces_the_feature_table(spark, log, output):
 
 
 def test_the_written_vocabulary_decodes_the_sparse_vectors(spark, log, output):
-    vectors = {key: positions for key, _, positions, _ in records(build_sparse_vectors(log, FEW, output))}
-    tokens = {row.position: row.token for row in spark.read.parquet(f"{output}/vocabulary").collect()}
+    vectors = dict(records(build_sparse_vectors(log, FEW, output).select(FEW.key, "positions")))
+    tokens = dict(records(spark.read.parquet(f"{output}/vocabulary").select("position", "token")))
     for key, *cells in records(log.where(is_training()).select(FEW.key, *FEW.categorical)):
-        assert [tokens[position] for position in vectors[key]] == [c for c in cells if c is not None]
+        decoded = [tokens[position] for position in vectors[key]]
+        assert decoded == [cell for cell in cells if cell is not None]
 
 
 def held_out_loss(log, terms):
@@ -185,7 +186,8 @@ def test_a_stored_run_resumes_only_as_it_was_begun(spark, table, log, output):
 def test_rescoring_a_day_replaces_that_day_only(stored, output):
     feed, terms, day = stored("impression_feed"), stored("model_terms"), date(2025, 3, 11)
     before = sorted(records(score_feed(feed, terms, "live", output)))
-    after = sorted(records(score_feed(feed.where(day_of("shown_at") == day), terms, "wide", output)))
+    of_day = feed.where(day_of("shown_at") == day)
+    after = sorted(records(score_feed(of_day, terms, "wide", output)))
     assert {row[1] for row in before} >= {None, day}
     assert [row[:2] for row in before] == [row[:2] for row in after]
     assert all((old == new) == (old[1] != day) for old, new in zip(before, after))
@@ -211,7 +213,8 @@ def test_label_merges_do_not_depend_on_batches_repeats_or_stops(spark, stored, t
     impressions, feed, reports = map(stored, ("impressions", "impression_feed", "label_reports"))
     whole = merge_labels(impressions, feed, reports, str(tmp_path / "whole"))
     set_aside = whole.read("set_aside")
-    assert {row.impression_id for row in set_aside.where("reason = 'unmatched'").collect()} == {-999}
+    unmatched = set_aside.where("reason = 'unmatched'")
+    assert {row.impression_id for row in unmatched.collect()} == {-999}
     unusable = reports.where("impression_id IS NULL OR label IS NULL OR label = -1").distinct()
     assert_same_rows(set_aside.where("reason = 'ignored'").drop("reason"), unusable)
 

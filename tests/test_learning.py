@@ -31,8 +31,10 @@ def rows(table):
     for key in range(500):
         price, site = random.normal(), random.choice([None, *"aabcde"])
         clicked = random.random() < 1 / (1 + np.exp(1 - price - (site == "b")))
-        examples.append((key, int(clicked) if key % 50 else None, price, site, str(random.zipf(1.3))))
-    return with_split(table(examples, "id int, y int, price double, site string, user string"), "id")
+        label = int(clicked) if key % 50 else None
+        examples.append((key, label, price, site, str(random.zipf(1.3))))
+    schema = "id int, y int, price double, site string, user string"
+    return with_split(table(examples, schema), "id")
 
 
 @pytest.fixture(scope="module")
@@ -56,9 +58,9 @@ def passes(monkeypatch):
     """Collects the points of every pass that a design makes."""
     made, assess = [], Design.assess
 
-    def recording(self, points, *more):
+    def recording(self, points, **options):
         made.append(points)
-        return assess(self, points, *more)
+        return assess(self, points, **options)
 
     monkeypatch.setattr(Design, "assess", recording)
     return made
@@ -66,7 +68,11 @@ def passes(monkeypatch):
 
 @pytest.mark.parametrize(
     ("penalty", "standard", "as_published"),
-    [("none", [0, 0, 0, 0], 0), ("ridge", [0, 0.4, -0.6, 0], -0.2), ("lasso", [0, 0.1, -0.1, 0], 0.5)],
+    [
+        ("none", [0, 0, 0, 0], 0),
+        ("ridge", [0, 0.4, -0.6, 0], -0.2),
+        ("lasso", [0, 0.1, -0.1, 0], 0.5),
+    ],
 )
 def test_penalty_slopes(penalty, standard, as_published):
     weights, settings = np.array([1.0, 2, -3, 0]), DescentSettings(penalty=penalty, strength=0.1)
@@ -76,7 +82,8 @@ def test_penalty_slopes(penalty, standard, as_published):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"penalty": "elastic"}, {"formula": "new"}, {"reduction": "max"}, {"learning_rate": 0}]
+    "wrong",
+    [{"penalty": "elastic"}, {"formula": "new"}, {"reduction": "max"}, {"learning_rate": 0}],
 )
 def test_unknown_settings_are_refused(wrong):
     with pytest.raises(ValueError, match=next(iter(wrong))):
@@ -160,7 +167,7 @@ def test_balancing_needs_both_classes(rows):
 def test_the_unpenalised_minimum_has_the_probabilities_of_mllib(rows, encoding, design):
     weights = minimise(design, Objective()).weights
     vectors = encoding.encode(rows.where(is_training() & F.col("y").isNotNull()))
-    examples = vectors.select(F.col("y").alias("label"), array_to_vector("features").alias("features"))
+    examples = vectors.select("y", array_to_vector("features")).toDF("label", "features")
     fitted = LogisticRegression(tol=1e-12).fit(examples)
     for row in fitted.transform(examples).collect():
         margin = weights[0] + weights[1:] @ row.features.toArray()

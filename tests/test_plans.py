@@ -13,7 +13,12 @@ LONGEST_COMPILED_METHOD = 8000
 
 @pytest.mark.parametrize(
     "query",
-    [scoring.score_impressions, features.one_hot_dense, features.bucket_rare, features.impute_missing],
+    [
+        scoring.score_impressions,
+        features.one_hot_dense,
+        features.bucket_rare,
+        features.impute_missing,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_applying_fitted_state_is_one_compiled_projection(spark, awkward_dir, capsys, query):

@@ -46,7 +46,8 @@ def test_nan_is_missing_in_numbers_but_not_in_tokens(table):
 def test_missing_patterns_cover_more_features_than_a_mask_has_bits(spark):
     names = tuple(f"f{number}" for number in range(70))
     cells = (f"{'int(NULL)' if n in (0, 62, 63, 69) else 1} AS f{n}" for n in range(70))
-    found = missing.missing_together(spark.range(2).selectExpr("id", *cells), ColumnRoles("id", names))
+    rows = spark.range(2).selectExpr("id", *cells)
+    found = missing.missing_together(rows, ColumnRoles("id", names))
     assert records(found) == [("1" + "0" * 61 + "11" + "0" * 5 + "1", 4, 2, 1.0, 0.5)]
 
 
@@ -117,8 +118,10 @@ def test_distinct_growth_stays_within_its_error(spark, data_dir):
 
 def test_frequent_categories_stay_within_their_error(spark, data_dir):
     rows = load(data_dir, "impressions")
-    counts = Counter((c, row[c]) for row in rows for c in CLICK_LOG.categorical if row[c] is not None)
-    found = {row[:2]: row[2] for row in records(profiling.approx_frequent_categories(spark, data_dir))}
+    cells = ((name, row[name]) for row in rows for name in CLICK_LOG.categorical)
+    counts = Counter(cell for cell in cells if cell[1] is not None)
+    result = profiling.approx_frequent_categories(spark, data_dir)
+    found = {(feature, token): estimate for feature, token, estimate in records(result)}
     assert {cell for cell, count in counts.items() if count >= 0.01 * len(rows)} <= found.keys()
     for cell, estimate in found.items():
         assert counts[cell] >= 0.008 * len(rows)

@@ -81,7 +81,8 @@ def test_late_rows_revise_their_hour_once_whenever_the_crash_comes(inbox, output
         raise InterruptedError
 
     stream, deliver = inbox("impressions", "shown_at timestamp_ntz, label int")
-    job, hour, much_later = HourlyClickRate(stream, output), NIGHT.replace(minute=0), datetime(2026, 1, 1)
+    job = HourlyClickRate(stream, output)
+    hour, much_later = NIGHT.replace(minute=0), datetime(2026, 1, 1)
     deliver((NIGHT, 1), (much_later, None))
     job.catch_up()
     forget_commit(output, 0)
@@ -153,7 +154,8 @@ def test_online_training_takes_one_step_per_batch(inbox, output):
         if usable := [(label, 1, site == "a") for label, site in batch if label in (0, 1)]:
             y, x = np.array(usable)[:, 0], np.array(usable)[:, 1:]
             weights = weights - 0.5 * x.T @ (sigmoid(x @ weights) - y) / len(y)
-        assert [row.weight for row in job.result().sort("feature").collect()] == pytest.approx(weights)
+        published = job.result().sort("feature").collect()
+        assert [row.weight for row in published] == pytest.approx(weights)
     assert [row[:2] for row in records(job.progress())] == [(0, 2), (1, 0), (2, 3)]
 
 

@@ -102,10 +102,10 @@ def test_resumed_run_equals_an_uninterrupted_one(spark, data_dir, problem, start
 
 def test_settings_trained_together_equal_those_trained_alone(spark, data_dir, problem):
     grid = product(("lasso", "ridge"), ("0.001", "0.01", "0.1"), ("0.1", "0.3"))
-    results = [
-        (name, size, rate, *problem.losses(problem.descend(20, float(rate), **{name: float(size)})[-1]))
-        for name, size, rate in grid
-    ]
+    results = []
+    for penalty, strength, rate in grid:
+        weights = problem.descend(20, float(rate), **{penalty: float(strength)})[-1]
+        results.append((penalty, strength, rate, *problem.losses(weights)))
     best = min(results, key=lambda result: result[-1])
     expected = [(*result, result is best) for result in results]
     assert_same_rows(training.settings_search(spark, data_dir), expected)
