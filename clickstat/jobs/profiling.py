@@ -57,7 +57,7 @@ def profile_table(
             labels=profile.label_shares(rows, roles.label),
             top_values=top_counter_values(listed),
             top_counts=frequency.count_grid([numbers, tokens], roles.features, TOP_COUNTS),
-            histograms=profile.histograms(train, roles.label_and_numeric, bins),
+            histograms=profile.histograms(numbers, bins),
             correlations=correlations(train, roles.label_and_numeric),
             complete_cases=profile.complete_cases(train, roles),
         )

@@ -9,10 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickstat.functions.logistic import is_labelled
 from clickstat.functions.timestamps import day_of
 from clickstat.learning.descent import DescentSettings, Run, descend
-from clickstat.learning.design import TRAIN_PART, open_design
+from clickstat.learning.design import TRAIN_PART, training_examples
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_model, terms_table
 from clickstat.sources.tables import small_table
@@ -33,7 +32,7 @@ def refresh_model(
     """Test a model on each new day, train it on that day, and publish a version per day.
 
     The terms stay fixed and only their weights move. If ``output`` already has versions, the job
-    goes on from the weights and the day of the last one. The new rows are first sorted into one
+    goes on from the weights and the day of the last one. The new rows are first encoded into one
     folder per day, so that catching up on many days reads each row once.
     """
     if settings.penalty != "none":
@@ -45,17 +44,17 @@ def refresh_model(
 
     shown_day = day_of("shown_at")
     is_new = shown_day > latest.notes["shown_day"] if latest else shown_day.isNotNull()
-    new_rows = rows.where(is_new & is_labelled(F.col(roles.label)))
+    new_rows, part = rows.where(is_new), F.lit(TRAIN_PART)
+    examples = training_examples(new_rows, roles, model.terms, part=part, keep=["shown_at"])
     with VersionedFolder(spark, new_folder(spark, "refresh-days")).publish() as by_day:
-        days = by_day.write_days("rows", new_rows.select("shown_at", *roles.columns), shown_day)
+        days = by_day.write_days("examples", examples.rows, shown_day)
 
     for day in sorted(days):
-        of_day = by_day.read("rows", [day])
-        with open_design(of_day, roles, model.terms, part=F.lit(TRAIN_PART)) as design:
+        with replace(examples, rows=by_day.read("examples", [day])).open() as design:
             steps = list(descend(design, Run(settings, model.weights)))
         model = replace(model, weights=steps[-1].weights)
         with store.publish() as version:
-            version.write("terms", terms_table(spark, model).drop("slot").coalesce(1))
+            version.write("terms", terms_table(spark, model).drop("slot"))
             version.notes.update(
                 shown_day=day,
                 row_count=steps[0].train.rows,

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstat.learning.descent import DescentSettings, Run, descend
-from clickstat.learning.design import open_design
+from clickstat.learning.design import training_examples
 from clickstat.operators.encoding import Encoding
 from clickstat.operators.fitting import KEEP_COUNT, fit_encoding
 from clickstat.operators.split import is_training
@@ -55,9 +55,7 @@ class ResumableTraining:
 
         Everything else comes from the folder, and a finished run is left as it is.
         """
-        first, last = self._store.get(0), self._store.latest()
-        if first is None:
-            raise FileNotFoundError("There is no stored run; call prepare() first")
+        first, last = self._store.get(0), self._store.current()
         settings = dict(first.notes["settings"])
         del settings["keep_count"]
         settings = DescentSettings(**settings)
@@ -68,7 +66,7 @@ class ResumableTraining:
 
         terms = Encoding.from_dict(first.notes["encoding"]).terms()
         run = Run(settings, np.array(last.notes["weights"]), steps_done=last.number)
-        with open_design(rows, self._roles, terms) as design:
+        with training_examples(rows, self._roles, terms).open() as design:
             for step in islice(descend(design, run), 1, None):
                 with self._store.publish(step.number) as version:
                     version.notes.update(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
 from clickstat.learning.descent import DescentSettings, Run, descend
-from clickstat.learning.design import TRAIN_PART, open_design
+from clickstat.learning.design import TRAIN_PART, training_examples
 from clickstat.operators.encoding import Encoding
 from clickstat.operators.fitting import fit_scaling
 from clickstat.roles import SIGNED_EXAMPLES, ColumnRoles
@@ -21,7 +21,8 @@ WARM_UP_UPDATES = 1
 
 def preview(rows: DataFrame, encoding: Encoding, roles: ColumnRoles) -> DataFrame:
     """The row with the lowest key as a standardised vector, and the vector's ``width``."""
-    first = encoding.encode(rows.orderBy(roles.key).limit(1))
+    lowest = rows.agg(F.min_by(F.struct(roles.key, *roles.columns), roles.key).alias("row"))
+    first = encoding.encode(lowest.select("row.*"))
     return first.select(roles.key, roles.label, "features", F.size("features").alias("width"))
 
 
@@ -39,7 +40,8 @@ def train_signed(
     scaling = fit_scaling(rows, roles)
     terms = scaling.terms()
     run = Run(settings, load_start_weights(start_weights, len(terms)))
-    with open_design(rows, roles, terms, part=F.lit(TRAIN_PART), sign=F.col(roles.label)) as design:
+    part, sign = F.lit(TRAIN_PART), F.col(roles.label)
+    with training_examples(rows, roles, terms, part=part, sign=sign).open() as design:
         records = [
             (step.number - WARM_UP_UPDATES, step.train.total_loss, *step.weights)
             for step in descend(design, run)

@@ -44,9 +44,7 @@ class TokenCounts:
         Replayed rows count once. The list of merged days is committed together with the counts,
         so a day that is offered again, even after a crash, is skipped.
         """
-        current = self._store.latest()
-        if current is None:
-            raise FileNotFoundError("There are no stored counts; call start() first")
+        current = self._store.current()
         columns = self._roles.categorical
         feed_day = day_of("received_at")
         arrivals = (

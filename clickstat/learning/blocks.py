@@ -200,7 +200,8 @@ class PackedRows:
         cores = rows.sparkSession.sparkContext.defaultParallelism
         self._mergers = min(cores, MAX_COLLECTED_SUMS)
         self._needs_merging = cores > MAX_COLLECTED_SUMS or not has_small_input(rows)
-        self._blocks = on_all_cores(rows).mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
+        examples = on_all_cores(rows.select("part", "sign", "values", "levels"))
+        self._blocks = examples.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
         if cache:
             self._blocks.persist()
 

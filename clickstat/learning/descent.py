@@ -12,6 +12,7 @@ run needs more passes than steps; 500 steps on a click log typically take about
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, islice
@@ -21,6 +22,8 @@ import numpy as np
 
 from clickstat.learning.design import TEST_PART, Assessment, Design, Point, Tally
 
+_LOG = logging.getLogger(__name__)
+
 PENALTIES = ("none", "ridge", "lasso")
 FORMULAS = ("standard", "as_published")
 REDUCTIONS = ("mean", "sum")
@@ -171,6 +174,8 @@ def descend_together(
         found = iter(design.assess(list(chain(*wanted)), curvature_type=np.float32))
         for index, (path, points) in enumerate(zip(paths, wanted)):
             for step in path.advance(list(islice(found, len(points)))):
+                losses = step.train.loss, step.test.loss
+                _LOG.info("Run %d step %d: loss %s, on test rows %s", index, step.number, *losses)
                 yield index, step
 
 

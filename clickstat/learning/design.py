@@ -133,33 +133,47 @@ def split_part() -> Column:
     return F.when(is_training(), TRAIN_PART).otherwise(TEST_PART)
 
 
-@contextmanager
-def open_design(
+@dataclass(frozen=True)
+class Examples:
+    """Labelled rows in the form that :class:`PackedRows` takes, still as a lazy DataFrame."""
+
+    rows: DataFrame
+    shape: RowShape
+    layouts: Sequence[Projection]
+
+    @contextmanager
+    def open(self, cache: bool = True) -> Iterator[Design]:
+        """Pack the rows for training. For a single pass, ``cache`` is better turned off."""
+        with PackedRows(self.rows, self.shape, cache) as packed:
+            yield Design(packed, self.layouts)
+
+
+def training_examples(
     rows: DataFrame,
     roles: ColumnRoles,
     *layouts: Sequence[Term],
     part: Column | None = None,
     sign: Column | None = None,
     rare_token: str = RARE,
-    cache: bool = True,
-) -> Iterator[Design]:
+    keep: Sequence[str] = (),
+) -> Examples:
     """Prepare raw ``rows`` for training models with any of the given lists of terms.
 
     By default the parts come from the ``split`` column, and the signs from a 0/1 label. Rows
-    whose sign is null are left out. For a single pass, ``cache`` is better turned off.
+    whose sign is null are left out. The columns in ``keep`` are passed along.
     """
     basis = Basis((term for terms in layouts for term in terms), roles, rare_token)
     part = split_part() if part is None else part
     sign = click_sign(F.col(roles.label)) if sign is None else sign
     examples = rows.where(sign.isNotNull()).select(
+        *keep,
         part.alias("part"),
         sign.alias("sign"),
         basis.values(rows).alias("values"),
         basis.levels().alias("levels"),
     )
     shape = RowShape(basis.value_count, len(roles.categorical), basis.width)
-    with PackedRows(examples, shape, cache) as packed:
-        yield Design(packed, [basis.projection(terms) for terms in layouts])
+    return Examples(examples, shape, [basis.projection(terms) for terms in layouts])
 
 
 def slot_products(rows: DataFrame, roles: ColumnRoles, terms: Sequence[Term]) -> np.ndarray:
@@ -169,6 +183,6 @@ def slot_products(rows: DataFrame, roles: ColumnRoles, terms: Sequence[Term]) ->
     Hessian of the mean loss at zero weights, where every probability is one half.
     """
     everything = {"part": F.lit(TRAIN_PART), "sign": F.lit(1)}
-    with open_design(rows, roles, terms, **everything, cache=False) as design:
+    with training_examples(rows, roles, terms, **everything).open(cache=False) as design:
         (at_zero,) = design.assess([Point(np.zeros(len(terms)), curved=True)])
     return 4 * at_zero.hessian / at_zero.train.rows

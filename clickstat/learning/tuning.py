@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.learning.descent import DescentSettings, Run, final_steps
-from clickstat.learning.design import open_design
+from clickstat.learning.design import training_examples
 from clickstat.learning.results import CONFUSION_SCHEMA
 from clickstat.operators.fitting import KEEP_COUNT, fit_encoding, gather_statistics
 from clickstat.operators.split import fold_of, is_training
@@ -25,7 +25,7 @@ def compare_settings(
     Ties go to the earlier candidate.
     """
     terms = fit_encoding(rows.where(is_training()), roles).terms()
-    with open_design(rows, roles, terms) as design:
+    with training_examples(rows, roles, terms).open() as design:
         ends = final_steps(design, [Run(settings, np.zeros(len(terms))) for settings in candidates])
     best = min(ends, key=lambda end: end.test.total_loss)
     return small_table(
@@ -46,7 +46,7 @@ def compare_keep_counts(
     (statistics,) = gather_statistics(rows.where(is_training()), roles, max(keep_counts))
     layouts = [statistics.encoding(count).terms() for count in keep_counts]
     runs = [Run(settings, np.zeros(len(terms)), layout) for layout, terms in enumerate(layouts)]
-    with open_design(rows, roles, *layouts) as design:
+    with training_examples(rows, roles, *layouts).open() as design:
         ends = final_steps(design, runs)
     return small_table(
         rows.sparkSession,
@@ -67,7 +67,7 @@ def cross_validate(
         Run(settings, np.zeros(len(terms)), layout=fold, held_out=fold)
         for fold, terms in enumerate(layouts)
     ]
-    with open_design(rows, roles, *layouts, part=F.col("fold")) as design:
+    with training_examples(rows, roles, *layouts, part=F.col("fold")).open() as design:
         ends = final_steps(design, runs)
     return small_table(
         rows.sparkSession,

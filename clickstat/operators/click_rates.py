@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions.logistic import is_labelled
-from clickstat.operators.encoding import Encoding
+from clickstat.operators.fitting import KEEP_COUNT, fit_buckets
 from clickstat.operators.frequency import value_counts
 from clickstat.operators.ordering import running_totals
 from clickstat.roles import ColumnRoles
+from clickstat.sources.workspace import checkpointed
 
 INFORMATION_DECIMALS = 12
 
@@ -40,10 +41,10 @@ def rates_by_band(rows: DataFrame, roles: ColumnRoles, bands: int = 10) -> DataF
 
     Equal values share a band, so a very common value leaves some of the following bands empty.
     """
-    labelled = rows.where(is_labelled(F.col(roles.label)))
-    counts = click_counts(labelled, roles.numeric, roles.label).withColumn(
-        "n", F.expr("if(value IS NULL, 0, row_count)")
-    )
+    label = F.col(roles.label)
+    counts = value_counts(
+        rows.where(is_labelled(label)), roles.numeric, click_rows=label == 1, other_rows=label == 0
+    ).withColumn("n", F.expr("if(value IS NULL, 0, click_rows + other_rows)"))
     band = F.expr(f"int(if(value IS NULL, 0, {bands} * n_before div n_total + 1)) AS band")
     return (
         running_totals(counts, ["feature"], "value", ["n"])
@@ -51,7 +52,7 @@ def rates_by_band(rows: DataFrame, roles: ColumnRoles, bands: int = 10) -> DataF
         .agg(
             F.min("value").alias("min_value"),
             F.max("value").alias("max_value"),
-            F.sum("row_count").alias("row_count"),
+            F.expr("sum(click_rows + other_rows) AS row_count"),
             F.sum("click_rows").alias("click_rows"),
         )
         .withColumn("click_rate", F.col("click_rows") / F.col("row_count"))
@@ -78,11 +79,15 @@ def _information(counts: DataFrame, form: str) -> DataFrame:
     )
 
 
-def bucketing_information(counts: DataFrame, encoding: Encoding) -> DataFrame:
-    """The mutual information of each category with the label, raw and as ``encoding`` buckets it.
+def bucketing_information(
+    training_rows: DataFrame, roles: ColumnRoles, keep_count: int = KEEP_COUNT
+) -> DataFrame:
+    """The mutual information of each category with the label, raw and once filled and bucketed.
 
-    ``counts`` comes from :func:`click_counts` over the encoding's categorical columns.
+    One frequency table serves to fit the buckets and to measure both forms.
     """
+    counts = checkpointed(click_counts(training_rows, roles.categorical, roles.label))
+    encoding = fit_buckets(counts, roles, keep_count)
     bucket = encoding.bucket_of(F.col("ordinal"), F.col("value"))
     buckets = counts.groupBy("feature", bucket.alias("bucket")).agg(
         F.sum("labelled_rows").alias("labelled_rows"), F.sum("click_rows").alias("click_rows")

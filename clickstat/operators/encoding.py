@@ -20,6 +20,7 @@ from clickstat.functions.wide import (
     missing_count,
     nan_as_null,
     quoted,
+    string_sql,
     token_code_sql,
     total_of,
 )
@@ -85,10 +86,7 @@ class Encoding:
 
     def bucket(self, rows: DataFrame) -> DataFrame:
         """Fill the categorical features, then replace tokens that are not kept by the rare one."""
-        buckets = {
-            slots.feature: entry_sql(self._buckets(slots), "string", self._code_sql(slots))
-            for slots in self.categorical
-        }
+        buckets = {slots.feature: self._bucket_sql(slots) for slots in self.categorical}
         return rows.selectExpr(
             *(f"{buckets.get(name, quoted(name))} AS {quoted(name)}" for name in rows.columns)
         )
@@ -172,6 +170,14 @@ class Encoding:
         """Everything that a cell can become; a bucket's code is its place in this list."""
         return sorted({*slots.kept, self.rare_token})
 
+    def _bucket_sql(self, slots: CategorySlots) -> str:
+        token = quoted(slots.feature)
+        return compiled_apart(
+            f"CASE WHEN {token} IS NULL THEN {string_sql(self._null_bucket(slots))} "
+            f"WHEN {token} IN ({', '.join(map(string_sql, self._buckets(slots)))}) THEN {token} "
+            f"ELSE {string_sql(self.rare_token)} END"
+        )
+
     def _code_sql(self, slots: CategorySlots) -> str:
         codes = {token: code for code, token in enumerate(self._buckets(slots))}
         null, other = codes[self._null_bucket(slots)], codes.pop(self.rare_token)

@@ -16,6 +16,7 @@ from clickstat.operators.ordering import numbered, running_totals
 from clickstat.operators.scoring import score_without_each_feature, with_predictions
 from clickstat.operators.terms import Model
 from clickstat.roles import ColumnRoles
+from clickstat.runtime import persisted
 
 OUTCOMES = ("tp", "fn", "fp", "tn")
 
@@ -178,7 +179,9 @@ def lift_by_decile(scored: DataFrame, label: str, key: str) -> DataFrame:
     graded = _labelled(scored, label).select(
         logistic.margin_grade(F.col("margin")).alias("grade"), key, "clicked"
     )
-    ranked, total = numbered(graded, [F.desc("grade"), key])
+    # Cached, because finding the range boundaries would otherwise score every row a second time.
+    with persisted(graded):
+        ranked, total = numbered(graded, [F.desc("grade"), key])
     deciles = ranked.groupBy(F.expr(f"int(10 * position div {max(total, 1)}) + 1 AS decile")).agg(
         F.count("*").alias("row_count"),
         F.sum("clicked").alias("click_rows"),

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from clickstat.operators.encoding import CategorySlots, Encoding, NumericSlot
-from clickstat.operators.frequency import cells, value_counts
+from clickstat.operators.frequency import cells, count_where, value_counts
 from clickstat.operators.ordering import top_per_group
 from clickstat.operators.profile import distribution
 from clickstat.operators.terms import RARE
@@ -24,6 +24,8 @@ from clickstat.roles import ColumnRoles
 from clickstat.runtime import run_together
 
 KEEP_COUNT = 3
+# Kept tokens are collected and become dense slots. More of them call for the sparse encoding.
+MAX_KEEP_COUNT = 250
 
 
 def _require_values(features: Sequence[str], with_values: Container[str]) -> None:
@@ -93,6 +95,21 @@ def _counts_per_set(rows: DataFrame, columns: Sequence[str], sets: Sequence[Colu
     return counts.select("feature", "value", per_set).where("row_count > 0")
 
 
+def _leaders(counts: DataFrame, group: Sequence[str], depth: int) -> list[Row]:
+    """Each group's row for null, and those of at least its ``depth`` commonest tokens."""
+    if depth > MAX_KEEP_COUNT:
+        raise ValueError(f"keep_count must be at most {MAX_KEEP_COUNT}, not {depth}")
+    null_first = [F.col("value").isNotNull(), F.desc("row_count"), F.col("value")]
+    return top_per_group(counts, group, null_first, 1 + max(depth, 1)).collect()
+
+
+def _by_feature(leaders: Iterable[Row]) -> dict[str, dict[str | None, int]]:
+    tokens = defaultdict(dict)
+    for row in leaders:
+        tokens[row.feature][row.value] = row.row_count
+    return dict(tokens)
+
+
 def gather_statistics(
     rows: DataFrame, roles: ColumnRoles, depth: int, sets: Sequence[Column] | None = None
 ) -> list[TrainingStatistics]:
@@ -101,7 +118,7 @@ def gather_statistics(
     The sets share one scan and may overlap, as those of a cross-validation do.
     """
     sets = sets or [F.lit(True)]
-    group = ["training_set", "feature"]
+    group = ["feature", "training_set"]
 
     def summarise_numbers() -> list[Row]:
         if not roles.numeric:
@@ -111,9 +128,7 @@ def gather_statistics(
     def rank_tokens() -> list[Row]:
         if not roles.categorical:
             return []
-        null_first = [F.col("value").isNotNull(), F.desc("row_count"), F.col("value")]
-        counts = _counts_per_set(rows, roles.categorical, sets)
-        return top_per_group(counts, group, null_first, 1 + max(depth, 1)).collect()
+        return _leaders(_counts_per_set(rows, roles.categorical, sets), group, depth)
 
     def count_rows() -> Row | None:
         return None if roles.numeric else rows.agg(*map(F.count_if, sets)).first()
@@ -124,13 +139,10 @@ def gather_statistics(
 
     def statistics(number: int) -> TrainingStatistics:
         numbers = {row.feature: row for row in summaries if row.training_set == number}
-        tokens = defaultdict(dict)
-        for row in leaders:
-            if row.training_set == number:
-                tokens[row.feature][row.value] = row.row_count
+        tokens = _by_feature(row for row in leaders if row.training_set == number)
         cell_counts = [row.present + row.missing for row in numbers.values()]
         row_count = sizes[number] if sizes else max(cell_counts, default=0)
-        return TrainingStatistics(roles, depth, row_count, numbers, dict(tokens))
+        return TrainingStatistics(roles, depth, row_count, numbers, tokens)
 
     return [statistics(number) for number in range(len(sets))]
 
@@ -151,6 +163,17 @@ def fit_encoding(
     return statistics.encoding(rare_token=rare_token)
 
 
+def fit_buckets(counts: DataFrame, roles: ColumnRoles, keep_count: int = KEEP_COUNT) -> Encoding:
+    """Fit the categorical part of an encoding from a frequency table that is already at hand."""
+    leaders, (size,) = run_together(
+        counts.sparkSession,
+        lambda: _leaders(counts, ["feature"], keep_count),
+        lambda: counts.agg(count_where(F.col("feature") == roles.categorical[0])).first(),
+    )
+    categories = roles.only_categorical()
+    return TrainingStatistics(categories, keep_count, size, {}, _by_feature(leaders)).encoding()
+
+
 def fit_scaling(rows: DataFrame, roles: ColumnRoles) -> Encoding:
     """Fit only the scaling of numeric features, with one aggregate and no frequency table.
 

@@ -32,22 +32,32 @@ def verdicts(reports: DataFrame) -> DataFrame:
 def attribute_clicks(
     impressions: DataFrame, clicks: DataFrame, window_seconds: int = ATTRIBUTION_SECONDS
 ) -> DataFrame:
-    """Add ``label``, ``click_reports`` and ``first_click_at`` to distinct impressions.
+    """The ``click_reports`` and ``first_click_at`` of every clicked impression.
 
     A click counts if it is reported from ``shown_at`` to ``window_seconds`` later, both ends
-    included. Replayed clicks count once.
+    included. Replays on either side count once.
     """
     reports = clicks.select("impression_id", "report_id", "reported_at").distinct()
-    shown = impressions.select("impression_id", "shown_at")
+    shown = impressions.select("impression_id", "shown_at").distinct()
     deadline = seconds_after("shown_at", window_seconds)
-    counted = (
+    return (
         salted_join(reports, shown, "impression_id", salt="report_id")
         .where(F.col("reported_at").between(F.col("shown_at"), deadline))
-        .groupBy("impression_id")
-        .agg(
-            F.lit(1).alias("label"),
-            F.count("*").alias("click_reports"),
-            F.min("reported_at").alias("first_click_at"),
+        .groupBy("impression_id", "shown_at")
+        .agg(F.count("*").alias("click_reports"), F.min("reported_at").alias("first_click_at"))
+    )
+
+
+def with_click_labels(impressions: DataFrame, clicked: DataFrame) -> DataFrame:
+    """Each impression once, with its figures from :func:`attribute_clicks` and a 0/1 ``label``."""
+    figures = clicked.select("impression_id", "click_reports", "first_click_at")
+    return (
+        impressions.dropDuplicates(["impression_id"])
+        .join(figures, "impression_id", "left")
+        .select(
+            *impressions.columns,
+            F.col("click_reports").isNotNull().cast("int").alias("label"),
+            F.coalesce("click_reports", F.lit(0)).alias("click_reports"),
+            "first_click_at",
         )
     )
-    return impressions.join(counted, "impression_id", "left").fillna(0, ["label", "click_reports"])

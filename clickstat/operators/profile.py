@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from clickstat.functions.wide import constant, name_at, nan_as_null
-from clickstat.operators.frequency import cells, count_where
+from clickstat.operators.frequency import count_where
 from clickstat.operators.ordering import running_totals
 from clickstat.roles import ColumnRoles
 
@@ -129,34 +129,38 @@ def overview(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     )
 
 
-def histograms(rows: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
-    """Equal-width histograms from each column's minimum to its maximum, empty bins included.
+def histograms(counts: DataFrame, bins: int) -> DataFrame:
+    """Equal-width histograms of a numeric frequency table, empty bins included.
 
-    A bin includes its lower edge, and the last one the maximum too. A constant column has one
-    bin, and a column without values has none. Integers are binned in exact arithmetic.
+    The bins run from a feature's minimum to its maximum. Each includes its lower edge, and the last
+    one the maximum too. A constant feature has one bin, and one without values has none. Integers
+    are binned in exact arithmetic.
     """
-    values = cells(rows, columns)
-    is_integral = isinstance(values.schema["value"].dataType, IntegralType)
-    values = values.where("value IS NOT NULL").withColumn(
+    is_integral = isinstance(counts.schema["value"].dataType, IntegralType)
+    # The test of the count is always true. It keeps Spark from pruning the count out of the branch
+    # that finds the ranges, so that all branches share one scan and one shuffle.
+    values = counts.where("value IS NOT NULL AND row_count > 0").withColumn(
         "value", F.col("value").cast("bigint" if is_integral else "double")
     )
-    # One row per column, which makes it safe to broadcast.
-    ranges = values.groupBy("ordinal").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    # One row per feature, which makes it safe to broadcast.
+    ranges = values.groupBy("ordinal", F.col("feature").alias("column_name")).agg(
+        F.min("value").alias("lo"), F.max("value").alias("hi")
+    )
 
     below = f"floor({bins} * (value - lo) {'div' if is_integral else '/'} (hi - lo))"
     filled = (
         values.join(F.broadcast(ranges), "ordinal")
         .groupBy("ordinal", F.expr(f"int(if(lo = hi, 1, least({below} + 1, {bins}))) AS bin"))
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("row_count").alias("row_count"))
     )
     return (
         ranges.withColumn("bin", F.expr(f"explode(sequence(1, if(lo = hi, 1, {bins})))"))
         .join(filled, ["ordinal", "bin"], "left")
-        .select(
-            name_at(columns).alias("column_name"),
+        .selectExpr(
+            "column_name",
             "bin",
-            F.expr(f"lo + (bin - 1) * (hi - lo) / {bins} AS lower_edge"),
-            F.expr(f"lo + bin * (hi - lo) / {bins} AS upper_edge"),
-            F.expr("coalesce(row_count, 0) AS row_count"),
+            f"lo + (bin - 1) * (hi - lo) / {bins} AS lower_edge",
+            f"lo + bin * (hi - lo) / {bins} AS upper_edge",
+            "coalesce(row_count, 0) AS row_count",
         )
     )

@@ -77,8 +77,8 @@ def with_positions(
     """
     matches = match_tokens(on_all_cores(rows, key), columns, key, vocabulary, broadcast_bytes)
     found = matches.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    nothing = F.array().cast("array<bigint>")
-    return rows.join(found, key, "left").withColumn("positions", F.coalesce("positions", nothing))
+    positions = F.expr("coalesce(positions, array())")
+    return rows.join(found, key, "left").withColumn("positions", positions)
 
 
 def indicator_entries(positions: str = "positions") -> Column:

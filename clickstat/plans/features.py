@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickstat.jobs.features import build_feature_table, build_sparse_vectors
 from clickstat.learning.design import slot_products
-from clickstat.operators.click_rates import bucketing_information, click_counts
+from clickstat.operators.click_rates import bucketing_information
 from clickstat.operators.correlation import CORRELATION_DECIMALS
 from clickstat.operators.encoding import Encoding
 from clickstat.operators.fitting import KEEP_COUNT, fit_encoding
@@ -127,6 +127,5 @@ def slot_collinearity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucketing_information_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category says about clicks in the training rows, before and after bucketing."""
-    rows, encoding = _fitted(spark, data_dir, CLICK_LOG.only_categorical())
-    counts = click_counts(rows.where(is_training()), CLICK_LOG.categorical, CLICK_LOG.label)
-    return bucketing_information(counts, encoding)
+    train = split_impressions(spark, data_dir).where(is_training())
+    return bucketing_information(train, CLICK_LOG)

@@ -34,7 +34,7 @@ def category_count_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def running_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counter's statistics up to each day, combined from stored daily summaries."""
     profile = RunningProfile(spark, new_folder(spark, "running-profile"), CLICK_LOG.numeric)
-    profile.add_days(read_table(spark, data_dir, "impressions"))
+    profile.add_days(impressions(spark, data_dir))
     return profile.read()
 
 

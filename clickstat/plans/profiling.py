@@ -9,21 +9,18 @@ from clickstat.functions.timestamps import day_of
 from clickstat.jobs.profiling import TOP_COUNTS, TOP_VALUE_COUNTERS, top_counter_values
 from clickstat.operators import click_rates, drift, frequency, missing, profile, sketches
 from clickstat.operators.correlation import correlations
-from clickstat.operators.split import with_split
 from clickstat.plans.inputs import distinct_feed, impressions, split_impressions
 from clickstat.roles import CLICK_LOG
-from clickstat.sources.tables import read_table
 
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and shares per split and label, which show the class imbalance."""
-    rows = with_split(read_table(spark, data_dir, "impressions"), CLICK_LOG.key)
-    return profile.label_shares(rows, CLICK_LOG.label)
+    return profile.label_shares(split_impressions(spark, data_dir), CLICK_LOG.label)
 
 
 def complete_case_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How few rows have no null at all, and the labels of those rows."""
-    return profile.complete_cases(read_table(spark, data_dir, "impressions"), CLICK_LOG)
+    return profile.complete_cases(impressions(spark, data_dir), CLICK_LOG)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,13 +33,13 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of the label and every counter, in 30 bins of equal width."""
-    rows = read_table(spark, data_dir, "impressions")
-    return profile.histograms(rows, CLICK_LOG.label_and_numeric, bins=30)
+    counts = frequency.value_counts(impressions(spark, data_dir), CLICK_LOG.label_and_numeric)
+    return profile.histograms(counts, bins=30)
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Pearson correlation of every two columns among the label and the counters."""
-    return correlations(read_table(spark, data_dir, "impressions"), CLICK_LOG.label_and_numeric)
+    return correlations(impressions(spark, data_dir), CLICK_LOG.label_and_numeric)
 
 
 def top_numeric_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +84,7 @@ def counter_click_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's nulls, and the click rate where it is missing and where it is not."""
-    return missing.missing_by_feature(read_table(spark, data_dir, "impressions"), CLICK_LOG)
+    return missing.missing_by_feature(impressions(spark, data_dir), CLICK_LOG)
 
 
 def missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +120,5 @@ def approx_distinct_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens in at least 1% of the rows, counted to within 0.2% of the rows."""
-    rows = read_table(spark, data_dir, "impressions")
+    rows = impressions(spark, data_dir)
     return sketches.heavy_hitters(rows, CLICK_LOG.categorical, share=0.01, error=0.002)

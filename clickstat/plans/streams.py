@@ -39,7 +39,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click rate per hour of showing, kept over a stream of labelled impressions."""
     replay = Replay(spark)
-    labels = read_table(spark, data_dir, "impressions").select("shown_at", CLICK_LOG.label)
+    labels = impressions(spark, data_dir).select("shown_at", CLICK_LOG.label)
     return replay.through(traffic.HourlyClickRate(replay.rows(labels), replay.output))
 
 

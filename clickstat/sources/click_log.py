@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.functions.parsing import integer_sql, is_blank, tab_fields
-from clickstat.functions.wide import quoted
+from clickstat.functions.wide import compiled_apart, constant, quoted
 from clickstat.roles import CLICK_LOG, ColumnRoles
 
 ACCEPTED = "accepted"
@@ -21,8 +21,7 @@ LINE_CLASSES = ("blank", "too_short", "too_long", "bad_label", "bad_number", ACC
 
 def named_lines(text: DataFrame) -> DataFrame:
     """The ``file_name`` and ``line`` of a text source, batch or streaming."""
-    file_name = _log_name(F.col("_metadata.file_path"))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(_log_name().alias("file_name"), F.col("value").alias("line"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -67,18 +66,17 @@ def read_click_log(spark: SparkSession, path: str, roles: ColumnRoles = CLICK_LO
 
 def classify_lines(lines: DataFrame, roles: ColumnRoles = CLICK_LOG) -> DataFrame:
     """Add ``line_class``: the first of :data:`LINE_CLASSES` that describes the line."""
-    fields = F.col("_fields")
-    label = F.expr(f"coalesce({integer_sql('get(_fields, 0)')}, -1)")
-    counters = [f"get(_fields, {place})" for place in range(1, 1 + len(roles.numeric))]
-    defects = [f"({field} != '' AND {integer_sql(field)} IS NULL)" for field in counters]
-    line_class = (
-        F.when(is_blank(F.col("line")), "blank")
-        .when(F.size(fields) < len(roles.columns), "too_short")
-        .when(F.size(fields) > len(roles.columns), "too_long")
-        .when(~label.isin(0, 1), "bad_label")
-        .when(F.expr(" OR ".join(defects) or "false"), "bad_number")
-        .otherwise(ACCEPTED)
+    label, *counters = (f"get(_fields, {place})" for place in range(1 + len(roles.numeric)))
+    unreadable = [f"if({integer_sql(field)} IS NULL, length({field}), 0)" for field in counters]
+    fits = F.array(
+        is_blank(F.col("line")),
+        F.size("_fields") < len(roles.columns),
+        F.size("_fields") > len(roles.columns),
+        F.expr(f"coalesce({integer_sql(label)}, -1) NOT IN (0, 1)"),
+        F.expr(" + ".join(["0", *unreadable])) > 0,
+        F.lit(True),
     )
+    line_class = constant(LINE_CLASSES, "array<string>")[F.array_position(fits, True) - 1]
     return (
         lines.withColumn("_fields", tab_fields(F.col("line")))
         .withColumn("line_class", line_class)
@@ -94,9 +92,9 @@ def log_folder_name(file_name: Column) -> Column:
     return F.concat(F.translate(F.url_encode(file_name), "%*", "~!"), F.lit(".parts"))
 
 
-def _log_name(file_path: Column) -> Column:
-    """The log that a file belongs to, given the file's URI: its folder of parts, or itself."""
-    folder = F.regexp_extract(file_path, r"/log=([^/]*\.parts)/[^/]*$", 1)
-    of_folder = F.translate(F.regexp_replace(folder, r"\.parts$", ""), "~!", "%*")
-    of_file = F.replace(F.substring_index(file_path, "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(F.when(folder != "", of_folder).otherwise(of_file))
+def _log_name() -> Column:
+    """The log that a text source's row belongs to: its file's folder of parts, or the file."""
+    folder = "regexp_extract(_metadata.file_path, '/(log=[^/]*)[.]parts/[^/]*$')"
+    of_folder = f"translate(substr({folder}, 5), '~!', '%*')"
+    of_file = "replace(_metadata.file_name, '+', '%2B')"
+    return F.expr(compiled_apart(f"url_decode(if({folder} != '', {of_folder}, {of_file}))"))

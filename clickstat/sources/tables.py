@@ -52,14 +52,12 @@ def small_table(spark: SparkSession, records: Iterable[Sequence], schema: str) -
     """A DataFrame of fitted state or results, whose size does not depend on the row count."""
     struct = StructType.fromDDL(schema)
     named = [dict(zip(struct.names, record, strict=True)) for record in records]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(struct)), struct)
+    arrow = pa.Table.from_pylist(named, to_arrow_schema(struct))
+    return spark.createDataFrame(arrow, struct).coalesce(1)
 
 
 def write_reports(folder: str, **reports: DataFrame) -> dict[str, DataFrame]:
-    """Write small, independent tables side by side, and return what was written, by name."""
+    """Write independent tables side by side, and return what was written, by name."""
     spark = next(iter(reports.values())).sparkSession
-    writes = [
-        partial(write_table, report.repartition(1), f"{folder}/{name}")
-        for name, report in reports.items()
-    ]
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in reports.items()]
     return dict(zip(reports, run_together(spark, *writes)))

@@ -108,12 +108,16 @@ class VersionedFolder:
         numbers = self.numbers()
         return self.get(numbers[-1]) if numbers else None
 
-    def read(self, name: str) -> DataFrame:
-        """A table of the newest complete version."""
+    def current(self) -> Version:
+        """The newest complete version, which must exist."""
         version = self.latest()
         if version is None:
             raise FileNotFoundError(f"Nothing has been published in {self._folder.path}")
-        return version.read(name)
+        return version
+
+    def read(self, name: str) -> DataFrame:
+        """A table of the newest complete version."""
+        return self.current().read(name)
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -29,7 +30,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the output of one run."""
-    return f"{shared_folder(spark)}/clickstat/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_folder(spark)}/clickstat/{purpose}-{uuid.uuid4().hex[:12]}"
+    logging.getLogger(__name__).info("Writing to %s", path)
+    return path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

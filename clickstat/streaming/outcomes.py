@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import timedelta
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from clickstat.operators.labels import (
     attribute_clicks,
     is_usable_report,
     verdict,
+    with_click_labels,
 )
-from clickstat.operators.ordering import top_per_group
 from clickstat.operators.scoring import score_with, with_predictions
 from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG, ColumnRoles
@@ -30,16 +31,18 @@ _KEY = "impression_id"
 
 
 def _days_around(days: Iterable[str], offsets: range) -> set[str]:
-    return {str(date.fromisoformat(day) + timedelta(offset)) for day in days for offset in offsets}
+    return {str(np.datetime64(day) + offset) for day in days for offset in offsets}
 
 
 class ClickAttribution(RevisingJob):
     """Labels each impression by whether a click was reported within a window after it was shown.
 
-    An impression is written at once, and again whenever a later click concerns it. Spark's own
-    stream join would hold back non-clicks until a watermark passes, and then drop late clicks. Here
-    both sides wait in tables partitioned by day instead, and since a click lies close in time to
-    its impression, a batch reads only the days next to its own rows.
+    An impression goes to the table ``labelled`` at once, with its features and the clicks known so
+    far. A later click adds only a narrow row to ``clicked``, which :meth:`result` applies.
+
+    Spark's own stream join would hold back non-clicks until a watermark passes, and then drop late
+    clicks. Here both sides wait in tables partitioned by day instead. A click lies close in time
+    to its impression, so a batch rereads only ids and times, of the days next to its own rows.
     """
 
     output_mode = "append"
@@ -62,28 +65,35 @@ class ClickAttribution(RevisingJob):
 
     def _revise(self, batch: DataFrame, version: Version) -> None:
         reach = math.ceil(timedelta(seconds=self._window_seconds) / timedelta(days=1))
+        shown_day, click_day = day_of("shown_at"), day_of("reported_at")
         with persisted(batch):
             new_clicks = batch.where("report_id IS NOT NULL").select(*self._click_columns)
-            click_day = day_of("reported_at")
             click_days = version.write_days("clicks", new_clicks, click_day, append=True)
 
-            touched = batch.where("report_id IS NULL").select(*self._impression_columns)
-            days = {str(day) for (day,) in touched.select(day_of("shown_at")).distinct().collect()}
+            arrived = batch.where("report_id IS NULL").select(*self._impression_columns)
+            days = {str(day) for (day,) in arrived.select(shown_day).distinct().collect()}
+            touched = arrived.select(_KEY, "shown_at")
             if self.table in version.tables:
                 clicked_days = _days_around(click_days, range(-reach, 1))
-                earlier = version.read(self.table, clicked_days).select(*self._impression_columns)
+                earlier = version.read(self.table, clicked_days).select(*touched.columns)
                 touched = touched.unionByName(with_keys_in(earlier, new_clicks, _KEY))
                 days |= clicked_days
 
             clicks = version.read("clicks", _days_around(days, range(reach + 1)))
-            with persisted(touched.distinct()) as impressions:
-                labelled = attribute_clicks(impressions, clicks, self._window_seconds)
-                version.write_days(self.table, labelled, day_of("shown_at"), append=True)
+            with persisted(attribute_clicks(touched, clicks, self._window_seconds)) as clicked:
+                version.write_days("clicked", clicked, shown_day, append=True)
+                labelled = with_click_labels(arrived, clicked)
+                version.write_days(self.table, labelled, shown_day, append=True)
 
     def result(self) -> DataFrame:
         """The current row of every impression: its features, label and clicks."""
-        written = super().result()
-        return top_per_group(written, [_KEY], [F.desc("click_reports")], 1).drop("place")
+        version = self.versions.current()
+        latest = (F.max("click_reports"), F.min("first_click_at"))
+        clicked = version.read("clicked").groupBy(_KEY).agg(*latest)
+        return with_click_labels(
+            version.read(self.table).select(*self._impression_columns),
+            clicked.toDF(_KEY, "click_reports", "first_click_at"),
+        )
 
 
 class ModelMonitor(RevisingJob):

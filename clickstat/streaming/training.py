@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.learning.descent import guarded_step
-from clickstat.learning.design import TRAIN_PART, NoTrainingRowsError, open_design
+from clickstat.learning.design import TRAIN_PART, NoTrainingRowsError, training_examples
 from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_model, terms_table
@@ -44,8 +44,9 @@ class OnlineTraining(RevisingJob):
         model = self._start
         if self.table in version.tables:
             model = load_model(version.read(self.table), model.name)
+        examples = training_examples(batch, self._roles, model.terms, part=F.lit(TRAIN_PART))
         try:
-            with open_design(batch, self._roles, model.terms, part=F.lit(TRAIN_PART)) as design:
+            with examples.open() as design:
                 before, after, rate = guarded_step(design, model.weights, self._learning_rate)
         except NoTrainingRowsError:
             version.notes["row_count"] = 0
@@ -57,7 +58,7 @@ class OnlineTraining(RevisingJob):
                 loss_before=before.train.loss,
                 loss_after=after.train.loss,
             )
-        version.write(self.table, terms_table(self._spark, model).drop("slot").coalesce(1))
+        version.write(self.table, terms_table(self._spark, model).drop("slot"))
 
     def progress(self) -> DataFrame:
         """Per batch: its labelled rows, the rate used, and their loss before and after the step.

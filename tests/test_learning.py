@@ -12,7 +12,7 @@ from clickstat.jobs.signed import train_signed
 from clickstat.jobs.training import fitted_design, train_model
 from clickstat.learning import blocks
 from clickstat.learning.descent import DescentSettings, Run, descend, until_stable
-from clickstat.learning.design import Design, NoTrainingRowsError, Point, open_design
+from clickstat.learning.design import Design, NoTrainingRowsError, Point, training_examples
 from clickstat.learning.newton import Objective, minimise
 from clickstat.learning.sparse_model import fit_sparse_model
 from clickstat.operators.fitting import fit_encoding
@@ -44,7 +44,7 @@ def encoding(rows):
 
 @pytest.fixture(scope="module")
 def design(rows, encoding):
-    with open_design(rows, ROLES, encoding.terms()) as opened:
+    with training_examples(rows, ROLES, encoding.terms()).open() as opened:
         yield opened
 
 
@@ -131,7 +131,7 @@ def test_stopping_early_reports_whether_the_rule_was_met(design, start):
 def test_results_survive_the_loss_of_the_cache_and_a_merge_stage(
     spark, rows, encoding, start, monkeypatch
 ):
-    with open_design(rows, ROLES, encoding.terms()) as own:
+    with training_examples(rows, ROLES, encoding.terms()).open() as own:
         monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 1)
         (before,) = own.assess([Point(start)])
         spark.catalog.clearCache()

@@ -55,7 +55,8 @@ def test_missing_patterns_cover_more_features_than_a_mask_has_bits(spark):
 def test_the_last_bin_includes_the_maximum(table, kind):
     rows = table([(0, 3, None), (5, 3, None), (10, None, None)], f"a {kind}, same int, empty int")
     expected = [("a", 1, 0.0, 5.0, 1), ("a", 2, 5.0, 10.0, 2), ("same", 1, 3.0, 3.0, 2)]
-    assert_same_rows(profile.histograms(rows, rows.columns, bins=2), expected)
+    counts = frequency.value_counts(rows, rows.columns)
+    assert_same_rows(profile.histograms(counts, bins=2), expected)
 
 
 def test_a_category_without_tokens_has_a_cardinality_of_zero(table):
