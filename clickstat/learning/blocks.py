@@ -34,11 +34,16 @@ _SUM_SCHEMA = "sums binary"
 
 @dataclass(frozen=True)
 class RowShape:
-    """A row has ``width`` coordinates: 1, then ``value_count`` numbers, then 0/1 indicators."""
+    """A row has ``width`` coordinates: 1, then ``value_count`` numbers, then 0/1 indicators.
+
+    ``level_count`` of the indicators are set. With ``has_offset``, a row's values end in one more
+    number, which is added to its margin as it is.
+    """
 
     value_count: int
     level_count: int
     width: int
+    has_offset: bool = False
 
     @property
     def level_type(self) -> np.dtype:
@@ -69,6 +74,7 @@ class Sums:
 
     ``rows``, ``losses`` and ``predicted`` (clicks) are indexed by weight vector, whether the rows
     are held out, and whether they are positive. Derivatives cover the training rows only.
+    ``tasks`` counts the partial sums that went in.
     """
 
     def __init__(self, probe: Probe) -> None:
@@ -84,10 +90,11 @@ class Sums:
 
 def _pack(batches: Iterator[pa.RecordBatch], shape: RowShape) -> Iterator[pa.RecordBatch]:
     """Cut each batch into blocks whose rows share their part and their sign."""
+    numbers = shape.value_count + shape.has_offset
     for batch in batches:
         size = batch.num_rows
         parts, signs = batch["part"].to_numpy(), batch["sign"].to_numpy()
-        values = batch["values"].flatten().to_numpy().reshape(size, shape.value_count)
+        values = batch["values"].flatten().to_numpy().reshape(size, numbers)
         levels = batch["levels"].flatten().to_numpy().reshape(size, shape.level_count)
         order = np.lexsort((signs, parts))
         changes = np.flatnonzero((np.diff(parts[order]) != 0) | (np.diff(signs[order]) != 0))
@@ -108,43 +115,66 @@ def _pack(batches: Iterator[pa.RecordBatch], shape: RowShape) -> Iterator[pa.Rec
             )
 
 
-def _dense(values: np.ndarray, levels: np.ndarray, width: int) -> np.ndarray:
-    """The first ``width`` coordinates of a block's rows."""
-    matrix = np.zeros((len(values), width + 1))
-    matrix[:, 0] = 1.0
-    matrix[:, 1 : 1 + values.shape[1]] = values
-    np.put_along_axis(matrix, np.minimum(levels, width), 1.0, axis=1)
-    return matrix[:, :width]
-
-
-def _add_block(sums: Sums, block: dict, shape: RowShape, probe: Probe) -> None:
-    size, sign, positive = block["size"], block["sign"], int(block["sign"] > 0)
-    values = np.frombuffer(block["values"]).reshape(size, shape.value_count)
-    levels = np.frombuffer(block["levels"], shape.level_type).astype(np.intp)
-    levels = levels.reshape(size, shape.level_count)
-    vectors, numeric = probe.coefficients, slice(1, 1 + shape.value_count)
-    held_out = probe.held_out == block["part"]
-
-    # A matrix product pays off once the vectors together would look up every coordinate.
-    multiply = len(vectors) * (1 + shape.value_count + shape.level_count) >= shape.width
-    if multiply:
-        matrix = _dense(values, levels, shape.width)
-        margins = vectors @ matrix.T
-    else:
-        matrix = _dense(values, levels, probe.curvature_width) if probe.curved else None
-        margins = vectors[:, :1] + vectors[:, numeric] @ values.T
-        margins += [vector[levels].sum(axis=1) for vector in vectors]
-
-    cell = (np.arange(len(vectors)), held_out.astype(int), positive)
-    sums.rows[cell] += size
+class _Block:
+    """Rows that share their part and their sign, with the matrix products that a pass needs."""
+
+    def __init__(self, record: dict, shape: RowShape, vector_count: int) -> None:
+        self.part, self.sign, self.size = record["part"], record["sign"], record["size"]
+        numbers = np.frombuffer(record["values"]).reshape(self.size, -1)
+        self._values, self._offsets = np.hsplit(numbers, [shape.value_count])
+        levels = np.frombuffer(record["levels"], shape.level_type)
+        self._levels = levels.astype(np.intp).reshape(self.size, -1)
+        self._numeric = slice(1, 1 + shape.value_count)
+        # A dense matrix pays off once the vectors together would look up every coordinate.
+        lookups = vector_count * (1 + shape.value_count + shape.level_count)
+        self._matrix = self._expand(shape.width) if lookups >= shape.width else None
+
+    def _expand(self, width: int) -> np.ndarray:
+        matrix = np.zeros((self.size, width + 1))
+        matrix[:, 0] = 1.0
+        matrix[:, self._numeric] = self._values
+        np.put_along_axis(matrix, np.minimum(self._levels, width), 1.0, axis=1)
+        return matrix[:, :width]
+
+    def leading_columns(self, width: int) -> np.ndarray:
+        """The first ``width`` coordinates of the rows."""
+        return self._expand(width) if self._matrix is None else self._matrix[:, :width]
+
+    def margins(self, vectors: np.ndarray) -> np.ndarray:
+        """The margins, by weight vector and row."""
+        if self._matrix is not None:
+            margins = vectors @ self._matrix.T
+        else:
+            margins = vectors[:, :1] + vectors[:, self._numeric] @ self._values.T
+            margins += [vector[self._levels].sum(axis=1) for vector in vectors]
+        return margins + self._offsets.T if self._offsets.size else margins
+
+    def add_gradients(self, gradients: np.ndarray, slopes: np.ndarray) -> None:
+        """Add to each gradient the rows, weighted by the loss's slopes at their margins."""
+        if self._matrix is not None:
+            gradients += slopes @ self._matrix
+            return
+        gradients[:, 0] += slopes.sum(axis=1)
+        gradients[:, self._numeric] += slopes @ self._values
+        for gradient, slope in zip(gradients, slopes):
+            np.add.at(gradient, self._levels.ravel(), slope.repeat(self._levels.shape[1]))
+
+
+def _add_block(sums: Sums, block: _Block, probe: Probe) -> None:
+    """Add a block's losses, ``max(error, 0) + ln(1 + decay)``, and their derivatives."""
+    held_out, positive = probe.held_out == block.part, int(block.sign > 0)
+    cell = (np.arange(len(held_out)), held_out.astype(int), positive)
+    margins = block.margins(probe.coefficients)
+    sums.rows[cell] += block.size
     sums.predicted[cell] += np.count_nonzero(margins >= 0, axis=1)
 
     # Three arrays are reused from here on, since allocating one costs more than filling it.
-    errors = np.multiply(margins, -sign, out=margins)
+    errors = np.multiply(margins, -block.sign, out=margins)
     decay = np.copysign(errors, -1)
     np.exp(decay, out=decay)
     spare = np.log1p(decay)
-    sums.losses[cell] += spare.sum(axis=1) + np.maximum(errors, 0, out=spare).sum(axis=1)
+    sums.losses[cell] += spare.sum(axis=1)
+    sums.losses[cell] += np.maximum(errors, 0, out=spare).sum(axis=1)
     if held_out.all():
         return
 
@@ -152,21 +182,16 @@ def _add_block(sums: Sums, block: dict, shape: RowShape, probe: Probe) -> None:
     denominators = np.add(decay, 1, out=spare)
     slopes = np.maximum(decay, errors > 0, out=errors)
     slopes /= denominators
-    slopes *= -sign * weights[:, None]
-    if multiply:
-        sums.gradients += slopes @ matrix
-    else:
-        sums.gradients[:, 0] += slopes.sum(axis=1)
-        sums.gradients[:, numeric] += slopes @ values
-        for gradient, slope in zip(sums.gradients, slopes):
-            np.add.at(gradient, levels.ravel(), slope.repeat(shape.level_count))
+    slopes *= -block.sign * weights[:, None]
+    block.add_gradients(sums.gradients, slopes)
+
     if probe.curved:
-        leading = matrix[:, : probe.curvature_width].astype(probe.curvature_type, copy=False)
-        scaled = np.empty_like(leading)
+        columns = block.leading_columns(probe.curvature_width).astype(probe.curvature_type)
+        scaled = np.empty_like(columns)
         for hessian, k in zip(sums.hessians, probe.curved):
-            root = sign * np.sqrt(weights[k] * decay[k]) / denominators[k]
+            root = block.sign * np.sqrt(weights[k] * decay[k]) / denominators[k]
             root[decay[k] < NEGLIGIBLE_CURVATURE] = 0
-            np.multiply(leading, root.astype(scaled.dtype)[:, None], out=scaled)
+            np.multiply(columns, root.astype(scaled.dtype)[:, None], out=scaled)
             hessian += scaled.T @ scaled
 
 
@@ -175,9 +200,9 @@ def _sum_partition(
 ) -> Iterator[pa.RecordBatch]:
     sums = Sums(probe)
     for batch in batches:
-        for block in batch.to_pylist():
+        for record in batch.to_pylist():
             sums.tasks[0] = 1
-            _add_block(sums, block, shape, probe)
+            _add_block(sums, _Block(record, shape, len(probe.coefficients)), probe)
     if sums.tasks[0]:
         yield pa.record_batch({"sums": [sums.flat.tobytes()]})
 

@@ -44,7 +44,13 @@ def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a ``with`` block. Lost partitions are recomputed."""
+    """Cache ``rows`` for the length of a ``with`` block. Lost partitions are recomputed.
+
+    A table that its owner has cached already stays cached.
+    """
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -13,8 +13,9 @@ from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, small_table
 from clickstat.sources.versions import VersionedFolder
 
-# Up to this many terms are collected and travel in the query plan.
+# Up to this many terms, with tokens of this total length, travel in the query plan.
 MAX_INLINE_TERMS = 50_000
+MAX_INLINE_CHARACTERS = 4_000_000
 
 _ENCODING_FILE = "encoding.json"
 
@@ -41,6 +42,8 @@ def load_models(
     records = select_model(terms, name).limit(max_terms + 1).collect()
     if len(records) > max_terms:
         raise ModelTooLargeError(f"More than {max_terms} terms")
+    if sum(len(record.token or "") for record in records) > MAX_INLINE_CHARACTERS:
+        raise ModelTooLargeError(f"More than {MAX_INLINE_CHARACTERS} characters of tokens")
     if name is not None and not records:
         raise ValueError(f"Unknown model: {name!r}")
 

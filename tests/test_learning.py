@@ -174,9 +174,10 @@ def test_the_unpenalised_minimum_has_the_probabilities_of_mllib(rows, encoding,
         assert 1 / (1 + np.exp(-margin)) == pytest.approx(row.probability[1], abs=1e-4)
 
 
-def test_tokens_kept_in_a_table_reach_the_same_minimum(rows):
-    in_one_vector = fit_sparse_model(rows, ROLES, ridge=0.01)
-    in_two_parts = fit_sparse_model(rows, ROLES, ridge=0.01, head_tokens=12)
+def test_tokens_kept_in_a_table_reach_the_same_minimum(rows, encoding):
+    inputs = rows, ROLES.only_numeric(), encoding.terms()[:2], ROLES.categorical
+    in_one_vector = fit_sparse_model(*inputs, ridge=0.01)
+    in_two_parts = fit_sparse_model(*inputs, ridge=0.01, head_tokens=12)
     assert in_two_parts.token_weights.count() > 100
     assert in_two_parts.objective == pytest.approx(in_one_vector.objective, abs=1e-7)
     assert_same_rows(in_two_parts.token_weights, in_one_vector.token_weights, tolerance=2e-3)
