@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickstat.jobs.ingestion import read_split_log
 from clickstat.operators import frequency, profile
 from clickstat.operators.correlation import correlations
-from clickstat.operators.split import is_training, sample_rows, with_split
+from clickstat.operators.split import is_training, sample_rows
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.runtime import persisted, run_together
-from clickstat.sources.click_log import parse_lines, read_click_log, read_lines, write_lines
+from clickstat.sources.click_log import read_click_log, read_lines, write_lines
 from clickstat.sources.tables import write_reports
 
 HISTOGRAM_BINS = 15
@@ -22,11 +23,6 @@ TOP_VALUE_COUNTERS = 11
 TOP_COUNTS = 3
 
 
-def read_split_log(spark: SparkSession, log_folder: str, roles: ColumnRoles) -> DataFrame:
-    """The typed log with a ``split``. Log files hold no id, so the raw line decides the side."""
-    return parse_lines(with_split(read_lines(spark, log_folder), "line"), roles, keep=["split"])
-
-
 def top_counter_values(counts: DataFrame) -> DataFrame:
     """The commonest values in a frequency table of counters, with null as a value."""
     return frequency.most_frequent(counts, TOP_VALUES).select(

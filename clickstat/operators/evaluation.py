@@ -145,8 +145,9 @@ def ranking_report(
         )
     )
     pairs_won = "sum(clicks * (others_before + others / 2))"
-    clicks_from_here = "(clicks_total - clicks_before)"
-    precision = f"{clicks_from_here} / ({clicks_from_here} + others_total - others_before)"
+    clicks_from_here = "clicks_total - clicks_before"
+    rows_from_here = f"{clicks_from_here} + others_total - others_before"
+    precision = f"try_divide({clicks_from_here}, {rows_from_here})"
     return (
         running_totals(grades, by, "grade", ["clicks", "others"])
         .groupBy(*by)
@@ -154,7 +155,7 @@ def ranking_report(
             F.expr("sum(clicks) AS click_rows"),
             F.expr("sum(others) AS other_rows"),
             F.expr(f"try_divide({pairs_won}, double(sum(clicks)) * sum(others)) AS auc"),
-            F.expr(f"try_divide(sum(clicks * ({precision})), sum(clicks)) AS average_precision"),
+            F.expr(f"try_divide(sum(clicks * {precision}), sum(clicks)) AS average_precision"),
             *totals,
         )
     )

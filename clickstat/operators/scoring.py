@@ -128,11 +128,13 @@ def score(
     return score_with(rows, models, roles, rare_token)
 
 
-def with_predictions(scored: DataFrame, label: str | None = None) -> DataFrame:
+def with_predictions(
+    scored: DataFrame, label: str | None = None, threshold: float = logistic.DECISION_THRESHOLD
+) -> DataFrame:
     """Add ``probability`` and ``prediction``; given a label, also ``loss`` and ``outcome``."""
     margin = F.col("margin")
     scored = scored.withColumn("probability", logistic.probability(margin))
-    scored = scored.withColumn("prediction", logistic.prediction(F.col("probability")))
+    scored = scored.withColumn("prediction", logistic.prediction(F.col("probability"), threshold))
     if label is None:
         return scored
     return scored.withColumns(

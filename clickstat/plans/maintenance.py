@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstat.jobs.labels import merge_labels, merge_result
 from clickstat.jobs.refresh import refresh_history, refresh_model
 from clickstat.jobs.statistics import RunningProfile, TokenCounts
-from clickstat.plans.inputs import feed, impressions
-from clickstat.plans.scoring import LIVE_MODEL
+from clickstat.plans.inputs import LIVE_MODEL, feed, impressions
 from clickstat.roles import CLICK_LOG
 from clickstat.sources.tables import read_table
 from clickstat.sources.workspace import new_folder

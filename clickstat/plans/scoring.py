@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickstat.jobs.scoring import score_feed
 from clickstat.operators import evaluation, selection
 from clickstat.operators.scoring import score, with_predictions
-from clickstat.plans.inputs import feed, impressions
+from clickstat.plans.inputs import LIVE_MODEL, WIDE_MODEL, feed, impressions, live_model
 from clickstat.roles import CLICK_LOG
-from clickstat.sources.models import load_model
 from clickstat.sources.tables import read_table
 from clickstat.sources.workspace import new_folder
 
-LIVE_MODEL = "live"
-WIDE_MODEL = "wide"
-
 
 def _scored_log(spark: SparkSession, data_dir: str, model_name: str | None = None) -> DataFrame:
     terms = read_table(spark, data_dir, "model_terms")
@@ -82,7 +78,7 @@ def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_withholding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live model loses when each feature in turn is not available for scoring."""
-    model = load_model(read_table(spark, data_dir, "model_terms"), LIVE_MODEL)
+    model = live_model(spark, data_dir)
     return evaluation.withholding_report(impressions(spark, data_dir), model, CLICK_LOG)
 
 

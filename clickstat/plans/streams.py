@@ -4,21 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstat.operators.terms import Model
-from clickstat.plans.inputs import feed, impressions
-from clickstat.plans.scoring import LIVE_MODEL
+from clickstat.plans.inputs import feed, impressions, live_model
 from clickstat.roles import CLICK_LOG
-from clickstat.sources.models import load_model
 from clickstat.sources.tables import read_table
 from clickstat.streaming import outcomes, traffic
 from clickstat.streaming.replay import Replay
 from clickstat.streaming.training import OnlineTraining
 
 
-def _live_model(spark: SparkSession, data_dir: str) -> Model:
-    return load_model(read_table(spark, data_dir, "model_terms"), LIVE_MODEL)
-
-
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, labels and nulls per log file, in the table that the arriving files were loaded to."""
     replay = Replay(spark, deliveries=3)
@@ -32,8 +25,7 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's score of every arriving impression, once each."""
     replay = Replay(spark)
     arrivals = replay.rows(feed(spark, data_dir))
-    model = _live_model(spark, data_dir)
-    return replay.through(traffic.LiveScoring(arrivals, model, replay.output))
+    return replay.through(traffic.LiveScoring(arrivals, live_model(spark, data_dir), replay.output))
 
 
 def stream_hourly_click_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +46,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays, lateness, nulls and unknown tokens per hour, kept over the stream of new traffic."""
     replay = Replay(spark)
     arrivals = replay.rows(feed(spark, data_dir))
-    return replay.through(traffic.FeedHealth(arrivals, _live_model(spark, data_dir), replay.output))
+    return replay.through(traffic.FeedHealth(arrivals, live_model(spark, data_dir), replay.output))
 
 
 def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +63,7 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     arrivals = replay.rows(feed(spark, data_dir))
     reports = replay.rows(read_table(spark, data_dir, "label_reports"))
-    model = _live_model(spark, data_dir)
+    model = live_model(spark, data_dir)
     return replay.through(outcomes.ModelMonitor(arrivals, reports, model, replay.output))
 
 
@@ -79,4 +71,4 @@ def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's published terms after a gradient step on each batch of the labelled log."""
     replay = Replay(spark, deliveries=3)
     arrivals = replay.rows(impressions(spark, data_dir), key=CLICK_LOG.key)
-    return replay.through(OnlineTraining(arrivals, _live_model(spark, data_dir), replay.output))
+    return replay.through(OnlineTraining(arrivals, live_model(spark, data_dir), replay.output))

@@ -8,6 +8,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -41,11 +42,21 @@ def _one_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield batch.take(firsts)
 
 
-def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+def first_deliveries(stream: DataFrame, key: str, replay_horizon: str | None = None) -> DataFrame:
     """Pass each ``key`` once, however late its copies come. The state holds only the keys.
 
+    If the sender promises to replay within a ``replay_horizon``, such as "3 days", older keys are
+    forgotten and the state stops growing. It counts from delivery, so it never drops a new row.
+
     Spark's streaming deduplication has no step before its shuffle. Copies are therefore dropped
     within each Arrow batch first, so that a storm of replays does not land on one task.
     """
     thinned = stream.mapInArrow(partial(_one_per_key, key=key), stream.schema)
-    return thinned.dropDuplicates([key])
+    if replay_horizon is None:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("_delivered_at", F.current_timestamp())
+        .withWatermark("_delivered_at", replay_horizon)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_delivered_at")
+    )

@@ -42,6 +42,9 @@ class Replay:
         waiting, inbox = self._new_source()
         dealt = table.withColumn("delivery", self._delivery(key))
         dealt.write.partitionBy("delivery").parquet(waiting)
+        if not any(name.startswith("delivery=") for name in Folder(self._spark, waiting).names()):
+            # An empty table still arrives, as an empty file, so that the job publishes a result.
+            table.write.parquet(f"{waiting}/delivery=0")
         return arriving_rows(self._spark, inbox, table.schema)
 
     def log_files(self, archive: DataFrame) -> DataFrame:

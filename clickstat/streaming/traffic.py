@@ -1,4 +1,7 @@
-"""Streams that load, score and summarise incoming traffic."""
+"""Streams that load, score and summarise incoming traffic.
+
+Jobs that count an impression once take the ``replay_horizon`` of :func:`first_deliveries`.
+"""
 
 from __future__ import annotations
 
@@ -43,11 +46,16 @@ class LiveScoring(AppendingJob):
     """Appends one score per impression, however often or late it is delivered."""
 
     def __init__(
-        self, feed: DataFrame, model: Model, output: str, roles: ColumnRoles = CLICK_LOG
+        self,
+        feed: DataFrame,
+        model: Model,
+        output: str,
+        roles: ColumnRoles = CLICK_LOG,
+        replay_horizon: str | None = None,
     ) -> None:
         margins = score_with(feed, [model], roles).select(roles.key, "request_id", "margin")
-        scores = with_predictions(first_deliveries(margins, roles.key)).drop("margin")
-        super().__init__(scores, output)
+        scores = with_predictions(first_deliveries(margins, roles.key, replay_horizon))
+        super().__init__(scores.drop("margin"), output)
 
 
 class HourlyClickRate(RevisingJob):
@@ -81,9 +89,15 @@ class TopCategories(RevisingJob):
     table = "leaders"
 
     def __init__(
-        self, feed: DataFrame, output: str, places: int = 3, roles: ColumnRoles = CLICK_LOG
+        self,
+        feed: DataFrame,
+        output: str,
+        places: int = 3,
+        roles: ColumnRoles = CLICK_LOG,
+        replay_horizon: str | None = None,
     ) -> None:
-        distinct = first_deliveries(feed.select(roles.key, *roles.categorical), roles.key)
+        tokens = feed.select(roles.key, *roles.categorical)
+        distinct = first_deliveries(tokens, roles.key, replay_horizon)
         counts = value_counts(distinct, roles.categorical)
         super().__init__(counts.select("feature", "value", "row_count"), output)
         self._places = places
@@ -109,7 +123,12 @@ class FeedHealth(RevisingJob):
     table = "hours"
 
     def __init__(
-        self, feed: DataFrame, model: Model, output: str, roles: ColumnRoles = CLICK_LOG
+        self,
+        feed: DataFrame,
+        model: Model,
+        output: str,
+        roles: ColumnRoles = CLICK_LOG,
+        replay_horizon: str | None = None,
     ) -> None:
         known = {name: {} for name in roles.categorical}
         for term in model.terms:
@@ -126,9 +145,10 @@ class FeedHealth(RevisingJob):
         }
         hourly = feed.withColumn("hour_start", hour_of("received_at"))
         checked = hourly.withColumns(figures).select(roles.key, "hour_start", *figures)
+        distinct = first_deliveries(checked, roles.key, replay_horizon)
         hours = (
             hourly.select("hour_start", F.lit(1).alias("deliveries"))
-            .unionByName(first_deliveries(checked, roles.key), allowMissingColumns=True)
+            .unionByName(distinct, allowMissingColumns=True)
             .groupBy("hour_start")
             .agg(*(F.sum(name).alias(name) for name in ("deliveries", *figures)))
         )

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstat.operators.fitting import fit_encoding, fit_scaling, gather_statistics
+from clickstat.operators.scoring import score_with
 from clickstat.operators.sparse import numbered_vocabulary, with_positions
 from clickstat.operators.split import is_training, with_split
+from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_encoding, save_encoding
 from clickstat.sources.tables import read_table
@@ -52,6 +54,14 @@ def test_a_real_rare_token_merges_unless_the_bucket_has_another_name(sites):
     assert renamed.categorical[0].train_rows == {"other": 1, "rare": 2}
 
 
+def test_terms_with_another_rare_token_mean_what_the_vectors_do(sites):
+    rows = sites(["rare", "rare", "rare", "x", "x", "y", None])
+    encoding = fit_encoding(rows, SITE, 2, rare_token="other")
+    model = Model("m", encoding.terms(), np.array([0.5, 1.0, -2.0, 3.0]))
+    for row in score_with(encoding.encode(rows, bias=True), [model], SITE, "other").collect():
+        assert row.margin == pytest.approx(model.weights @ row.features)
+
+
 def test_features_without_training_values_are_refused_by_name(table):
     rows = table([(1, None, "a", None)], "n int, blank int, s string, void string")
     roles = ColumnRoles("y", ("n", "blank"), ("s", "void"))

@@ -57,6 +57,14 @@ def test_margins_that_agree_to_nine_decimals_are_tied(table):
     assert_same_rows(found, [("tied", 0.5, 0.5), ("no clicks", None, None)])
 
 
+def test_unlabelled_rows_count_nowhere_even_at_the_top_of_the_ranking(table):
+    rows = [(1, "m", 9.0, None), (2, "m", 1.0, 1), (3, "m", 0.0, 0), (1, "blind", 1.0, 2)]
+    scored = table(rows, SCORED)
+    ranking = evaluation.ranking_report(scored, "y", ["model_name"])
+    assert_same_rows(ranking, [("m", 1, 1, 1.0, 1.0), ("blind", 0, 0, None, None)])
+    assert ("blind", 0, None, None, None, None) in records(evaluation.loss_report(scored, "y"))
+
+
 def test_a_probability_on_a_threshold_reaches_it(table):
     sweep = evaluation.metrics_by_threshold(table([(1, "m", 0.0, 1)], SCORED), "y")
     rows = sorted(records(sweep.select("threshold_pct", "tp", "is_best")))

@@ -17,6 +17,7 @@ from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, read_table
 from clickstat.streaming.inputs import arriving_lines, arriving_rows
 from clickstat.streaming.outcomes import ClickAttribution, ModelMonitor
+from clickstat.streaming.replay import Replay
 from clickstat.streaming.traffic import HourlyClickRate, LiveScoring, LogIngest, TopCategories
 from clickstat.streaming.training import OnlineTraining
 from tests.brute_force import sigmoid
@@ -66,12 +67,13 @@ def test_log_files_are_loaded_once_across_restarts(spark, tmp_path, output):
     assert_same_rows(restart(), [("a.tsv", 0, None), ("b.tsv", 1, "x"), ("b.tsv", 1, "x")])
 
 
-def test_a_replay_is_not_scored_again_after_a_restart(inbox, output):
+@pytest.mark.parametrize("horizon", [None, "1 day"])
+def test_a_replay_is_not_scored_again_after_a_restart(inbox, output, horizon):
     feed, deliver = inbox("feed", FEED)
     deliver(*[(1, None, None, "a")] * 50)
-    LiveScoring(feed, MODEL, output, ROLES).catch_up()
+    LiveScoring(feed, MODEL, output, ROLES, horizon).catch_up()
     deliver((1, None, None, "a"), (2, 7, NIGHT, None))
-    job = LiveScoring(feed, MODEL, output, ROLES)
+    job = LiveScoring(feed, MODEL, output, ROLES, horizon)
     job.catch_up()
     assert_same_rows(job.result(), [(1, None, sigmoid(1), 1), (2, 7, sigmoid(-1), 0)])
 
@@ -106,6 +108,15 @@ def test_a_token_can_overtake_the_leaders_with_its_earlier_count(inbox, output):
     assert_same_rows(job.result(), [("site", 1, "a", 4), ("site", 2, "c", 3)])
 
 
+def test_keys_are_forgotten_after_the_replay_horizon_but_counts_are_not(inbox, output):
+    feed, deliver = inbox("feed", "impression_id bigint, site string")
+    job = TopCategories(feed, output, roles=ROLES, replay_horizon="1 millisecond")
+    for row in (1, "a"), (2, "b"), (1, "a"):
+        deliver(row)
+        job.catch_up()
+    assert_same_rows(job.result(), [("site", 1, "a", 2), ("site", 2, "b", 1)])
+
+
 def test_clicks_find_their_impression_in_either_order_and_across_midnight(inbox, output):
     feed, show = inbox("feed", FEED)
     reports, report = inbox("reports", SCHEMAS["label_reports"])
@@ -168,6 +179,12 @@ def test_online_training_improves_the_live_model(spark, data_dir):
     assert after < before
 
 
+def test_replaying_an_empty_table_gives_an_empty_result(spark, table):
+    replay = Replay(spark)
+    stream = replay.rows(table([], "shown_at timestamp_ntz, label int"))
+    assert records(replay.through(HourlyClickRate(stream, replay.output))) == []
+
+
 def test_streams_leave_the_session_as_they_found_it(spark, inbox, output):
     stream, deliver = inbox("impressions", "shown_at timestamp_ntz, label int")
     deliver((NIGHT, 1))
