@@ -24,7 +24,7 @@ def build_feature_table(
     """
     encoding = fit_encoding(rows.where(is_training()), roles, keep_count)
     save_encoding(rows.sparkSession, encoding, output)
-    encoded = encoding.encode(on_all_cores(rows))
+    encoded = encoding.encode(on_all_cores(rows, roles.key))
     vectors = encoded.select(roles.key, "split", roles.label, "features")
     return write_table(vectors, f"{output}/vectors", partition_by=["split"])
 

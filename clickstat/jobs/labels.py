@@ -5,64 +5,85 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstat.functions.timestamps import day_of
 from clickstat.operators.joins import salted_join
 from clickstat.operators.labels import VERDICT_TYPE, is_usable_report, verdicts
 from clickstat.runtime import persisted
-from clickstat.sources.versions import Version, VersionedFolder
+from clickstat.sources.versions import Version, VersionedFolder, day_name
 
 _KEY = "impression_id"
 
 
+def _starting_table(impressions: DataFrame) -> DataFrame:
+    """The labelled log with the columns that record what merges do to a row."""
+    return impressions.withColumns(
+        {
+            "starting_label": F.col("label"),
+            "inserted": F.lit(False),
+            "decided_by": F.lit(None).cast(VERDICT_TYPE),
+        }
+    )
+
+
+def _newcomers(feed: DataFrame, table: DataFrame, decided: DataFrame) -> DataFrame:
+    """The feed impressions that have a verdict and are not in the table yet, once each."""
+    return (
+        feed.select(*(name for name in table.columns if name in feed.columns))
+        .distinct()
+        .join(table, _KEY, "left_anti")
+        .join(decided, _KEY)
+        .withColumn("inserted", F.lit(True))
+    )
+
+
+def _days_with_verdicts(table: DataFrame, feed: DataFrame, decided: DataFrame) -> list[str]:
+    day = day_name(day_of("shown_at")).alias("day")
+    dated = table.select(_KEY, day).union(feed.select(_KEY, day).distinct())
+    concerned = dated.join(decided, _KEY, "left_semi")
+    return [row.day for row in concerned.select("day").distinct().collect()]
+
+
+def _set_aside(reports: DataFrame, decided: DataFrame, table: DataFrame) -> DataFrame:
+    """The reports that the merged table has no use for, with the ``reason``."""
+    unknown_ids = decided.select(_KEY).join(table, _KEY, "left_anti")
+    usable = reports.where(is_usable_report()).distinct()
+    unmatched = salted_join(usable, unknown_ids, _KEY, salt="report_id")
+    ignored = reports.where(~is_usable_report()).distinct().withColumn("reason", F.lit("ignored"))
+    return ignored.unionByName(unmatched.withColumn("reason", F.lit("unmatched")))
+
+
 def merge_labels(
     impressions: DataFrame, feed: DataFrame, reports: DataFrame, output: str
 ) -> Version:
     """Apply a batch of reports, and publish the result as the next version in ``output``.
 
-    The first merge starts from ``impressions``, and later ones from the stored table. A stored row
-    takes the label of its latest usable report; a feed impression is inserted once it has one.
+    A stored row takes the label of its latest usable report; a feed impression is inserted once it
+    has one. The first merge starts from ``impressions`` and writes every day of ``shown_at``. Later
+    ones start from the stored table, and rewrite only the days that the reports concern.
 
     The table ``impressions`` remembers each row's deciding report, and ``set_aside`` keeps the
     ignored and the unmatched reports, which later merges try again. Neither the order of batches
     nor their repetition therefore changes the outcome.
     """
     store = VersionedFolder(impressions.sparkSession, output)
-    if previous := store.latest():
-        table = previous.read("impressions")
+    previous = store.latest()
+    if previous:
         reports = reports.unionByName(previous.read("set_aside").drop("reason"))
-    else:
-        table = impressions.withColumns(
-            {
-                "starting_label": F.col("label"),
-                "inserted": F.lit(False),
-                "decided_by": F.lit(None).cast(VERDICT_TYPE),
-            }
-        )
 
-    newcomers = (
-        feed.select(*(name for name in table.columns if name in feed.columns))
-        .distinct()
-        .join(table, _KEY, "left_anti")
-        .withColumn("inserted", F.lit(True))
-    )
     with persisted(verdicts(reports)) as decided, store.publish() as version:
+        if previous:
+            table = previous.read("impressions")
+            rewritten = previous.read("impressions", _days_with_verdicts(table, feed, decided))
+        else:
+            table = rewritten = _starting_table(impressions)
         merged = (
-            table.join(decided, _KEY, "left")
-            .unionByName(newcomers.join(decided, _KEY), allowMissingColumns=True)
+            rewritten.join(decided, _KEY, "left")
+            .unionByName(_newcomers(feed, table, decided), allowMissingColumns=True)
             .withColumn("decided_by", F.greatest("decided_by", "verdict"))
             .withColumn("label", F.coalesce("decided_by.label", "label"))
         )
-        version.write("impressions", merged.select(*table.columns))
-
-        unknown_ids = decided.select(_KEY).join(version.read("impressions"), _KEY, "left_anti")
-        usable = reports.where(is_usable_report()).distinct()
-        unmatched = salted_join(usable, unknown_ids, _KEY, salt="report_id")
-        ignored = reports.where(~is_usable_report()).distinct()
-        version.write(
-            "set_aside",
-            ignored.withColumn("reason", F.lit("ignored")).unionByName(
-                unmatched.withColumn("reason", F.lit("unmatched"))
-            ),
-        )
+        version.write_days("impressions", merged.select(*table.columns), day_of("shown_at"))
+        version.write("set_aside", _set_aside(reports, decided, version.read("impressions")))
     return version
 
 

@@ -1,6 +1,6 @@
 """Training rows cached as compact blocks, and the Spark job that sums the loss over them.
 
-A row is stored as its numeric values and the numbers of the indicators that it sets: 130 bytes for
+A row is stored as its numeric values and the numbers of the indicators that it sets: 78 bytes for
 the click log, where a dense vector takes over 900. A pass is a ``mapInArrow`` in which each task
 multiplies its blocks with a matrix of weight vectors and returns one partial sum. The cache keeps
 its lineage, so the blocks of a lost executor are rebuilt from the input.
@@ -45,6 +45,11 @@ class RowShape:
     width: int
     has_offset: bool = False
 
+    @property
+    def number_count(self) -> int:
+        """The length of a row's array of values."""
+        return self.value_count + self.has_offset
+
     @property
     def level_type(self) -> np.dtype:
         """The narrowest integer type that can number the coordinates."""
@@ -88,13 +93,24 @@ class Sums:
         self.hessians = hessians.reshape(len(probe.curved), side, side)
 
 
+def _value_bytes(values: np.ndarray) -> bytes:
+    """Doubles as 32-bit integers if that loses nothing, as with counters; else as they are."""
+    with np.errstate(invalid="ignore"):
+        whole = values.astype(np.int32)
+    return (whole if np.array_equal(whole, values) else values).tobytes()
+
+
+def _read_values(data: bytes, count: int) -> np.ndarray:
+    """The inverse of :func:`_value_bytes` for ``count`` numbers."""
+    return np.frombuffer(data, np.int32 if len(data) == 4 * count else np.float64).astype(float)
+
+
 def _pack(batches: Iterator[pa.RecordBatch], shape: RowShape) -> Iterator[pa.RecordBatch]:
     """Cut each batch into blocks whose rows share their part and their sign."""
-    numbers = shape.value_count + shape.has_offset
     for batch in batches:
         size = batch.num_rows
         parts, signs = batch["part"].to_numpy(), batch["sign"].to_numpy()
-        values = batch["values"].flatten().to_numpy().reshape(size, numbers)
+        values = batch["values"].flatten().to_numpy().reshape(size, shape.number_count)
         levels = batch["levels"].flatten().to_numpy().reshape(size, shape.level_count)
         order = np.lexsort((signs, parts))
         changes = np.flatnonzero((np.diff(parts[order]) != 0) | (np.diff(signs[order]) != 0))
@@ -109,7 +125,7 @@ def _pack(batches: Iterator[pa.RecordBatch], shape: RowShape) -> Iterator[pa.Rec
                     "part": [int(parts[block[0]]) for block in blocks],
                     "sign": [float(signs[block[0]]) for block in blocks],
                     "size": [len(block) for block in blocks],
-                    "values": [values[block].tobytes() for block in blocks],
+                    "values": [_value_bytes(values[block]) for block in blocks],
                     "levels": [levels[b].astype(shape.level_type).tobytes() for b in blocks],
                 }
             )
@@ -120,8 +136,8 @@ class _Block:
 
     def __init__(self, record: dict, shape: RowShape, vector_count: int) -> None:
         self.part, self.sign, self.size = record["part"], record["sign"], record["size"]
-        numbers = np.frombuffer(record["values"]).reshape(self.size, -1)
-        self._values, self._offsets = np.hsplit(numbers, [shape.value_count])
+        numbers = _read_values(record["values"], self.size * shape.number_count)
+        self._values, self._offsets = np.hsplit(numbers.reshape(self.size, -1), [shape.value_count])
         levels = np.frombuffer(record["levels"], shape.level_type)
         self._levels = levels.astype(np.intp).reshape(self.size, -1)
         self._numeric = slice(1, 1 + shape.value_count)
@@ -156,7 +172,8 @@ class _Block:
             return
         gradients[:, 0] += slopes.sum(axis=1)
         gradients[:, self._numeric] += slopes @ self._values
-        for gradient, slope in zip(gradients, slopes):
+        # ``add.at`` is ten times slower on the copy of float64 that unpickled weights bring along.
+        for gradient, slope in zip(gradients, slopes.view(np.float64)):
             np.add.at(gradient, self._levels.ravel(), slope.repeat(self._levels.shape[1]))
 
 

@@ -21,7 +21,7 @@ from clickstat.runtime import persisted
 OUTCOMES = ("tp", "fn", "fp", "tn")
 
 
-def _judged(scored: DataFrame, label: str) -> DataFrame:
+def _evaluated(scored: DataFrame, label: str) -> DataFrame:
     """The rows with their predictions, and with ``clicked``: the label if it is usable, else null.
 
     Aggregates skip the nulls, so a model without any labelled row still has its line in a report.
@@ -31,7 +31,7 @@ def _judged(scored: DataFrame, label: str) -> DataFrame:
 
 
 def _labelled(scored: DataFrame, label: str) -> DataFrame:
-    return _judged(scored.where(logistic.is_labelled(F.col(label))), label)
+    return _evaluated(scored.where(logistic.is_labelled(F.col(label))), label)
 
 
 def confusion_counts() -> list[Column]:
@@ -52,7 +52,7 @@ def with_metrics(confusion: DataFrame) -> DataFrame:
 
 def classification_report(scored: DataFrame, label: str) -> DataFrame:
     """Each model's confusion counts and metrics, and the accuracy of never predicting a click."""
-    confusion = _judged(scored, label).groupBy("model_name").agg(*confusion_counts())
+    confusion = _evaluated(scored, label).groupBy("model_name").agg(*confusion_counts())
     baseline = F.expr("try_divide(fp + tn, tp + fn + fp + tn)")
     return with_metrics(confusion).withColumn("baseline_accuracy", baseline)
 
@@ -67,7 +67,7 @@ def loss_report(scored: DataFrame, label: str) -> DataFrame:
     rate = F.avg("clicked")
     entropy = -rate * F.log(rate) - (1 - rate) * F.log(1 - rate)
     return (
-        _judged(scored, label)
+        _evaluated(scored, label)
         .groupBy("model_name")
         .agg(
             F.count("clicked").alias("row_count"),
@@ -136,7 +136,7 @@ def ranking_report(
     """
     totals = [F.sum(name).alias(name) for name in summed]
     grades = (
-        _judged(scored, label)
+        _evaluated(scored, label)
         .groupBy(*by, logistic.margin_grade(F.col("margin")).alias("grade"))
         .agg(
             F.expr("count_if(clicked = 1) AS clicks"),

@@ -12,24 +12,25 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstat.functions.wide import compiled_apart, name_at, nan_as_null
+from clickstat.operators.frequency import cells
 from clickstat.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# The tasks' sketches of one day are merged in this many groups first, not all by one task.
+MERGE_LANES = 256
+
 
 def sketched_medians(
     rows: DataFrame, columns: Sequence[str], rank_error: float = 0.01
 ) -> DataFrame:
     """An observed value per column whose rank is within ``rank_error`` of the middle."""
-    accuracy = math.ceil(1 / rank_error)
-    figures = ", ".join(
-        f"struct(count({cell}) AS present, percentile_approx({cell}, 0.5, {accuracy}) AS median)"
-        for cell in nan_as_null(rows, columns)
-    )
+    median = F.percentile_approx("value", 0.5, math.ceil(1 / rank_error))
     return (
-        rows.agg(F.expr(f"array({figures}) AS figures"))
-        .select(F.posexplode("figures").alias("ordinal", "of_column"))
-        .select(name_at(columns).alias("feature"), "of_column.*")
+        cells(rows, columns)
+        .groupBy("ordinal")
+        .agg(F.count("value").alias("present"), median.alias("median"))
+        .select(name_at(columns).alias("feature"), "present", "median")
     )
 
 
@@ -53,17 +54,18 @@ def distinct_growth(
     so_far = Window.partitionBy("ordinal").orderBy(day)
     return (
         rows.selectExpr("*", *(f"{compiled_apart(sql)} AS {name}" for name, sql in hashes.items()))
-        .groupBy(day)
+        .withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy(day, "_lane")
         .agg(F.expr(f"array({figures}) AS figures"))
-        .select(day, F.posexplode_outer("figures").alias("ordinal", "daily"))
+        .select(day, F.posexplode_outer("figures").alias("ordinal", "part"))
+        .groupBy(day, "ordinal")
+        .agg(F.sum("part.present").alias("present"), F.hll_union_agg("part.sketch").alias("sketch"))
         .select(
             day,
             name_at(columns).alias("feature"),
-            "daily.present",
-            F.hll_sketch_estimate("daily.sketch").alias("day_distinct"),
-            F.hll_sketch_estimate(F.hll_union_agg("daily.sketch").over(so_far)).alias(
-                "total_distinct"
-            ),
+            "present",
+            F.hll_sketch_estimate("sketch").alias("day_distinct"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias("total_distinct"),
         )
     )
 

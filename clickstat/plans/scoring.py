@@ -1,4 +1,4 @@
-"""Queries that score rows with stored models and judge the scores."""
+"""Queries that score rows with stored models and evaluate the scores."""
 
 from __future__ import annotations
 
@@ -27,8 +27,8 @@ def _scored_feed(spark: SparkSession, data_dir: str, model_name: str | None = No
 
 def score_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression's margin, probability, prediction, loss and outcome under the live model."""
-    judged = with_predictions(_scored_log(spark, data_dir, LIVE_MODEL), CLICK_LOG.label)
-    return judged.select(CLICK_LOG.key, "margin", "probability", "prediction", "loss", "outcome")
+    scores = with_predictions(_scored_log(spark, data_dir, LIVE_MODEL), CLICK_LOG.label)
+    return scores.select(CLICK_LOG.key, "margin", "probability", "prediction", "loss", "outcome")
 
 
 def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,14 @@
 from clickstat.plans.common_sql import CONFUSION, DISTINCT_FEED, scores, softplus
 from clickstat.roles import CLICK_LOG
 
-_JUDGED = f"""
-judged AS (
+_LABELLED = f"""
+labelled AS (
     SELECT scores.*, label, c1, round(margin, 9) AS grade,
         {softplus("(1 - 2 * label) * margin")} AS loss
     FROM scores JOIN impressions USING (impression_id) WHERE label IN (0, 1))
 """
-_LIVE = f"{scores('impressions', 'live')}, {_JUDGED}"
-_ALL_MODELS = f"{scores('impressions')}, {_JUDGED}"
+_LIVE = f"{scores('impressions', 'live')}, {_LABELLED}"
+_ALL_MODELS = f"{scores('impressions')}, {_LABELLED}"
 
 _CLICK_METRICS = """
     tp / nullif(tp + fp, 0) AS click_precision, tp / nullif(tp + fn, 0) AS click_recall,
@@ -21,7 +21,7 @@ SCORE_IMPRESSIONS = f"""
 WITH {_LIVE}
 SELECT impression_id, s.margin, s.probability, s.prediction, loss,
     ['tn', 'fp', 'fn', 'tp'][2 * label + s.prediction + 1] AS outcome
-FROM scores s LEFT JOIN judged USING (impression_id)
+FROM scores s LEFT JOIN labelled USING (impression_id)
 """
 
 DAILY_FEED_SCORES = f"""
@@ -35,21 +35,21 @@ WITH {_ALL_MODELS}
 SELECT * EXCLUDE (r), if(r IN (0, 1), 0, -r * ln(r) - (1 - r) * ln(1 - r)) AS baseline_loss
 FROM (SELECT model_name, count(*) AS row_count, sum(loss) AS total_loss, avg(loss) AS mean_loss,
         avg({softplus("-label * margin")}) AS mean_loss_as_published, avg(label) AS r
-      FROM judged GROUP BY model_name)
+      FROM labelled GROUP BY model_name)
 """
 
 CLASSIFICATION_METRICS = f"""
 WITH {_ALL_MODELS}
 SELECT *, (tp + tn) / (tp + fn + fp + tn) AS accuracy, {_CLICK_METRICS},
     (fp + tn) / (tp + fn + fp + tn) AS baseline_accuracy
-FROM (SELECT model_name, {CONFUSION} FROM judged GROUP BY model_name)
+FROM (SELECT model_name, {CONFUSION} FROM labelled GROUP BY model_name)
 """
 
 CALIBRATION_TABLE = f"""
 WITH {_ALL_MODELS}
 SELECT model_name, least(20, floor(20 * probability) + 1)::INT AS bin, count(*) AS row_count,
     sum(label)::BIGINT AS click_rows, avg(probability) AS mean_probability, avg(label) AS click_rate
-FROM judged GROUP BY ALL
+FROM labelled GROUP BY ALL
 """
 
 
@@ -59,7 +59,7 @@ def _ranked(group: str) -> str:
         sum(1 - label) OVER (PARTITION BY {group} ORDER BY grade)
             - sum(1 - label) OVER (PARTITION BY {group}, grade) / 2 AS beaten,
         avg(label) OVER (PARTITION BY {group} ORDER BY grade DESC) AS click_share
-    FROM judged
+    FROM labelled
     """
 
 
@@ -83,7 +83,7 @@ THRESHOLD_SWEEP = f"""
 WITH {_LIVE},
 decisions AS (
     SELECT label, threshold_pct, (probability >= threshold_pct / 100)::INT AS prediction
-    FROM (SELECT label, probability, unnest(range(1, 100))::INT AS threshold_pct FROM judged)),
+    FROM (SELECT label, probability, unnest(range(1, 100))::INT AS threshold_pct FROM labelled)),
 metrics AS (
     SELECT *, {_CLICK_METRICS}
     FROM (SELECT threshold_pct, {CONFUSION} FROM decisions GROUP BY threshold_pct))
@@ -96,9 +96,9 @@ placed AS (
     SELECT label,
         10 * (row_number() OVER (ORDER BY grade DESC, impression_id) - 1) // count(*) OVER () + 1
             AS decile
-    FROM judged)
+    FROM labelled)
 SELECT decile::INT AS decile, count(*) AS row_count, sum(label)::BIGINT AS click_rows,
-    avg(label) AS click_rate, avg(label) / (SELECT nullif(avg(label), 0) FROM judged) AS lift,
+    avg(label) AS click_rate, avg(label) / (SELECT nullif(avg(label), 0) FROM labelled) AS lift,
     sum(sum(label)) OVER (ORDER BY decile) / nullif(sum(sum(label)) OVER (), 0) AS captured_share
 FROM placed GROUP BY placed.decile
 """
@@ -109,7 +109,7 @@ changes AS (
     SELECT impression_id, feature, sum(null_effect - effect) AS d FROM effects GROUP BY ALL),
 variants AS (
     SELECT *, margin + coalesce(d, 0) AS withheld
-    FROM (SELECT *, unnest({list(CLICK_LOG.features)}) AS feature FROM judged)
+    FROM (SELECT *, unnest({list(CLICK_LOG.features)}) AS feature FROM labelled)
     LEFT JOIN changes USING (impression_id, feature))
 SELECT feature, avg(loss) AS full_loss,
     avg({softplus("(1 - 2 * label) * withheld")}) AS withheld_loss,

@@ -24,6 +24,11 @@ _WHOLE_TABLE = "all"
 _DAY_FOLDER = "of_day"
 
 
+def day_name(day: Column) -> Column:
+    """The name under which a day is stored: its ISO date, or :data:`UNDATED` for null."""
+    return F.coalesce(day.cast("string"), F.lit(UNDATED))
+
+
 @dataclass
 class Version:
     """One state of a folder: named tables, and ``notes`` for small values that go with them.
@@ -51,10 +56,10 @@ class Version:
     ) -> list[str]:
         """Replace or extend the days that ``rows`` has, in one folder each; keep all other days.
 
-        Returns those days as ISO dates, with :data:`UNDATED` for rows whose day is null.
+        Returns the :func:`day_name` of each of those days.
         """
         location = self._new_location(name)
-        dated = rows.withColumn(_DAY_FOLDER, F.coalesce(day.cast("string"), F.lit(UNDATED)))
+        dated = rows.withColumn(_DAY_FOLDER, day_name(day))
         dated.write.partitionBy(_DAY_FOLDER).parquet(f"{self.folder.path}/{location}")
         entries = self.folder.names(location)
         days = [entry.partition("=")[2] for entry in entries if entry.startswith(_DAY_FOLDER)]

@@ -3,7 +3,7 @@
 import math
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -30,7 +30,7 @@ from clickstat.roles import CLICK_LOG
 from clickstat.sources.archive import restore_log_files
 from clickstat.sources.click_log import read_lines
 from clickstat.sources.models import load_encoding, read_terms
-from clickstat.sources.tables import read_table
+from clickstat.sources.tables import SCHEMAS, read_table
 from clickstat.sources.versions import Version, VersionedFolder
 from tests.helpers import assert_same_rows, records
 
@@ -50,7 +50,7 @@ def log(stored):
 
 @pytest.fixture
 def crash(monkeypatch):
-    """Makes the n-th write of a versioned table from now on fail, after its files are out."""
+    """Makes the n-th write of a whole versioned table from now on fail, after its files are out."""
 
     def on_write(number):
         write, calls = Version.write, []
@@ -221,7 +221,7 @@ def test_label_merges_do_not_depend_on_batches_repeats_or_stops(spark, stored, t
     # The later reports come first, and ahead of the impressions that they are about.
     folder, is_late = str(tmp_path / "batches"), F.col("report_id") >= 200
     first = merge_labels(impressions, feed.limit(0), reports.where(is_late), folder)
-    crash(2)
+    crash(1)
     with pytest.raises(InterruptedError):
         merge_labels(impressions, feed, reports.where(~is_late), folder)
     assert_same_rows(VersionedFolder(spark, folder).read("impressions"), first.read("impressions"))
@@ -231,6 +231,17 @@ def test_label_merges_do_not_depend_on_batches_repeats_or_stops(spark, stored, t
         assert_same_rows(merged.read("set_aside"), set_aside)
 
 
+def test_a_late_correction_rewrites_only_its_own_day(stored, table, output):
+    impressions, feed = stored("impressions"), stored("impression_feed")
+    reports = table([(1, -43, datetime(2025, 4, 1), 1)], SCHEMAS["label_reports"])
+    before = merge_labels(impressions, feed, reports.limit(0), output).read("impressions")
+    after = merge_labels(impressions, feed, reports, output).read("impressions")
+    assert records(after.exceptAll(before).select("impression_id", "label")) == [(-43, 1)]
+    assert after.count() == impressions.count()
+    new_files = set(after.inputFiles()) - set(before.inputFiles())
+    assert {Path(name).parent.name for name in new_files} == {"of_day=2025-03-07"}
+
+
 def test_a_day_is_counted_once_in_any_order_and_after_a_stop(spark, stored, tmp_path, crash):
     feed = stored("impression_feed")
     whole, stopped = (TokenCounts(spark, str(tmp_path / name), FEW) for name in ("a", "b"))

@@ -94,6 +94,14 @@ def test_heavy_hitters_survive_an_unfavourable_row_order(spark, setting):
     assert found == "thin" and 400 <= estimate <= 500
 
 
+def test_distinct_growth_holds_for_many_values_in_many_tasks(spark):
+    rows = spark.range(0, 600_000, 1, 6).selectExpr("id % 3 AS day", "string(id div 2) AS site")
+    found = sorted(records(sketches.distinct_growth(rows, ["site"], "day")))
+    assert [row[2] for row in found] == [200_000] * 3
+    assert [row[3] for row in found] == pytest.approx([200_000] * 3, rel=0.05)
+    assert [row[4] for row in found] == pytest.approx([200_000, 300_000, 300_000], rel=0.05)
+
+
 def test_approximate_medians_stay_within_their_rank(spark, data_dir):
     rows = load(data_dir, "impressions")
     found = records(profiling.approx_medians(spark, data_dir))
