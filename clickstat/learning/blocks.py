@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.runtime import has_small_input, on_all_cores, ship_with_tasks
+from clickstat.runtime import has_small_input, on_all_cores
+from clickstat.tasks import in_bursts, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -243,7 +244,7 @@ class PackedRows:
         self._mergers = min(cores, MAX_COLLECTED_SUMS)
         self._needs_merging = cores > MAX_COLLECTED_SUMS or not has_small_input(rows)
         examples = on_all_cores(rows.select("part", "sign", "values", "levels"))
-        self._blocks = examples.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
+        self._blocks = examples.mapInArrow(in_bursts(partial(_pack, shape=shape)), _BLOCK_SCHEMA)
         if cache:
             self._blocks.persist()
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstat.functions.wide import name_at, quoted
-from clickstat.runtime import ship_with_tasks
+from clickstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from clickstat.functions.wide import compiled_apart, name_at, nan_as_null
 from clickstat.operators.frequency import cells
-from clickstat.runtime import ship_with_tasks
+from clickstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 

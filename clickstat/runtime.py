@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Above this input size per core, a table has enough row groups to keep the cores busy.
@@ -67,11 +66,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them.
-
-    Executors then need NumPy and PyArrow, but no installed copy of this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from clickstat.runtime import ship_with_tasks
 from clickstat.sources.click_log import named_lines
+from clickstat.tasks import in_bursts, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -51,7 +51,7 @@ def first_deliveries(stream: DataFrame, key: str, replay_horizon: str | None = N
     Spark's streaming deduplication has no step before its shuffle. Copies are therefore dropped
     within each Arrow batch first, so that a storm of replays does not land on one task.
     """
-    thinned = stream.mapInArrow(partial(_one_per_key, key=key), stream.schema)
+    thinned = stream.mapInArrow(in_bursts(partial(_one_per_key, key=key)), stream.schema)
     if replay_horizon is None:
         return thinned.dropDuplicates([key])
     return (

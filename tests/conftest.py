@@ -35,6 +35,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny tables, building and compiling plans takes most of the time.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.ui.explainMode", "simple")
         # Tiny shuffles must keep several partitions, or the hand-over between them goes untested.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
         # Clocks in this zone skip an hour of the logged week, which must not move any timestamp.
