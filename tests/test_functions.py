@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickstat.functions import logistic
 from clickstat.functions.hashing import hash_normal, hash_percent
-from clickstat.functions.parsing import parse_integer
+from clickstat.functions.parsing import integer_sql
 from clickstat.functions.timestamps import hour_of, seconds_after
 from clickstat.functions.wide import MAX_COMPARED_TOKENS, double_sql, token_code_sql
 from tests.brute_force import percent
@@ -26,7 +26,7 @@ def test_integers_are_parsed_strictly(table):
         **dict.fromkeys(["", "x", "1.5", "1e3", "2147483648", "\x0b7", "7\n", "٣", "+", "1 2"]),
     }
     fields = table([(text,) for text in cases], "field string")
-    assert dict(records(fields.select("field", parse_integer(F.col("field"))))) == cases
+    assert dict(records(fields.selectExpr("field", integer_sql("field")))) == cases
 
 
 def test_loss_is_finite_and_accurate_for_any_margin(table):
