@@ -204,17 +204,18 @@ def until_stable(steps: Iterable[Step], min_gain: float) -> tuple[list[Step], bo
 
 
 def guarded_step(
-    design: Design, weights: np.ndarray, learning_rate: float
+    design: Design, weights: np.ndarray, learning_rate: float, damping: np.ndarray
 ) -> tuple[Step, Step, float]:
     """One unpenalised step, at a rate that is halved until the training loss does not rise.
 
-    All rates are tried in one pass. Returns the state before, the state after, and the rate used,
-    which is 0 if none would do.
+    Each slot's move is divided by its ``damping``. All rates are tried in one pass. Returns the
+    state before, the state after, and the rate used, which is 0 if none would do.
     """
     (here,) = design.assess([Point(weights)])
     before = Step(0, weights, here.train, here.test)
     rates = [learning_rate / 2**halvings for halvings in range(MAX_HALVINGS + 1)]
-    trials = [Point(weights - rate * here.gradient / here.train.rows) for rate in rates]
+    direction = here.gradient / here.train.rows / damping
+    trials = [Point(weights - rate * direction) for rate in rates]
     for rate, trial, found in zip(rates, trials, design.assess(trials)):
         if found.train.loss <= here.train.loss:
             return before, Step(1, trial.weights, found.train, found.test), rate

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickstat.jobs.signed import train_signed
 from clickstat.jobs.training import fitted_design, train_model
 from clickstat.learning import blocks
-from clickstat.learning.descent import DescentSettings, Run, descend, until_stable
+from clickstat.learning.descent import DescentSettings, Run, descend, guarded_step, until_stable
 from clickstat.learning.design import Design, NoTrainingRowsError, Point, training_examples
 from clickstat.learning.newton import Objective, minimise
 from clickstat.learning.sparse_model import fit_sparse_model
@@ -128,6 +128,11 @@ def test_stopping_early_reports_whether_the_rule_was_met(design, start):
     assert until_stable(steps, min_gain=1) == (steps[1:2], True)
 
 
+def test_a_guarded_step_is_halved_until_it_helps(design, start):
+    before, after, rate = guarded_step(design, start, 1024.0, damping=np.ones(len(start)))
+    assert 0 < rate < 1024 and after.train.loss < before.train.loss
+
+
 def test_results_survive_the_loss_of_the_cache_and_a_merge_stage(
     spark, rows, encoding, start, monkeypatch
 ):

@@ -12,7 +12,7 @@ from clickstat.operators.evaluation import loss_report
 from clickstat.operators.scoring import score
 from clickstat.operators.terms import BIAS_TERM, Model, Term
 from clickstat.plans import streams
-from clickstat.roles import CLICK_LOG
+from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, read_table
 from clickstat.streaming.inputs import arriving_lines, arriving_rows
@@ -170,6 +170,17 @@ def test_online_training_takes_one_step_per_batch(inbox, output):
     assert [row[:2] for row in records(job.progress())] == [(0, 2), (1, 0), (2, 3)]
 
 
+def test_one_stuck_counter_does_not_decide_an_online_step(inbox, output):
+    stream, deliver = inbox("impressions", "label int, visits int")
+    deliver((1, 2**31 - 1), *[(0, 3), (0, 5), (1, 4)] * 20)
+    model = Model("m", [BIAS_TERM, Term("visits", None, 4.0, 4.0, 1.0)], np.array([0.0, -0.1]))
+    job = OnlineTraining(stream, model, output, roles=ColumnRoles("label", numeric=("visits",)))
+    job.catch_up()
+    bias, slope = (row.weight for row in job.result().sort("feature").collect())
+    assert job.progress().first().learning_rate == 0.1
+    assert bias < -0.01 and slope == pytest.approx(-0.1, abs=1e-6)
+
+
 def test_online_training_improves_the_live_model(spark, data_dir):
     rows, terms = (read_table(spark, data_dir, name) for name in ("impressions", "model_terms"))
     before, after = (
