@@ -23,6 +23,7 @@ from clickstat.operators.terms import RARE
 from clickstat.roles import ColumnRoles
 from clickstat.runtime import run_together
 
+# The standard encoding keeps three values per category.
 KEEP_COUNT = 3
 # Kept tokens are collected and become dense slots. More of them call for the sparse encoding.
 MAX_KEEP_COUNT = 250
@@ -87,11 +88,9 @@ class TrainingStatistics:
         return CategorySlots(feature, fill, missing, kept, dict(sorted((+train_rows).items())))
 
 
-def _counts_per_set(rows: DataFrame, columns: Sequence[str], sets: Sequence[Column]) -> DataFrame:
-    """One frequency table per training set, told apart by ``training_set``."""
-    conditions = {f"in_{number}": condition for number, condition in enumerate(sets)}
-    per_set = F.posexplode(F.array(*conditions)).alias("training_set", "row_count")
-    counts = value_counts(rows, columns, **conditions)
+def _per_set(counts: DataFrame, set_counts: Sequence[str]) -> DataFrame:
+    """Turn a count column per training set into a frequency table per ``training_set``."""
+    per_set = F.posexplode(F.array(*set_counts)).alias("training_set", "row_count")
     return counts.select("feature", "value", per_set).where("row_count > 0")
 
 
@@ -117,21 +116,27 @@ def gather_statistics(
 
     The sets share one scan and may overlap, as those of a cross-validation do.
     """
-    sets = sets or [F.lit(True)]
+    members = {f"in_{number}": test for number, test in enumerate(sets or [F.lit(True)])}
     group = ["feature", "training_set"]
 
     def summarise_numbers() -> list[Row]:
         if not roles.numeric:
             return []
-        return distribution(_counts_per_set(rows, roles.numeric, sets), by=group).collect()
+        counts = value_counts(rows, roles.numeric, **members)
+        return distribution(_per_set(counts, list(members)), by=group).collect()
 
     def rank_tokens() -> list[Row]:
         if not roles.categorical:
             return []
-        return _leaders(_counts_per_set(rows, roles.categorical, sets), group, depth)
+        counts = value_counts(rows, roles.categorical, **members)
+        if len(members) > 1:
+            # Among tokens with the same counts in all sets, only the lowest few can lead in any.
+            # Dropping the others keeps the long tail from being sorted once per set.
+            counts = top_per_group(counts, ["feature", *members], [F.col("value")], depth + 2)
+        return _leaders(_per_set(counts, list(members)), group, depth)
 
     def count_rows() -> Row | None:
-        return None if roles.numeric else rows.agg(*map(F.count_if, sets)).first()
+        return None if roles.numeric else rows.agg(*map(F.count_if, members.values())).first()
 
     summaries, leaders, sizes = run_together(
         rows.sparkSession, summarise_numbers, rank_tokens, count_rows
@@ -144,7 +149,7 @@ def gather_statistics(
         row_count = sizes[number] if sizes else max(cell_counts, default=0)
         return TrainingStatistics(roles, depth, row_count, numbers, tokens)
 
-    return [statistics(number) for number in range(len(sets))]
+    return [statistics(number) for number in range(len(members))]
 
 
 def fit_encoding(
