@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
@@ -145,6 +146,20 @@ def test_results_survive_the_loss_of_the_cache_and_a_merge_stage(
     np.testing.assert_allclose(before.gradient, after.gradient)
 
 
+def test_retried_tasks_change_neither_the_fit_nor_the_weights(rows):
+    def fail_halfway_once(batches):
+        for batch in batches:
+            yield batch.slice(0, 10)
+            if TaskContext.get().attemptNumber() == 0:
+                raise InterruptedError
+            yield batch.slice(10)
+
+    flaky = rows.repartition(3).mapInArrow(fail_halfway_once, rows.schema)
+    steady, retried = (train_model(t, ROLES, DescentSettings(3)).history[-1] for t in (rows, flaky))
+    assert steady.train.confusion == retried.train.confusion
+    np.testing.assert_allclose(steady.weights, retried.weights, atol=1e-12)
+
+
 def test_test_rows_never_reach_the_weights(rows):
     scrambled = {"y": "1 - y", "price": "price * 1000", "site": "'new'"}
     changes = {c: F.expr(f"if(split = 'test', {new}, {c})") for c, new in scrambled.items()}
