@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or a local disk. Nothing in it is ever deleted."""
+    """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
@@ -50,6 +50,12 @@ class Folder:
         if not self._files.rename(self._locate(source), self._locate(target)):
             raise OSError(f"Could not rename {source} to {target} in {self.path}")
 
+    def remove(self, name: str) -> None:
+        """Delete the entry ``name``. It is meant for scratch tables that the caller wrote."""
+        if not name:
+            raise ValueError("Name the entry to remove")
+        self._files.delete(self._locate(name), True)
+
     def write_json(self, name: str, value: Any) -> None:
         """Write a new JSON file that appears complete or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"

@@ -8,9 +8,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstat.runtime import is_local
+from clickstat.runtime import is_local, session_setting
+from clickstat.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,3 +44,31 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+class Scratch:
+    """The intermediate tables of one run, in a new folder below the shared one.
+
+    A written table cuts the lineage and outlives any executor, as a checkpoint does. Unlike a
+    checkpoint it can be read by column, has a true size for the planner, and can be freed.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, new_folder(spark, purpose))
+        self._names: dict[DataFrame, str] = {}
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and return what was written. The shuffle files behind it are freed."""
+        name = uuid.uuid4().hex[:12]
+        path = f"{self._folder.path}/{name}"
+        with session_setting(self._spark, SHUFFLE_CLEANUP_SETTING, "true"):
+            rows.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._names[table] = name
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Delete tables that ``keep`` returned, once nothing will read them again."""
+        for table in tables:
+            self._folder.remove(self._names.pop(table))
