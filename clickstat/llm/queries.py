@@ -7,11 +7,22 @@ from pyspark.sql import functions as F
 
 from clickstat.llm import pii
 from clickstat.llm.decontamination import find_contamination
+from clickstat.llm.jaccard import near_duplicate_groups
+from clickstat.llm.labels import fold
+from clickstat.llm.neighbours import build_index, nearest_neighbours
+from clickstat.llm.pieces import encode_pieces
+from clickstat.llm.quality import fit_quality, score_quality
+from clickstat.llm.repeats import remove_repeats
 from clickstat.llm.sharding import shuffle_into_shards
+from clickstat.llm.token_counts import count_tokens
+from clickstat.llm.vocabulary_files import tokenizer_file
 from clickstat.runtime import on_all_cores
 
 SHARDS = 24
 RECORD_HEADER_BYTES = 8
+CONTEXT_TOKENS = 1024
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +34,29 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good. A third is held out of training, to judge the model."""
+    docs, held_out = _texts(spark, data_dir), fold(F.col("doc_id"), 3).eqNullSafe(1)
+    model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_quality(docs, model), held_out)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where sets of 5-word shingles link from a similarity of 0.75 on."""
+    return near_duplicate_groups(_texts(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its personal data as ``kind:start:end``.
 
@@ -51,6 +85,22 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_contamination(_texts(spark, data_dir), benchmark)
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text again."""
+    docs = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL), check_round_trip=True)
+    return docs.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "lossless")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's length in bytes and tokens, and whether it exceeds a context of 1,024."""
+    return count_tokens(_texts(spark, data_dir), tokenizer_file(BYTE_TOKENIZER)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest of a uniform shuffle into 24 shards whose row counts are at most one apart."""
     content = F.coalesce("text", F.lit("")).cast("binary")
@@ -62,3 +112,14 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     placed = shuffle_into_shards(records, SHARDS, keys=("doc_id", "text_crc32"))
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes with the 200-byte strings that repeat, and a digest of the rest."""
+    return remove_repeats(_texts(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
