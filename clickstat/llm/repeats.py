@@ -87,6 +87,18 @@ def _at_most_twice(entries: np.ndarray) -> np.ndarray:
     return np.repeat(distinct, np.minimum(counts, 2))
 
 
+def _distinct_windows(
+    data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int
+) -> tuple[Ragged, np.ndarray]:
+    """By piece, the offsets of one of each kind of window; and where in ``data`` one has a twin."""
+    offsets = Ragged(ranges(0, windows), offsets_of(windows))
+    positions = ranges(starts, windows)
+    has_twin, is_copy = np.zeros((2, len(data)), bool)
+    for earlier, later in equal_neighbours(data, positions, length):
+        has_twin[earlier] = has_twin[later] = is_copy[later] = True
+    return offsets.keep(~is_copy[positions]), has_twin
+
+
 def _shared_pieces(block: Block, replies: pa.Table, length: int) -> pa.Table:
     """Each distinct piece that may repeat elsewhere, and without text those that repeat right here.
 
@@ -100,14 +112,8 @@ def _shared_pieces(block: Block, replies: pa.Table, length: int) -> pa.Table:
     _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
     sent, copied = shared[firsts], shared[counts[codes] > 1]
 
-    known = np.zeros(len(data), bool)
     is_crowded = verdict[sent] == _CROWDED
-    offsets = Ragged(ranges(0, windows[sent] * is_crowded), offsets_of(windows[sent] * is_crowded))
-    crowd = starts[sent][offsets.owners()] + offsets.values
-    if len(crowd):
-        for _, later in equal_neighbours(data, crowd, length):
-            known[later] = True
-    singles = offsets.keep(~known[crowd])
+    singles, known = _distinct_windows(data, starts[sent], windows[sent] * is_crowded, length)
     known[ranges(starts[copied], windows[copied])] = True
     known_starts, known_sizes = spans_where(block.texts, known)
 

@@ -103,6 +103,8 @@ def equal_neighbours(
     data: np.ndarray, starts: np.ndarray, length: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of ``starts`` that are adjacent in suffix order and agree on ``length`` bytes."""
+    if len(starts) < 2:
+        return
     lanes, windows = sliding(data, f"S{min(length, 8)}"), sliding(data, f"S{length}")
     previous = starts[:0]
     for bucket in SuffixSorter(data).buckets(starts):
