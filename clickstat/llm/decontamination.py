@@ -112,7 +112,7 @@ class ItemIndex:
         ]
 
     def _shingles(self, texts: Ragged) -> Ragged:
-        return shingles(plain_words(texts), self.shingle_words)
+        return shingles(plain_words(texts).hashes(), self.shingle_words)
 
     def matches(self, texts: Ragged) -> Iterator[tuple[int, int, int]]:
         """The (text, item, shared shingles) whose containment reaches the threshold."""

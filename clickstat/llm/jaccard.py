@@ -55,8 +55,8 @@ def _ordered_sets(blocks: TextBlocks, width: int, threshold: Fraction) -> DataFr
     """
 
     def sets_of(texts: Ragged) -> Ragged:
-        parts = [shingles(spaced_words(part), width).distinct() for part in texts.blocks()]
-        return Ragged.concatenate(parts)
+        parts = [shingles(spaced_words(part).hashes(), width) for part in texts.blocks()]
+        return Ragged.concatenate([part.distinct() for part in parts])
 
     def counted(texts: Ragged) -> np.ndarray:
         keys = np.sort(sets_of(texts).values >> NOTE_BITS)

@@ -15,6 +15,7 @@ from clickstat.llm.quality import fit_quality, score_quality
 from clickstat.llm.repeats import remove_repeats
 from clickstat.llm.sharding import shuffle_into_shards
 from clickstat.llm.token_counts import count_tokens
+from clickstat.llm.toxicity import fit_toxicity, score_toxicity
 from clickstat.llm.vocabulary_files import tokenizer_file
 from clickstat.runtime import on_all_cores
 
@@ -57,6 +58,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 100 = 0"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic. A fifth is held out of training, to judge the model."""
+    docs, held_out = _texts(spark, data_dir), fold(F.col("doc_id"), 5).eqNullSafe(0)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out)
+
+
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its personal data as ``kind:start:end``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,24 +44,33 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
-def _hashed_runs(texts: Ragged, inside: np.ndarray) -> Ragged:
-    starts, sizes = spans_where(texts, inside)
-    return Ragged(hash_spans(texts.values, starts.values, sizes), starts.offsets)
+@dataclass(frozen=True)
+class WordSpans:
+    """Where the words of some texts lie in their normalised bytes."""
+
+    data: np.ndarray
+    starts: Ragged
+    sizes: np.ndarray
+
+    def hashes(self, stem_bytes: int | None = None) -> Ragged:
+        """Per text, a hash of each word, or of only its first ``stem_bytes``."""
+        sizes = self.sizes if stem_bytes is None else np.minimum(self.sizes, stem_bytes)
+        return Ragged(hash_spans(self.data, self.starts.values, sizes), self.starts.offsets)
 
 
-def spaced_words(texts: Ragged) -> Ragged:
+def spaced_words(texts: Ragged) -> WordSpans:
     """Whatever stands between ASCII white space, with A-Z in lower case. Punctuation counts."""
     data = texts.values
     lowered = data + (data - np.uint8(65) < 26).view(np.uint8) * np.uint8(32)
-    return _hashed_runs(Ragged(lowered, texts.offsets), ~is_blank(data))
+    return WordSpans(lowered, *spans_where(texts, ~is_blank(data)))
 
 
-def plain_words(texts: Ragged) -> Ragged:
+def plain_words(texts: Ragged) -> WordSpans:
     """Runs of letters and digits of any script, in lower case. Punctuation is ignored."""
     lowered = pc.utf8_lower(texts.to_binary().view(pa.string()))
     folded = Ragged.from_arrow(pc.replace_substring_regex(lowered, _WIDE_SEPARATOR, " "))
     inside = np.frombuffer(folded.values.tobytes().translate(_ALPHANUMERIC), bool)
-    return _hashed_runs(folded, inside)
+    return WordSpans(folded.values, *spans_where(folded, inside))
 
 
 def grams(words: Ragged, shape: tuple[int, ...]) -> Ragged:
