@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstat.functions.timestamps import day_of
+from clickstat.jobs.evaluation import evaluate_log
 from clickstat.jobs.ingestion import load_log, validate_log
 from clickstat.jobs.profiling import HISTOGRAM_BINS, profile_log, profile_sample
 from clickstat.jobs.scoring import score_feed
@@ -31,7 +32,6 @@ from clickstat.plans import (
 from clickstat.runtime import build_session
 from clickstat.sources.click_log import read_lines
 from clickstat.sources.models import random_weights, read_terms
-from clickstat.sources.synthetic import synthetic_examples
 from clickstat.sources.tables import write_table
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -89,9 +89,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return score_feed(feed, read_terms(spark, options.model), options.name, options.output)
 
 
-def _generate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Write synthetic signed examples that follow a known rule."""
-    return write_table(synthetic_examples(spark.range(options.rows)), options.output)
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Score raw log files with stored models, and report each model's loss and metrics."""
+    terms = read_terms(spark, options.model)
+    return evaluate_log(spark, options.logs, terms, options.output)["models"]
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -132,8 +133,7 @@ def build_parser() -> argparse.ArgumentParser:
     score.add_argument("--name", default="click_model")
     score.add_argument("--day", type=date.fromisoformat, help="score and replace only this day")
 
-    generate = command("generate", _generate, "output")
-    generate.add_argument("--rows", type=int, required=True)
+    command("evaluate", _evaluate, "logs", "model", "output")
 
     query = command("query", _query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from clickstat.jobs.ingestion import read_split_log
 from clickstat.operators import frequency, profile
 from clickstat.operators.correlation import correlations
-from clickstat.operators.split import is_training, sample_rows
+from clickstat.operators.split import is_training, sample_values
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.runtime import persisted, run_together
 from clickstat.sources.click_log import read_click_log, read_lines, write_lines
 from clickstat.sources.tables import write_reports
+from clickstat.sources.workspace import Scratch
 
 HISTOGRAM_BINS = 15
 SAMPLE_HISTOGRAM_BINS = 30
@@ -71,21 +72,17 @@ def profile_log(
 
 
 def profile_sample(
-    spark: SparkSession,
-    log_folder: str,
-    output: str,
-    sample: DataFrame | None = None,
-    roles: ColumnRoles = CLICK_LOG,
+    spark: SparkSession, log_folder: str, output: str, roles: ColumnRoles = CLICK_LOG
 ) -> DataFrame:
     """Profile a sample of a log, and return each column's figures beside those of the full log.
 
     The sampled lines are written unchanged to ``lines``, and everything that is reported about the
-    sample is read from there. ``sample`` holds the drawn lines; by default 5% are drawn here.
+    sample is read from there. The same lines give the same 5%, however they lie in files.
     """
-    if sample is None:
-        sample = sample_rows(read_lines(spark, log_folder), SAMPLE_FRACTION)
-    sample_folder = f"{output}/lines"
-    write_lines(sample, sample_folder)
+    sample_folder, scratch = f"{output}/lines", Scratch(spark, "sample")
+    lines = read_lines(spark, log_folder)
+    write_lines(sample_values(lines, "line", SAMPLE_FRACTION, scratch), sample_folder)
+    scratch.release_all()
 
     def figures(folder: str, side: str) -> DataFrame:
         overview = profile.overview(read_click_log(spark, folder, roles), roles)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.functions.timestamps import day_of
-from clickstat.learning.descent import DescentSettings, Run, descend
-from clickstat.learning.design import TRAIN_PART, training_examples
+from clickstat.learning.continuation import continued
+from clickstat.learning.descent import DescentSettings
 from clickstat.roles import CLICK_LOG, ColumnRoles
-from clickstat.sources.models import load_model, terms_table
 from clickstat.sources.tables import small_table
 from clickstat.sources.versions import VersionedFolder
 from clickstat.sources.workspace import new_folder
@@ -40,28 +37,26 @@ def refresh_model(
     spark = rows.sparkSession
     store = VersionedFolder(spark, output)
     latest = store.latest()
-    model = load_model(latest.read("terms") if latest else terms, model_name)
+    terms = latest.read("terms") if latest else terms
 
     shown_day = day_of("shown_at")
     is_new = shown_day > latest.notes["shown_day"] if latest else shown_day.isNotNull()
-    new_rows, part = rows.where(is_new), F.lit(TRAIN_PART)
-    examples = training_examples(new_rows, roles, model.terms, part=part, keep=["shown_at"])
-    with VersionedFolder(spark, new_folder(spark, "refresh-days")).publish() as by_day:
-        days = by_day.write_days("examples", examples.rows, shown_day)
+    with continued(terms, model_name, rows.where(is_new), roles, keep=["shown_at"]) as model:
+        with VersionedFolder(spark, new_folder(spark, "refresh-days")).publish() as by_day:
+            days = by_day.write_days("examples", model.examples, shown_day)
 
-    for day in sorted(days):
-        with replace(examples, rows=by_day.read("examples", [day])).open() as design:
-            steps = list(descend(design, Run(settings, model.weights)))
-        model = replace(model, weights=steps[-1].weights)
-        with store.publish() as version:
-            version.write("terms", terms_table(spark, model).drop("slot"))
-            version.notes.update(
-                shown_day=day,
-                row_count=steps[0].train.rows,
-                loss_before=steps[0].train.loss,
-                loss_after=steps[-1].train.loss,
-                weight_norm=float(np.linalg.norm(model.weights)),
-            )
+        for day in sorted(days):
+            tallies = [train for train, _ in model.descend(by_day.read("examples", [day]), settings)]
+            with store.publish() as version:
+                version.write("terms", model.terms())
+                (norm,) = version.read("terms").agg(F.expr("sqrt(sum(weight * weight))")).first()
+                version.notes.update(
+                    shown_day=day,
+                    row_count=tallies[0].rows,
+                    loss_before=tallies[0].loss,
+                    loss_after=tallies[-1].loss,
+                    weight_norm=norm,
+                )
 
 
 def refresh_history(spark: SparkSession, output: str) -> DataFrame:

@@ -12,11 +12,17 @@ from clickstat.functions.wide import name_at
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.roles import ColumnRoles
 from clickstat.sources.versions import VersionedFolder
-from clickstat.sources.workspace import new_folder
+
+# The stored counts are rewritten as one table once this many days have been added to them.
+DAYS_PER_COMPACTION = 30
 
 
 class TokenCounts:
-    """A stored table of rows per categorical feature and token, null included."""
+    """A stored table of rows per categorical feature and token, null included.
+
+    A merged day is stored as a part of its own, with only the tokens that it has, and reading adds
+    the parts up. The whole vocabulary is rewritten only now and then, to keep the parts few.
+    """
 
     def __init__(self, spark: SparkSession, path: str, roles: ColumnRoles) -> None:
         self._spark = spark
@@ -39,7 +45,7 @@ class TokenCounts:
             version.notes["merged_days"] = []
 
     def merge(self, feed: DataFrame) -> list[str]:
-        """Merge complete days of ``received_at``, one version each, and return the days merged.
+        """Merge complete days of ``received_at``, and return the days merged.
 
         Replayed rows count once. The list of merged days is committed together with the counts,
         so a day that is offered again, even after a crash, is skipped.
@@ -55,30 +61,24 @@ class TokenCounts:
         daily_counts = value_counts(arrivals, columns, by=["last_feed_day"]).selectExpr(
             "feature", "value AS token", "row_count", "row_count AS feed_rows", "last_feed_day"
         )
-        staging = VersionedFolder(self._spark, new_folder(self._spark, "daily-counts"))
-        with staging.publish() as by_day:
-            days = sorted(by_day.write_days("counts", daily_counts, F.col("last_feed_day")))
-
-        for day in days:
-            merged = (
-                current.read("counts")
-                .unionByName(by_day.read("counts", [day]))
-                .groupBy("feature", "token")
-                .agg(
-                    F.sum("row_count").alias("row_count"),
-                    F.sum("feed_rows").alias("feed_rows"),
-                    F.max("last_feed_day").alias("last_feed_day"),
-                )
-            )
-            with self._store.publish(current.number + 1) as version:
-                version.write("counts", merged)
-                version.notes["merged_days"] = [*current.notes["merged_days"], day]
-            current = version
+        with self._store.publish(current.number + 1) as version:
+            days = version.write_days("counts", daily_counts, F.col("last_feed_day"))
+            version.notes["merged_days"] = [*current.notes["merged_days"], *days]
+            if len(version.paths("counts")) > DAYS_PER_COMPACTION:
+                version.write("counts", self._added_up(version.read("counts")))
         return days
 
+    @staticmethod
+    def _added_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("feature", "token").agg(
+            F.sum("row_count").alias("row_count"),
+            F.sum("feed_rows").alias("feed_rows"),
+            F.max("last_feed_day").alias("last_feed_day"),
+        )
+
     def read(self) -> DataFrame:
         """The current counts: from all sources, from the feed alone, and the last feed day."""
-        return self._store.read("counts")
+        return self._added_up(self._store.read("counts"))
 
 
 class RunningProfile:

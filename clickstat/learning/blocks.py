@@ -8,24 +8,27 @@ its lineage, so the blocks of a lost executor are rebuilt from the input.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.runtime import has_small_input, on_all_cores
-from clickstat.tasks import in_bursts, ship_with_tasks
+from clickstat.runtime import on_all_cores
+from clickstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Small enough for the matrices of a block to stay in the processor's cache.
 BLOCK_ROWS = 2048
-# At most this many partial sums are collected; more are first added up by as many tasks.
-MAX_COLLECTED_SUMS = 64
+# A pass has at most this many tasks per core, so its partial sums do not grow with the table.
+TASKS_PER_CORE = 4
+# Partial sums are added up in a tree, in which no task and not the caller gets many more than this.
+MERGE_FAN_IN = 32
 # Smaller factors change no sum, but their products underflow, which slows the processor down.
 NEGLIGIBLE_CURVATURE = 1e-30
 
@@ -80,15 +83,14 @@ class Sums:
 
     ``rows``, ``losses`` and ``predicted`` (clicks) are indexed by weight vector, whether the rows
     are held out, and whether they are positive. Derivatives cover the training rows only.
-    ``tasks`` counts the partial sums that went in.
     """
 
     def __init__(self, probe: Probe) -> None:
         vectors, width = probe.coefficients.shape
         side = probe.curvature_width
-        ends = np.cumsum([1, 12 * vectors, vectors * width, len(probe.curved) * side * side])
+        ends = np.cumsum([12 * vectors, vectors * width, len(probe.curved) * side * side])
         self.flat = np.zeros(ends[-1])
-        self.tasks, tallies, gradients, hessians = np.split(self.flat, ends[:-1])
+        tallies, gradients, hessians = np.split(self.flat, ends[:-1])
         self.rows, self.losses, self.predicted = tallies.reshape(3, vectors, 2, 2)
         self.gradients = gradients.reshape(vectors, width)
         self.hessians = hessians.reshape(len(probe.curved), side, side)
@@ -219,9 +221,8 @@ def _sum_partition(
     sums = Sums(probe)
     for batch in batches:
         for record in batch.to_pylist():
-            sums.tasks[0] = 1
             _add_block(sums, _Block(record, shape, len(probe.coefficients)), probe)
-    if sums.tasks[0]:
+    if sums.rows.any():
         yield pa.record_batch({"sums": [sums.flat.tobytes()]})
 
 
@@ -240,11 +241,9 @@ class PackedRows:
 
     def __init__(self, rows: DataFrame, shape: RowShape, cache: bool = True) -> None:
         self.shape = shape
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        self._mergers = min(cores, MAX_COLLECTED_SUMS)
-        self._needs_merging = cores > MAX_COLLECTED_SUMS or not has_small_input(rows)
+        self._context = rows.sparkSession.sparkContext
         examples = on_all_cores(rows.select("part", "sign", "values", "levels"))
-        self._blocks = examples.mapInArrow(in_bursts(partial(_pack, shape=shape)), _BLOCK_SCHEMA)
+        self._blocks = examples.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
         if cache:
             self._blocks.persist()
 
@@ -254,15 +253,22 @@ class PackedRows:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
+    @cached_property
+    def rows_per_core(self) -> float:
+        """The rows that a core reads in a pass. Counting them fills the cache."""
+        (count,) = self._blocks.agg(F.sum("size")).collect()[0]
+        return (count or 0) / self._context.defaultParallelism
+
     def sums(self, probe: Probe) -> Sums:
         """Run one pass over all rows."""
+        tasks = TASKS_PER_CORE * self._context.defaultParallelism
         work = partial(_sum_partition, shape=self.shape, probe=probe)
-        partial_sums = self._blocks.mapInArrow(work, _SUM_SCHEMA)
-        if self._needs_merging:
-            dealt = partial_sums.repartition(self._mergers, F.spark_partition_id())
+        partial_sums = self._blocks.coalesce(tasks).mapInArrow(work, _SUM_SCHEMA)
+        while tasks > MERGE_FAN_IN:
+            tasks = math.ceil(tasks / MERGE_FAN_IN)
+            dealt = partial_sums.repartitionById(tasks, F.spark_partition_id())
             partial_sums = dealt.mapInArrow(_merge_partition, _SUM_SCHEMA)
         sums = Sums(probe)
         for part in partial_sums.toArrow()["sums"]:
             sums.flat += np.frombuffer(part.as_buffer())
-        self._needs_merging = sums.tasks[0] > MAX_COLLECTED_SUMS
         return sums

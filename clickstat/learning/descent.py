@@ -1,13 +1,12 @@
-"""Full-batch gradient descent with a fixed learning rate, in far fewer passes than steps.
+"""Full-batch gradient descent with a fixed learning rate, in one fused pass per step.
 
-Reading a row costs much more than multiplying it with one weight vector, so a pass evaluates many
-vectors at once. Several runs advance together in this way. A single run uses the room to look
-ahead: it predicts its next steps from the loss's curvature, and one pass takes the exact gradient
-at all of the predictions. Replaying the updates with those gradients gives better predictions, and
-a step counts as taken only when it lands within :data:`TOLERANCE` of where its gradient was taken.
+A pass gives the gradient and the losses of both splits, for any number of runs at once.
 
-The weights are therefore those of plain descent. The first vector of a pass is always exact, so no
-run needs more passes than steps; 500 steps on a click log typically take about 20.
+Where each core has so few rows that a pass is mostly the cost of starting a job, a run also looks
+ahead: it predicts its next steps from the loss's curvature, and one pass takes the exact gradient
+at all of the predictions. A step counts as taken only when it lands within :data:`TOLERANCE` of
+where its gradient was taken, so the weights are those of plain descent. This trades passes for
+arithmetic, and is turned off as soon as the arithmetic would cost more than it saves.
 """
 
 from __future__ import annotations
@@ -19,8 +18,12 @@ from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.sql import DataFrame
 
+from clickstat.functions.wide import double_sql, nan_as_null
 from clickstat.learning.design import TEST_PART, Assessment, Design, Point, Tally
+from clickstat.operators.terms import Term
+from clickstat.roles import ColumnRoles
 
 _LOG = logging.getLogger(__name__)
 
@@ -31,8 +34,8 @@ REDUCTIONS = ("mean", "sum")
 TOLERANCE = 1e-10
 LOOKAHEAD_STEPS = 128
 STEPS_PER_HESSIAN = 32
-# With more runs or coordinates than these, the arithmetic costs more than the passes saved.
-MAX_LOOKAHEAD_RUNS = 2
+# With more rows per core, counted once per run, or more coordinates, looking ahead loses time.
+MAX_LOOKAHEAD_ROWS = 50_000
 MAX_LOOKAHEAD_WIDTH = 256
 # Predictions that move this far from the last evaluated weights are not worth evaluating.
 MAX_PREDICTED_MOVE = 10.0
@@ -167,8 +170,11 @@ def descend_together(
     per step. Passes are run on demand, so a consumer that stops early saves the rest.
     """
     if lookahead is None:
-        is_narrow = design.rows.shape.width <= MAX_LOOKAHEAD_WIDTH
-        lookahead = LOOKAHEAD_STEPS if is_narrow and len(runs) <= MAX_LOOKAHEAD_RUNS else 1
+        is_light = (
+            design.rows.shape.width <= MAX_LOOKAHEAD_WIDTH
+            and design.rows.rows_per_core * len(runs) <= MAX_LOOKAHEAD_ROWS
+        )
+        lookahead = LOOKAHEAD_STEPS if is_light else 1
     paths = [_Path(run, lookahead) for run in runs]
     while any(wanted := [path.points() for path in paths]):
         found = iter(design.assess(list(chain(*wanted)), curvature_type=np.float32))
@@ -203,6 +209,30 @@ def until_stable(steps: Iterable[Step], min_gain: float) -> tuple[list[Step], bo
     return history[1:], False
 
 
+def counter_damping(rows: DataFrame, terms: Sequence[Term], roles: ColumnRoles) -> np.ndarray:
+    """Per term, its mean square in ``rows`` if it is numeric and that is above 1; else 1.
+
+    A standardised counter has a mean square near 1. One stuck value can raise it to millions, and
+    that single row would otherwise decide the weight.
+    """
+    numeric = {slot: t for slot, t in enumerate(terms) if t.feature in roles.numeric and t.spread}
+    cells = nan_as_null(rows, [term.feature for term in numeric.values()])
+    squares = [
+        f"avg(pow(coalesce({cell}, {double_sql(term.if_null)}) - {double_sql(term.center)}, 2))"
+        for cell, term in zip(cells, numeric.values())
+    ]
+    damping = np.ones(len(terms))
+    if squares:
+        for slot, square in zip(numeric, rows.selectExpr(*squares).first()):
+            damping[slot] = max(1.0, (square or 0.0) / terms[slot].spread ** 2)
+    return damping
+
+
+def halved_rates(learning_rate: float) -> list[float]:
+    """The rates that a guarded step tries, in order."""
+    return [learning_rate / 2**halvings for halvings in range(MAX_HALVINGS + 1)]
+
+
 def guarded_step(
     design: Design, weights: np.ndarray, learning_rate: float, damping: np.ndarray
 ) -> tuple[Step, Step, float]:
@@ -213,7 +243,7 @@ def guarded_step(
     """
     (here,) = design.assess([Point(weights)])
     before = Step(0, weights, here.train, here.test)
-    rates = [learning_rate / 2**halvings for halvings in range(MAX_HALVINGS + 1)]
+    rates = halved_rates(learning_rate)
     direction = here.gradient / here.train.rows / damping
     trials = [Point(weights - rate * direction) for rate in rates]
     for rate, trial, found in zip(rates, trials, design.assess(trials)):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickstat.functions.wide import (
     compiled_apart,
     constant,
+    constant_sql,
     double_sql,
     entry_sql,
     missing_count,
@@ -26,6 +27,19 @@ from clickstat.functions.wide import (
 )
 from clickstat.operators.terms import BIAS_TERM, RARE, Term
 
+# Up to this many indicators of a feature, all their possible vectors are listed in the plan.
+MAX_LISTED_INDICATORS = 16
+
+
+def _one_hot_sql(unset: list[float], at_one: list[float], places: list[int], code: str) -> str:
+    """SQL text for ``unset`` with the entry of ``at_one`` at ``places[code]``, if there is one."""
+    if len(unset) <= MAX_LISTED_INDICATORS:
+        vectors = [unset[:n] + at_one[n : n + 1] + unset[n + 1 :] for n in places]
+        return entry_sql(vectors, "array<double>", code)
+    place, others = entry_sql(places, "int", code), constant_sql(unset, "array<double>")
+    own = f"slice({constant_sql(at_one, 'array<double>')}, {place} + 1, 1)"
+    return f"concat(slice({others}, 1, {place}), {own}, slice({others}, {place} + 2, {len(unset)}))"
+
 
 @dataclass(frozen=True)
 class NumericSlot:
@@ -112,8 +126,7 @@ class Encoding:
             standardised = f"({x} - {double_sql(slot.center)}) / {double_sql(slot.spread)}"
             return standardised if slot.spread else "0D"
 
-        def indicator(term: Term, token: str) -> float:
-            x = float(term.token == token)
+        def indicator(term: Term, x: float) -> float:
             if not scaled:
                 return x
             return (x - term.center) / term.spread if term.spread else 0.0
@@ -124,8 +137,10 @@ class Encoding:
         codes = {f"_code_{place}": slots for place, slots in enumerate(self.categorical)}
         for code, slots in codes.items():
             terms = self._indicators(slots)
-            by_code = [[indicator(term, token) for term in terms] for token in self._buckets(slots)]
-            pieces.append(entry_sql(by_code, "array<double>", code))
+            places = {term.token: place for place, term in enumerate(terms)}
+            by_code = [places.get(token, len(terms)) for token in self._buckets(slots)]
+            unset, at_one = ([indicator(term, x) for term in terms] for x in (0.0, 1.0))
+            pieces.append(_one_hot_sql(unset, at_one, by_code, code))
         return (
             rows.selectExpr("*", *(f"{self._code_sql(s)} AS {code}" for code, s in codes.items()))
             .withColumn("features", F.expr(compiled_apart(f"concat({', '.join(pieces)})")))

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from clickstat.functions import logistic
 from clickstat.functions.wide import name_at
 from clickstat.operators.ordering import numbered, running_totals
-from clickstat.operators.scoring import score_without_each_feature, with_predictions
-from clickstat.operators.terms import Model
-from clickstat.roles import ColumnRoles
+from clickstat.operators.scoring import Scorer, with_predictions
 from clickstat.runtime import persisted
 
 OUTCOMES = ("tp", "fn", "fp", "tn")
@@ -199,16 +197,16 @@ def lift_by_decile(scored: DataFrame, label: str, key: str) -> DataFrame:
     )
 
 
-def withholding_report(rows: DataFrame, model: Model, roles: ColumnRoles) -> DataFrame:
+def withholding_report(rows: DataFrame, model: Scorer) -> DataFrame:
     """What a model loses on raw ``rows`` when one feature at a time is not available."""
-    label, full, withheld = F.col(roles.label), F.col("margin"), F.col("withheld")
+    label, full, withheld = F.col(model.roles.label), F.col("margin"), F.col("withheld")
 
     def predicted(margin: Column) -> Column:
         return logistic.prediction(logistic.probability(margin))
 
     change = F.round(F.avg(F.abs(withheld - full)), logistic.MARGIN_DECIMALS)
     report = (
-        score_without_each_feature(rows.where(logistic.is_labelled(label)), model, roles)
+        model.score_without_each_feature(rows.where(logistic.is_labelled(label)))
         .groupBy("ordinal")
         .agg(
             F.avg(logistic.log_loss(full, label)).alias("full_loss"),
@@ -217,4 +215,4 @@ def withholding_report(rows: DataFrame, model: Model, roles: ColumnRoles) -> Dat
             F.count_if(predicted(full) != predicted(withheld)).alias("flipped_rows"),
         )
     )
-    return report.select(name_at(roles.features).alias("feature"), *report.columns[1:])
+    return report.select(name_at(model.roles.features).alias("feature"), *report.columns[1:])

@@ -2,7 +2,8 @@
 
 Everything follows from the frequency table. Filling moves a known number of cells to a known
 value, and an indicator's moments follow from its count, so no second pass over filled or encoded
-rows is needed. Only a few rows per feature are collected.
+rows is needed. Only the kept values are collected; :mod:`~clickstat.operators.term_fitting` does
+the same fit without collecting even those.
 """
 
 from __future__ import annotations
@@ -25,11 +26,9 @@ from clickstat.runtime import run_together
 
 # The standard encoding keeps three values per category.
 KEEP_COUNT = 3
-# Kept tokens are collected and become dense slots. More of them call for the sparse encoding.
-MAX_KEEP_COUNT = 250
 
 
-def _require_values(features: Sequence[str], with_values: Container[str]) -> None:
+def require_values(features: Sequence[str], with_values: Container[str]) -> None:
     if empty := [name for name in features if name not in with_values]:
         raise ValueError(f"Features without any training value: {', '.join(empty)}")
 
@@ -55,7 +54,7 @@ class TrainingStatistics:
             raise ValueError(f"keep_count must lie between 0 and {self.depth}, not {keep_count}")
         with_values = {name for name, row in self.numbers.items() if row.present}
         with_values |= {name for name, counts in self.tokens.items() if counts.keys() - {None}}
-        _require_values(self.roles.features, with_values)
+        require_values(self.roles.features, with_values)
         return Encoding(
             self.row_count,
             [self._numeric_slot(name) for name in self.roles.numeric],
@@ -96,8 +95,6 @@ def _per_set(counts: DataFrame, set_counts: Sequence[str]) -> DataFrame:
 
 def _leaders(counts: DataFrame, group: Sequence[str], depth: int) -> list[Row]:
     """Each group's row for null, and those of at least its ``depth`` commonest tokens."""
-    if depth > MAX_KEEP_COUNT:
-        raise ValueError(f"keep_count must be at most {MAX_KEEP_COUNT}, not {depth}")
     null_first = [F.col("value").isNotNull(), F.desc("row_count"), F.col("value")]
     return top_per_group(counts, group, null_first, 1 + max(depth, 1)).collect()
 
@@ -196,6 +193,6 @@ def fit_scaling(rows: DataFrame, roles: ColumnRoles) -> Encoding:
         .where("center IS NOT NULL")
     )
     found = {roles.numeric[row.ordinal]: row for row in sorted(moments.collect())}
-    _require_values(roles.numeric, found)
+    require_values(roles.numeric, found)
     slots = [NumericSlot(c, m.center, m.missing, m.center, m.spread) for c, m in found.items()]
     return Encoding(max(m.row_count for m in found.values()), slots, categorical=[])

@@ -7,7 +7,7 @@ only one total per slice between them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,9 +85,16 @@ def running_totals(
     )
 
 
-def numbered(rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, int]:
-    """Add ``position``, from 0 without gaps, under a total order; also return the row count."""
-    ranged = checkpointed(
+def numbered(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    keep: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> tuple[DataFrame, int]:
+    """Add ``position``, from 0 without gaps, under a total order; also return the row count.
+
+    The sorted rows are stored once, by ``keep``.
+    """
+    ranged = keep(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

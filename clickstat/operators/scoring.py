@@ -14,19 +14,18 @@ from clickstat.functions.wide import (
     entry_sql,
     name_at,
     quoted,
+    token_code_sql,
     total_of,
 )
 from clickstat.operators.frequency import value_counts
 from clickstat.operators.sparse import match_tokens
 from clickstat.operators.terms import BIAS, RARE, Basis, Model
+from clickstat.operators.transforms import TRANSFORM, ModelInputs
 from clickstat.roles import ColumnRoles
-from clickstat.sources.models import (
-    MAX_INLINE_TERMS,
-    ModelTooLargeError,
-    load_models,
-    select_model,
-)
-from clickstat.sources.workspace import checkpointed
+from clickstat.sources.models import fits_in_plan, load_models, select_model
+from clickstat.sources.workspace import Scratch
+
+_ROW = "_row_number"
 
 
 def score_with(
@@ -54,78 +53,146 @@ def score_with(
     )
 
 
-def _score_by_join(
-    rows: DataFrame, terms: DataFrame, roles: ColumnRoles, rare_token: str | None
-) -> DataFrame:
-    """:func:`score_with` for models whose tokens have to stay in a table.
+def _split_off_tokens(terms: DataFrame, roles: ColumnRoles) -> tuple[DataFrame, DataFrame]:
+    """Core terms, a few per model and feature, and the ``gain`` of every named token.
 
-    A small core model scores every token as if no term named it. The named tokens are joined to
-    the cells, and add what they are worth beyond that.
+    The core scores each token as if no term named it. A gain is what a token is worth beyond that.
     """
-    is_category = F.col("feature").isin(*roles.categorical)
-    is_rare = (F.col("token") == F.lit(rare_token)).eqNullSafe(True)
-    indicators = terms.where(is_category).withColumn(
-        "slope", F.expr("if(spread = 0, 0D, weight / spread)")
+    feature, is_rare = F.col("feature"), F.col("token").eqNullSafe(RARE)
+    is_number = feature.isin(BIAS, *roles.numeric)
+    indicators = terms.where(~is_number).withColumns(
+        {
+            "feature": F.when(feature.isin(*roles.categorical), feature).otherwise(""),
+            "slope": F.expr("if(spread = 0, 0D, weight / spread)"),
+        }
     )
     per_feature = indicators.groupBy("model_name", "feature").agg(
         F.expr("sum(slope * if_null) AS null_effect"),
         F.expr("sum(slope * center) AS centering"),
         F.sum(F.when(is_rare, F.col("slope")).otherwise(0.0)).alias("rare_slope"),
     )
-    core_terms = per_feature.selectExpr(
+    core = per_feature.selectExpr(
         "model_name",
         "feature",
         f"stack(2, NULL, null_effect, centering, 1D, 1D, '{RARE}', 0D, 0D, 1D, rare_slope) "
         "AS (token, if_null, center, spread, weight)",
     )
-    core_terms = core_terms.unionByName(
-        terms.where(F.col("feature").isin(BIAS, *roles.numeric)).select(*core_terms.columns)
-    )
-    core = load_models(core_terms)
-
-    # Loading the core has checked the size of per_feature, which has half as many rows.
     gains = (
         indicators.where(~is_rare)
         .join(F.broadcast(per_feature), ["model_name", "feature"])
         .selectExpr("model_name", "feature", "token AS value", "slope - rare_slope AS gain")
     )
-    tokens = rows.select(roles.key, *roles.categorical).distinct()
-    # Tokens without a term stay in this table, so that a common one never reaches the shuffle.
-    counts = value_counts(tokens, roles.categorical)
-    in_use = checkpointed(counts.join(gains, ["feature", "value"], "left"))
-    row_gains = (
-        match_tokens(tokens, roles.categorical, roles.key, in_use)
-        .where("gain IS NOT NULL")
-        .groupBy(roles.key, "model_name")
-        .agg(F.sum("gain").alias("_gain"))
-    )
-    scored = score_with(rows, core, roles)
-    return (
-        scored.join(row_gains, [roles.key, "model_name"], "left")
-        .withColumn("margin", F.expr("margin + coalesce(_gain, 0D)"))
-        .select(*scored.columns)
-    )
+    return core.unionByName(terms.where(is_number).select(*core.columns)), gains
 
 
-def score(
-    rows: DataFrame,
-    terms: DataFrame,
-    roles: ColumnRoles,
-    model_name: str | None = None,
-    rare_token: str | None = RARE,
-    max_inline_terms: int = MAX_INLINE_TERMS,
-) -> DataFrame:
-    """Add ``model_name`` and ``margin`` for one model in a table of terms, or for each of them.
+class Scorer:
+    """One model of a table of terms, or all of them, prepared for raw rows of any kind.
 
-    An unknown name raises a :class:`ValueError`. Models of any size work: beyond
-    ``max_inline_terms`` they are joined to the rows, and rows with equal keys must be copies.
-    ``rare_token`` stands for all tokens without a term; with None, every token stands for itself.
+    Models that fit are compiled into the plan (``is_inline``), so that scoring is a projection and
+    works on streams. Of larger ones only a core is, and their tokens are joined to the cells. The
+    results are the same: for the join, rows get a number of their own, so that they need no key and
+    copies of a row spread over all tasks. An unknown name raises a :class:`ValueError`.
     """
-    try:
-        models = load_models(terms, model_name, max_inline_terms)
-    except ModelTooLargeError:
-        return _score_by_join(rows, select_model(terms, model_name), roles, rare_token)
-    return score_with(rows, models, roles, rare_token)
+
+    def __init__(self, terms: DataFrame, roles: ColumnRoles, model_name: str | None = None) -> None:
+        terms = select_model(terms, model_name)
+        self.roles = roles
+        self._inputs = ModelInputs.of(terms, roles)
+        terms = terms.withColumns(self._inputs.term_names()).drop(TRANSFORM)
+        self.is_inline = fits_in_plan(terms)
+        if not self.is_inline:
+            terms, self._gains = _split_off_tokens(terms, self._inputs.roles)
+            self._scratch = Scratch(terms.sparkSession, "scoring")
+        self._models = load_models(terms)
+        if model_name is not None and not self._models:
+            raise ValueError(f"Unknown model: {model_name!r}")
+
+    def _join_tokens(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The numbered rows, and per row, model and named token its ``feature`` and ``gain``."""
+        numbered = self._scratch.keep(rows.withColumn(_ROW, F.monotonically_increasing_id()))
+        numbered, columns = self._inputs.extend(numbered), self._inputs.roles.categorical
+        # Tokens without a term stay in this table, so that a common one never reaches the shuffle.
+        counts = value_counts(numbered, columns).where("value IS NOT NULL")
+        in_use = self._scratch.keep(counts.join(self._gains, ["feature", "value"], "left"))
+        return numbered, match_tokens(numbered, columns, _ROW, in_use).where("gain IS NOT NULL")
+
+    def release(self) -> None:
+        """Free the tables behind all results so far, which must not be read again."""
+        if not self.is_inline:
+            self._scratch.release_all()
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """One row per input row and model, with ``model_name`` and ``margin`` added."""
+        roles, derived = self._inputs.roles, self._inputs.derived
+        if self.is_inline:
+            return score_with(self._inputs.extend(rows), self._models, roles).drop(*derived)
+        numbered, matches = self._join_tokens(rows)
+        gains = matches.groupBy(_ROW, "model_name").agg(F.sum("gain").alias("_gain"))
+        scored = score_with(numbered, self._models, roles)
+        return (
+            scored.join(gains, [_ROW, "model_name"], "left")
+            .withColumn("margin", F.expr("margin + coalesce(_gain, 0D)"))
+            .select(*map(quoted, scored.drop(_ROW, *derived).columns))
+        )
+
+    def _with_token_totals(self, rows: DataFrame, totals: dict[str, Column]) -> DataFrame:
+        """Extend rows by aggregates over their joined tokens; 0 where none is joined."""
+        if self.is_inline:
+            return self._inputs.extend(rows).withColumns(dict.fromkeys(totals, F.lit(0)))
+        numbered, matches = self._join_tokens(rows)
+        found = matches.groupBy(_ROW).agg(*(total.alias(name) for name, total in totals.items()))
+        return numbered.join(found, _ROW, "left").fillna(0, list(totals)).drop(_ROW)
+
+    def count_unknown(self, rows: DataFrame) -> DataFrame:
+        """Add ``unknown_cells``: the row's tokens for which the one model has no term of their own."""
+        (model,), categories = self._models, self.roles.categorical
+        inputs = [c for c in self._inputs.roles.categorical if self._inputs.source_of(c) in categories]
+        named = {name: {} for name in inputs}
+        for term in model.terms:
+            if term.feature in named and term.token not in (None, RARE):
+                named[term.feature][term.token] = -1
+        present = [f"if({quoted(name)} IS NULL, 0, 1)" for name in categories]
+        known = [token_code_sql(name, codes, other=0, null=0) for name, codes in named.items()]
+        extended = self._with_token_totals(rows, {"_known": F.count_if(F.col("feature").isin(inputs))})
+        counted = extended.withColumn("unknown_cells", total_of([*present, *known, "-_known"]))
+        return counted.drop("_known", *self._inputs.derived)
+
+    def score_without_each_feature(self, rows: DataFrame) -> DataFrame:
+        """Per row and feature ``ordinal``: the label, the one model's ``margin``, and ``withheld``.
+
+        A margin is a sum over features, so each variant exchanges one summand instead of rescoring.
+        """
+        (model,), inputs, features = self._models, self._inputs.roles, self.roles.features
+        gains = {name: f"_gain_{place}" for place, name in enumerate(inputs.categorical)}
+        totals = {gains[c]: F.sum(F.when(F.col("feature") == c, F.col("gain"))) for c in gains}
+        rows = self._with_token_totals(rows, totals)
+
+        basis = Basis(model.terms, inputs)
+        coefficients = basis.projection(model.terms).coefficients(model.weights)
+        parts, if_missing = {name: ["0D"] for name in features}, dict.fromkeys(features, 0.0)
+        by_input = basis.effects(rows, coefficients), basis.missing_effects(coefficients)
+        for name, effect, missing_effect in zip(inputs.features, *by_input):
+            parts[self._inputs.source_of(name)] += effect, gains.get(name, "0")
+            if_missing[self._inputs.source_of(name)] += missing_effect
+
+        effects = compiled_apart(f"array({', '.join(map(' + '.join, parts.values()))})")
+        summands = [f"get(effects, {ordinal})" for ordinal in range(len(features))]
+        change = f"{entry_sql(list(if_missing.values()), 'double', 'ordinal')} - effect"
+        label = quoted(self.roles.label)
+        return (
+            basis.with_codes(rows)
+            .selectExpr(label, f"{effects} AS effects")
+            .withColumn("margin", total_of([double_sql(coefficients[0]), *summands]))
+            .selectExpr(label, "margin", "posexplode_outer(effects) AS (ordinal, effect)")
+            .selectExpr(label, "ordinal", "margin", f"margin + ({change}) AS withheld")
+        )
+
+
+def score(
+    rows: DataFrame, terms: DataFrame, roles: ColumnRoles, model_name: str | None = None
+) -> DataFrame:
+    """Add ``model_name`` and ``margin`` for one model in a table of terms, or for each of them."""
+    return Scorer(terms, roles, model_name).score(rows)
 
 
 def with_predictions(
@@ -143,23 +210,3 @@ def with_predictions(
             "outcome": logistic.outcome(F.col("prediction"), F.col(label)),
         }
     )
-
-
-def score_without_each_feature(rows: DataFrame, model: Model, roles: ColumnRoles) -> DataFrame:
-    """Per row and feature ``ordinal``: the label, ``margin``, and ``withheld`` without the feature.
-
-    A margin is a sum over features, so each variant exchanges one summand instead of rescoring.
-    """
-    basis = Basis(model.terms, roles)
-    coefficients = basis.projection(model.terms).coefficients(model.weights)
-    effects = compiled_apart(f"array({', '.join(basis.effects(rows, coefficients))})")
-    summands = [f"get(effects, {ordinal})" for ordinal in range(len(roles.features))]
-    if_missing = entry_sql(basis.missing_effects(coefficients), "double", "ordinal")
-    label = quoted(roles.label)
-    return (
-        basis.with_codes(rows)
-        .selectExpr(label, f"{effects} AS effects")
-        .withColumn("margin", total_of([double_sql(coefficients[0]), *summands]))
-        .selectExpr(label, "margin", "posexplode_outer(effects) AS (ordinal, effect)")
-        .selectExpr(label, "ordinal", "margin", f"margin + ({if_missing} - effect) AS withheld")
-    )

@@ -64,21 +64,72 @@ def match_tokens(
     return matches.unionByName(tokens.join(common, _TOKEN, "left_anti").join(scarce, _TOKEN))
 
 
-def with_positions(
+def with_entries(
     rows: DataFrame,
     columns: Sequence[str],
     key: str,
-    vocabulary: DataFrame,
+    table: DataFrame,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add ``positions``: the ascending positions of the row's tokens that the vocabulary has.
+    """Replace ``columns`` by ``entries``: in ascending order, the ``entry`` of each known token.
 
-    ``key`` is unique, so a group holds at most one position per column.
+    ``table`` is a frequency table with that column, and ``key`` is unique. The rows are read once.
+    Their cells meet the broadcast of the commonest tokens and are regrouped within the same task.
+    Only the cells that found no entry there are then shuffled to the scarce tokens, if there are any.
     """
-    matches = match_tokens(on_all_cores(rows, key), columns, key, vocabulary, broadcast_bytes)
-    found = matches.groupBy(key).agg(F.sort_array(F.collect_list("position")).alias("positions"))
-    positions = F.expr("coalesce(positions, array())")
-    return rows.join(found, key, "left").withColumn("positions", positions)
+    floor = _broadcast_floor(table, broadcast_bytes)
+    is_common = F.col("row_count") >= floor
+    others = [name for name in rows.columns if name not in (key, *columns)]
+    packed = on_all_cores(rows, key).withColumn("_row", F.struct(key, *others))
+
+    def from_first_cell(name: str, place: str) -> Column:
+        return F.when(F.coalesce(place, F.lit(0)) == 0, F.col(name)).alias(name)
+
+    def carried(name: str) -> Column:
+        return F.first(name, ignorenulls=True).alias(name)
+
+    is_miss = F.col("entry").isNull() & F.col("value").isNotNull()
+    found = (
+        cells(packed, columns, [key, "_row"])
+        .select(key, from_first_cell("_row", "ordinal"), *_TOKEN)
+        .join(F.broadcast(table.where(is_common).select(*_TOKEN, "entry")), _TOKEN, "left")
+        .groupBy(key)
+        .agg(
+            carried("_row"),
+            F.collect_list("entry").alias("entries"),
+            F.collect_list(F.when(is_miss, F.struct(*_TOKEN))).alias("_misses"),
+        )
+    )
+    if floor > 1:
+        # A row without a miss gets a key that matches nothing but is as evenly spread as any other.
+        no_ordinal = -1 - F.pmod(F.hash(key), F.lit(1 << 30))
+        found = (
+            found.select("*", F.posexplode_outer("_misses").alias("_place", "_miss"))
+            .select(
+                key,
+                from_first_cell("_row", "_place"),
+                from_first_cell("entries", "_place"),
+                F.coalesce("_miss.ordinal", no_ordinal).alias("ordinal"),
+                "_miss.value",
+            )
+            .join(table.where(~is_common).select(*_TOKEN, "entry").hint("merge"), _TOKEN, "left")
+            .groupBy(key)
+            .agg(carried("_row"), F.concat(carried("entries"), F.collect_list("entry")).alias("entries"))
+        )
+    return found.select("_row.*", F.sort_array("entries").alias("entries"))
+
+
+def with_positions(
+    rows: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    vocabulary: DataFrame,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Replace ``columns`` by ``positions``, those of the row's tokens that the vocabulary has."""
+    table = vocabulary.withColumnRenamed("position", "entry")
+    found = with_entries(rows, columns, key, table, broadcast_bytes)
+    return found.withColumnRenamed("entries", "positions")
 
 
 def indicator_entries(positions: str = "positions") -> Column:

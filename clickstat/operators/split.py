@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstat.functions.hashing import DEFAULT_SEED, hash_percent, hash_uniform
+from clickstat.sources.workspace import Scratch
 
 TEST_PERCENT = 20
 TRAIN, TEST = "train", "test"
+_COPIES_PER_ROW = 4096
 
 
 def with_split(
@@ -35,14 +37,28 @@ def fold_of(key: str, folds: int, seed: int = DEFAULT_SEED) -> Column:
     return F.floor(hash_percent(F.col(key), seed) * folds / 100).cast("int")
 
 
-def sample_rows(
-    rows: DataFrame, fraction: float, key: Column | None = None, seed: int = DEFAULT_SEED
+def sample_values(
+    rows: DataFrame, column: str, fraction: float, scratch: Scratch, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Keep each row with probability ``fraction``, independently of its side of the split.
+    """Keep each value of a text column with probability ``fraction``, its repeats separately.
 
-    With a unique ``key`` the draw depends on nothing else. Without one it repeats as long as the
-    input is partitioned in the same way, as unchanged files are.
+    The draw is a hash of the text and of the number of the copy, so it needs no key and depends on
+    no partitioning, file layout or side of the split. Only digests are shuffled to find the repeats.
     """
-    if key is None:
-        return rows.sample(fraction=fraction, seed=seed)
-    return rows.where(hash_uniform(key, f"{seed}:sample") < fraction)
+    values = rows.select(column, F.md5(column).alias("_digest"))
+
+    def is_drawn(copy: Column) -> Column:
+        return hash_uniform(F.concat_ws(":", "_digest", copy), f"{seed}:sample") < fraction
+
+    further = scratch.keep(
+        values.groupBy("_digest")
+        .count()
+        .where("count > 1")
+        .withColumn("first", F.expr(f"explode(sequence(2, count, {_COPIES_PER_ROW}))"))
+        .withColumn("last", F.least("count", F.col("first") + _COPIES_PER_ROW - 1))
+        .select("_digest", F.explode(F.sequence("first", "last")).alias("copy"))
+        .where(is_drawn(F.col("copy")))
+    )
+    firsts = values.where(is_drawn(F.lit(1))).distinct()
+    copies = values.join(further.select("_digest").distinct(), "_digest", "semi").distinct()
+    return firsts.select(column).union(copies.join(further, "_digest").select(column))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.jobs.features import build_feature_table, build_sparse_vectors
+from clickstat.jobs.history import build_click_history
 from clickstat.learning.design import slot_products
 from clickstat.operators.click_rates import bucketing_information
 from clickstat.operators.correlation import CORRELATION_DECIMALS
@@ -14,7 +15,7 @@ from clickstat.operators.encoding import Encoding
 from clickstat.operators.fitting import KEEP_COUNT, fit_encoding
 from clickstat.operators.frequency import most_frequent, value_counts
 from clickstat.operators.split import is_training
-from clickstat.plans.inputs import distinct_feed, split_impressions
+from clickstat.plans.inputs import distinct_feed, impressions, split_impressions
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_encoding, save_encoding
 from clickstat.sources.tables import small_table, write_table
@@ -99,6 +100,11 @@ def one_hot_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_sparse_vectors(rows, CLICK_LOG, new_folder(spark, "sparse-features"))
 
 
+def click_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each impression with the smoothed click rates that its 26 tokens had on earlier days."""
+    return build_click_history(impressions(spark, data_dir), CLICK_LOG, new_folder(spark, "history"))
+
+
 def encode_new_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """New traffic under the stored training encoding, with its filled, rare and slotless cells."""
     _, fitted = _fitted(spark, data_dir)

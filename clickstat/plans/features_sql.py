@@ -153,3 +153,23 @@ WITH {ENCODED_LOG}
 SELECT feature, raw_levels, bucketed_levels, raw_information, bucketed_information
 FROM ({_information("v", "raw")}) JOIN ({_information("bucket", "bucketed")}) USING (feature)
 """
+
+CLICK_HISTORY = f"""
+WITH dated AS (SELECT *, shown_at::DATE AS day FROM impressions),
+tokens AS (SELECT impression_id, label, day, {TOKEN_CELLS} FROM dated),
+daily AS (
+    SELECT ordinal, v, day, count(*) AS n, sum(label) AS k FROM tokens
+    WHERE label IN (0, 1) GROUP BY ALL),
+priors AS (
+    SELECT impression_id, coalesce(
+        (SELECT avg(label) FROM dated WHERE label IN (0, 1) AND day < own.day), 0.25) AS prior
+    FROM dated own),
+earlier AS (
+    SELECT impression_id, label, own.ordinal, coalesce(sum(n), 0) AS n, coalesce(sum(k), 0) AS k
+    FROM tokens own LEFT JOIN daily
+        ON daily.ordinal = own.ordinal AND daily.v IS NOT DISTINCT FROM own.v AND daily.day < own.day
+    GROUP BY ALL)
+SELECT impression_id, label, prior, list(n::BIGINT ORDER BY ordinal) AS seen,
+    list((k + 20 * prior) / (n + 20) ORDER BY ordinal) AS rates
+FROM earlier JOIN priors USING (impression_id) GROUP BY impression_id, label, prior
+"""

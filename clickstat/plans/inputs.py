@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickstat.operators.scoring import Scorer
 from clickstat.operators.split import with_split
-from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG
-from clickstat.sources.models import load_model
 from clickstat.sources.tables import read_table
 
 # The stored model that serves traffic, and the one with hundreds of tokens per category.
@@ -15,9 +14,9 @@ LIVE_MODEL = "live"
 WIDE_MODEL = "wide"
 
 
-def live_model(spark: SparkSession, data_dir: str) -> Model:
+def live_model(spark: SparkSession, data_dir: str) -> Scorer:
     """The stored model that serves traffic."""
-    return load_model(read_table(spark, data_dir, "model_terms"), LIVE_MODEL)
+    return Scorer(read_table(spark, data_dir, "model_terms"), CLICK_LOG, LIVE_MODEL)
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:

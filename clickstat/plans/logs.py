@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from clickstat.jobs.evaluation import evaluate_log
 from clickstat.jobs.ingestion import load_log, validate_log
-from clickstat.jobs.profiling import SAMPLE_FRACTION, profile_log, profile_sample
+from clickstat.jobs.profiling import profile_log, profile_sample
 from clickstat.jobs.training import train_on_log
-from clickstat.operators.split import sample_rows
-from clickstat.sources.archive import keyed_lines, restore_log_files
+from clickstat.sources.archive import restore_log_files, restore_named_log_files
 from clickstat.sources.tables import read_table
 from clickstat.sources.workspace import new_folder
 
@@ -35,14 +34,8 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profile of a 5% sample of the log; returns its column figures beside the full log's.
-
-    The draw goes by the archive's line numbers, so it is the same on any cluster.
-    """
-    lines = keyed_lines(read_table(spark, data_dir, "log_lines"))
-    sample = sample_rows(lines, SAMPLE_FRACTION, key=F.col("line_key"))
-    output = new_folder(spark, "sample-profile")
-    return profile_sample(spark, _log_folder(spark, data_dir), output, sample)
+    """The profile of a 5% sample of the log; returns its column figures beside the full log's."""
+    return profile_sample(spark, _log_folder(spark, data_dir), new_folder(spark, "sample-profile"))
 
 
 def click_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +44,10 @@ def click_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output = new_folder(spark, "click-model")
     exported = train_on_log(spark, _log_folder(spark, data_dir), output, start_weights=start)
     return exported.read("metrics")
+
+
+def log_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model's loss and metrics on each raw log file; the scored lines are written."""
+    logs = restore_named_log_files(read_table(spark, data_dir, "log_lines"))
+    terms = read_table(spark, data_dir, "model_terms")
+    return evaluate_log(spark, logs, terms, new_folder(spark, "log-evaluation"))["files"]

@@ -1,6 +1,6 @@
 """The results of :mod:`clickstat.plans.logs`, stated in DuckDB's SQL."""
 
-from clickstat.plans.common_sql import column_description, split_of
+from clickstat.plans.common_sql import CONFUSION, column_description, scores, softplus, split_of
 from clickstat.roles import CLICK_LOG
 
 
@@ -50,6 +50,19 @@ SELECT file_name, count(*) AS line_count,
 FROM classified GROUP BY file_name
 """
 
+QUALITY_PER_FILE = f"""
+WITH {PARSED_LINES},
+lines AS MATERIALIZED (SELECT row_number() OVER () AS impression_id, * FROM parsed),
+{scores("lines")}
+SELECT *, (tp + tn) / nullif(tp + fn + fp + tn, 0) AS accuracy,
+    tp / nullif(tp + fp, 0) AS click_precision, tp / nullif(tp + fn, 0) AS click_recall,
+    2 * tp / nullif(2 * tp + fp + fn, 0) AS f1
+FROM (SELECT model_name, file_name, count(*) AS row_count, sum(probability) AS expected_clicks,
+        avg({softplus("(1 - 2.0 * label) * margin")}) FILTER (label IN (0, 1)) AS mean_loss,
+        {CONFUSION}
+      FROM scores JOIN lines USING (impression_id) GROUP BY model_name, file_name)
+"""
+
 TRAINING_LINE_PROFILE = f"""
 WITH {PARSED_LINES}, train AS (SELECT * FROM parsed WHERE {split_of("line")} = 'train')
 {column_description("train")}

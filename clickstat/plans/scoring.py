@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstat.jobs.scoring import score_feed
+from clickstat.jobs.evaluation import promote_model
+from clickstat.jobs.scoring import recalibrate, score_feed
 from clickstat.operators import evaluation, selection
 from clickstat.operators.scoring import score, with_predictions
 from clickstat.plans.inputs import LIVE_MODEL, WIDE_MODEL, feed, impressions, live_model
@@ -37,6 +38,19 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_feed(feed(spark, data_dir), terms, WIDE_MODEL, new_folder(spark, "scores"))
 
 
+def recalibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live model's probabilities for new traffic, corrected to the click rates of the log."""
+    tables, output = (impressions(spark, data_dir), feed(spark, data_dir)), new_folder(spark, "rates")
+    return recalibrate(*tables, live_model(spark, data_dir), output).read("scores")
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored model's gain over the live one on new traffic; a clear winner is published."""
+    reports, terms = (read_table(spark, data_dir, t) for t in ("label_reports", "model_terms"))
+    output = new_folder(spark, "promotion")
+    return promote_model(feed(spark, data_dir), reports, terms, LIVE_MODEL, output).read("comparison")
+
+
 def mean_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's log loss, beside that of a constant prediction."""
     return evaluation.loss_report(_scored_log(spark, data_dir), CLICK_LOG.label)
@@ -78,8 +92,7 @@ def lift_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_withholding(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the live model loses when each feature in turn is not available for scoring."""
-    model = live_model(spark, data_dir)
-    return evaluation.withholding_report(impressions(spark, data_dir), model, CLICK_LOG)
+    return evaluation.withholding_report(impressions(spark, data_dir), live_model(spark, data_dir))
 
 
 def best_ad_per_request(spark: SparkSession, data_dir: str) -> DataFrame:

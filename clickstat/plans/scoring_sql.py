@@ -1,6 +1,6 @@
 """The results of :mod:`clickstat.plans.scoring`, stated in DuckDB's SQL."""
 
-from clickstat.plans.common_sql import CONFUSION, DISTINCT_FEED, scores, softplus
+from clickstat.plans.common_sql import CONFUSION, DISTINCT_FEED, VERDICTS, scores, softplus
 from clickstat.roles import CLICK_LOG
 
 _LABELLED = f"""
@@ -30,6 +30,29 @@ SELECT impression_id, shown_at::DATE AS shown_day, probability, prediction
 FROM feed JOIN scores USING (impression_id)
 """
 
+MODEL_COMPARISON = f"""
+WITH {DISTINCT_FEED}, {VERDICTS}, {scores("feed")},
+losses AS (
+    SELECT model_name, impression_id, {softplus("(1 - 2 * verdict) * margin")} AS loss,
+        coalesce('request ' || request_id, 'alone ' || impression_id) AS request
+    FROM scores JOIN feed USING (impression_id) JOIN verdicts USING (impression_id)),
+gains AS (
+    SELECT losses.*, live.loss - losses.loss AS gain,
+        avg(gain) OVER (PARTITION BY losses.model_name) AS mean_gain
+    FROM losses JOIN (FROM losses WHERE model_name = 'live') live USING (impression_id)),
+totals AS (
+    SELECT model_name, mean_gain, count(*) AS n, sum(loss) AS loss, sum(gain - mean_gain) AS excess
+    FROM gains GROUP BY model_name, mean_gain, request),
+figures AS (
+    SELECT model_name, sum(n)::BIGINT AS row_count, count(*) AS requests,
+        sum(loss) / row_count AS mean_loss, mean_gain,
+        sqrt(sum(excess ** 2) * requests / nullif(requests - 1, 0)) / row_count AS standard_error
+    FROM totals GROUP BY model_name, mean_gain),
+winner AS (
+    FROM figures WHERE mean_gain > 1.96 * standard_error ORDER BY mean_gain DESC, model_name LIMIT 1)
+SELECT *, model_name = coalesce((SELECT model_name FROM winner), 'live') AS is_chosen FROM figures
+"""
+
 MEAN_LOG_LOSS = f"""
 WITH {_ALL_MODELS}
 SELECT * EXCLUDE (r), if(r IN (0, 1), 0, -r * ln(r) - (1 - r) * ln(1 - r)) AS baseline_loss

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickstat.jobs.signed import predict_signed, train_signed
-from clickstat.roles import SIGNED_EXAMPLES
-from clickstat.sources.synthetic import plant_labels
 from clickstat.sources.tables import read_table
 from clickstat.sources.workspace import new_folder
 
@@ -22,9 +20,3 @@ def signed_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each example's standardised values, margin, class and loss under the stored weights."""
     examples = read_table(spark, data_dir, "signed_examples")
     return predict_signed(examples, read_table(spark, data_dir, "start_weights"))
-
-
-def synthetic_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The examples relabelled by a known linear rule plus noise, as a benchmark for training."""
-    examples = read_table(spark, data_dir, "signed_examples")
-    return plant_labels(examples).select(SIGNED_EXAMPLES.key, *SIGNED_EXAMPLES.columns)

@@ -1,6 +1,6 @@
 """The results of :mod:`clickstat.plans.signed`, stated in DuckDB's SQL."""
 
-from clickstat.plans.common_sql import hash_32_bits, softplus
+from clickstat.plans.common_sql import softplus
 from clickstat.roles import SIGNED_EXAMPLES
 
 _STANDARDISED = ", ".join(
@@ -17,14 +17,3 @@ SELECT * EXCLUDE (label), if(margin > 0, 1, -1) AS prediction, {softplus("-label
 FROM (SELECT *, {_MARGIN} AS margin
       FROM (SELECT example_id, label, {_STANDARDISED} FROM signed_examples))
 """
-
-SYNTHETIC_CLICKS = f"""
-WITH draws AS (
-    SELECT *, ({hash_32_bits("2615:noise:radius", "example_id")} + 0.5) / 2 ** 32 AS u,
-        ({hash_32_bits("2615:noise:angle", "example_id")} + 0.5) / 2 ** 32 AS v,
-        5 + sqrt(-2 * ln(u)) * cos(2 * pi() * v) AS noise
-    FROM signed_examples)
-SELECT example_id, if(8 - 3 * i0 - i1 + 3 * c0 + 8 * c1 + noise > 0, 1, -1)::BIGINT AS label,
-    i0, i1, c0, c1
-FROM draws
-"""

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstat.plans.inputs import feed, impressions, live_model
+from clickstat.plans.inputs import LIVE_MODEL, feed, impressions, live_model
 from clickstat.roles import CLICK_LOG
 from clickstat.sources.tables import read_table
-from clickstat.streaming import outcomes, traffic
+from clickstat.streaming import traffic
+from clickstat.streaming.attribution import ClickAttribution
+from clickstat.streaming.monitor import ModelMonitor
 from clickstat.streaming.replay import Replay
 from clickstat.streaming.training import OnlineTraining
 
@@ -54,7 +56,7 @@ def stream_click_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(spark)
     arrivals = replay.rows(feed(spark, data_dir))
     reports = replay.rows(read_table(spark, data_dir, "label_reports"))
-    labelled = replay.through(outcomes.ClickAttribution(arrivals, reports, replay.output))
+    labelled = replay.through(ClickAttribution(arrivals, reports, replay.output))
     return labelled.select(CLICK_LOG.key, "label", "click_reports", "first_click_at")
 
 
@@ -64,11 +66,12 @@ def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = replay.rows(feed(spark, data_dir))
     reports = replay.rows(read_table(spark, data_dir, "label_reports"))
     model = live_model(spark, data_dir)
-    return replay.through(outcomes.ModelMonitor(arrivals, reports, model, replay.output))
+    return replay.through(ModelMonitor(arrivals, reports, model, replay.output))
 
 
 def stream_online_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's published terms after a gradient step on each batch of the labelled log."""
     replay = Replay(spark, deliveries=3)
     arrivals = replay.rows(impressions(spark, data_dir), key=CLICK_LOG.key)
-    return replay.through(OnlineTraining(arrivals, live_model(spark, data_dir), replay.output))
+    terms = read_table(spark, data_dir, "model_terms")
+    return replay.through(OnlineTraining(arrivals, terms, LIVE_MODEL, replay.output))

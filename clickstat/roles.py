@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
 
 @dataclass(frozen=True)
 class ColumnRoles:
@@ -47,10 +45,6 @@ class ColumnRoles:
         """The same roles without the numeric features."""
         return replace(self, numeric=())
 
-    def name_by_position(self, rows: DataFrame) -> DataFrame:
-        """Name the columns of a headerless table: label, numeric features, categorical ones."""
-        return rows.toDF(*self.columns)
-
 
 # The 40-column click log: a 0/1 label, 13 integer counters and 26 anonymised categories.
 CLICK_LOG = ColumnRoles(

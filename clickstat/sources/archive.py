@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.parsing import LINE_END_PATTERN
 from clickstat.runtime import on_all_cores
-from clickstat.sources.click_log import write_lines
+from clickstat.sources.click_log import log_folder_name, write_lines, write_log_names
 from clickstat.sources.workspace import new_folder
 
 
@@ -18,8 +17,10 @@ def restore_log_files(archive: DataFrame) -> str:
     return folder
 
 
-def keyed_lines(archive: DataFrame) -> DataFrame:
-    """The lines as a reader of the restored files sees them, each with a unique ``line_key``."""
-    pieces = F.posexplode(F.split("line", LINE_END_PATTERN)).alias("piece", "line")
-    line_key = F.concat_ws(".", "line_id", "piece").alias("line_key")
-    return archive.select("line_id", pieces).select(line_key, "line")
+def restore_named_log_files(archive: DataFrame) -> str:
+    """:func:`restore_log_files`, such that every line is read back with its ``file_name``."""
+    folder = new_folder(archive.sparkSession, "log-files")
+    lines = archive.select(log_folder_name(F.col("file_name")).alias("log"), "line")
+    lines.write.partitionBy("log").text(folder)
+    write_log_names(archive, folder)
+    return folder

@@ -7,6 +7,7 @@ which the split hashes and the quarantine stores, and gives quotes no special me
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,19 +15,50 @@ from pyspark.sql import functions as F
 from clickstat.functions.parsing import integer_sql, is_blank, tab_fields
 from clickstat.functions.wide import compiled_apart, constant, quoted
 from clickstat.roles import CLICK_LOG, ColumnRoles
+from clickstat.sources.files import Folder
 
 ACCEPTED = "accepted"
 LINE_CLASSES = ("blank", "too_short", "too_long", "bad_label", "bad_number", ACCEPTED)
 
+# Readers of log files skip this table, as they do everything that starts with an underscore.
+_LOG_NAMES = "_log_names"
 
-def named_lines(text: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``line`` of a text source, batch or streaming."""
-    return text.select(_log_name().alias("file_name"), F.col("value").alias("line"))
+
+def log_folder_name(file_name: Column) -> Column:
+    """A short name, safe on any file system, for the log called ``file_name``.
+
+    A log that is too large for one writer is stored as the folder ``log=<this name>`` of parts.
+    """
+    return F.sha2(file_name, 256)
+
+
+def write_log_names(lines: DataFrame, folder: str) -> None:
+    """Record in a log folder which ``file_name`` each of its folders of parts stands for."""
+    lines.select("file_name").distinct().write.parquet(f"{folder}/{_LOG_NAMES}/table")
+
+
+def named_lines(text: DataFrame, path: str) -> DataFrame:
+    """The ``file_name`` and ``line`` of a text source that reads ``path``, batch or streaming.
+
+    A file is named by its path from that folder on, so equal names in two subfolders stay apart.
+    """
+    folder = Folder(text.sparkSession, path)
+    fixed = list(takewhile(set("*?[{").isdisjoint, folder.levels()))
+    below = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?+(?:/[^/]+){{{len(fixed)}}}/(.+)')"
+    encoded = f"coalesce(nullif({below}, ''), _metadata.file_name)"
+    name = compiled_apart(f"url_decode(replace({encoded}, '+', '%2B'))")
+    lines = text.selectExpr(f"{name} AS file_name", "value AS line")
+    if not folder.exists(_LOG_NAMES):
+        return lines
+    logs = text.sparkSession.read.parquet(f"{folder.path}/{_LOG_NAMES}/table").toDF("log_name")
+    parts_of = F.regexp_extract("file_name", "(?:^|/)log=([0-9a-f]+)/[^/]*$", 1)
+    named = lines.join(logs, parts_of == log_folder_name(F.col("log_name")), "left")
+    return named.select(F.coalesce("log_name", "file_name").alias("file_name"), "line")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The named lines of a log file, or of all files below a folder, compressed or not."""
-    return named_lines(spark.read.text(path, recursiveFileLookup=True))
+    return named_lines(spark.read.text(path, recursiveFileLookup=True), path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
@@ -82,19 +114,3 @@ def classify_lines(lines: DataFrame, roles: ColumnRoles = CLICK_LOG) -> DataFram
         .withColumn("line_class", line_class)
         .drop("_fields")
     )
-
-
-def log_folder_name(file_name: Column) -> Column:
-    """A folder name, safe on any file system, for the parts of the log called ``file_name``.
-
-    A log that is too large for one writer is stored as the folder ``log=<this name>``.
-    """
-    return F.concat(F.translate(F.url_encode(file_name), "%*", "~!"), F.lit(".parts"))
-
-
-def _log_name() -> Column:
-    """The log that a text source's row belongs to: its file's folder of parts, or the file."""
-    folder = "regexp_extract(_metadata.file_path, '/(log=[^/]*)[.]parts/[^/]*$')"
-    of_folder = f"translate(substr({folder}, 5), '~!', '%*')"
-    of_file = "replace(_metadata.file_name, '+', '%2B')"
-    return F.expr(compiled_apart(f"url_decode(if({folder} != '', {of_folder}, {of_file}))"))

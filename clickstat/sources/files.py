@@ -22,6 +22,11 @@ class Folder:
     def _locate(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def levels(self) -> list[str]:
+        """The names of the folders that lead from the root of the file system to this one."""
+        absolute = self._files.makeQualified(self._hadoop_path(self.path)).toUri().getPath()
+        return [name for name in absolute.split("/") if name]
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the entry ``name`` in it, exists."""
         return self._files.exists(self._locate(name))

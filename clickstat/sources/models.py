@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.functions.hashing import hash_normal
 from clickstat.operators.encoding import Encoding
-from clickstat.operators.terms import Model, Term
+from clickstat.operators.terms import BIAS, Model, Term
+from clickstat.operators.transforms import TRANSFORM
 from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, small_table
 from clickstat.sources.versions import VersionedFolder
 
-# Up to this many terms, with tokens of this total length, travel in the query plan.
-MAX_INLINE_TERMS = 50_000
-MAX_INLINE_CHARACTERS = 4_000_000
-
-_ENCODING_FILE = "encoding.json"
+# Up to this many terms, with tokens of this total size, travel in the query plan. Larger models
+# stay in their table and are joined, with the same results.
+MAX_INLINE_TERMS = 20_000
+MAX_INLINE_BYTES = 2 << 20
 
+# A (slot, weight) table, a function that makes one for a number of slots, or None for zeros.
+StartWeights = DataFrame | Callable[[int], DataFrame] | None
 
-class ModelTooLargeError(ValueError):
-    """The terms are too many to collect, and have to be joined to the rows instead."""
+_ENCODING_FILE = "encoding.json"
 
 
 def read_terms(spark: SparkSession, path: str) -> DataFrame:
@@ -35,32 +38,27 @@ def select_model(terms: DataFrame, name: str | None) -> DataFrame:
     return terms if name is None else terms.where(F.col("model_name") == name)
 
 
-def load_models(
-    terms: DataFrame, name: str | None = None, max_terms: int = MAX_INLINE_TERMS
-) -> list[Model]:
-    """Collect all models of a table of terms, or the one called ``name``, which must exist."""
-    records = select_model(terms, name).limit(max_terms + 1).collect()
-    if len(records) > max_terms:
-        raise ModelTooLargeError(f"More than {max_terms} terms")
-    if sum(len(record.token or "") for record in records) > MAX_INLINE_CHARACTERS:
-        raise ModelTooLargeError(f"More than {MAX_INLINE_CHARACTERS} characters of tokens")
-    if name is not None and not records:
-        raise ValueError(f"Unknown model: {name!r}")
+def fits_in_plan(terms: DataFrame) -> bool:
+    """Whether a table of terms is small enough to be collected and compiled into a plan."""
+    count, size = terms.agg(F.count("*"), F.sum(F.octet_length("token"))).collect()[0]
+    return count <= MAX_INLINE_TERMS and (size or 0) <= MAX_INLINE_BYTES
+
+
+def load_models(terms: DataFrame) -> list[Model]:
+    """Collect the models of a table that is known to be small, each with its bias first."""
+    records = terms.collect()
+    if TRANSFORM in terms.columns and any(record[TRANSFORM] for record in records):
+        raise ValueError("Terms with a transform have to be resolved by ModelInputs first")
 
     def model(model_name: str) -> Model:
         own = [record for record in records if record.model_name == model_name]
-        own.sort(key=lambda record: (record.feature, record.token is not None, record.token))
+        own.sort(key=lambda r: (r.feature != BIAS, r.feature, r.token is not None, r.token))
         model_terms = [Term(*(record[field] for field in Term._fields)) for record in own]
         return Model(model_name, model_terms, np.array([record.weight for record in own]))
 
     return [model(found) for found in sorted({record.model_name for record in records})]
 
 
-def load_model(terms: DataFrame, name: str) -> Model:
-    """Collect the model called ``name``."""
-    return load_models(terms, name)[0]
-
-
 def terms_table(spark: SparkSession, model: Model) -> DataFrame:
     """A model as a table of terms, with each term's ``slot`` as an additional last column."""
     records = [
@@ -70,17 +68,23 @@ def terms_table(spark: SparkSession, model: Model) -> DataFrame:
     return small_table(spark, records, f"{SCHEMAS['model_terms']}, slot int")
 
 
-def random_weights(spark: SparkSession, seed: int) -> DataFrame:
-    """A (slot, weight) table of standard-normal starting weights, the same for the same seed."""
-    slots = spark.range(MAX_INLINE_TERMS).toDF("slot")
-    return slots.withColumn("weight", hash_normal(F.col("slot"), seed))
+def random_weights(spark: SparkSession, seed: int) -> StartWeights:
+    """Standard-normal weights for any number of slots. Each depends only on the seed and its slot."""
+    weight = hash_normal(F.col("slot"), seed)
+    return lambda slots: spark.range(slots).toDF("slot").withColumn("weight", weight)
+
+
+def start_table(start: StartWeights, slots: int) -> DataFrame:
+    """The (slot, weight) rows that given starting weights have for the first ``slots`` slots."""
+    table = start if isinstance(start, DataFrame) else start(slots)
+    return table.where(F.col("slot").between(0, slots - 1))
 
 
-def load_start_weights(table: DataFrame | None, slots: int) -> np.ndarray:
-    """The first ``slots`` weights of a (slot, weight) table; 0 without a row or without a table."""
+def load_start_weights(start: StartWeights, slots: int) -> np.ndarray:
+    """The first ``slots`` starting weights; 0 where none is given."""
     weights = np.zeros(slots)
-    if table is not None:
-        for row in table.where(F.col("slot").between(0, slots - 1)).collect():
+    if start is not None:
+        for row in start_table(start, slots).collect():
             weights[row.slot] = row.weight
     return weights
 

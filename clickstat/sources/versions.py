@@ -8,7 +8,7 @@ are, for readers that are still at work and for rolling back; expiring them is u
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Container, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -21,7 +21,6 @@ from clickstat.sources.files import Folder
 
 UNDATED = "undated"
 _WHOLE_TABLE = "all"
-_DAY_FOLDER = "of_day"
 
 
 def day_name(day: Column) -> Column:
@@ -51,35 +50,53 @@ class Version:
         rows.write.parquet(f"{self.folder.path}/{location}")
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": {_WHOLE_TABLE: [location]}}
 
-    def write_days(
-        self, name: str, rows: DataFrame, day: Column, append: bool = False
+    def write_parts(
+        self, name: str, rows: DataFrame, part: Column, append: bool = False, kind: str = "of_part"
     ) -> list[str]:
-        """Replace or extend the days that ``rows`` has, in one folder each; keep all other days.
+        """Replace or extend the parts that ``rows`` has, in one folder each; keep all other parts.
 
-        Returns the :func:`day_name` of each of those days.
+        ``part`` is a short name, and those written are returned. Rows are first gathered by part,
+        so the number of files follows the size of the data and not that of tasks times parts.
         """
         location = self._new_location(name)
-        dated = rows.withColumn(_DAY_FOLDER, day_name(day))
-        dated.write.partitionBy(_DAY_FOLDER).parquet(f"{self.folder.path}/{location}")
+        gathered = rows.withColumn(kind, part).hint("rebalance", kind)
+        gathered.write.partitionBy(kind).parquet(f"{self.folder.path}/{location}")
         entries = self.folder.names(location)
-        days = [entry.partition("=")[2] for entry in entries if entry.startswith(_DAY_FOLDER)]
+        written = [entry.partition("=")[2] for entry in entries if entry.startswith(kind)]
         parts = dict(self.tables[name]["parts"]) if name in self.tables else {}
-        for written in days:
-            earlier = parts.get(written, []) if append else []
-            parts[written] = [*earlier, f"{location}/{_DAY_FOLDER}={written}"]
+        for key in written:
+            parts[key] = [*(parts.get(key, []) if append else []), f"{location}/{kind}={key}"]
         self.tables[name] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return days
+        return written
 
-    def read(self, name: str, days: Iterable[str] | None = None) -> DataFrame:
-        """A table, or only some days of one that was written by :meth:`write_days`."""
+    def write_days(
+        self, name: str, rows: DataFrame, day: Column, append: bool = False
+    ) -> list[str]:
+        """:meth:`write_parts` with a part per day, under its :func:`day_name`."""
+        return self.write_parts(name, rows, day_name(day), append, kind="of_day")
+
+    def drop_parts(self, name: str, parts: Container[str]) -> None:
+        """Leave parts out of this version of a table. Earlier versions keep them."""
+        kept = {key: paths for key, paths in self.tables[name]["parts"].items() if key not in parts}
+        self.tables[name] = self.tables[name] | {"parts": kept}
+
+    def paths(self, name: str, parts: Iterable[str] | None = None) -> list[str]:
+        """The folders that hold a table, or only some of its parts."""
+        stored = self.tables[name]["parts"]
+        wanted = stored.keys() if parts is None else stored.keys() & set(parts)
+        return [f"{self.folder.path}/{path}" for key in sorted(wanted) for path in stored[key]]
+
+    def read_paths(self, name: str, paths: Sequence[str]) -> DataFrame:
+        """Any folders, with the columns of the table ``name``."""
         schema = StructType.fromJson(self.tables[name]["schema"])
-        parts = self.tables[name]["parts"]
-        wanted = parts.keys() if days is None else parts.keys() & set(days)
-        paths = [f"{self.folder.path}/{part}" for day in sorted(wanted) for part in parts[day]]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table, or only some of its parts or days."""
+        return self.read_paths(name, self.paths(name, parts))
+
 
 class VersionedFolder:
     """A numbered series of :class:`Version`, written by one job at a time."""
@@ -124,6 +141,14 @@ class VersionedFolder:
         """A table of the newest complete version."""
         return self.current().read(name)
 
+    def read_all(self, name: str) -> DataFrame:
+        """The rows of a table that every version replaces, from all versions together.
+
+        A table can so grow by a version at a time, while each commit names only its own folder.
+        """
+        paths = [path for version in self.history() for path in version.paths(name)]
+        return self.current().read_paths(name, paths)
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Start the next version. It becomes visible when the ``with`` block ends without error.

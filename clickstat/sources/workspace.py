@@ -72,3 +72,7 @@ class Scratch:
         """Delete tables that ``keep`` returned, once nothing will read them again."""
         for table in tables:
             self._folder.remove(self._names.pop(table))
+
+    def release_all(self) -> None:
+        """Delete every table that ``keep`` has returned so far."""
+        self.release(*self._names)

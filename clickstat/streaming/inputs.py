@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from clickstat.sources.click_log import named_lines
-from clickstat.tasks import in_bursts, ship_with_tasks
+from clickstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -33,13 +33,26 @@ def arriving_rows(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def arriving_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and ``line`` of the log files that appear anywhere below a folder."""
-    return named_lines(_reader(spark).text(folder))
+    return named_lines(_reader(spark).text(folder), folder)
 
 
-def _one_per_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-        yield batch.take(firsts)
+def _last_per_key(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], order: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in (*keys, *order)]
+        places = np.lexsort(columns[::-1])
+        changes = [column[places[1:]] != column[places[:-1]] for column in columns[: len(keys)]]
+        yield batch.take(places[np.append(np.any(changes, axis=0), True)])
+
+
+def thinned(stream: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
+    """Keep, within each Arrow batch, only the last row by ``order`` of those with equal ``keys``.
+
+    Spark's deduplication and custom state have no step before their shuffle, so a storm of rows
+    about one key would otherwise land on one task.
+    """
+    return stream.mapInArrow(partial(_last_per_key, keys=keys, order=order), stream.schema)
 
 
 def first_deliveries(stream: DataFrame, key: str, replay_horizon: str | None = None) -> DataFrame:
@@ -47,15 +60,12 @@ def first_deliveries(stream: DataFrame, key: str, replay_horizon: str | None = N
 
     If the sender promises to replay within a ``replay_horizon``, such as "3 days", older keys are
     forgotten and the state stops growing. It counts from delivery, so it never drops a new row.
-
-    Spark's streaming deduplication has no step before its shuffle. Copies are therefore dropped
-    within each Arrow batch first, so that a storm of replays does not land on one task.
     """
-    thinned = stream.mapInArrow(in_bursts(partial(_one_per_key, key=key)), stream.schema)
+    stream = thinned(stream, [key])
     if replay_horizon is None:
-        return thinned.dropDuplicates([key])
+        return stream.dropDuplicates([key])
     return (
-        thinned.withColumn("_delivered_at", F.current_timestamp())
+        stream.withColumn("_delivered_at", F.current_timestamp())
         .withWatermark("_delivered_at", replay_horizon)
         .dropDuplicatesWithinWatermark([key])
         .drop("_delivered_at")

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickstat.runtime import is_local
@@ -98,6 +99,12 @@ class RevisingJob(StreamJob):
         """Write what ``batch`` changes. ``version`` starts with the tables of the last batch."""
         version.write(self.table, batch)
 
+    def _added_up(self, changes: DataFrame, version: Version, key: str) -> DataFrame:
+        """Per ``key``, the sum of each other column of ``changes`` and of the stored totals."""
+        if self.table in version.tables:
+            changes = changes.unionByName(version.read(self.table).select(*changes.columns))
+        return changes.groupBy(key).agg(*(F.sum(c).alias(c) for c in changes.columns if c != key))
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the version for one batch, unless an earlier attempt already has."""
         if self.versions.get(batch_id):

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.functions.hashing import DEFAULT_SEED
-from clickstat.sources.click_log import log_folder_name
+from clickstat.sources.click_log import log_folder_name, write_log_names
 from clickstat.sources.files import Folder
 from clickstat.sources.workspace import new_folder
 from clickstat.streaming.inputs import arriving_lines, arriving_rows
@@ -55,6 +55,7 @@ class Replay:
             log_folder_name(F.col("file_name")).alias("log"),
             "line",
         ).write.partitionBy("delivery", "log").text(waiting)
+        write_log_names(archive, inbox)
         return arriving_lines(self._spark, inbox)
 
     def through(self, job: StreamJob) -> DataFrame:

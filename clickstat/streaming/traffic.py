@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from clickstat.functions.logistic import is_labelled
 from clickstat.functions.timestamps import hour_of, seconds_after
-from clickstat.functions.wide import missing_count, token_code_sql, total_of
+from clickstat.functions.wide import missing_count
 from clickstat.operators.frequency import most_frequent, value_counts
-from clickstat.operators.scoring import score_with, with_predictions
-from clickstat.operators.terms import RARE, Model
+from clickstat.operators.scoring import Scorer, with_predictions
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.click_log import parse_lines
 from clickstat.sources.versions import Version
 from clickstat.streaming.inputs import first_deliveries
 from clickstat.streaming.job import AppendingJob, RevisingJob
+from clickstat.streaming.lookups import ModelLookup
 
 LATE_AFTER_SECONDS = 3600
 
@@ -42,20 +42,28 @@ class LogIngest(AppendingJob):
         )
 
 
-class LiveScoring(AppendingJob):
-    """Appends one score per impression, however often or late it is delivered."""
+class LiveScoring(RevisingJob):
+    """Publishes one score per impression, however often or late it is delivered."""
+
+    output_mode = "append"
+    table = "scores"
 
     def __init__(
-        self,
-        feed: DataFrame,
-        model: Model,
-        output: str,
-        roles: ColumnRoles = CLICK_LOG,
-        replay_horizon: str | None = None,
+        self, feed: DataFrame, model: Scorer, output: str, replay_horizon: str | None = None
     ) -> None:
-        margins = score_with(feed, [model], roles).select(roles.key, "request_id", "margin")
-        scores = with_predictions(first_deliveries(margins, roles.key, replay_horizon))
-        super().__init__(scores.drop("margin"), output)
+        self._margins = ModelLookup(model, model.score, "margin")
+        self._kept = model.roles.key, "request_id"
+        arrivals = self._margins.on_stream(feed, *self._kept)
+        super().__init__(first_deliveries(arrivals, model.roles.key, replay_horizon), output)
+
+    def _revise(self, batch: DataFrame, version: Version) -> None:
+        with self._margins.on_batch(batch) as scored:
+            scores = with_predictions(scored).select(*self._kept, "probability", "prediction")
+            version.write(self.table, scores)
+
+    def result(self) -> DataFrame:
+        """The scores of all finished batches."""
+        return self.versions.read_all(self.table)
 
 
 class HourlyClickRate(RevisingJob):
@@ -120,36 +128,28 @@ class FeedHealth(RevisingJob):
     rows, null cells, and cells whose token ``model`` has no term of its own for.
     """
 
+    output_mode = "append"
     table = "hours"
 
     def __init__(
-        self,
-        feed: DataFrame,
-        model: Model,
-        output: str,
-        roles: ColumnRoles = CLICK_LOG,
-        replay_horizon: str | None = None,
+        self, feed: DataFrame, model: Scorer, output: str, replay_horizon: str | None = None
     ) -> None:
-        known = {name: {} for name in roles.categorical}
-        for term in model.terms:
-            if term.feature in known and term.token not in (None, RARE):
-                known[term.feature][term.token] = 0
-        is_unknown = [token_code_sql(name, codes, other=1, null=0) for name, codes in known.items()]
+        self._unknown = ModelLookup(model, model.count_unknown, "unknown_cells")
+        key = model.roles.key
         is_late = F.col("received_at") > seconds_after("shown_at", LATE_AFTER_SECONDS)
-        figures = {
+        self._figures = {
             "row_count": F.lit(1),
             "late_rows": is_late.eqNullSafe(True).cast("int"),
             "undated_rows": F.col("shown_at").isNull().cast("int"),
-            "null_cells": missing_count(feed, roles.features),
-            "unknown_cells": total_of(is_unknown),
+            "null_cells": missing_count(feed, model.roles.features),
         }
-        hourly = feed.withColumn("hour_start", hour_of("received_at"))
-        checked = hourly.withColumns(figures).select(roles.key, "hour_start", *figures)
-        distinct = first_deliveries(checked, roles.key, replay_horizon)
-        hours = (
-            hourly.select("hour_start", F.lit(1).alias("deliveries"))
-            .unionByName(distinct, allowMissingColumns=True)
-            .groupBy("hour_start")
-            .agg(*(F.sum(name).alias(name) for name in ("deliveries", *figures)))
-        )
-        super().__init__(hours, output)
+        hourly = feed.withColumn("hour_start", hour_of("received_at")).withColumns(self._figures)
+        checked = self._unknown.on_stream(hourly, key, "hour_start", *self._figures)
+        deliveries = hourly.select("hour_start", F.lit(1).alias("deliveries"))
+        distinct = first_deliveries(checked, key, replay_horizon)
+        super().__init__(deliveries.unionByName(distinct, allowMissingColumns=True), output)
+
+    def _revise(self, batch: DataFrame, version: Version) -> None:
+        with self._unknown.on_batch(batch) as checked:
+            changes = checked.select("hour_start", "deliveries", *self._figures, "unknown_cells")
+            version.write(self.table, self._added_up(changes, version, "hour_start"))

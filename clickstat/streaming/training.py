@@ -2,43 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import replace
-
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from clickstat.functions.wide import double_sql, nan_as_null
-from clickstat.learning.descent import guarded_step
-from clickstat.learning.design import TRAIN_PART, NoTrainingRowsError, training_examples
-from clickstat.operators.terms import Model, Term
+from clickstat.learning.continuation import continued
+from clickstat.learning.design import NoTrainingRowsError
 from clickstat.roles import CLICK_LOG, ColumnRoles
-from clickstat.sources.models import load_model, terms_table
 from clickstat.sources.tables import small_table
 from clickstat.sources.versions import Version
 from clickstat.streaming.job import RevisingJob
 
 
-def _damping(rows: DataFrame, terms: Sequence[Term], roles: ColumnRoles) -> np.ndarray:
-    """Per term, its mean square in ``rows`` if it is numeric and that is above 1; else 1.
-
-    A standardised counter has a mean square near 1. One stuck value can raise it to millions, and
-    that single row would otherwise decide the weight.
-    """
-    numeric = {slot: t for slot, t in enumerate(terms) if t.feature in roles.numeric and t.spread}
-    cells = nan_as_null(rows, [term.feature for term in numeric.values()])
-    squares = [
-        f"avg(pow(coalesce({cell}, {double_sql(term.if_null)}) - {double_sql(term.center)}, 2))"
-        for cell, term in zip(cells, numeric.values())
-    ]
-    damping = np.ones(len(terms))
-    if squares:
-        for slot, square in zip(numeric, rows.selectExpr(*squares).first()):
-            damping[slot] = max(1.0, (square or 0.0) / terms[slot].spread ** 2)
-    return damping
-
-
 class OnlineTraining(RevisingJob):
     """Publishes the model's terms after every batch, and continues from them after a restart.
 
@@ -53,36 +26,33 @@ class OnlineTraining(RevisingJob):
     def __init__(
         self,
         impressions: DataFrame,
-        model: Model,
+        terms: DataFrame,
+        model_name: str,
         output: str,
         learning_rate: float = 0.1,
         roles: ColumnRoles = CLICK_LOG,
     ) -> None:
         super().__init__(impressions.select(*roles.columns), output)
-        self._start = model
+        self._start = terms
+        self._model_name = model_name
         self._rate = learning_rate
         self._roles = roles
 
     def _revise(self, batch: DataFrame, version: Version) -> None:
-        model = self._start
-        if self.table in version.tables:
-            model = load_model(version.read(self.table), model.name)
-        examples = training_examples(batch, self._roles, model.terms, part=F.lit(TRAIN_PART))
-        damping = _damping(batch, model.terms, self._roles)
-        try:
-            with examples.open() as design:
-                before, after, rate = guarded_step(design, model.weights, self._rate, damping)
-        except NoTrainingRowsError:
-            version.notes["row_count"] = 0
-        else:
-            model = replace(model, weights=after.weights)
-            version.notes.update(
-                row_count=before.train.rows,
-                learning_rate=rate,
-                loss_before=before.train.loss,
-                loss_after=after.train.loss,
-            )
-        version.write(self.table, terms_table(self._spark, model).drop("slot"))
+        terms = version.read(self.table) if self.table in version.tables else self._start
+        with continued(terms, self._model_name, batch, self._roles) as model:
+            try:
+                before, after, rate = model.guarded_step(self._rate)
+            except NoTrainingRowsError:
+                version.notes["row_count"] = 0
+            else:
+                version.notes.update(
+                    row_count=before.rows,
+                    learning_rate=rate,
+                    loss_before=before.loss,
+                    loss_after=after.loss,
+                )
+            version.write(self.table, model.terms())
 
     def progress(self) -> DataFrame:
         """Per batch: its labelled rows, the rate used, and their loss before and after the step.

@@ -3,16 +3,9 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterator
 
-import pyarrow as pa
 from pyspark import cloudpickle
 
-BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
-
-# Spark's default limit for a single Arrow batch.
-BURST_BYTES = 64 << 20
-
 
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks that call them.
@@ -20,23 +13,3 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need NumPy and PyArrow, but no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def in_bursts(function: BatchFunction, burst_bytes: int = BURST_BYTES) -> BatchFunction:
-    """Make a function with a large output hold its batches back until ``burst_bytes`` are ready.
-
-    Spark reads a task's output only once the socket takes no more input. Steady output therefore
-    fills the socket in both directions again and again, and a connection in that state can stall.
-    """
-
-    def bursting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in function(batches):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= burst_bytes:
-                yield from held
-                held, size = [], 0
-        yield from held
-
-    return bursting

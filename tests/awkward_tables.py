@@ -101,7 +101,7 @@ def _log_lines(rng):
     lines += ["\t".join(CLICK_LOG.columns), line().replace("\t", ","), line(c0='"open')]
     lines += [line() + "\r", line(c5="a\nb"), line(c6="a\r\n1"), line(c7="a\u2028b")]
     lines += [lines[0]] * 30
-    names = ["day.tsv", "day.tsv", "Day.tsv", "", "_a b+c%41.tsv", "dir/é=*.parts"]
+    names = ["day.tsv", "day.tsv", "Day.tsv", "", "_a b+c%41.tsv", "dir/é=*.parts", "漢" * 90]
     return [
         {"line_id": number, "file_name": rng.choice(names), "line": text}
         for number, text in enumerate(lines)

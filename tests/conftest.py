@@ -7,6 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from clickstat.sources import models
 from clickstat.sources.tables import SCHEMAS, small_table
 from tests.awkward_tables import write_awkward_tables
 
@@ -75,6 +76,13 @@ def setting(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["in the plan", "in a table"])
+def any_model_size(request, monkeypatch):
+    """Runs a test twice: as it is, and with every model counting as too large for the plan."""
+    if request.param == "in a table":
+        monkeypatch.setattr(models, "MAX_INLINE_TERMS", 0)
+
+
 @pytest.fixture
 def output(tmp_path):
     """A path that does not exist yet."""
@@ -92,6 +100,8 @@ def awkward_dir(tmp_path_factory):
 def data_dir(request, awkward_dir):
     if request.param == AWKWARD:
         return awkward_dir
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the test tables")
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
 
 

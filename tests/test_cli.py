@@ -13,7 +13,9 @@ def logs(spark, awkward_dir):
     return restore_log_files(read_table(spark, awkward_dir, "log_lines"))
 
 
-def test_a_model_trained_on_log_files_scores_a_day_of_the_feed(spark, logs, awkward_dir, tmp_path):
+def test_a_model_trained_on_log_files_scores_a_feed_and_other_logs(
+    spark, logs, awkward_dir, tmp_path, output
+):
     model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
     main(["train", logs, model, "--steps", "3", "--penalty", "lasso", "--seed", "4"])
     assert VersionedFolder(spark, model).latest().notes["settings"]["penalty"] == "lasso"
@@ -21,6 +23,13 @@ def test_a_model_trained_on_log_files_scores_a_day_of_the_feed(spark, logs, awkw
     days = VersionedFolder(spark, scores).read("scores").select("shown_day").distinct()
     assert [str(row.shown_day) for row in days.collect()] == ["2025-03-11"]
 
+    main(["evaluate", logs, model, output])
+    fitted = VersionedFolder(spark, model).read("metrics").first()
+    (found,) = spark.read.parquet(f"{output}/models").collect()
+    total = fitted.train_rows * fitted.train_loss + fitted.test_rows * fitted.test_loss
+    assert found.mean_loss == pytest.approx(total / (fitted.train_rows + fitted.test_rows))
+    assert spark.read.parquet(f"{output}/scores").count() == found.row_count
+
 
 @pytest.mark.parametrize(
     ("command", "shown"), [("load", "c25"), ("validate", "bad_label"), ("profile", "median")]
@@ -30,11 +39,6 @@ def test_log_commands_print_their_result(spark, logs, output, capsys, command, s
     assert shown in capsys.readouterr().out
 
 
-def test_any_number_of_examples_can_be_generated(spark, output):
-    main(["generate", output, "--rows", "123"])
-    assert spark.read.parquet(output).count() == 123
-
-
 def test_queries_run_by_name(spark, awkward_dir, output):
     main(["query", "label_distribution", awkward_dir, "--output", output])
     assert "label_share" in spark.read.parquet(output).columns

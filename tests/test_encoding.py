@@ -10,10 +10,13 @@ from clickstat.operators.fitting import fit_encoding, fit_scaling, gather_statis
 from clickstat.operators.scoring import score_with
 from clickstat.operators.sparse import numbered_vocabulary, with_positions
 from clickstat.operators.split import is_training, with_split
+from clickstat.operators.term_fitting import fit_terms
 from clickstat.operators.terms import Model
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.models import load_encoding, save_encoding
 from clickstat.sources.tables import read_table
+from clickstat.sources.workspace import Scratch
+from tests import brute_force
 from tests.helpers import assert_same_rows, records
 
 SITE = ColumnRoles("y", categorical=("site",))
@@ -111,12 +114,33 @@ def test_training_slots_are_standardised_and_the_state_survives_storage(spark, l
     assert vectors.std(axis=0) == pytest.approx(varies, abs=1e-9)
 
 
+@pytest.mark.parametrize("keep_count", [0, 1, 1000])
+def test_any_number_of_values_can_be_kept(spark, sites, keep_count):
+    tokens = [None] * 900 + ["rare"] * 9 + [f"t{n % (1 + n // 3)}" for n in range(6000)]
+    everything = np.ones(len(tokens), bool)
+    cells = [{"site": token} for token in tokens]
+    buckets = brute_force.bucketed_category(cells, "site", everything, keep_count)
+    columns = brute_force.indicators(buckets, everything)
+
+    encoding = fit_encoding(sites(tokens), SITE, keep_count)
+    assert [token for (token,) in records(encoding.bucket(sites(tokens)))] == buckets
+    vectors = [vector for _, vector in records(encoding.encode(sites(tokens[::50]), scaled=False))]
+    assert np.array_equal(vectors, np.column_stack(list(columns.values()))[::50])
+
+    terms, count = fit_terms(sites(tokens), SITE, keep_count, "m", Scratch(spark, "test"))
+    expected = [(n, t, x[0], x.mean(), x.std()) for n, (t, x) in enumerate(columns.items(), 1)]
+    assert count == 1 + len(columns)
+    found = terms.where("slot > 0").select("slot", "token", "if_null", "center", "spread")
+    assert_same_rows(found, expected)
+
+
 def test_dense_and_sparse_one_hot_agree(table):
     names = ["banana", "apple", "orange", "orange", "banana"]
     rows = table(enumerate(names), "id int, fruit string")
     vocabulary, width = numbered_vocabulary(rows, ["fruit"])
     encoding = fit_encoding(rows, ColumnRoles("y", categorical=("fruit",)))
-    both = encoding.encode(with_positions(rows, ["fruit"], "id", vocabulary), scaled=False)
+    sparse = with_positions(rows, ["fruit"], "id", vocabulary)
+    both = encoding.encode(rows.join(sparse, "id"), scaled=False)
     assert width == 3
     assert {fruit: (positions, dense) for _, fruit, positions, dense in records(both)} == {
         "apple": ([0], [1, 0, 0]),

@@ -10,25 +10,33 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstat.functions.timestamps import day_of
-from clickstat.jobs.convergence import fit_compact_model, fit_vocabulary_model
+from clickstat.jobs import statistics
+from clickstat.jobs.convergence import (
+    fit_coded_counter_model,
+    fit_compact_model,
+    fit_vocabulary_model,
+)
+from clickstat.jobs.evaluation import promote_model
 from clickstat.jobs.features import build_feature_table, build_sparse_vectors
+from clickstat.jobs.history import build_click_history
 from clickstat.jobs.ingestion import validate_log
 from clickstat.jobs.labels import merge_labels
 from clickstat.jobs.profiling import profile_sample
 from clickstat.jobs.refresh import refresh_history, refresh_model
 from clickstat.jobs.resumable import ResumableTraining
-from clickstat.jobs.scoring import score_feed
+from clickstat.jobs.scoring import recalibrate, score_feed
 from clickstat.jobs.statistics import RunningProfile, TokenCounts
 from clickstat.jobs.training import export_model, train_model
 from clickstat.learning.descent import DescentSettings
 from clickstat.learning.newton import Objective
 from clickstat.operators.evaluation import loss_report
-from clickstat.operators.scoring import score
+from clickstat.operators.scoring import Scorer, score, with_predictions
 from clickstat.operators.split import is_training, with_split
 from clickstat.plans import logs, logs_sql
 from clickstat.roles import CLICK_LOG
 from clickstat.sources.archive import restore_log_files
-from clickstat.sources.click_log import read_lines
+from clickstat.sources.click_log import read_click_log, read_lines
+from clickstat.sources.files import Folder
 from clickstat.sources.models import load_encoding, read_terms
 from clickstat.sources.tables import SCHEMAS, read_table
 from clickstat.sources.versions import Version, VersionedFolder
@@ -90,6 +98,9 @@ def test_a_sample_is_written_unchanged_with_all_reports(spark, stored, output):
     assert sample < full
     sizes = comparison.select("full_rows", "sample_rows").distinct()
     assert records(sizes) == [(full.total(), sample.total())]
+    means = read_click_log(spark, f"{output}/lines").toPandas().mean(numeric_only=True)
+    found = comparison.select("column_name", "sample_mean").dropna()
+    assert_same_rows(found, list(means.items()))
 
     def report(name):
         return spark.read.parquet(f"{output}/{name}")
@@ -151,15 +162,74 @@ def test_an_export_scores_raw_rows_and_is_replaced_all_at_once(spark, log, outpu
     assert exported_names() == {"second"}
 
 
-@pytest.mark.parametrize(
-    ("fit", "penalty"), [(fit_compact_model, Objective(ridge=0.01)), (fit_vocabulary_model, 0.01)]
-)
-def test_converged_models_write_terms_that_give_their_metrics(spark, log, output, fit, penalty):
-    fit(log, FEW, penalty, output)
+@pytest.mark.parametrize("log_counters", [False, True])
+def test_a_stored_compact_model_gives_the_loss_of_its_fit(spark, log, output, log_counters):
+    fit_compact_model(log, FEW, Objective(ridge=0.01), output, log_counters=log_counters)
     metrics = spark.read.parquet(f"{output}/metrics").first()
     assert metrics.train_loss < metrics.objective < math.log(2)
-    terms = read_terms(spark, f"{output}/terms")
-    assert held_out_loss(log, terms) == pytest.approx(metrics.test_loss)
+    test, terms = log.where("split = 'test' AND label IN (0, 1)"), read_terms(spark, f"{output}/terms")
+    scores = score_feed(test, terms, "converged", f"{output}/scores").join(test, FEW.key)
+    (loss,) = scores.selectExpr("-avg(ln(abs(1 - label - probability)))").first()
+    assert loss == pytest.approx(metrics.test_loss)
+
+
+@pytest.mark.parametrize(
+    ("fit", "name"), [(fit_vocabulary_model, "vocabulary"), (fit_coded_counter_model, "coded_counters")]
+)
+def test_a_stored_sparse_model_gives_the_probabilities_of_its_fit(spark, log, output, fit, name):
+    # A real token 'rare', tokens that training never saw, and missing counters.
+    roles = replace(FEW, numeric=("i1", "i12"))
+    rows = log.withColumn("c22", F.expr("if(split = 'test' AND c22 = 'w', 'unseen', c22)"))
+    fitted = with_predictions(fit(rows, roles, 0.01, output).test_margins)
+    test, terms = rows.where(~is_training()), read_terms(spark, f"{output}/terms")
+    scores = score_feed(test, terms, name, f"{output}/scores", roles)
+    assert_same_rows(*(side.select(FEW.key, "probability") for side in (scores, fitted)))
+
+
+def test_a_refresh_keeps_and_applies_a_stored_transform(spark, log, tmp_path, output):
+    terms = fit_compact_model(log, FEW, Objective(ridge=0.01), str(tmp_path / "fit"), "m", True)
+    test = log.where(~is_training()).withColumn("shown_at", F.lit(date(2025, 3, 1)))
+    refresh_model(test, terms, "m", output, DescentSettings(steps=1), FEW)
+    (day,) = refresh_history(spark, output).collect()
+    losses = [held_out_loss(log, model) for model in (terms, read_terms(spark, output))]
+    assert [day.loss_before, day.loss_after] == pytest.approx(losses) and losses[1] < losses[0]
+
+
+def test_only_a_clear_winner_is_promoted(table, output):
+    roles = replace(CLICK_LOG, numeric=(), categorical=())
+    biases = {"live": 0.0, "b": 2.0, "a": 2.0, "fair": 1.0, "bad": -1.0}
+    terms = table([(m, "bias", None, 1.0, 0.0, 1.0, w) for m, w in biases.items()], SCHEMAS["model_terms"])
+    feed = table([(1, 7), (2, 7), (3, None), (3, None), (4, None)], "impression_id long, request_id long")
+    reports = table([(n, n, datetime(2025, 3, 1), 1) for n in (1, 2, 3)], SCHEMAS["label_reports"])
+
+    def winner(known):
+        version = promote_model(feed, known, terms, "live", output, roles)
+        (chosen,) = version.read("comparison").where("is_chosen").collect()
+        assert_same_rows(version.read("terms"), terms.where(F.col("model_name") == chosen[0]))
+        return chosen[:3]
+
+    assert winner(reports) == ("a", 3, 2)
+    assert winner(reports.where("impression_id < 3")) == ("live", 2, 1)
+    assert winner(reports.limit(0)) == ("live", 0, 0)
+    with pytest.raises(ValueError, match="Unknown model"):
+        promote_model(feed, reports, terms, "Live", output, roles)
+
+
+def test_without_labelled_rows_nothing_is_calibrated(stored, output):
+    model, feed = Scorer(stored("model_terms"), FEW, "live"), stored("impression_feed")
+    scores = recalibrate(stored("impressions").where("label = 2"), feed, model, output).read("scores")
+    assert scores.where("calibrated IS NULL").count() == feed.distinct().count()
+
+
+def test_click_history_looks_only_at_earlier_days(spark, table, output):
+    first, second = datetime(2025, 3, 1, 23), datetime(2025, 3, 2)
+    cases = [(first, 1, None), (first, 0, ""), (first, 2, ""), (None, 1, ""), (second, 1, None)]
+    schema = "impression_id long, shown_at timestamp_ntz, label int, c1 string"
+    rows = table([(key, *case) for key, case in enumerate(cases)], schema)
+    history = build_click_history(rows, replace(FEW, categorical=("c1",)), output).drop("label")
+    fresh = [(key, 0.25, [0], [0.25]) for key in range(4)]
+    assert_same_rows(history, [*fresh, (4, 0.5, [1], [11 / 21])])
+    assert_same_rows(spark.read.parquet(f"{output}/tokens"), [("c1", None, 2, 2), ("c1", "", 1, 0)])
 
 
 def test_a_stored_run_resumes_only_as_it_was_begun(spark, table, log, output):
@@ -242,7 +312,10 @@ def test_a_late_correction_rewrites_only_its_own_day(stored, table, output):
     assert {Path(name).parent.name for name in new_files} == {"of_day=2025-03-07"}
 
 
-def test_a_day_is_counted_once_in_any_order_and_after_a_stop(spark, stored, tmp_path, crash):
+def test_a_day_is_counted_once_in_any_order_and_after_a_stop(spark, stored, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
     feed = stored("impression_feed")
     whole, stopped = (TokenCounts(spark, str(tmp_path / name), FEW) for name in ("a", "b"))
     whole.start(stored("impressions"))
@@ -250,15 +323,26 @@ def test_a_day_is_counted_once_in_any_order_and_after_a_stop(spark, stored, tmp_
 
     stopped.start(stored("impressions"))
     assert stopped.merge(feed.where(day_of("received_at") == days[-1])) == days[-1:]
-    crash(2)
-    with pytest.raises(InterruptedError):
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "write_json", stop)
         stopped.merge(feed)
     stopped.start(stored("impressions"))
-    assert stopped.merge(feed) == days[1:-1]
+    monkeypatch.setattr(statistics, "DAYS_PER_COMPACTION", 2)
+    assert stopped.merge(feed) == days[:-1]
     assert stopped.merge(feed) == []
+    assert len({Path(file).parent for file in stopped.read().inputFiles()}) == 1
     assert_same_rows(stopped.read(), whole.read())
 
 
+def test_a_merged_day_writes_only_its_own_tokens(spark, stored, output):
+    counts = TokenCounts(spark, output, FEW)
+    counts.start(stored("impressions"))
+    before = set(counts.read().inputFiles())
+    counts.merge(stored("impression_feed").where("impression_id = -50"))
+    after = set(counts.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == len(FEW.categorical)
+
+
 def test_redoing_a_day_replaces_its_summary(spark, stored, tmp_path):
     rows, is_redone = stored("impressions"), day_of("shown_at") == date(2025, 3, 8)
     whole, stepwise = (RunningProfile(spark, str(tmp_path / n), FEW.numeric) for n in ("a", "b"))

@@ -1,6 +1,8 @@
 """Gradients, penalties and optimisers."""
 
 from dataclasses import replace
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,17 +12,20 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from clickstat.jobs.signed import train_signed
-from clickstat.jobs.training import fitted_design, train_model
-from clickstat.learning import blocks
+from clickstat.jobs.training import fitted_design, train_and_export, train_model
+from clickstat.learning import blocks, descent, sparse_examples
 from clickstat.learning.descent import DescentSettings, Run, descend, guarded_step, until_stable
 from clickstat.learning.design import Design, NoTrainingRowsError, Point, training_examples
 from clickstat.learning.newton import Objective, minimise
 from clickstat.learning.sparse_model import fit_sparse_model
 from clickstat.operators.fitting import fit_encoding
 from clickstat.operators.split import is_training, with_split
-from clickstat.roles import ColumnRoles
+from clickstat.roles import SIGNED_EXAMPLES, ColumnRoles
+from clickstat.sources.models import load_start_weights, random_weights
 from clickstat.sources.tables import SCHEMAS
+from tests import brute_force
 from tests.helpers import assert_same_rows, records
+from tests.planted_examples import synthetic_examples
 
 ROLES = ColumnRoles("y", numeric=("price",), categorical=("site", "user"), key="id")
 
@@ -114,6 +119,12 @@ def test_looking_ahead_takes_the_same_steps_in_fewer_passes(design, start, passe
         assert one.test.loss == pytest.approx(other.test.loss, abs=1e-9)
 
 
+def test_many_rows_per_core_get_one_plain_pass_per_step(design, start, passes, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_LOOKAHEAD_ROWS", 100)
+    list(descend(design, Run(DescentSettings(3), start)))
+    assert [[point.curved for point in points] for points in passes] == [[False]] * 4
+
+
 def test_a_run_that_swings_wildly_needs_no_more_passes_than_steps(design, start, passes):
     run = Run(DescentSettings(5, learning_rate=50.0, reduction="sum"), start)
     ahead = list(descend(design, run))
@@ -134,11 +145,11 @@ def test_a_guarded_step_is_halved_until_it_helps(design, start):
     assert 0 < rate < 1024 and after.train.loss < before.train.loss
 
 
-def test_results_survive_the_loss_of_the_cache_and_a_merge_stage(
+def test_results_survive_the_loss_of_the_cache_and_a_merge_tree(
     spark, rows, encoding, start, monkeypatch
 ):
     with training_examples(rows, ROLES, encoding.terms()).open() as own:
-        monkeypatch.setattr(blocks, "MAX_COLLECTED_SUMS", 1)
+        monkeypatch.setattr(blocks, "MERGE_FAN_IN", 3)
         (before,) = own.assess([Point(start)])
         spark.catalog.clearCache()
         (after,) = own.assess([Point(start)])
@@ -194,14 +205,55 @@ def test_the_unpenalised_minimum_has_the_probabilities_of_mllib(rows, encoding,
         assert 1 / (1 + np.exp(-margin)) == pytest.approx(row.probability[1], abs=1e-4)
 
 
-def test_tokens_kept_in_a_table_reach_the_same_minimum(rows, encoding):
+def test_tokens_kept_in_a_table_reach_the_true_minimum(rows, encoding):
+    listed = [row.asDict() for row in rows.collect()]
+    train = np.array([row["split"] == "train" for row in listed])
+    prices = brute_force.standardised(np.array([row["price"] for row in listed]), train)
+    columns = {"bias": np.ones(len(listed)), "price": prices}
+    for name in ROLES.categorical:
+        levels = brute_force.indicators([row[name] for row in listed], train)
+        columns |= {(name, token): column for token, column in levels.items()}
+    problem = brute_force.Problem(list(columns), np.column_stack(list(columns.values())), [row["y"] for row in listed], train)
+    best = problem.ridge_minimum(0.01)
+
     inputs = rows, ROLES.only_numeric(), encoding.terms()[:2], ROLES.categorical
-    in_one_vector = fit_sparse_model(*inputs, ridge=0.01)
-    in_two_parts = fit_sparse_model(*inputs, ridge=0.01, head_tokens=12)
-    assert in_two_parts.token_weights.count() > 100
-    assert in_two_parts.objective == pytest.approx(in_one_vector.objective, abs=1e-7)
-    assert_same_rows(in_two_parts.token_weights, in_one_vector.token_weights, tolerance=2e-3)
-    assert_same_rows(in_two_parts.test_margins, in_one_vector.test_margins, tolerance=3e-3)
+    fit = fit_sparse_model(*inputs, ridge=0.01, head_tokens=12)
+    assert len(best) > 100
+    assert fit.objective == pytest.approx(problem.loss(best) + 0.01 * best[1:] @ best[1:], abs=1e-7)
+    weights = [(*slot, weight) for slot, weight in zip(problem.slots[2:], best[2:])]
+    assert_same_rows(fit.token_weights, weights, tolerance=2e-3)
+    margins = [(row["id"], row["y"], z) for row, z in zip(listed, problem.x @ best) if row["split"] == "test"]
+    assert_same_rows(fit.test_margins, margins, tolerance=3e-3)
+    assert all(len(list(Path(urlparse(file).path).parents[1].iterdir())) == 1 for file in fit.test_margins.inputFiles())
+
+
+@pytest.mark.parametrize(
+    ("settings", "head_tokens"),
+    [
+        (DescentSettings(2, 0.3, "lasso", 0.02), 7),
+        (DescentSettings(2, 0.001, "ridge", 0.02, "as_published", "sum"), 10_000),
+    ],
+)
+def test_weights_in_a_table_take_the_steps_of_a_vector(
+    spark, rows, output, monkeypatch, settings, head_tokens
+):
+    monkeypatch.setattr(sparse_examples, "HEAD_TOKENS", head_tokens)
+    start = random_weights(spark, 3)
+    vector = train_model(rows, ROLES, settings, start, keep_count=500)
+    stored = train_and_export(rows, ROLES, settings, "m", output, start, keep_count=10**12)
+    assert np.array_equal(vector.history[0].weights, load_start_weights(start, len(vector.terms)))
+    expected = zip(vector.terms, vector.history[-1].weights)
+    assert_same_rows(stored.read("terms"), [("m", *t, w, slot) for slot, (t, w) in enumerate(expected)])
+    losses = [(step.number, step.train.loss, step.test.loss) for step in vector.history[1:]]
+    assert_same_rows(stored.read("history"), losses)
+
+
+def test_training_recovers_a_planted_rule(spark):
+    examples = synthetic_examples(spark.range(4000)).withColumn("label", F.expr("int(label > 0)"))
+    with fitted_design(with_split(examples, "example_id"), SIGNED_EXAMPLES) as (terms, own):
+        solution = minimise(own, Objective(ridge=1e-6))
+    _, i0, i1, c0, c1 = (weight / term.spread for weight, term in zip(solution.weights, terms))
+    assert [i0 / i1, (c0 - c1) / i1] == pytest.approx([3, 5], rel=0.1)
 
 
 def test_a_worked_example_of_signed_descent(spark, table, output):

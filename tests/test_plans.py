@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from clickstat.operators.sparse import numbered_vocabulary, with_positions
 from clickstat.plans import features, profiling, scoring
+from clickstat.plans.inputs import impressions
+from clickstat.roles import CLICK_LOG
 from tests.helpers import physical_plan
 
 # The JVM does not compile longer methods to machine code.
@@ -36,6 +39,18 @@ def test_leaders_come_from_one_scan_and_are_pruned_before_their_shuffle(spark, a
     assert re.search(r"row_number\(\), 3, Partial", plan)
 
 
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled_joins"), [(1 << 20, 0), (3000, 1)])
+def test_sparse_vectors_take_one_scan_and_no_join_back(
+    spark, awkward_dir, capsys, broadcast_bytes, shuffled_joins
+):
+    rows, columns = impressions(spark, awkward_dir), CLICK_LOG.categorical
+    vocabulary, _ = numbered_vocabulary(rows, columns)
+    with_positions(rows, columns, CLICK_LOG.key, vocabulary, broadcast_bytes).explain()
+    plan = capsys.readouterr().out
+    nodes = "FileScan parquet", "BroadcastHashJoin", "SortMergeJoin"
+    assert [plan.count(node) for node in nodes] == [1, 1, shuffled_joins]
+
+
 def test_only_the_counted_columns_are_read(spark, awkward_dir, capsys):
     plan = physical_plan(profiling.top_numeric_values(spark, awkward_dir), capsys)
     counters = ",".join(f"i{number}:int" for number in range(11))

@@ -4,13 +4,11 @@ import subprocess
 import sys
 from functools import partial
 
-import pyarrow as pa
 import pytest
 from pyspark import cloudpickle
 
 from clickstat import runtime
 from clickstat.learning import blocks
-from clickstat.tasks import in_bursts
 
 
 def test_a_cache_is_released_on_failure_but_not_taken_from_its_owner(spark):
@@ -36,17 +34,8 @@ def test_only_small_inputs_are_dealt_out(spark):
     assert runtime.on_all_cores(large) is large
 
 
-def test_bursts_keep_every_batch_and_hold_back_a_bounded_amount():
-    batches = [pa.record_batch({"n": [number]}) for number in range(7)]
-    source = iter(batches)
-    output = in_bursts(iter, burst_bytes=3 * batches[0].nbytes)
-    assert next(output(source)) == batches[0]
-    assert len(list(source)) == 4
-    assert list(output(iter(batches))) == batches
-
-
 def test_task_functions_load_without_the_package(tmp_path):
-    function = in_bursts(partial(blocks._pack, shape=blocks.RowShape(1, 1, 3)))
+    function = partial(blocks._pack, shape=blocks.RowShape(1, 1, 3))
     script = "import pickle, sys; sys.modules['clickstat'] = None; pickle.load(sys.stdin.buffer)"
     pickled = cloudpickle.dumps(function)
     subprocess.run([sys.executable, "-c", script], input=pickled, cwd=tmp_path, check=True)

@@ -10,13 +10,14 @@ from clickstat.operators.scoring import score
 from clickstat.plans import scoring
 from clickstat.plans.common_sql import DISTINCT_FEED, scores
 from clickstat.roles import CLICK_LOG, ColumnRoles
+from clickstat.sources import models
 from clickstat.sources.tables import SCHEMAS, read_table
 from tests.helpers import assert_same_rows, records
 
 SCORED = "id int, model_name string, margin double, y int"
 
 
-def test_each_kind_of_term_adds_what_it_should(table):
+def test_each_kind_of_term_adds_what_it_should(table, any_model_size):
     terms = [
         ("bias", None, 1.0, 0.0, 1.0, 1.0),
         ("visits", None, 4.0, 2.0, 2.0, 10.0),
@@ -31,11 +32,38 @@ def test_each_kind_of_term_adds_what_it_should(table):
     assert records(scored.select("margin")) == [(101.0,), (111.0,), (1021.0,), (1.0,)]
 
 
-def test_models_too_large_to_collect_give_the_same_margins_by_a_join(spark, awkward_dir):
+def test_rows_with_null_or_repeated_keys_keep_their_own_margins(table, any_model_size):
+    rows = table([(1, "a"), (1, "b"), (None, "c"), (1, "a")], "id int, site string")
+    terms = [("m", "site", token, 0.0, 0.0, 1.0, w) for token, w in zip("abc", (3.0, 5.0, 7.0))]
+    scored = score(rows, table(terms, SCHEMAS["model_terms"]), ColumnRoles("y", (), ("site",), "id"))
+    assert scored.columns == ["id", "site", "margin", "model_name"]
+    expected = [(1, "a", 3.0), (1, "b", 5.0), (None, "c", 7.0), (1, "a", 3.0)]
+    assert_same_rows(scored.drop("model_name"), expected)
+
+
+def test_stored_transforms_are_applied_model_by_model(table, any_model_size):
+    terms = [
+        ("plain", "visits", None, 9.0, 0.0, 1.0, 1.0, None),
+        ("plain", "site", "rare", 0.0, 0.0, 1.0, 100.0, None),
+        ("log", "visits", None, 9.0, 0.0, 1.0, 1.0, "log"),
+        ("exact", "visits", "-3", 1.0, 0.0, 1.0, 1.0, "exact"),
+        ("exact", "site", "rare", 0.0, 0.0, 1.0, 100.0, "exact"),
+    ]
+    schema, roles = f"{SCHEMAS['model_terms']}, transform string", ColumnRoles("y", ("visits",), ("site",))
+    rows = table([(-3, "rare"), (2, "other"), (None, None)], "visits int, site string")
+    found = score(rows, table(terms, schema), roles).groupBy("visits").pivot("model_name").max("margin")
+    expected = [(-3, 101.0, -math.log(4), 97.0), (2, 0.0, math.log(3), 102.0), (None, 1.0, 9.0, 9.0)]
+    assert_same_rows(found, expected)
+    with pytest.raises(ValueError, match="Unknown transform"):
+        score(rows, table([(*terms[1][:-1], "log")], schema), roles)
+
+
+def test_joined_models_give_the_margins_of_compiled_ones(spark, awkward_dir, monkeypatch):
     feed, terms = (read_table(spark, awkward_dir, t) for t in ("impression_feed", "model_terms"))
     columns = ["impression_id", "model_name", "margin"]
-    joined = score(feed, terms, CLICK_LOG, max_inline_terms=10)
-    assert_same_rows(joined.select(columns), score(feed, terms, CLICK_LOG).select(columns))
+    compiled = score(feed, terms, CLICK_LOG)
+    monkeypatch.setattr(models, "MAX_INLINE_BYTES", 10)
+    assert_same_rows(score(feed, terms, CLICK_LOG).select(columns), compiled.select(columns))
 
 
 def test_an_unknown_model_is_refused(spark, awkward_dir):
@@ -78,6 +106,25 @@ def test_equal_margins_are_dealt_into_deciles_by_key(table):
     assert deciles[0] == (1, 3, 3, 1.0, pytest.approx(25 / 3), 1.0)
 
 
+def test_recalibration_pools_adjacent_violators(spark, data_dir, duck):
+    labelled = "FROM scores JOIN impressions USING (impression_id) WHERE label IN (0, 1)"
+    grades = f"SELECT round(margin, 9), count(*), sum(label) {labelled} GROUP BY 1 ORDER BY 1"
+    steps = []
+    for grade, rows, clicks in duck.sql(f"WITH {scores('impressions', 'live')} {grades}").fetchall():
+        while steps and steps[-1][2] * rows >= clicks * steps[-1][1]:
+            grade, rows, clicks = steps[-1][0], rows + steps[-1][1], clicks + steps.pop()[2]
+        steps.append((grade, rows, clicks))
+
+    def calibrated(margin):
+        _, rows, clicks = max((step for step in steps if step[0] <= margin), default=steps[0])
+        return clicks / rows
+
+    columns = "impression_id, probability, round(margin, 9)"
+    feed = duck.sql(f"WITH {DISTINCT_FEED}, {scores('feed', 'live')} SELECT {columns} FROM scores")
+    expected = [(key, probability, calibrated(margin)) for key, probability, margin in feed.fetchall()]
+    assert_same_rows(scoring.recalibration_job(spark, data_dir), expected)
+
+
 def test_score_cutoffs_stay_within_their_rank(spark, data_dir, duck):
     statement = f"WITH {DISTINCT_FEED}, {scores('feed')} SELECT model_name, list(probability)"
     exact = dict(duck.sql(f"{statement} FROM scores GROUP BY 1").fetchall())

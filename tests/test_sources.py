@@ -1,6 +1,7 @@
-"""Log files, versioned folders, the shared workspace and synthetic examples."""
+"""Log files, versioned folders and the shared workspace."""
 
 import gzip
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -8,13 +9,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from clickstat.operators.split import sample_values
 from clickstat.roles import ColumnRoles
+from clickstat.sources.archive import restore_named_log_files
 from clickstat.sources.click_log import classify_lines, read_click_log, read_lines
 from clickstat.sources.models import load_start_weights, random_weights
-from clickstat.sources.synthetic import synthetic_examples
 from clickstat.sources.tables import write_table
 from clickstat.sources.versions import UNDATED, VersionedFolder
-from clickstat.sources.workspace import new_folder, shared_folder
+from clickstat.sources.workspace import Scratch, new_folder, shared_folder
 from tests.helpers import assert_same_rows, records
 
 NARROW = ColumnRoles("clicked", numeric=("visits",), categorical=("site", "browser"))
@@ -37,6 +39,35 @@ def test_lines_carry_the_name_of_their_file(spark, tmp_path):
     assert records(read_lines(spark, str(tmp_path))) == [("a b+c%41.tsv", "1")]
 
 
+def test_equal_names_in_two_folders_stay_apart(spark, tmp_path):
+    logs = tmp_path / "my logs"
+    for day in ("d1", "d 2"):
+        (logs / day).mkdir(parents=True)
+        (logs / day / "part-0.tsv").write_text(day)
+    expected = [("d1/part-0.tsv", "d1"), ("d 2/part-0.tsv", "d 2")]
+    for path in (str(logs), f"file://{logs}/", f"{logs}/d*/*.tsv"):
+        assert_same_rows(read_lines(spark, path), expected)
+    assert records(read_lines(spark, f"{logs}/d1/part-0.tsv")) == [("part-0.tsv", "d1")]
+
+
+def test_archived_logs_keep_names_that_no_file_system_would_take(spark, table):
+    lines = [(name, "1") for name in ("", "_hidden", "漢" * 28 + ".tsv", "a/b", "x" * 5000)]
+    folder = restore_named_log_files(table(lines, "file_name string, line string"))
+    assert_same_rows(read_lines(spark, folder), lines)
+
+
+def test_a_sample_is_the_same_however_the_files_are_split(spark, setting, tmp_path):
+    (tmp_path / "log").write_text("".join(f"line {n}\ntwice {n // 2}\nhot\n" for n in range(10_000)))
+    samples = []
+    for split_bytes in ("128m", "20k"):
+        setting("spark.sql.files.maxPartitionBytes", split_bytes)
+        drawn = sample_values(read_lines(spark, str(tmp_path)), "line", 0.05, Scratch(spark, "test"))
+        samples.append(sorted(line for (line,) in records(drawn)))
+    assert samples[0] == samples[1]
+    kinds = Counter(line.split()[0] for line in samples[0])
+    assert all(abs(kinds[kind] - 500) < 90 for kind in ("line", "twice", "hot"))
+
+
 def test_a_line_gets_the_first_class_that_fits(table):
     # The damaged lines are made up for this test.
     cases = {
@@ -52,9 +83,7 @@ def test_a_line_gets_the_first_class_that_fits(table):
     assert dict(records(classify_lines(lines, NARROW))) == cases
 
 
-def test_roles_name_a_headerless_table_and_refuse_overlaps(table):
-    rows = table([(1, 2, "a", "b")], "_c0 int, _c1 int, _c2 string, _c3 string")
-    assert NARROW.name_by_position(rows).columns == ["clicked", "visits", "site", "browser"]
+def test_roles_refuse_overlaps():
     with pytest.raises(ValueError, match="visits"):
         ColumnRoles("clicked", numeric=("visits",), categorical=("visits",))
 
@@ -127,20 +156,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         shared_folder(stand_in_session(master, {}))
 
 
-def test_synthetic_examples_follow_their_rule_in_any_partitioning(spark):
-    examples = synthetic_examples(spark.range(0, 3000, 1, 1))
-    assert_same_rows(examples, synthetic_examples(spark.range(0, 3000, 1, 7)))
-    rows = records(examples)
-    assert {row[2] for row in rows} == {row[3] for row in rows} == set(range(10))
-    assert {row[4:] for row in rows} == {(0, 1), (1, 0)}
-    scored = [(13 - 3 * i0 - i1 + 3 * c0 + 8 * c1, label) for _, label, i0, i1, c0, c1 in rows]
-    assert all(score * label > 0 for score, label in scored if abs(score) > 4)
-    assert {label for score, label in scored if score == 0} == {-1, 1}
-
-
 def test_starting_weights_are_zeros_stored_or_seeded(spark, table):
     assert load_start_weights(None, 2).tolist() == [0, 0]
     stored = table([(-1, 9.0), (1, 0.5), (3, 9.0)], "slot bigint, weight double")
     assert load_start_weights(stored, 3).tolist() == [0, 0.5, 0]
     draws = [load_start_weights(random_weights(spark, seed), 5).tolist() for seed in (1, 1, 2)]
     assert draws[0] == draws[1] != draws[2]
+    many = load_start_weights(random_weights(spark, 1), 60_000)
+    assert many[:5].tolist() == draws[0] and many[50_000:].std() == pytest.approx(1, abs=0.05)

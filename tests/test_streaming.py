@@ -9,14 +9,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from clickstat.operators.evaluation import loss_report
-from clickstat.operators.scoring import score
-from clickstat.operators.terms import BIAS_TERM, Model, Term
+from clickstat.operators.scoring import Scorer, score
 from clickstat.plans import streams
 from clickstat.roles import CLICK_LOG, ColumnRoles
 from clickstat.sources.files import Folder
 from clickstat.sources.tables import SCHEMAS, read_table
+from clickstat.sources.versions import Version, VersionedFolder
+from clickstat.streaming.attribution import ClickAttribution
 from clickstat.streaming.inputs import arriving_lines, arriving_rows
-from clickstat.streaming.outcomes import ClickAttribution, ModelMonitor
+from clickstat.streaming.monitor import ModelMonitor
 from clickstat.streaming.replay import Replay
 from clickstat.streaming.traffic import HourlyClickRate, LiveScoring, LogIngest, TopCategories
 from clickstat.streaming.training import OnlineTraining
@@ -24,7 +25,7 @@ from tests.brute_force import sigmoid
 from tests.helpers import assert_same_rows, records
 
 ROLES = replace(CLICK_LOG, numeric=(), categorical=("site",))
-MODEL = Model("m", [BIAS_TERM, Term("site", "a", 0.0, 0.0, 1.0)], np.array([-1.0, 2.0]))
+TERMS = [("m", "bias", None, 1.0, 0.0, 1.0, -1.0), ("m", "site", "a", 0.0, 0.0, 1.0, 2.0)]
 FEED = "impression_id bigint, request_id bigint, shown_at timestamp_ntz, site string"
 NIGHT = datetime(2025, 3, 10, 23, 30)
 
@@ -45,6 +46,24 @@ def inbox(spark, table, tmp_path):
     return open_stream
 
 
+@pytest.fixture
+def terms(table):
+    return table(TERMS, SCHEMAS["model_terms"])
+
+
+@pytest.fixture
+def stored_reads(monkeypatch):
+    """Collects every stored table, or part of one, that is read."""
+    tables, read_paths = [], Version.read_paths
+
+    def recording(*arguments):
+        tables.append(read_paths(*arguments))
+        return tables[-1]
+
+    monkeypatch.setattr(Version, "read_paths", recording)
+    return tables
+
+
 def forget_commit(output, batch_id):
     """Put the checkpoint into the state of a crash just after the sink took a batch."""
     for path in Path(output, "checkpoint", "commits").glob(f"*{batch_id}*"):
@@ -68,12 +87,12 @@ def test_log_files_are_loaded_once_across_restarts(spark, tmp_path, output):
 
 
 @pytest.mark.parametrize("horizon", [None, "1 day"])
-def test_a_replay_is_not_scored_again_after_a_restart(inbox, output, horizon):
+def test_a_replay_is_not_scored_again_after_a_restart(inbox, terms, output, horizon):
     feed, deliver = inbox("feed", FEED)
     deliver(*[(1, None, None, "a")] * 50)
-    LiveScoring(feed, MODEL, output, ROLES, horizon).catch_up()
+    LiveScoring(feed, Scorer(terms, ROLES), output, horizon).catch_up()
     deliver((1, None, None, "a"), (2, 7, NIGHT, None))
-    job = LiveScoring(feed, MODEL, output, ROLES, horizon)
+    job = LiveScoring(feed, Scorer(terms, ROLES), output, horizon)
     job.catch_up()
     assert_same_rows(job.result(), [(1, None, sigmoid(1), 1), (2, 7, sigmoid(-1), 0)])
 
@@ -135,10 +154,33 @@ def test_clicks_find_their_impression_in_either_order_and_across_midnight(inbox,
     assert_same_rows(labels(), [(1, "a", 1, 1, deadline), (2, "b", 1, 1, deadline)])
 
 
-def test_a_correction_moves_an_impression_to_another_cell(inbox, output):
+def test_the_stored_labels_are_right_and_a_small_batch_reads_few_of_them(
+    spark, inbox, output, stored_reads
+):
+    feed, show = inbox("feed", FEED)
+    reports, report = inbox("reports", SCHEMAS["label_reports"])
+    day = [(key, 0, NIGHT - timedelta(minutes=3 * key), "a") for key in range(240)]
+    show(*day)
+    report((1, 7, day[7][2], 1))
+    ClickAttribution(feed, reports, output, roles=ROLES, buckets=2).catch_up()
+
+    forget_commit(output, 0)
+    stored_reads.clear()
+    show(day[7], day[7])
+    report((2, 200, day[200][2], 1))
+    ClickAttribution(feed, reports, output, roles=ROLES, buckets=5).catch_up()
+    assert 0 < sum(rows.count() for rows in stored_reads) < len(day) / 4
+    expected = [
+        (key, shown_at, site, *((1, 1, shown_at) if key in (7, 200) else (0, 0, None)))
+        for key, _, shown_at, site in day
+    ]
+    assert_same_rows(VersionedFolder(spark, output).read("labelled"), expected)
+
+
+def test_a_correction_moves_an_impression_to_another_cell(inbox, terms, output, stored_reads):
     feed, show = inbox("feed", FEED)
     reports, report = inbox("reports", SCHEMAS["label_reports"])
-    job = ModelMonitor(feed, reports, MODEL, output, ROLES)
+    job = ModelMonitor(feed, reports, Scorer(terms, ROLES), output)
     later = NIGHT + timedelta(days=1)
 
     def counts():
@@ -150,16 +192,19 @@ def test_a_correction_moves_an_impression_to_another_cell(inbox, output):
     show((1, 0, NIGHT, "a"), (2, 0, NIGHT, "b"), (3, 0, later, "b"))
     assert counts() == [(1, 1, 0, 0, 0), (1, 0, 0, 0, 0)]
     report((0, 1, later, 0), (9, 1, NIGHT, 1), (10, 2, later, -1))
+    show((1, 0, NIGHT, "a"))
+    forget_commit(output, 1)
     assert counts() == [(1, 0, 0, 1, 0), (1, 0, 0, 0, 0)]
+    assert not any("impression_id" in rows.columns for rows in stored_reads)
 
 
-def test_online_training_takes_one_step_per_batch(inbox, output):
+def test_online_training_takes_one_step_per_batch(inbox, terms, output, any_model_size):
     stream, deliver = inbox("impressions", "label int, site string")
     batches = [[(1, "a"), (0, "b"), (2, "a")], [(None, "a")], [(0, "a"), (0, None), (1, "a")]]
-    weights = MODEL.weights
+    weights = np.array([term[-1] for term in TERMS])
     for number, batch in enumerate(batches):
         deliver(*batch)
-        job = OnlineTraining(stream, MODEL, output, learning_rate=0.5, roles=ROLES)
+        job = OnlineTraining(stream, terms, "m", output, learning_rate=0.5, roles=ROLES)
         job.catch_up()
         forget_commit(output, number)
         if usable := [(label, 1, site == "a") for label, site in batch if label in (0, 1)]:
@@ -170,11 +215,12 @@ def test_online_training_takes_one_step_per_batch(inbox, output):
     assert [row[:2] for row in records(job.progress())] == [(0, 2), (1, 0), (2, 3)]
 
 
-def test_one_stuck_counter_does_not_decide_an_online_step(inbox, output):
+def test_one_stuck_counter_does_not_decide_an_online_step(inbox, table, output, any_model_size):
     stream, deliver = inbox("impressions", "label int, visits int")
     deliver((1, 2**31 - 1), *[(0, 3), (0, 5), (1, 4)] * 20)
-    model = Model("m", [BIAS_TERM, Term("visits", None, 4.0, 4.0, 1.0)], np.array([0.0, -0.1]))
-    job = OnlineTraining(stream, model, output, roles=ColumnRoles("label", numeric=("visits",)))
+    terms = [("m", "bias", None, 1.0, 0.0, 1.0, 0.0), ("m", "visits", None, 4.0, 4.0, 1.0, -0.1)]
+    roles = ColumnRoles("label", numeric=("visits",))
+    job = OnlineTraining(stream, table(terms, SCHEMAS["model_terms"]), "m", output, roles=roles)
     job.catch_up()
     bias, slope = (row.weight for row in job.result().sort("feature").collect())
     assert job.progress().first().learning_rate == 0.1

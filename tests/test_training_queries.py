@@ -92,6 +92,26 @@ def test_exported_terms_reproduce_the_trained_margins(spark, data_dir, rows, pro
     np.testing.assert_allclose(term_values(rows, terms), problem.x, atol=1e-9)
 
 
+def test_restarts_follow_from_their_seeded_starts(spark, data_dir, problem):
+    found, expected = sorted(records(training.random_restarts(spark, data_dir))), []
+    draws = np.array([row[4] for row in found])
+    assert len(set(draws)) == len(draws) and abs(draws.mean()) < 0.2 and abs(draws.std() - 1) < 0.2
+    for seed, start in zip((2615, 2616, 2617), draws.reshape(3, -1)):
+        weights = problem.descend(500, 0.1, start, ridge=0.001)[-1]
+        loss = problem.loss(weights, train=False)
+        expected += [(seed, n, *name, start[n], weights[n], loss) for n, name in enumerate(problem.slots)]
+    assert_same_rows(found, expected)
+
+
+def test_a_large_model_scores_the_feed_as_a_dense_one_does(spark, data_dir, rows, problem):
+    feed = {row["impression_id"]: row | {"label": None} for row in load(data_dir, "impression_feed")}
+    train = np.concatenate([problem.train, np.zeros(len(feed), bool)])
+    wide = Problem.encode([*rows, *feed.values()], train, keep_count=10_000)
+    chances = sigmoid(wide.x[len(rows) :] @ wide.descend(20, 0.1, ridge=0.001)[-1])
+    expected = [(key, len(wide.slots), p, int(p >= 0.5)) for key, p in zip(feed, chances)]
+    assert_same_rows(training.large_model_job(spark, data_dir), expected)
+
+
 def test_resumed_run_equals_an_uninterrupted_one(spark, data_dir, problem, start):
     expected = [
         (step, 1 if step <= 8 else 2, *problem.losses(weights), np.linalg.norm(weights))
