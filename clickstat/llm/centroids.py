@@ -52,16 +52,24 @@ def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
 
 
 class CentroidGraph:
-    """Each centroid links to its nearest ones, and to the next by number to keep all reachable."""
+    """Each centroid links to some near ones, and to the next by number to keep all reachable.
+
+    In many dimensions a few hubs are everyone's nearest, and no link would lead to the outlying
+    centroids. So a distance counts relative to how far its target is from its own neighbours.
+    """
 
     def __init__(self, centroids: np.ndarray) -> None:
         self.centroids, count = centroids, len(centroids)
-        links = []
-        for rows in np.array_split(np.arange(count), 1 + count // SEARCH_ROWS):
-            distances = squared_distances(centroids[rows], centroids)
+        parts = np.array_split(np.arange(count), 1 + count // SEARCH_ROWS)
+        isolation, links = np.zeros(count), []
+        for rows in parts:
+            distances = np.sort(squared_distances(centroids[rows], centroids))
+            isolation[rows] = distances[:, :GRAPH_DEGREE].mean(axis=1)
+        for rows in parts:
+            distances = squared_distances(centroids[rows], centroids) - isolation
             distances[np.arange(len(rows)), rows] = np.inf
-            distances[np.arange(len(rows)), (rows + 1) % count] = -1
-            links.append(np.argsort(distances, axis=1)[:, :GRAPH_DEGREE])
+            distances[np.arange(len(rows)), (rows + 1) % count] = -np.inf
+            links.append(np.argsort(distances, axis=1)[:, :GRAPH_DEGREE].copy())
         self.links = np.concatenate(links)
         self.entries = np.unique(np.linspace(0, count - 1, ENTRY_POINTS).astype(np.int64))
 

@@ -48,6 +48,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def among_lowest(draw: Column, wanted: int, count: int) -> Column:
+    """A filter on a 64-bit hash that keeps about twice the ``wanted`` lowest of ``count`` draws.
+
+    A top-k after it merges a bounded number of rows, however many partitions there are.
+    """
+    return draw / 2.0**64 + 0.5 <= (2 * wanted + 100) / max(count, 1)
+
+
 def per_text(function: Callable[[Ragged], np.ndarray], text_col: str, kind: str) -> Column:
     """One number of the SQL type ``kind`` for each text. Other columns stay in the JVM."""
 

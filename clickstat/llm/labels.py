@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.llm.columns import column, valid_text
+from clickstat.llm.columns import among_lowest, column, valid_text
 from clickstat.runtime import on_all_cores
 from clickstat.sources.workspace import Scratch
 
@@ -32,14 +32,15 @@ def labelled_sample(
     """
     texts = docs.select(column(id_col).alias("id"), valid_text(text_col).alias("text"))
     marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
-    sample = (
+    scratch = Scratch(docs.sparkSession, "labels")
+    usable = scratch.keep(
         marks.where(F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.max("label").alias("label"))
         .join(texts.select("id").distinct(), "id", "semi")
         .withColumn("draw", F.xxhash64("id"))
-        .orderBy("draw", "id")
-        .limit(max_rows)
     )
-    sample = Scratch(docs.sparkSession, "labels").keep(sample)
+    likely = usable.where(among_lowest(F.col("draw"), max_rows, usable.count()))
+    sample = scratch.keep(likely.orderBy("draw", "id").limit(max_rows))
+    scratch.release(usable)
     return on_all_cores(texts.join(F.broadcast(sample), "id").select("draw", "text", "label"))

@@ -3,7 +3,7 @@
 Centroids are fitted on a bounded sample and held in a graph, which is broadcast. Every vector is
 posted to its nearest centroid and, near a boundary, to a few more. A query walks the graph and
 reads only the lists that are at most a given ratio farther than its nearest. That ratio is not
-guessed: vectors held out of the fit are searched by brute force, and it is set to the least value
+guessed: a random draw of the vectors is searched by brute force, and it is set to the least value
 that finds the wanted share of their neighbours. Clustered data thus needs few lists, and data
 without structure many.
 
@@ -38,7 +38,7 @@ from clickstat.llm.centroids import (
     paired_distances,
     squared_distances,
 )
-from clickstat.llm.columns import broadcast, column
+from clickstat.llm.columns import among_lowest, broadcast, column
 from clickstat.sources.tables import small_table
 from clickstat.sources.workspace import Scratch
 
@@ -50,17 +50,18 @@ class IndexSettings:
     """How to build the index. The sample has at most ``sample_rows`` rows and ``sample_bytes``.
 
     There is a list for about every ``list_rows`` vectors, as far as the sample can support them.
-    ``trial_queries`` vectors are searched by brute force, for ``k`` neighbours, to reach ``recall``.
+    ``trial_queries`` vectors are searched by brute force, for ``k`` neighbours, to reach
+    ``recall``.
     """
 
     k: int = 10
-    recall: float = 0.97
+    recall: float = 0.98
     list_rows: int = 64
     replicas: int = 4
     boundary_ratio: float = 1.1
     sample_rows: int = 65_536
     sample_bytes: int = 32 << 20
-    trial_queries: int = 256
+    trial_queries: int = 400
     cell_rows: int = 8192
 
 
@@ -77,7 +78,7 @@ class Router:
 
     def visits(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, Ragged]:
         """Each (query, cell) to visit, with the lists to read there. They hold over k vectors."""
-        lists, distances = self.graph.search(queries, max(self.width, 2 * k))
+        lists, distances = self.graph.search(queries, self.width)
         held = self.own_rows[lists]
         selected = (distances <= self.ratio * distances[:, :1]) | (held.cumsum(axis=1) - held <= k)
         query, lists = np.nonzero(selected)[0], lists[selected]
@@ -110,6 +111,14 @@ def _of_length(rows: DataFrame, length: int) -> DataFrame:
     return rows.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+def _sample(rows: DataFrame, length: int, count: int, wanted: int, seed: str) -> pa.Table:
+    """At most ``wanted`` of about ``count`` vectors, and at least one, in a repeatable order."""
+    draw = F.xxhash64("id", F.lit(seed))
+    likely = _of_length(rows.where(among_lowest(draw, wanted, count)), length)
+    sample = likely.orderBy(draw).limit(wanted).toArrow()
+    return sample if len(sample) else _of_length(rows, length).orderBy(draw).limit(wanted).toArrow()
+
+
 def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     values = pc.list_flatten(rows["vector"]).to_numpy()
     return values.astype(np.float64).reshape(len(rows), -1)
@@ -128,7 +137,8 @@ class _Candidates:
     """Vectors with distinct ids in ascending order. Copies of one vector are measured once."""
 
     def __init__(self, rows: pa.RecordBatch) -> None:
-        self.ids, firsts, self.places = np.unique(rows["id"], return_index=True, return_inverse=True)
+        ids = rows["id"].to_numpy()
+        self.ids, firsts, self.places = np.unique(ids, return_index=True, return_inverse=True)
         self.vectors = _matrix(rows)[firsts]
         offsets = self.vectors.shape[1] * np.arange(len(firsts) + 1)
         codes = Ragged(self.vectors.ravel(), offsets).dictionary()[1]
@@ -174,24 +184,27 @@ def _brute_force(rows: DataFrame, trials: pa.Table, k: int) -> DataFrame:
 def _calibrate(
     graph: CentroidGraph, postings: DataFrame, trials: pa.Table, settings: IndexSettings
 ) -> tuple[int, float, float]:
-    """The width of the walk and the distance ratio that reach the recall, and the recall reached."""
-    truth = _brute_force(postings, trials, settings.k).select("query_id", F.col("vec_id").alias("id"))
-    truth = postings.join(F.broadcast(truth), "id").select("query_id", "lists").toArrow()
+    """The width of the walk and the distance ratio for the wanted recall, and the recall found."""
+    nearest = _brute_force(postings, trials, settings.k).selectExpr("query_id", "vec_id AS id")
+    truth = postings.join(F.broadcast(nearest), "id").select("query_id", "lists").toArrow()
     if not len(truth):
         return 1, 1.0, 1.0
-    distances = np.sqrt(squared_distances(_matrix(trials), graph.centroids))
-    ratios = distances / np.maximum(distances.min(axis=1, keepdims=True), 1e-100)
-    places = distances.argsort(axis=1).argsort(axis=1) + 1
-    lists = _lists(truth)
+    points, lists, misses = _matrix(trials), _lists(truth), 1 - settings.recall
     trial = np.searchsorted(trials["id"], truth["query_id"])[lists.owners()]
-    ratio_needed, width_needed = (
-        np.minimum.reduceat(needed[trial, lists.values], lists.offsets[:-1])
-        for needed in (ratios, places)
-    )
-    misses = 1 - settings.recall
-    ratio = float(np.quantile(ratio_needed, 1 - 0.75 * misses, method="higher")) + 1e-9
-    width = int(np.quantile(width_needed, 1 - 0.25 * misses, method="higher"))
-    return width, ratio, float(np.mean((ratio_needed <= ratio) & (width_needed <= width)))
+
+    def ratios_needed(width: int) -> np.ndarray:
+        """Per true neighbour, the ratio at which a walk of this width reads one of its lists."""
+        found, distances = graph.search(points, width)
+        ratios = np.full((len(points), len(graph.centroids)), np.inf)
+        np.put_along_axis(ratios, found, distances / np.maximum(distances[:, :1], 1e-100), axis=1)
+        return np.minimum.reduceat(ratios[trial, lists.values], lists.offsets[:-1])
+
+    # Half of the allowed misses may lie outside the walk, and the ratio may prune the others.
+    width = 2 * settings.k
+    while np.isinf(needed := ratios_needed(width)).mean() > misses / 2:
+        width = math.ceil(1.5 * width)
+    ratio = float(np.quantile(needed, settings.recall, method="higher")) + 1e-9
+    return width, ratio, float(np.mean(needed <= ratio))
 
 
 def _lay_out(postings: DataFrame, lists: int, cell_rows: int) -> tuple[np.ndarray, ...]:
@@ -220,12 +233,7 @@ def build_index(
 
     lists = math.ceil(count / settings.list_rows)
     wanted = min(16 * lists, settings.sample_rows, settings.sample_bytes // (8 * length))
-    wanted += settings.trial_queries
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 52))
-    drawn = _of_length(rows.where(draw < (2 * wanted + 100) / count * (1 << 52)), length)
-    sample = drawn.orderBy(draw).limit(wanted).toArrow() or _of_length(rows, length).limit(1).toArrow()
-    held_out = min(settings.trial_queries, len(sample) * 2 // 3)
-    fitting = _matrix(sample.slice(held_out))
+    fitting = _matrix(_sample(rows, length, count, wanted, "centroids"))
     graph = CentroidGraph(balanced_centroids(fitting, min(lists, math.ceil(len(fitting) / 8))))
     shipped = broadcast(spark, graph)
 
@@ -237,13 +245,27 @@ def build_index(
     rows = _of_length(rows, length)
     schema = f"{rows.schema.toDDL()}, lists array<int>"
     postings = Scratch(spark, "vectors").keep(rows.mapInArrow(post, schema))
-    trials = sample.slice(0, max(held_out, 1)).sort_by("id")
+    trials = _sample(postings, length, count, settings.trial_queries, "trials").sort_by("id")
     width, ratio, recall = _calibrate(graph, postings, trials, settings)
     logging.getLogger(__name__).info("Recall %.3f at width %d and ratio %.3f", recall, width, ratio)
     layout = _lay_out(postings, len(graph.centroids), settings.cell_rows)
     return VectorIndex(postings, Router(graph, width, ratio, *layout), settings.k, recall)
 
 
+def _read_lists(
+    queries: pa.RecordBatch, candidates: _Candidates, posted_in: np.ndarray
+) -> np.ndarray:
+    """Each query's squared distances to the members of its lists, and infinity to all others."""
+    points, wanted = _matrix(queries), _lists(queries)
+    askers = wanted.owners()
+    rough = np.full((len(queries), len(candidates.ids)), np.inf)
+    for number in np.unique(wanted.values):
+        asking, members = askers[wanted.values == number], candidates.places[posted_in == number]
+        distances = squared_distances(points[asking], candidates.vectors[members])
+        rough[np.ix_(asking, members)] = distances
+    return rough
+
+
 def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
     """Read rows that are sorted by cell, each cell's vectors before its queries."""
 
@@ -262,13 +284,7 @@ def _search_cells(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
             held_cell, candidates, posted_in = cell, _Candidates(held), _lists(held).values
         elif cell == held_cell:
             for queries in _slices(rows, SEARCH_ROWS // 2):
-                points, wanted = _matrix(queries), _lists(queries)
-                askers = wanted.owners()
-                rough = np.full((len(queries), len(candidates.ids)), np.inf)
-                for number in np.unique(wanted.values):
-                    asking, members = askers[wanted.values == number], candidates.places[posted_in == number]
-                    block = squared_distances(points[asking], candidates.vectors[members])
-                    rough[np.ix_(asking, members)] = block
+                rough = _read_lists(queries, candidates, posted_in)
                 yield candidates.nearest(queries, rough, k)
 
 
@@ -288,7 +304,8 @@ def nearest_neighbours(
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _slices(batches, SEARCH_ROWS // 4):
             query, cell, lists = shipped.value.visits(_matrix(part), k)
-            yield part.take(query).append_column("lists", lists.to_list()).append_column("cell", cell)
+            visiting = part.take(query).append_column("lists", lists.to_list())
+            yield visiting.append_column("cell", cell)
 
     asked = _of_length(_usable(queries, id_col, vector_col), router.graph.centroids.shape[1])
     visits = asked.mapInArrow(route, f"{asked.schema.toDDL()}, lists array<int>, cell bigint")
