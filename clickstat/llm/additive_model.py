@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 
@@ -80,7 +80,7 @@ def _line_leaves(sums: np.ndarray, l2: float) -> list[tuple[slice]]:
     size, middle = sums.shape[1], _best_cuts(sums, l2)[1]
     lower = _best_cuts(sums[:, :middle], l2)[1]
     upper = middle + _best_cuts(sums[:, middle:], l2)[1] if middle < size else size
-    return [(slice(a, b),) for a, b in ((0, lower), (lower, middle), (middle, upper), (upper, size))]
+    return [(slice(*bounds),) for bounds in pairwise((0, lower, middle, upper, size))]
 
 
 def _grid_leaves(sums: np.ndarray, l2: float) -> tuple[float, list[tuple[slice, slice]]]:

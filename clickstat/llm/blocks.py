@@ -54,7 +54,10 @@ class TextBlocks:
 
     @classmethod
     def deal(cls, docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> TextBlocks:
-        """Deal documents by a hash of id and text, which spreads copies and sources evenly."""
+        """Deal documents by a hash of id and text, which spreads copies and sources evenly.
+
+        Only rows that are equal in both stay together, and a document is never cut.
+        """
         content = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
         texts = docs.select(column(id_col).cast("long").alias("doc_id"), content.alias("text"))
         size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0

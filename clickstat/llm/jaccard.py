@@ -20,7 +20,6 @@ share an id count as connected. Other columns are ignored, and an empty table gi
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -37,6 +36,9 @@ from clickstat.llm.words import shingles, spaced_words
 from clickstat.sources.workspace import Scratch
 
 SUFFIX_FILTER_DEPTH = 2
+# After this many rounds with one partner per document, all remaining pairs are tried.
+MAX_CENTRAL_ROUNDS = 8
+_IS_OUTSIDE = "component != leading"
 _NOTE_MASK = (1 << int(NOTE_BITS)) - 1
 
 
@@ -117,23 +119,29 @@ class _PrefixJoin:
         self.scratch = Scratch(blocks.rows.sparkSession, "jaccard")
         self.sets = self.scratch.keep(_ordered_sets(blocks, width, self.threshold))
         self.hopeful = self.sets.where("shared > 0")
-        classes = self.hopeful.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*"))
-        classes = self.scratch.keep(classes.where(F.col("count(1)") > 1).select("digest", "root"))
-        members = self.hopeful.join(classes, "digest").where("doc_id != root")
-        self.copies = self.scratch.keep(members.select(F.col("doc_id").alias("node"), "root", "digest"))
+        self.copies = self._copies()
+
+    def _copies(self) -> DataFrame:
+        """A table of (doc_id, copy_of, digest) for the documents whose set a smaller id has too."""
+        classes = self.hopeful.groupBy("digest").agg(
+            F.min("doc_id").alias("copy_of"), F.count("*").alias("members")
+        )
+        classes = self.scratch.keep(classes.where("members > 1"))
+        members = self.hopeful.join(classes, "digest").where("doc_id != copy_of")
+        return self.scratch.keep(members.select("doc_id", "copy_of", "digest"))
 
     def postings(self) -> DataFrame:
         """The (token, doc) of the prefixes of all representatives."""
-        copies = self.copies.select(F.col("node").alias("doc_id"), "digest")
-        spread = self.hopeful.join(copies, ["doc_id", "digest"], "anti").select(
+        spread = self.hopeful.join(self.copies, ["doc_id", "digest"], "anti").select(
             "doc_id", "size", "shared", F.posexplode("prefix").alias("place", "token")
         )
         rest = F.col("shared") - F.col("place")
         doc = F.struct((rest / F.col("size")).alias("early"), "doc_id", "size", rest.alias("rest"))
         return spread.select("token", doc.alias("doc"))
 
-    def may_link(self, one: Column, other: Column) -> Column:
+    def may_link(self) -> Column:
         """The length and positional filters. A true pair passes them at its first common token."""
+        one, other = F.col("doc"), F.col("partner")
         sizes = one["size"], other["size"]
         top, bottom = self.threshold.as_integer_ratio()
         similar_length = F.least(*sizes) * bottom >= F.greatest(*sizes) * top
@@ -145,7 +153,7 @@ class _PrefixJoin:
         return overlap * (top + bottom) >= (size + other_size) * top
 
     def verify(self, candidates: DataFrame, tried: DataFrame | None = None) -> DataFrame:
-        """A table of (low, high, similarity) for the pairs of ``doc`` and ``partner`` not yet tried.
+        """A table of (low, high, similarity) for the untried pairs of ``doc`` and ``partner``.
 
         The similarity is null where it is below the threshold.
         """
@@ -175,7 +183,8 @@ class _PrefixJoin:
             .join(sets.toDF("high", "high_size", "right"), "high")
             .selectExpr("low", "high", "left", "right", "low_size + high_size AS total")
         )
-        return self.scratch.keep(loaded.mapInArrow(compare, "low long, high long, similarity double"))
+        compared = loaded.mapInArrow(compare, "low long, high long, similarity double")
+        return self.scratch.keep(compared)
 
     def open_lists(self, postings: DataFrame) -> DataFrame:
         """A table of the postings whose token still has documents of several components.
@@ -184,7 +193,9 @@ class _PrefixJoin:
         them, and as ``partner`` the most central document of that component.
         """
         by_component = postings.groupBy("token", "component").agg(
-            F.count("*").alias("members"), F.max("doc").alias("doc"), F.min("doc.size").alias("size")
+            F.count("*").alias("members"),
+            F.max("doc").alias("doc"),
+            F.min("doc.size").alias("size"),
         )
         lists = by_component.groupBy("token").agg(
             F.max(F.struct("members", "doc", "component")).alias("top"),
@@ -201,39 +212,52 @@ class _PrefixJoin:
         self.scratch.release(lists)
         return table
 
+    def central_pairs(self, lists: DataFrame) -> DataFrame:
+        """For each document outside a leading component, the most central partner that it meets."""
+        met = lists.where(_IS_OUTSIDE).where(self.may_link())
+        by_document = met.groupBy(F.struct("doc.doc_id").alias("doc"))
+        return by_document.agg(F.max("partner").alias("partner"))
+
+    def remaining_pairs(self, lists: DataFrame) -> DataFrame:
+        """Every two documents of different components that meet on a token and pass the filters."""
+        others = lists.selectExpr("token", "doc AS partner", "component AS other")
+        met = lists.where(_IS_OUTSIDE).drop("partner").join(others, "token")
+        return met.where("other = leading OR other < component").where(self.may_link())
+
     def components(self) -> DataFrame:
-        """A table of (node, root) for the documents that are not the first of their component."""
-        roots = self.scratch.keep(self.copies.select("node", "root"))
-        postings = self.postings().withColumn("component", F.col("doc.doc_id"))
-        is_outside = F.col("component") != F.col("leading")
-        passes = self.may_link(F.col("doc"), F.col("partner"))
-        tried, affordable, work_before, spent = None, None, math.inf, []
-        while True:
-            lists = self.open_lists(postings)
-            self.scratch.release(*spent)
-            size, work = lists.agg(F.count("*"), F.sum(F.when(is_outside, F.col("members")))).first()
-            affordable, work = affordable or size, work or 0
-            is_last = work <= affordable or 2 * work > work_before
-            logging.getLogger(__name__).info("%d open postings could meet %d times", size, work)
-
-            outsiders = lists.where(is_outside)
-            if is_last:
-                others = lists.selectExpr("token", "doc AS partner", "component AS other")
-                met = outsiders.drop("partner").join(others, "token")
-                candidates = met.where(passes & F.expr("other = leading OR other < component"))
-            else:
-                best = outsiders.where(passes).groupBy(F.struct("doc.doc_id").alias("doc"))
-                candidates = best.agg(F.max("partner").alias("partner"))
-            verified = self.verify(candidates, tried)
-            links = verified.where("similarity IS NOT NULL").select("low", "high")
-            spent, roots = [lists, roots], connected_components(roots.union(links), self.scratch)
-            if is_last:
-                self.scratch.release(*spent)
-                return roots
-
-            tried, work_before = verified if tried is None else tried.union(verified), work
+        """A table of (node, root) for the documents that are not the first of their component.
+
+        Central pairs are tried for as long as they merge components and the remaining pairs would
+        cost more than reading the postings once.
+        """
+        roots = self.scratch.keep(self.copies.selectExpr("doc_id AS node", "copy_of AS root"))
+        lists = self.open_lists(self.postings().withColumn("component", F.col("doc.doc_id")))
+        affordable, tried = lists.count(), None
+        for _ in range(MAX_CENTRAL_ROUNDS):
+            (meetings,) = lists.where(_IS_OUTSIDE).agg(F.sum("members")).first()
+            logging.getLogger(__name__).info("Open postings could meet %s times", meetings)
+            if (meetings or 0) <= affordable:
+                break
+            verified = self.verify(self.central_pairs(lists), tried)
+            tried = verified if tried is None else tried.union(verified)
+            if _links(verified).isEmpty():
+                break
+            roots = self._merged(roots, verified)
+            component = F.coalesce("root", "doc.doc_id").alias("component")
             relabelled = lists.join(roots, F.col("doc.doc_id") == F.col("node"), "left")
-            postings = relabelled.selectExpr("token", "doc", "coalesce(root, doc.doc_id) AS component")
+            superseded, lists = lists, self.open_lists(relabelled.select("token", "doc", component))
+            self.scratch.release(superseded)
+        return self._merged(roots, self.verify(self.remaining_pairs(lists), tried))
+
+    def _merged(self, roots: DataFrame, verified: DataFrame) -> DataFrame:
+        links = roots.union(_links(verified).select("low", "high"))
+        merged = connected_components(links, self.scratch)
+        self.scratch.release(roots)
+        return merged
+
+
+def _links(verified: DataFrame) -> DataFrame:
+    return verified.where("similarity IS NOT NULL")
 
 
 def near_duplicate_groups(
@@ -248,7 +272,11 @@ def near_duplicate_groups(
     blocks = TextBlocks.deal(docs, id_col, text_col, block_bytes)
     join = _PrefixJoin(blocks, shingle_words, threshold)
     labelled = join.sets.join(join.components(), F.col("doc_id") == F.col("node"), "left")
-    return labelled.selectExpr("doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id")
+    groups = labelled.select("doc_id", "size", F.coalesce("root", "doc_id"))
+    result = Scratch(docs.sparkSession, "groups")
+    groups = result.keep(groups.toDF("doc_id", "n_shingles", "component_id"))
+    join.scratch.release_all()
+    return groups
 
 
 def similar_pairs(
@@ -268,10 +296,8 @@ def similar_pairs(
     blocks = TextBlocks.deal(docs, id_col, text_col, block_bytes)
     join = _PrefixJoin(blocks, shingle_words, threshold)
     met = join.postings().join(join.postings().toDF("token", "partner"), "token")
-    passes = join.may_link(F.col("doc"), F.col("partner"))
-    verified = join.verify(met.where(passes & F.expr("doc.doc_id < partner.doc_id")))
-    copies = join.copies.selectExpr("node AS doc_id", "root AS copy_of")
-    return verified.where("similarity IS NOT NULL"), copies
+    verified = join.verify(met.where("doc.doc_id < partner.doc_id").where(join.may_link()))
+    return _links(verified), join.copies.drop("digest")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -18,6 +18,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 # How far an unknown character scores below the worst piece of a unigram model.
 UNKNOWN_PENALTY = 10.0
+# The bytes of the protocol buffer wire types that have a fixed size.
+_FIXED_SIZES = {1: 8, 5: 4}
 
 
 def _varint(message: bytes, place: int) -> tuple[int, int]:
@@ -35,7 +37,9 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
         if tag & 7 == 0:
             value, place = _varint(message, place)
         else:
-            size, place = _varint(message, place) if tag & 7 == 2 else ({1: 8, 5: 4}[tag & 7], place)
+            size = _FIXED_SIZES.get(tag & 7)
+            if size is None:
+                size, place = _varint(message, place)
             value, place = message[place : place + size], place + size
         yield tag >> 3, value
 
@@ -58,7 +62,7 @@ class PieceModel:
         algorithm = dict(_fields(b"".join(value for number, value in fields if number == 2))).get(3)
         kinds = np.array([entry.get(3, NORMAL) for entry in entries])
         if algorithm not in (None, UNIGRAM, BPE) or np.isin(kinds, (USER_DEFINED, UNUSED)).any():
-            raise ValueError("Expected a unigram or BPE model without user-defined or unused pieces")
+            raise ValueError("Expected unigram or BPE, without user-defined or unused pieces")
         scores = np.array([struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries])
         pieces = [entry[1].decode() for entry in entries]
         return cls(content, algorithm or UNIGRAM, pieces, scores, kinds)
@@ -98,7 +102,7 @@ class MergeRule:
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
         }
-        merges = sorted((ids[left] << 32 | ids[right], rank) for (left, right), rank in ranks.items())
+        merges = sorted((ids[a] << 32 | ids[b], rank) for (a, b), rank in ranks.items())
         self._pairs = np.array([pair for pair, _ in merges], np.int64)
         self._pair_ranks = np.array([*(rank for _, rank in merges), NEVER])
 
@@ -124,7 +128,8 @@ class MergeRule:
             joined = (across < in_left) & (across <= in_right)
             apart[undecided[joined]] = False
             going = ~joined & (np.minimum(in_left, in_right) < NEVER)
-            left, right = (left + (in_left <= in_right))[going], (right + (in_left > in_right))[going]
+            left_moves = in_left <= in_right
+            left, right = (left + left_moves)[going], (right + ~left_moves)[going]
             undecided = undecided[going]
         return apart
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def _split_before_spaces(texts: Ragged) -> Ragged:
 
 def _lenient_text(content: bytes) -> str:
     """UTF-8 with one U+FFFD for each byte that belongs to no character."""
-    return re.sub("[\udc80-\udcff]", "�", content.decode(errors="surrogateescape"))
+    return re.sub("[\udc80-\udcff]", "\ufffd", content.decode(errors="surrogateescape"))
 
 
 class PieceCodec:
@@ -63,7 +64,7 @@ class PieceCodec:
                 return self.normaliser.decode([n]).encode()
             return piece.replace(SPACE, " ").encode()
 
-        self.surfaces = Ragged.from_arrow(pa.array(surface(*pair) for pair in enumerate(model.pieces)))
+        self.surfaces = Ragged.from_arrow(pa.array(starmap(surface, enumerate(model.pieces))))
         adds_space = self.normaliser.normalize("a").startswith(SPACE)
         self.opens_text = np.array([adds_space and piece[0] == SPACE for piece in model.pieces])
 
@@ -87,13 +88,14 @@ class PieceCodec:
         return Ragged.from_arrow(pa.array(map(self.normaliser.normalize, strings), pa.string()))
 
     def encode(self, texts: Ragged) -> Ragged:
-        """The ids of each text. Unknown characters become bytes, or a run of them one unknown id."""
+        """The ids of each text. Unknown characters become bytes, or a run one unknown id."""
         normalised = Ragged.concatenate([self._normalise(part) for part in texts.blocks()])
         words = _split_before_spaces(normalised) if self.has_words else normalised
         distinct, codes = words.dictionary()
-        known = Ragged.concatenate([self._encode_words(part) for part in distinct.blocks(INDEX_BYTES)])
-        by_word = known.take(codes)
-        ids = Ragged(by_word.values, by_word.offsets[words.offsets.searchsorted(normalised.offsets)])
+        encoded = [self._encode_words(part) for part in distinct.blocks(INDEX_BYTES)]
+        by_word = Ragged.concatenate(encoded).take(codes)
+        first_words = words.offsets.searchsorted(normalised.offsets)
+        ids = Ragged(by_word.values, by_word.offsets[first_words])
         if len(self.byte_ids):
             return ids
         return ids.keep((ids.values != self.lattice.unknown) | run_heads(ids.owners(), ids.values))

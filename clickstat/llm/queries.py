@@ -36,8 +36,8 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= 0.5).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic. A fifth is held out of training, to judge the model."""
+    """Each document's chance of being toxic. A fifth is held out of training, for judging it."""
     docs, held_out = _texts(spark, data_dir), fold(F.col("doc_id"), 5).eqNullSafe(0)
     model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(score_toxicity(docs, model), held_out)
@@ -95,7 +95,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text again."""
-    docs = encode_pieces(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL), check_round_trip=True)
+    model_path = tokenizer_file(PIECE_MODEL)
+    docs = encode_pieces(_texts(spark, data_dir), model_path, check_round_trip=True)
     return docs.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "lossless")
 
 

@@ -8,7 +8,7 @@ built in shards, which are chosen such that equal windows meet:
    equal anchors, and a stretch of consecutive windows, a piece, shares one.
 2. A census drops the pieces whose anchor occurs nowhere else, which is most of a corpus.
 3. The others go to the shard of their anchor, equal pieces once per block. An anchor with too many
-   different pieces for one task, such as boilerplate in varying contexts, is dealt window by window.
+   different pieces for one task, such as boilerplate in varying contexts, goes window by window.
 4. Each shard sorts its suffixes bucket by bucket (``suffix_sort``), compares neighbours byte by
    byte, and tells the blocks which of their windows repeat.
 
@@ -37,7 +37,7 @@ _MARK = ["block", "start", "windows"]
 
 
 def _slide(values: np.ndarray, width: int, join: Callable) -> np.ndarray:
-    """Reduce each run of ``width`` values by doubling. ``join`` gets two runs and the second's size."""
+    """Reduce each run of ``width`` values by doubling, with ``join(left, right, right_size)``."""
     if width == 1:
         return values
     half = width // 2
@@ -196,9 +196,10 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that also starts anywhere else.
 
-    All occurrences go, within one text too, overlapping or not, and strings are judged on the input.
-    Per row, the result has the integer ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as
-    (start, end) in UTF-8 bytes, and the ``kept`` bytes, which may be cut inside a character.
+    All occurrences go, within one text too, overlapping or not, and strings are judged on the
+    input. Per row, the result has the integer ``doc_id``, ``n_bytes``, the maximal removed
+    ``spans`` as (start, end) in UTF-8 bytes, and the ``kept`` bytes, which may be cut inside a
+    character.
 
     A null text is empty. Ids are only carried along, so they may be null or repeated; a repeated
     row repeats its text. Other columns are ignored, and an empty table gives no rows. The last two

@@ -70,6 +70,10 @@ def _transition(state: State, kind: Kind) -> tuple[State, int]:
     return opened, CUT_HERE
 
 
+def _then(first: tuple[int, ...], second: tuple[int, ...]) -> tuple[int, ...]:
+    return tuple(second[state] for state in first)
+
+
 def _probe_kind(character: str) -> int:
     """The class of a character in the Unicode version of the installed tokenizers library."""
     split = ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -88,13 +92,11 @@ class SplitTransducer:
         maps = [*map(tuple, steps[..., 0].tolist()), tuple(range(len(State)))]
         self.identity = len(Kind)
         for known in maps:
-            extended = {tuple(single[state] for state in known) for single in maps[: len(Kind)]}
+            extended = {_then(known, single) for single in maps[: len(Kind)]}
             maps += sorted(extended.difference(maps))
         self.maps = np.array(maps, np.uint8)
-        self.composed = np.array(
-            [[maps.index(tuple(then[state] for state in first)) for then in maps] for first in maps],
-            np.uint8,
-        )
+        composed = [[maps.index(_then(first, second)) for second in maps] for first in maps]
+        self.composed = np.array(composed, np.uint8)
         self.kinds = np.full(0x110000, _UNSEEN, np.uint8)
         for characters, kind in _SPECIAL_KINDS.items():
             self.kinds[list(map(ord, characters))] = kind

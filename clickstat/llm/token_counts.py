@@ -41,7 +41,7 @@ def _require_plain_byte_level(spec: dict) -> None:
         or any(model.get(name) for name in extras)
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
     ):
-        raise ValueError("Expected a byte-level BPE tokenizer with the standard split and no options")
+        raise ValueError("Expected byte-level BPE with the standard split and no other options")
 
 
 class TokenCounter:
@@ -51,7 +51,8 @@ class TokenCounter:
         spec = json.loads(content)
         _require_plain_byte_level(spec)
         alphabet = _byte_alphabet()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        merges = spec["model"]["merges"]
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
         self.merger = MergeTransducer(
             tuple(token.translate(alphabet).encode("latin-1") for token in pair) for pair in pairs
         )

@@ -6,8 +6,8 @@ zero. The labelled sample is dealt into shards of a bounded size. Each shard is
 and the sparse results are averaged. Scoring broadcasts those weights and shuffles nothing.
 
 One insult makes a text toxic, however long it is. So only the bias may be negative, and harmless
-words cannot outweigh it; and features are dropped at random in training, so that words which tend to
-come together each learn to suffice.
+words cannot outweigh it; and features are dropped at random in training, so that words which tend
+to come together each learn to suffice.
 """
 
 from __future__ import annotations
@@ -159,7 +159,7 @@ def fit_toxicity(
         return pa.table({"slot": slots, "weight": weights.astype(np.float64)})
 
     terms = (
-        sample.withColumn("shard", F.pmod("draw", F.lit(shards)))
+        sample.withColumn("shard", F.pmod(F.hash("draw", "text"), F.lit(shards)))
         .repartition(4 * shards, "shard")
         .groupBy("shard")
         .applyInArrow(learn, "slot bigint, weight double")
@@ -187,6 +187,6 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that score at most ``threshold``, with all columns. An untrained model drops none."""
+    """The rows that score at most ``threshold``, with all columns. A blank model drops none."""
     score = unused_name(docs, "score")
     return score_toxicity(docs, model, text_col, score).where(F.col(score) <= threshold).drop(score)

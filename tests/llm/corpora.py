@@ -45,7 +45,7 @@ def awkward_texts():
         "x",
         "Two Words",
         "two  WORDS",
-        "nul\x00byte and  hard spaces",
+        "nul\x00byte and \u00a0hard\u2003spaces",
         "漢字だけの文。😀😀 É é",
         "repeat " * 400,
         "a" * 30_000,

@@ -54,7 +54,8 @@ def test_unseen_and_awkward_texts_are_scored(documents, table, name):
 def test_without_examples_every_text_is_a_toss_up(documents, table, name):
     fit, score = CLASSIFIERS[name]
     model = fit(documents([]), table([], LABEL))
-    assert records(score(documents([(1, "any text"), (2, None)]), model).select("score")) == [(0.5,)] * 2
+    scored = score(documents([(1, "any text"), (2, None)]), model)
+    assert records(scored.select("score")) == [(0.5,), (0.5,)]
     assert records(score(documents([]), model)) == []
 
 

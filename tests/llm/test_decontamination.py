@@ -9,7 +9,8 @@ from tests.helpers import assert_same_rows, records
 from tests.llm.corpora import awkward_texts, edited, numbered, prose
 
 ITEM = "item_id bigint, text string"
-ITEMS = list(enumerate([*(prose(n, n) for n in (5, 6, 9, 20, 21, 37, 70, 300)), "two words", "", None]))
+SIZES = (5, 6, 9, 20, 21, 37, 70, 300)
+ITEMS = list(enumerate([*(prose(size, size) for size in SIZES), "two words", "", None]))
 
 
 def shingle_set(text):

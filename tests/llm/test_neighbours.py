@@ -1,6 +1,7 @@
 """Vector search against measuring every distance."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +15,8 @@ VECTOR = "vec_id bigint, embedding array<float>"
 
 
 def true_neighbours(vectors, queries):
-    ids, matrix = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids = np.array(list(vectors))
+    matrix = np.array(list(vectors.values()), np.float32).astype(float)
     for query in queries:
         distances = np.sqrt(np.square(matrix - matrix[ids == query]).sum(axis=1))
         order = [n for n in np.lexsort([ids, distances]) if ids[n] != query][:10]
@@ -37,7 +39,7 @@ def test_recall_with_a_third_of_all_vectors_equal(table, spread, most_read):
     found = records(nearest_neighbours(index, rows.where("vec_id % 100 = 0")))
     truth = {(q, n): score for q, _, n, score in true_neighbours(vectors, range(0, 6000, 100))}
     hits = [(score, truth[q, n]) for q, _, n, score in found if (q, n) in truth]
-    assert sorted(row[:2] for row in found) == [(q, r) for q in range(0, 6000, 100) for r in range(1, 11)]
+    assert sorted(row[:2] for row in found) == list(product(range(0, 6000, 100), range(1, 11)))
     assert len(hits) >= 0.93 * len(truth) and all(math.isclose(*hit) for hit in hits)
     assert index.postings.count() == 6000 and index.postings.where("size(lists) > 1").count() > 0
     assert index.router.cells.max() > 1
@@ -46,8 +48,9 @@ def test_recall_with_a_third_of_all_vectors_equal(table, spread, most_read):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(table):
     usable = {0: [1.0, 0.0], 7: [1.0, 1.0], -3: [1.0, -1.0], 100: [1.0, 0.0], 5: [3e30, 0.0]}
-    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 2.0, 3.0]]
-    odd = [*zip(range(200, 900, 100), unusable), (None, [1.0, 0.0]), (7, [1.0, 1.0]), (7, [2.0, 0.0])]
+    unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
+    odd_ids = [(None, [1.0, 0.0]), (7, [1.0, 1.0]), (7, [2.0, 0.0])]
+    odd = [*zip(range(200, 900, 100), unusable), *odd_ids]
     rows = table([*usable.items(), *odd], VECTOR).withColumns({"id": F.lit(0), "lists": F.lit(0)})
     found = nearest_neighbours(build_index(rows), rows.where("vec_id % 100 = 0"))
     assert_same_rows(found, list(true_neighbours(usable, [0, 100])))

@@ -41,7 +41,7 @@ def spans_of(documents, texts, **options):
 
 def test_certain_kinds_match_the_plain_patterns(documents):
     rng = random.Random(0)
-    bits = ["a@b.c", "_", "@", ".", "-", " ", "+", "(", "😀", "é", "\n", "0", "25", "255", "256", "x"]
+    bits = [*"_@.- +(😀é\n0x", "a@b.c", "25", "255", "256"]
     bits += ["1.2.3", "00.", "4111 1111 1111 1111", "+1 (555) 010-9999", " version ", "199."]
     texts = [None, "", *("".join(rng.choices(bits, k=rng.randint(1, 14))) for _ in range(3000))]
     found = spans_of(documents, texts, recognizers=CERTAIN)
@@ -73,7 +73,7 @@ def test_very_long_runs_and_very_many_spans(documents):
 
 def test_masks_cover_every_span_and_leave_the_rest(documents, capsys):
     cases = {
-        "😀 a@example.com﻿, 192.0.2.1": "😀 [EMAIL]﻿, [IP]",
+        "😀 a@example.com\ufeff, 192.0.2.1": "😀 [EMAIL]\ufeff, [IP]",
         "192.0.2.1@example.com!": "[EMAIL]!",
         "pay 4111 1111 1111 1111@example.com.": "pay [CARD].",
     } | {text: text for text in awkward_texts()}

@@ -19,7 +19,8 @@ ITEM = prose(30, "item")
 PRIVATE = f"Write to nobody@example.com. {prose(20, 'private')}"
 TOXIC = set(range(0, 300, 6))
 TEXTS = {n: insulting(prose(80, n), n) if n in TOXIC else prose(80, n) for n in range(300)}
-TEXTS |= {300: TEXTS[1], 301: edited(TEXTS[2], 1, 1), 302: f"{prose(70, 'host')} {ITEM}", 303: PRIVATE}
+TEXTS |= {300: TEXTS[1], 301: edited(TEXTS[2], 1, 1)}
+TEXTS |= {302: f"{prose(70, 'host')} {ITEM}", 303: PRIVATE}
 TEXTS |= dict(enumerate(awkward_texts()[:9], 400))
 
 
@@ -56,9 +57,14 @@ def test_queries_match_their_sql(spark, corpus_dir, query, statement):
 
 @pytest.mark.parametrize(
     "query, fit, folds, held_out",
-    [(queries.quality_scores, "fit_quality", 3, 1), (queries.toxicity_scores, "fit_toxicity", 5, 0)],
+    [
+        (queries.quality_scores, "fit_quality", 3, 1),
+        (queries.toxicity_scores, "fit_toxicity", 5, 0),
+    ],
 )
-def test_held_out_labels_never_reach_a_model(spark, corpus_dir, monkeypatch, query, fit, folds, held_out):
+def test_held_out_labels_never_reach_a_model(
+    spark, corpus_dir, monkeypatch, query, fit, folds, held_out
+):
     seen, real_fit = set(), getattr(queries, fit)
 
     def watched_fit(docs, labels):

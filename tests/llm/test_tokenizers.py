@@ -19,8 +19,8 @@ from clickstat.llm.token_counts import TokenCounter, count_tokens
 from tests.helpers import assert_same_rows, records
 from tests.llm.corpora import awkward_texts, numbered
 
-BITS = ["'", "s", "re", "ll", "l", "v", "e", "T", " ", "  ", " " * 17, "\n", "\t", " ", "\x85"]
-BITS += ["1", "23", "²", "!", "=", "é", "é", "漢", "😀", "\x00", "\x1c", "▁", "the", "aaaa"]
+BITS = ["'", "s", "re", "ll", "l", "v", "e", "T", " ", "  ", " " * 17, "\n", "\t", "\u00a0", "\x85"]
+BITS += ["1", "23", "²", "!", "=", "é", "e\u0301", "漢", "😀", "\x00", "\x1c", "▁", "the", "aaaa"]
 BITS += ["<|endoftext|>", "<|endof", "<s>", "<0x41>", "\U00031350"]
 
 
@@ -88,7 +88,8 @@ def test_a_unigram_model_takes_the_path_with_the_best_score():
     # A made-up model. Pieces of one length score differently, so that ties are rare.
     rng = random.Random(0)
     names = ["▁", "a", "b", "c", "▁a", "ab", "bc", "ca", "abc", "▁ab", "bca", "cc", "▁cab"]
-    content = piece("<unk>", 0, 2) + b"".join(piece(n, -rng.randrange(256, 1024) / 128) for n in names)
+    content = piece("<unk>", 0, kind=2)
+    content += b"".join(piece(name, -rng.randrange(256, 1024) / 128) for name in names)
     content += field(2, b"") + field(3, field(1, b"identity"))
     texts = ["".join(rng.choices("aabbcc  ?é", k=rng.randint(0, 30))) for _ in range(500)]
     found = PieceCodec(PieceModel.parse(content)).encode(Ragged.from_arrow(pa.array(texts)))
