@@ -9,6 +9,8 @@ the last stage replaces ``ids``, ``n_tokens`` and ``lossless``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from clickstat.llm.pii import mask_personal_data
 from clickstat.llm.queries import PIECE_MODEL, read_corpus_table
 from clickstat.llm.toxicity import drop_toxic, fit_toxicity
 from clickstat.llm.vocabulary_files import tokenizer_file
+from clickstat.runtime import build_session
 from clickstat.sources.workspace import Scratch
 
 
@@ -70,3 +73,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch.release(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line or through ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="Turn a raw corpus into token ids.")
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="the new Parquet table to write")
+    options = parser.parse_args()
+    run(build_session("corpus"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
