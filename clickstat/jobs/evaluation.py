@@ -48,11 +48,12 @@ def evaluate_log(
         )
         return with_metrics(figures)
 
-    return write_reports(output, files=report("model_name", "file_name"), models=report("model_name"))
+    reports = {"files": report("model_name", "file_name"), "models": report("model_name")}
+    return write_reports(output, **reports)
 
 
 def _gains_per_request(scored: DataFrame, reports: DataFrame, live_name: str) -> DataFrame:
-    """Per model and page view: its labelled rows, their loss, and their gain over the live model."""
+    """Per model and page view: its labelled rows, their loss, and the gain over the live model."""
     key = "impression_id"
     labelled = scored.select(key, "request_id", "model_name", "margin").distinct()
     labelled = labelled.join(verdicts(reports), key)
@@ -69,7 +70,7 @@ def _gains_per_request(scored: DataFrame, reports: DataFrame, live_name: str) ->
 def _comparison(requests: DataFrame, names: DataFrame, live_name: str) -> DataFrame:
     """One row per model. Everything but ``requests`` has that size, and so has the window."""
     means = requests.groupBy("model_name").agg(F.expr("sum(gain) / sum(rows) AS mean_gain"))
-    squares = "sum(pow(gain - rows * mean_gain, 2))"
+    variance = "try_divide(sum(pow(gain - rows * mean_gain, 2)) * count(*), count(*) - 1)"
     figures = (
         requests.join(F.broadcast(means), "model_name")
         .groupBy("model_name")
@@ -78,7 +79,7 @@ def _comparison(requests: DataFrame, names: DataFrame, live_name: str) -> DataFr
             F.expr("count(*) AS requests"),
             F.expr("sum(loss) / sum(rows) AS mean_loss"),
             F.expr("max(mean_gain) AS mean_gain"),
-            F.expr(f"sqrt(try_divide({squares} * count(*), count(*) - 1)) / sum(rows) AS standard_error"),
+            F.expr(f"sqrt({variance}) / sum(rows) AS standard_error"),
         )
     )
     qualifies = F.col("mean_gain") > REQUIRED_LEAD * F.col("standard_error")
@@ -112,6 +113,7 @@ def promote_model(
         with persisted(_gains_per_request(models.score(feed), reports, live_name)) as requests:
             version.write("comparison", _comparison(requests, names, live_name))
         models.release()
-        version.notes["model_name"] = version.read("comparison").where("is_chosen").first().model_name
-        version.write("terms", select_model(terms, version.notes["model_name"]))
+        chosen = version.read("comparison").where("is_chosen").first().model_name
+        version.notes["model_name"] = chosen
+        version.write("terms", select_model(terms, chosen))
     return version

@@ -35,9 +35,9 @@ def _before(amount: str, *keys: str) -> Column:
 def build_click_history(rows: DataFrame, roles: ColumnRoles, output: str) -> DataFrame:
     """Write and return each row's ``prior``, and per category its token's ``seen`` and ``rates``.
 
-    Only labelled rows of earlier days of ``shown_at`` count, so no row sees its own label or a later
-    one. Null is a token. ``tokens`` gets every token's counts over all days, for later traffic.
-    Windows run over one row per day, and the rows meet them through :func:`with_entries`.
+    Only labelled rows of earlier days of ``shown_at`` count, so no row sees its own label or a
+    later one. Null is a token. ``tokens`` gets every token's counts over all days, for later
+    traffic. Windows run over one row per day, and the rows meet them through :func:`with_entries`.
     """
     scratch, columns, label = Scratch(rows.sparkSession, "history"), roles.categorical, roles.label
     rows = rows.select(roles.key, label, day_of("shown_at").alias(_DAY), *columns)
@@ -47,12 +47,13 @@ def build_click_history(rows: DataFrame, roles: ColumnRoles, output: str) -> Dat
     daily = scratch.keep(daily.withColumn("entry", F.struct("ordinal", *earlier)))
 
     totals = F.sum("seen").alias("row_count"), F.sum("clicks").alias("click_rows")
-    overall = F.coalesce(F.try_divide(_before("click_rows"), _before("row_count")), F.lit(FIRST_PRIOR))
     days = daily.where("ordinal = 0").groupBy(_DAY).agg(*totals)
-    priors = days.select(F.col(_DAY).alias("_prior_day"), overall.alias("prior"))
+    overall = F.try_divide(_before("click_rows"), _before("row_count"))
+    priors = days.select(_DAY, F.coalesce(overall, F.lit(FIRST_PRIOR))).toDF("_prior_day", "prior")
 
     def smoothed(entry: Column) -> Column:
-        return (entry["clicks"] + SMOOTHING_ROWS * F.col("prior")) / (entry["seen"] + SMOOTHING_ROWS)
+        clicks = entry["clicks"] + SMOOTHING_ROWS * F.col("prior")
+        return clicks / (entry["seen"] + SMOOTHING_ROWS)
 
     keyed = rows.withColumns({name: _dated(F.col(name)) for name in columns})
     history = (

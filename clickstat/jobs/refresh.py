@@ -46,7 +46,8 @@ def refresh_model(
             days = by_day.write_days("examples", model.examples, shown_day)
 
         for day in sorted(days):
-            tallies = [train for train, _ in model.descend(by_day.read("examples", [day]), settings)]
+            examples = by_day.read("examples", [day])
+            tallies = [train for train, _ in model.descend(examples, settings)]
             with store.publish() as version:
                 version.write("terms", model.terms())
                 (norm,) = version.read("terms").agg(F.expr("sqrt(sum(weight * weight))")).first()

@@ -27,7 +27,7 @@ class VectorModel:
         self.examples = self._examples.rows
 
     def descend(self, examples: DataFrame, settings: DescentSettings) -> list[tuple[Tally, Tally]]:
-        """Train on some of the examples. Returns both splits' figures at the start and each step."""
+        """Train on some examples. Returns both splits' figures at the start and after each step."""
         with replace(self._examples, rows=examples).open() as design:
             steps = list(descend(design, Run(settings, self._model.weights)))
         self._model = replace(self._model, weights=steps[-1].weights)

@@ -41,7 +41,8 @@ def fit_correction(scored: DataFrame, label: str, scratch: Scratch) -> DataFrame
     """The steps of the never-falling function of ``margin`` that is closest to the 0/1 labels.
 
     Each ``step``, from 0, has its lowest ``grade`` (see :func:`margin_grade`), its rows and clicks,
-    and their ratio as ``calibrated``. The rates differ, so n rows make at most about n**(2/3) steps.
+    and their ratio as ``calibrated``. The rates differ, so n rows make at most about n**(2/3)
+    steps.
     """
     steps = (
         scored.where(is_labelled(F.col(label)))

@@ -144,16 +144,18 @@ class Scorer:
         return numbered.join(found, _ROW, "left").fillna(0, list(totals)).drop(_ROW)
 
     def count_unknown(self, rows: DataFrame) -> DataFrame:
-        """Add ``unknown_cells``: the row's tokens for which the one model has no term of their own."""
+        """Add ``unknown_cells``: how many of a row's tokens the one model does not name."""
         (model,), categories = self._models, self.roles.categorical
-        inputs = [c for c in self._inputs.roles.categorical if self._inputs.source_of(c) in categories]
+        source_of = self._inputs.source_of
+        inputs = [name for name in self._inputs.roles.categorical if source_of(name) in categories]
         named = {name: {} for name in inputs}
         for term in model.terms:
             if term.feature in named and term.token not in (None, RARE):
                 named[term.feature][term.token] = -1
         present = [f"if({quoted(name)} IS NULL, 0, 1)" for name in categories]
         known = [token_code_sql(name, codes, other=0, null=0) for name, codes in named.items()]
-        extended = self._with_token_totals(rows, {"_known": F.count_if(F.col("feature").isin(inputs))})
+        joined = F.count_if(F.col("feature").isin(inputs))
+        extended = self._with_token_totals(rows, {"_known": joined})
         counted = extended.withColumn("unknown_cells", total_of([*present, *known, "-_known"]))
         return counted.drop("_known", *self._inputs.derived)
 

@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import partial
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstat.functions.wide import compiled_apart, name_at, nan_as_null
+from clickstat.functions.wide import compiled_apart, name_at, nan_as_null, quoted
 from clickstat.operators.frequency import cells
-from clickstat.tasks import ship_with_tasks
 
-ship_with_tasks(__name__)
-
-# The tasks' sketches of one day are merged in this many groups first, not all by one task.
+# The tasks' sketches are merged in this many groups first, not all by one task.
 MERGE_LANES = 256
 
 
@@ -70,35 +64,27 @@ def distinct_growth(
     )
 
 
-def _locally_frequent(batches: Iterator[pa.RecordBatch], error: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for ordinal, column in enumerate(batch.columns):
-            counted = column.drop_null().value_counts()
-            frequent = counted.filter(counted.field("counts").to_numpy() > error * batch.num_rows)
-            yield pa.record_batch(
-                {
-                    "ordinal": np.full(len(frequent), ordinal, np.int32),
-                    "token": frequent.field("values"),
-                    "seen": frequent.field("counts"),
-                }
-            )
-
-
 def heavy_hitters(
     rows: DataFrame, columns: Sequence[str], share: float = 0.01, error: float = 0.002
 ) -> DataFrame:
     """Every token in at least ``share`` of the rows, and none in less than ``share - error``.
 
-    Each Arrow batch forgets the tokens that fill at most ``error`` of it, so the long tail never
-    reaches the shuffle. A count is then too low by at most ``error`` of all rows, whatever their
-    order, and never too high.
+    Each task summarises a column in a frequent-items sketch, so the long tail never reaches the
+    shuffle. A sketch errs by at most a quarter of ``error``, and a lane lists every token with over
+    half of it. A count is thus at most 3/4 of ``error`` too low and 1/4 too high, in any row order.
     """
     table_rows = rows.agg(F.count("*")).scalar()
+    listed, tracked = math.ceil(2 / error), math.ceil(12 / error)
+    leaders = [F.expr(f"approx_top_k({quoted(name)}, {listed}, {tracked})") for name in columns]
     return (
-        rows.select(*columns)
-        .mapInArrow(partial(_locally_frequent, error=error), "ordinal int, token string, seen long")
+        rows.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+        .groupBy("_lane")
+        .agg(F.array(*leaders).alias("leaders"))
+        .select(F.posexplode_outer("leaders").alias("ordinal", "of_column"))
+        .select("ordinal", F.inline("of_column").alias("token", "seen"))
+        .where("token IS NOT NULL")
         .groupBy("ordinal", "token")
         .agg(F.sum("seen").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= (share - error) * table_rows)
+        .where(F.col("estimated_rows") >= (share - 0.75 * error) * table_rows)
         .select(name_at(columns).alias("feature"), "token", "estimated_rows")
     )

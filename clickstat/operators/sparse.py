@@ -75,7 +75,8 @@ def with_entries(
 
     ``table`` is a frequency table with that column, and ``key`` is unique. The rows are read once.
     Their cells meet the broadcast of the commonest tokens and are regrouped within the same task.
-    Only the cells that found no entry there are then shuffled to the scarce tokens, if there are any.
+    Only the cells that found no entry there are then shuffled to the scarce tokens, if there are
+    any.
     """
     floor = _broadcast_floor(table, broadcast_bytes)
     is_common = F.col("row_count") >= floor
@@ -114,7 +115,8 @@ def with_entries(
             )
             .join(table.where(~is_common).select(*_TOKEN, "entry").hint("merge"), _TOKEN, "left")
             .groupBy(key)
-            .agg(carried("_row"), F.concat(carried("entries"), F.collect_list("entry")).alias("entries"))
+            .agg(carried("_row"), carried("entries"), F.collect_list("entry").alias("_scarce"))
+            .withColumn("entries", F.concat("entries", "_scarce"))
         )
     return found.select("_row.*", F.sort_array("entries").alias("entries"))
 

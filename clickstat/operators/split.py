@@ -43,7 +43,8 @@ def sample_values(
     """Keep each value of a text column with probability ``fraction``, its repeats separately.
 
     The draw is a hash of the text and of the number of the copy, so it needs no key and depends on
-    no partitioning, file layout or side of the split. Only digests are shuffled to find the repeats.
+    no partitioning, file layout or side of the split. Only digests are shuffled to find the
+    repeats.
     """
     values = rows.select(column, F.md5(column).alias("_digest"))
 

@@ -1,7 +1,8 @@
 """Terms that read their feature through a transform, which is stored with them.
 
 A table of terms may have the column ``transform``. Where it is null, a term means what
-:class:`~clickstat.operators.terms.Term` says. Otherwise ``x``, for a feature that is not missing, is
+:class:`~clickstat.operators.terms.Term` says. Otherwise ``x``, for a feature that is not missing,
+is
 
 * ``log``: ``sign(v) * ln(1 + abs(v))`` of a numeric value ``v``;
 * ``exact``: whether the value, as text, equals ``token``. No token stands for any others, not even
@@ -57,7 +58,8 @@ class ModelInputs:
         if unknown := used.difference(allowed):
             raise ValueError(f"Unknown transform of a feature: {min(unknown)}")
 
-        derived = {f"_{how}_{name}": (name, how) for name, how in allowed if how and (name, how) in used}
+        transformed = [(name, how) for name, how in allowed if how and (name, how) in used]
+        derived = {f"_{how}_{name}": (name, how) for name, how in transformed}
 
         def inputs(plain: tuple[str, ...], transform: str) -> tuple[str, ...]:
             kept = [name for name in plain if (name, None) in used]

@@ -102,7 +102,8 @@ def one_hot_sparse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def click_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impression with the smoothed click rates that its 26 tokens had on earlier days."""
-    return build_click_history(impressions(spark, data_dir), CLICK_LOG, new_folder(spark, "history"))
+    rows = impressions(spark, data_dir)
+    return build_click_history(rows, CLICK_LOG, new_folder(spark, "click-history"))
 
 
 def encode_new_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -167,7 +167,8 @@ priors AS (
 earlier AS (
     SELECT impression_id, label, own.ordinal, coalesce(sum(n), 0) AS n, coalesce(sum(k), 0) AS k
     FROM tokens own LEFT JOIN daily
-        ON daily.ordinal = own.ordinal AND daily.v IS NOT DISTINCT FROM own.v AND daily.day < own.day
+        ON daily.ordinal = own.ordinal AND daily.v IS NOT DISTINCT FROM own.v
+            AND daily.day < own.day
     GROUP BY ALL)
 SELECT impression_id, label, prior, list(n::BIGINT ORDER BY ordinal) AS seen,
     list((k + 20 * prior) / (n + 20) ORDER BY ordinal) AS rates

@@ -9,6 +9,7 @@ from clickstat.functions.timestamps import day_of
 from clickstat.jobs.profiling import TOP_COUNTS, TOP_VALUE_COUNTERS, top_counter_values
 from clickstat.operators import click_rates, drift, frequency, missing, profile, sketches
 from clickstat.operators.correlation import correlations
+from clickstat.operators.redundancy import category_agreement
 from clickstat.plans.inputs import distinct_feed, impressions, split_impressions
 from clickstat.roles import CLICK_LOG
 
@@ -66,6 +67,11 @@ def category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.cardinality(counts)
 
 
+def category_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each category's tokens determine every other's, which shows redundant categories."""
+    return category_agreement(impressions(spark, data_dir), CLICK_LOG)
+
+
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each split the 3 to 10,000 commonest training values of a category cover."""
     rows = split_impressions(spark, data_dir)

@@ -40,15 +40,17 @@ def batch_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recalibration_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live model's probabilities for new traffic, corrected to the click rates of the log."""
-    tables, output = (impressions(spark, data_dir), feed(spark, data_dir)), new_folder(spark, "rates")
-    return recalibrate(*tables, live_model(spark, data_dir), output).read("scores")
+    log, traffic = impressions(spark, data_dir), feed(spark, data_dir)
+    output = new_folder(spark, "recalibration")
+    return recalibrate(log, traffic, live_model(spark, data_dir), output).read("scores")
 
 
 def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored model's gain over the live one on new traffic; a clear winner is published."""
     reports, terms = (read_table(spark, data_dir, t) for t in ("label_reports", "model_terms"))
     output = new_folder(spark, "promotion")
-    return promote_model(feed(spark, data_dir), reports, terms, LIVE_MODEL, output).read("comparison")
+    published = promote_model(feed(spark, data_dir), reports, terms, LIVE_MODEL, output)
+    return published.read("comparison")
 
 
 def mean_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ figures AS (
         sqrt(sum(excess ** 2) * requests / nullif(requests - 1, 0)) / row_count AS standard_error
     FROM totals GROUP BY model_name, mean_gain),
 winner AS (
-    FROM figures WHERE mean_gain > 1.96 * standard_error ORDER BY mean_gain DESC, model_name LIMIT 1)
+    FROM figures WHERE mean_gain > 1.96 * standard_error
+    ORDER BY mean_gain DESC, model_name LIMIT 1)
 SELECT *, model_name = coalesce((SELECT model_name FROM winner), 'live') AS is_chosen FROM figures
 """
 

@@ -44,7 +44,8 @@ def named_lines(text: DataFrame, path: str) -> DataFrame:
     """
     folder = Folder(text.sparkSession, path)
     fixed = list(takewhile(set("*?[{").isdisjoint, folder.levels()))
-    below = f"regexp_extract(_metadata.file_path, '^[^/]*(?://[^/]*)?+(?:/[^/]+){{{len(fixed)}}}/(.+)')"
+    scheme_and_host, levels = "^[^/]*(?://[^/]*)?+", f"(?:/[^/]+){{{len(fixed)}}}"
+    below = f"regexp_extract(_metadata.file_path, '{scheme_and_host}{levels}/(.+)')"
     encoded = f"coalesce(nullif({below}, ''), _metadata.file_name)"
     name = compiled_apart(f"url_decode(replace({encoded}, '+', '%2B'))")
     lines = text.selectExpr(f"{name} AS file_name", "value AS line")

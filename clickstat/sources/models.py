@@ -69,7 +69,7 @@ def terms_table(spark: SparkSession, model: Model) -> DataFrame:
 
 
 def random_weights(spark: SparkSession, seed: int) -> StartWeights:
-    """Standard-normal weights for any number of slots. Each depends only on the seed and its slot."""
+    """Standard-normal weights for any number of slots, each decided by the seed and its slot."""
     weight = hash_normal(F.col("slot"), seed)
     return lambda slots: spark.range(slots).toDF("slot").withColumn("weight", weight)
 

@@ -69,7 +69,7 @@ class ClickAttribution(RevisingJob):
             self._buckets = self.versions.get(version.number - 1).notes["buckets"]
         version.notes["buckets"] = self._buckets
         with persisted(batch):
-            new_clicks = batch.where("report_id IS NOT NULL").select(*self._click_columns).distinct()
+            new_clicks = batch.where("report_id IS NOT NULL").select(self._click_columns).distinct()
             click_parts = version.write_parts("clicks", new_clicks, self._part("reported_at"), True)
             pending = batch.where("report_id IS NULL").select(*self._impression_columns)
             parts = self._parts_of(pending)

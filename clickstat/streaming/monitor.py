@@ -26,6 +26,7 @@ GROUP_BITS = 7
 
 _KEY = "impression_id"
 _FIELDS = {"shown": "string", "reported_at": "bigint", "report_id": "bigint", "label": "int"}
+_STATE = ", ".join(f"{name} array<{kind}>" for name, kind in {_KEY: "bigint", **_FIELDS}.items())
 # What is known of an impression before any event; every real report sorts after it.
 _NOTHING = "", -(2**63), -(2**63), -1
 
@@ -70,7 +71,8 @@ class ModelMonitor(RevisingJob):
         carried = self._margins.on_stream(dated, _KEY, "shown_day")
         self._carried_schema = carried.drop(_KEY).schema
 
-        shown = carried.select(_KEY, F.to_json(F.struct(*self._carried_schema.names)).alias("shown"))
+        packed = F.to_json(F.struct(*self._carried_schema.names))
+        shown = carried.select(_KEY, packed.alias("shown"))
         reported = reports.where(is_usable_report()).select(
             _KEY, microseconds_of("reported_at").alias("reported_at"), "report_id", "label"
         )
@@ -83,7 +85,7 @@ class ModelMonitor(RevisingJob):
             .applyInPandasWithState(
                 _apply_events,
                 "shown string, label int, sign int",
-                ", ".join(f"{name} array<{kind}>" for name, kind in {_KEY: "bigint", **_FIELDS}.items()),
+                _STATE,
                 self.output_mode,
                 GroupStateTimeout.NoTimeout,
             )

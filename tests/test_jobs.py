@@ -167,14 +167,16 @@ def test_a_stored_compact_model_gives_the_loss_of_its_fit(spark, log, output, lo
     fit_compact_model(log, FEW, Objective(ridge=0.01), output, log_counters=log_counters)
     metrics = spark.read.parquet(f"{output}/metrics").first()
     assert metrics.train_loss < metrics.objective < math.log(2)
-    test, terms = log.where("split = 'test' AND label IN (0, 1)"), read_terms(spark, f"{output}/terms")
+    test = log.where("split = 'test' AND label IN (0, 1)")
+    terms = read_terms(spark, f"{output}/terms")
     scores = score_feed(test, terms, "converged", f"{output}/scores").join(test, FEW.key)
     (loss,) = scores.selectExpr("-avg(ln(abs(1 - label - probability)))").first()
     assert loss == pytest.approx(metrics.test_loss)
 
 
 @pytest.mark.parametrize(
-    ("fit", "name"), [(fit_vocabulary_model, "vocabulary"), (fit_coded_counter_model, "coded_counters")]
+    ("fit", "name"),
+    [(fit_vocabulary_model, "vocabulary"), (fit_coded_counter_model, "coded_counters")],
 )
 def test_a_stored_sparse_model_gives_the_probabilities_of_its_fit(spark, log, output, fit, name):
     # A real token 'rare', tokens that training never saw, and missing counters.
@@ -198,8 +200,10 @@ def test_a_refresh_keeps_and_applies_a_stored_transform(spark, log, tmp_path, ou
 def test_only_a_clear_winner_is_promoted(table, output):
     roles = replace(CLICK_LOG, numeric=(), categorical=())
     biases = {"live": 0.0, "b": 2.0, "a": 2.0, "fair": 1.0, "bad": -1.0}
-    terms = table([(m, "bias", None, 1.0, 0.0, 1.0, w) for m, w in biases.items()], SCHEMAS["model_terms"])
-    feed = table([(1, 7), (2, 7), (3, None), (3, None), (4, None)], "impression_id long, request_id long")
+    models = [(name, "bias", None, 1.0, 0.0, 1.0, bias) for name, bias in biases.items()]
+    terms = table(models, SCHEMAS["model_terms"])
+    requests = [(1, 7), (2, 7), (3, None), (3, None), (4, None)]
+    feed = table(requests, "impression_id bigint, request_id bigint")
     reports = table([(n, n, datetime(2025, 3, 1), 1) for n in (1, 2, 3)], SCHEMAS["label_reports"])
 
     def winner(known):
@@ -217,7 +221,8 @@ def test_only_a_clear_winner_is_promoted(table, output):
 
 def test_without_labelled_rows_nothing_is_calibrated(stored, output):
     model, feed = Scorer(stored("model_terms"), FEW, "live"), stored("impression_feed")
-    scores = recalibrate(stored("impressions").where("label = 2"), feed, model, output).read("scores")
+    unlabelled = stored("impressions").where("label = 2")
+    scores = recalibrate(unlabelled, feed, model, output).read("scores")
     assert scores.where("calibrated IS NULL").count() == feed.distinct().count()
 
 

@@ -47,10 +47,12 @@ def test_scoring_queries_match_their_sql(spark, awkward_dir, large_dir, query):
 def test_a_refresh_takes_the_same_steps(spark, awkward_dir, large_dir, tmp_path):
     def history(folder, output):
         rows = impressions(spark, folder).where("date(shown_at) < '2025-03-09'")
-        refresh_model(rows, read_table(spark, folder, "model_terms"), "live", output, DescentSettings(2))
+        terms = read_table(spark, folder, "model_terms")
+        refresh_model(rows, terms, "live", output, DescentSettings(steps=2))
         return refresh_history(spark, output)
 
-    assert_same_rows(history(large_dir, f"{tmp_path}/large"), history(awkward_dir, f"{tmp_path}/small"))
+    expected = history(awkward_dir, str(tmp_path / "small"))
+    assert_same_rows(history(large_dir, str(tmp_path / "large")), expected)
 
 
 def test_online_training_takes_the_same_steps(spark, awkward_dir, large_dir):

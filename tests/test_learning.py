@@ -1,6 +1,7 @@
 """Gradients, penalties and optimisers."""
 
 from dataclasses import replace
+from itertools import compress
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -213,7 +214,7 @@ def test_tokens_kept_in_a_table_reach_the_true_minimum(rows, encoding):
     for name in ROLES.categorical:
         levels = brute_force.indicators([row[name] for row in listed], train)
         columns |= {(name, token): column for token, column in levels.items()}
-    problem = brute_force.Problem(list(columns), np.column_stack(list(columns.values())), [row["y"] for row in listed], train)
+    problem = brute_force.Problem.of(columns, [{"label": row["y"]} for row in listed], train)
     best = problem.ridge_minimum(0.01)
 
     inputs = rows, ROLES.only_numeric(), encoding.terms()[:2], ROLES.categorical
@@ -222,9 +223,12 @@ def test_tokens_kept_in_a_table_reach_the_true_minimum(rows, encoding):
     assert fit.objective == pytest.approx(problem.loss(best) + 0.01 * best[1:] @ best[1:], abs=1e-7)
     weights = [(*slot, weight) for slot, weight in zip(problem.slots[2:], best[2:])]
     assert_same_rows(fit.token_weights, weights, tolerance=2e-3)
-    margins = [(row["id"], row["y"], z) for row, z in zip(listed, problem.x @ best) if row["split"] == "test"]
-    assert_same_rows(fit.test_margins, margins, tolerance=3e-3)
-    assert all(len(list(Path(urlparse(file).path).parents[1].iterdir())) == 1 for file in fit.test_margins.inputFiles())
+    margins = [(row["id"], row["y"], margin) for row, margin in zip(listed, problem.x @ best)]
+    assert_same_rows(fit.test_margins, list(compress(margins, ~train)), tolerance=3e-3)
+
+    # However many turns it took, one table of examples and one of tail sums are left.
+    scratches = {Path(urlparse(file).path).parents[1] for file in fit.test_margins.inputFiles()}
+    assert [len(list(folder.iterdir())) for folder in scratches] == [1, 1]
 
 
 @pytest.mark.parametrize(
@@ -242,8 +246,9 @@ def test_weights_in_a_table_take_the_steps_of_a_vector(
     vector = train_model(rows, ROLES, settings, start, keep_count=500)
     stored = train_and_export(rows, ROLES, settings, "m", output, start, keep_count=10**12)
     assert np.array_equal(vector.history[0].weights, load_start_weights(start, len(vector.terms)))
-    expected = zip(vector.terms, vector.history[-1].weights)
-    assert_same_rows(stored.read("terms"), [("m", *t, w, slot) for slot, (t, w) in enumerate(expected)])
+    trained = enumerate(zip(vector.terms, vector.history[-1].weights))
+    expected = [("m", *term, weight, slot) for slot, (term, weight) in trained]
+    assert_same_rows(stored.read("terms"), expected)
     losses = [(step.number, step.train.loss, step.test.loss) for step in vector.history[1:]]
     assert_same_rows(stored.read("history"), losses)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -135,3 +136,18 @@ def test_frequent_categories_stay_within_their_error(spark, data_dir):
     for cell, estimate in found.items():
         assert counts[cell] >= 0.008 * len(rows)
         assert abs(estimate - counts[cell]) <= 0.002 * len(rows)
+
+
+def test_redundancy_matches_comparing_every_two_rows(spark, awkward_dir):
+    rows = pd.DataFrame(load(awkward_dir, "impressions"))
+    codes = {name: rows[name].factorize()[0] for name in CLICK_LOG.categorical}
+    expected = []
+    for b, a in combinations(codes, 2):
+        pair = np.array([codes[a], codes[b]])[:, (codes[a] >= 0) & (codes[b] >= 0)]
+        first, second = np.triu_indices(pair.shape[1], 1)
+        equal = pair[:, first] == pair[:, second]
+        (in_a, in_b), both = equal.mean(axis=1), equal.all(axis=0).mean()
+        room = (in_a + in_b) / 2 - in_a * in_b
+        shares = both / in_a, both / in_b, (both - in_a * in_b) / room if room else None
+        expected.append((a, b, pair.shape[1], np.unique(pair, axis=1).shape[1], *shares))
+    assert_same_rows(profiling.category_redundancy(spark, awkward_dir), expected)

@@ -35,7 +35,8 @@ def test_each_kind_of_term_adds_what_it_should(table, any_model_size):
 def test_rows_with_null_or_repeated_keys_keep_their_own_margins(table, any_model_size):
     rows = table([(1, "a"), (1, "b"), (None, "c"), (1, "a")], "id int, site string")
     terms = [("m", "site", token, 0.0, 0.0, 1.0, w) for token, w in zip("abc", (3.0, 5.0, 7.0))]
-    scored = score(rows, table(terms, SCHEMAS["model_terms"]), ColumnRoles("y", (), ("site",), "id"))
+    roles = ColumnRoles("y", categorical=("site",), key="id")
+    scored = score(rows, table(terms, SCHEMAS["model_terms"]), roles)
     assert scored.columns == ["id", "site", "margin", "model_name"]
     expected = [(1, "a", 3.0), (1, "b", 5.0), (None, "c", 7.0), (1, "a", 3.0)]
     assert_same_rows(scored.drop("model_name"), expected)
@@ -49,10 +50,12 @@ def test_stored_transforms_are_applied_model_by_model(table, any_model_size):
         ("exact", "visits", "-3", 1.0, 0.0, 1.0, 1.0, "exact"),
         ("exact", "site", "rare", 0.0, 0.0, 1.0, 100.0, "exact"),
     ]
-    schema, roles = f"{SCHEMAS['model_terms']}, transform string", ColumnRoles("y", ("visits",), ("site",))
+    schema = f"{SCHEMAS['model_terms']}, transform string"
+    roles = ColumnRoles("y", ("visits",), ("site",))
     rows = table([(-3, "rare"), (2, "other"), (None, None)], "visits int, site string")
-    found = score(rows, table(terms, schema), roles).groupBy("visits").pivot("model_name").max("margin")
-    expected = [(-3, 101.0, -math.log(4), 97.0), (2, 0.0, math.log(3), 102.0), (None, 1.0, 9.0, 9.0)]
+    scored = score(rows, table(terms, schema), roles)
+    found = scored.groupBy("visits").pivot("model_name", ["exact", "log", "plain"]).max("margin")
+    expected = [(-3, 101, -math.log(4), 97), (2, 0, math.log(3), 102), (None, 1, 9, 9)]
     assert_same_rows(found, expected)
     with pytest.raises(ValueError, match="Unknown transform"):
         score(rows, table([(*terms[1][:-1], "log")], schema), roles)
@@ -110,7 +113,8 @@ def test_recalibration_pools_adjacent_violators(spark, data_dir, duck):
     labelled = "FROM scores JOIN impressions USING (impression_id) WHERE label IN (0, 1)"
     grades = f"SELECT round(margin, 9), count(*), sum(label) {labelled} GROUP BY 1 ORDER BY 1"
     steps = []
-    for grade, rows, clicks in duck.sql(f"WITH {scores('impressions', 'live')} {grades}").fetchall():
+    counts = duck.sql(f"WITH {scores('impressions', 'live')} {grades}")
+    for grade, rows, clicks in counts.fetchall():
         while steps and steps[-1][2] * rows >= clicks * steps[-1][1]:
             grade, rows, clicks = steps[-1][0], rows + steps[-1][1], clicks + steps.pop()[2]
         steps.append((grade, rows, clicks))
@@ -121,7 +125,7 @@ def test_recalibration_pools_adjacent_violators(spark, data_dir, duck):
 
     columns = "impression_id, probability, round(margin, 9)"
     feed = duck.sql(f"WITH {DISTINCT_FEED}, {scores('feed', 'live')} SELECT {columns} FROM scores")
-    expected = [(key, probability, calibrated(margin)) for key, probability, margin in feed.fetchall()]
+    expected = [(key, chance, calibrated(margin)) for key, chance, margin in feed.fetchall()]
     assert_same_rows(scoring.recalibration_job(spark, data_dir), expected)
 
 

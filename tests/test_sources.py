@@ -57,11 +57,12 @@ def test_archived_logs_keep_names_that_no_file_system_would_take(spark, table):
 
 
 def test_a_sample_is_the_same_however_the_files_are_split(spark, setting, tmp_path):
-    (tmp_path / "log").write_text("".join(f"line {n}\ntwice {n // 2}\nhot\n" for n in range(10_000)))
+    (tmp_path / "log").write_text("".join(f"line {n}\ntwice {n // 2}\nhot\n" for n in range(10**4)))
     samples = []
     for split_bytes in ("128m", "20k"):
         setting("spark.sql.files.maxPartitionBytes", split_bytes)
-        drawn = sample_values(read_lines(spark, str(tmp_path)), "line", 0.05, Scratch(spark, "test"))
+        lines = read_lines(spark, str(tmp_path))
+        drawn = sample_values(lines, "line", 0.05, Scratch(spark, "test"))
         samples.append(sorted(line for (line,) in records(drawn)))
     assert samples[0] == samples[1]
     kinds = Counter(line.split()[0] for line in samples[0])

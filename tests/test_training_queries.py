@@ -99,12 +99,14 @@ def test_restarts_follow_from_their_seeded_starts(spark, data_dir, problem):
     for seed, start in zip((2615, 2616, 2617), draws.reshape(3, -1)):
         weights = problem.descend(500, 0.1, start, ridge=0.001)[-1]
         loss = problem.loss(weights, train=False)
-        expected += [(seed, n, *name, start[n], weights[n], loss) for n, name in enumerate(problem.slots)]
+        slots = enumerate(problem.slots)
+        expected += [(seed, n, *name, start[n], weights[n], loss) for n, name in slots]
     assert_same_rows(found, expected)
 
 
 def test_a_large_model_scores_the_feed_as_a_dense_one_does(spark, data_dir, rows, problem):
-    feed = {row["impression_id"]: row | {"label": None} for row in load(data_dir, "impression_feed")}
+    delivered = load(data_dir, "impression_feed")
+    feed = {row["impression_id"]: row | {"label": None} for row in delivered}
     train = np.concatenate([problem.train, np.zeros(len(feed), bool)])
     wide = Problem.encode([*rows, *feed.values()], train, keep_count=10_000)
     chances = sigmoid(wide.x[len(rows) :] @ wide.descend(20, 0.1, ridge=0.001)[-1])

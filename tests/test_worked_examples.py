@@ -1,6 +1,7 @@
 """Reports on a table of ten rows, with the expected values worked out by hand."""
 
 import math
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -181,4 +182,6 @@ def test_the_reports_of_a_profile(spark, tmp_path, output):
     }
     for name, rows in expected.items():
         assert_same_rows(reports[name], rows)
-    assert_same_rows(reports["labels"].groupBy("split").sum("row_count"), [("train", 8), ("test", 2)])
+    labels = Counter([("train", row[0]) for row in TRAIN] + [("test", row[0]) for row in TEST])
+    found = reports["labels"].select("split", "label", "row_count")
+    assert_same_rows(found, [(*group, count) for group, count in labels.items()])
