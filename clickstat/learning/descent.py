@@ -2,11 +2,12 @@
 
 A pass gives the gradient and the losses of both splits, for any number of runs at once.
 
-Where each core has so few rows that a pass is mostly the cost of starting a job, a run also looks
-ahead: it predicts its next steps from the loss's curvature, and one pass takes the exact gradient
-at all of the predictions. A step counts as taken only when it lands within :data:`TOLERANCE` of
-where its gradient was taken, so the weights are those of plain descent. This trades passes for
-arithmetic, and is turned off as soon as the arithmetic would cost more than it saves.
+A run can also look ahead: it predicts its next steps from the loss's curvature, and one pass takes
+the exact gradient at all of the predictions. A step counts as taken only when it lands within
+:data:`TOLERANCE` of where its gradient was taken, so the weights are those of plain descent.
+
+That trades passes for arithmetic, and is used only where it saves time: when a pass is mostly the
+cost of starting a job, or when a run is long enough to spread the curvature over many steps.
 """
 
 from __future__ import annotations
@@ -34,8 +35,10 @@ REDUCTIONS = ("mean", "sum")
 TOLERANCE = 1e-10
 LOOKAHEAD_STEPS = 128
 STEPS_PER_HESSIAN = 32
-# With more rows per core, counted once per run, or more coordinates, looking ahead loses time.
-MAX_LOOKAHEAD_ROWS = 50_000
+# Looking ahead pays up to this many rows per core and run, or from this many steps of a single run.
+MAX_LOOKAHEAD_ROWS = 125_000
+MIN_LOOKAHEAD_STEPS = 400
+# With more coordinates, the curvature costs more than the passes saved.
 MAX_LOOKAHEAD_WIDTH = 256
 # Predictions that move this far from the last evaluated weights are not worth evaluating.
 MAX_PREDICTED_MOVE = 10.0
@@ -161,6 +164,18 @@ def _gradient_change(found: Sequence[Assessment], place: int, drift: np.ndarray)
     return (1 - share) * (found[before].hessian @ drift) + share * (found[after].hessian @ drift)
 
 
+def _lookahead_pays(design: Design, runs: Sequence[Run]) -> bool:
+    if design.rows.shape.width > MAX_LOOKAHEAD_WIDTH:
+        return False
+    # The kink of a lasso penalty upsets predictions too often for a long run to gain.
+    is_long = len(runs) == 1 and all(
+        run.settings.penalty != "lasso"
+        and run.settings.steps - run.steps_done >= MIN_LOOKAHEAD_STEPS
+        for run in runs
+    )
+    return is_long or design.rows.rows_per_core * len(runs) <= MAX_LOOKAHEAD_ROWS
+
+
 def descend_together(
     design: Design, runs: Sequence[Run], lookahead: int | None = None
 ) -> Iterator[tuple[int, Step]]:
@@ -170,11 +185,7 @@ def descend_together(
     per step. Passes are run on demand, so a consumer that stops early saves the rest.
     """
     if lookahead is None:
-        is_light = (
-            design.rows.shape.width <= MAX_LOOKAHEAD_WIDTH
-            and design.rows.rows_per_core * len(runs) <= MAX_LOOKAHEAD_ROWS
-        )
-        lookahead = LOOKAHEAD_STEPS if is_light else 1
+        lookahead = LOOKAHEAD_STEPS if _lookahead_pays(design, runs) else 1
     paths = [_Path(run, lookahead) for run in runs]
     while any(wanted := [path.points() for path in paths]):
         found = iter(design.assess(list(chain(*wanted)), curvature_type=np.float32))

@@ -49,15 +49,11 @@ def attribute_clicks(
 
 
 def with_click_labels(impressions: DataFrame, clicked: DataFrame) -> DataFrame:
-    """Each impression once, with its figures from :func:`attribute_clicks` and a 0/1 ``label``."""
+    """Impressions with their figures from :func:`attribute_clicks` and a 0/1 ``label``."""
     figures = clicked.select("impression_id", "click_reports", "first_click_at")
-    return (
-        impressions.dropDuplicates(["impression_id"])
-        .join(figures, "impression_id", "left")
-        .select(
-            *impressions.columns,
-            F.col("click_reports").isNotNull().cast("int").alias("label"),
-            F.coalesce("click_reports", F.lit(0)).alias("click_reports"),
-            "first_click_at",
-        )
+    return impressions.join(figures, "impression_id", "left").select(
+        *impressions.columns,
+        F.col("click_reports").isNotNull().cast("int").alias("label"),
+        F.coalesce("click_reports", F.lit(0)).alias("click_reports"),
+        "first_click_at",
     )

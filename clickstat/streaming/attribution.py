@@ -71,15 +71,15 @@ class ClickAttribution(RevisingJob):
         with persisted(batch):
             new_clicks = batch.where("report_id IS NOT NULL").select(self._click_columns).distinct()
             click_parts = version.write_parts("clicks", new_clicks, self._part("reported_at"), True)
-            pending = batch.where("report_id IS NULL").select(*self._impression_columns)
-            parts = self._parts_of(pending)
+            arrived = batch.where("report_id IS NULL").select(*self._impression_columns)
+            pending, parts = arrived.distinct(), self._parts_of(arrived)
 
             if self.table in version.tables:
                 known = version.read(self.table, parts).select(_KEY)
                 nearby = version.read(self.table, _shifted(click_parts, range(-self._reach, 1)))
                 outdated = self._parts_of(with_keys_in(nearby, new_clicks, _KEY))
                 relabelled = version.read(self.table, outdated).select(*self._impression_columns)
-                pending = pending.dropDuplicates([_KEY]).join(known, _KEY, "anti").union(relabelled)
+                pending = pending.join(known, _KEY, "anti").union(relabelled)
                 version.drop_parts(self.table, outdated)
                 parts |= outdated
 
