@@ -51,7 +51,7 @@ class FtrlSettings:
     epochs: int = 6
     dropout: float = 0.25
     max_rows: int = 200_000
-    shard_bytes: int = 32 << 20
+    shard_bytes: int = 16 << 20
 
 
 def hashed_features(texts: Ragged) -> Ragged:
@@ -160,7 +160,7 @@ def fit_toxicity(
 
     terms = (
         sample.withColumn("shard", F.pmod(F.hash("draw", "text"), F.lit(shards)))
-        .repartition(4 * shards, "shard")
+        .repartitionById(shards, "shard")
         .groupBy("shard")
         .applyInArrow(learn, "slot bigint, weight double")
         .groupBy("slot")
