@@ -29,8 +29,8 @@ def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[moved], "root": nodes[root][moved]})
 
 
-def _contract(links: DataFrame, limit: int) -> DataFrame:
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(links: DataFrame, limit: int) -> DataFrame:
+    def reduce_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -40,7 +40,7 @@ def _contract(links: DataFrame, limit: int) -> DataFrame:
         if held:
             yield _stars(held)
 
-    return links.mapInArrow(contract, "node bigint, root bigint")
+    return links.mapInArrow(reduce_links, "node bigint, root bigint")
 
 
 def _hook(links: DataFrame, parents: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def connected_components(
     pending, spent = links, []
     while True:
         tasks = max(1, math.ceil(pending.count() / links_per_task))
-        stars = scratch.keep(_contract(pending.coalesce(tasks), links_per_task))
+        stars = scratch.keep(_local_stars(pending.coalesce(tasks), links_per_task))
         scratch.release(*spent)
         if tasks == 1:
             return stars

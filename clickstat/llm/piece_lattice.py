@@ -7,11 +7,16 @@ The edges are sorted by position and relaxed from left to right, in all words at
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 
 from clickstat.llm.arrays import Ragged, find_sorted, offsets_of, ranges, sliding
 from clickstat.llm.piece_model import BPE, UNKNOWN, MergeRule, PieceModel, UnigramRule
 
+# With no more stretches left than this, array operations cost more than a plain loop.
+FEW_STRETCHES = 4
+
 
 class PieceLattice:
     """Finds the best path of pieces through words that are given as code points."""
@@ -51,32 +56,44 @@ class PieceLattice:
         edges.sort()
         return Ragged(edges & 0xFFFFFFFF, offsets_of(np.bincount(edges >> 32, minlength=size)))
 
-    def best_paths(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The pieces of all words in order, and the position at which each one starts."""
-        edges, size = self.edges(words), len(words.values)
+    def _relax(self, edges: Ragged, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each position, the last piece of the best path to it from its stretch's start."""
         degrees, origins = edges.sizes, edges.owners()
-        targets = origins + self.lengths[edges.values]
-
-        # Every path passes the positions that no edge spans, so long words fall into stretches.
-        reach = np.maximum.accumulate(targets)[edges.offsets[1:] - 1]
-        ends = np.flatnonzero(reach == np.arange(1, size + 1)) + 1
-        starts = ends - np.diff(ends, prepend=0)
-
-        score, last = np.full(size + 1, -np.inf), np.full(size + 1, self.unknown)
-        at, limits, is_first = starts, ends, True
-        while len(at):
+        lattice = origins, edges.values, origins + self.lengths[edges.values]
+        score, last = np.full(len(edges) + 1, -np.inf), np.full(len(edges) + 1, self.unknown)
+        at, is_first = starts, True
+        while is_first or len(at) > FEW_STRETCHES:
             leaving = ranges(edges.offsets[at], degrees[at])
-            origin, piece, target = origins[leaving], edges.values[leaving], targets[leaving]
+            origin, piece, target = (part[leaving] for part in lattice)
             if is_first:
                 offers = self.rule.weights(np.full(len(piece), self.unknown), piece)
             else:
                 offers = score[origin] + self.rule.weights(last[origin], piece)
             better = offers > score[target]
             score[target[better]], last[target[better]] = offers[better], piece[better]
-            going = at + 1 < limits
-            at, limits, is_first = at[going] + 1, limits[going], False
+            going = at + 1 < ends
+            at, ends, is_first = at[going] + 1, ends[going], False
+
+        weight = cache(lambda *pair: self.rule.weights(*np.array(pair)[:, None]).item())
+        scores, lasts = memoryview(score), memoryview(last)
+        for rest in map(slice, edges.offsets[at], edges.offsets[ends]):
+            for origin, piece, target in zip(*(memoryview(part[rest]) for part in lattice)):
+                offer = scores[origin] + weight(lasts[origin], piece)
+                if offer > scores[target]:
+                    scores[target], lasts[target] = offer, piece
+        return last
+
+    def best_paths(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The pieces of all words in order, and the position at which each one starts."""
+        edges, positions = self.edges(words), np.arange(len(words.values))
+
+        # Every path passes the positions that no edge spans, so long words fall into stretches.
+        longest = np.maximum.reduceat(self.lengths[edges.values], edges.offsets[:-1])
+        ends = np.flatnonzero(np.maximum.accumulate(positions + longest) == positions + 1) + 1
+        starts = ends - np.diff(ends, prepend=0)
+        last = self._relax(edges, starts, ends)
 
-        on_path = np.zeros(size + 1, bool)
+        on_path = np.zeros(len(last), bool)
         while len(ends):
             on_path[ends] = True
             ends = ends - self.lengths[last[ends]]

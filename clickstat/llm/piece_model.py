@@ -143,6 +143,6 @@ class MergeRule:
         missed = np.flatnonzero(entries >> 1 != pairs)
         if len(missed):
             new, places = np.unique(pairs[missed], return_inverse=True)
-            judged = new << 1 | self._stay_apart(*np.divmod(new, 1 << 32))
-            self._cache[slots[missed]] = entries[missed] = judged[places]
+            decided = new << 1 | self._stay_apart(*np.divmod(new, 1 << 32))
+            self._cache[slots[missed]] = entries[missed] = decided[places]
         return np.where(entries & 1, 0.0, -np.inf)

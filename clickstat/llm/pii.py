@@ -207,7 +207,8 @@ def _confirmed_spans(text: Column, recognizer: Recognizer) -> Column:
 
     def spans_of(matches: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
-        return F.when(F.size(matches) > 0, _let(gaps, lambda bound: locate(matches, bound)))
+        any_valid = F.exists(matches, recognizer.validator)
+        return F.when(any_valid, _let(gaps, lambda bound: locate(matches, bound)))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     spans = F.when(text.contains(recognizer.marker), _let(matches, spans_of))

@@ -41,7 +41,7 @@ def _predictions(scored: DataFrame, held_out: Column) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being good. A third is held out of training, to judge the model."""
+    """Each document's chance of being good. A third is held out of training, for testing it."""
     docs, held_out = _texts(spark, data_dir), fold(F.col("doc_id"), 3).eqNullSafe(1)
     model = fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(score_quality(docs, model), held_out)
@@ -59,7 +59,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's chance of being toxic. A fifth is held out of training, for judging it."""
+    """Each document's chance of being toxic. A fifth is held out of training, for testing it."""
     docs, held_out = _texts(spark, data_dir), fold(F.col("doc_id"), 5).eqNullSafe(0)
     model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     return _predictions(score_toxicity(docs, model), held_out)

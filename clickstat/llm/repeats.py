@@ -24,7 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges, run_heads, runs
+from clickstat.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    batches_by_weight,
+    mix,
+    offsets_of,
+    ranges,
+    run_heads,
+    runs,
+)
 from clickstat.llm.blocks import BLOCK_BYTES, NOTE_BITS, Block, TextBlocks, verdicts
 from clickstat.llm.suffix_sort import equal_neighbours
 from clickstat.llm.words import spans_where
@@ -33,6 +42,7 @@ SHARDS_PER_BLOCK = 4
 CROWD_PIECES = 8192
 _ALONE, _SHARED, _CROWDED = range(3)
 _SLICE_WINDOWS = 1 << 15
+_CUT_BYTES = 8 << 20
 _MARK = ["block", "start", "windows"]
 
 
@@ -75,7 +85,7 @@ def cut_pieces(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return tuple(np.concatenate(part) for part in zip(*found))
 
 
-def _judge_anchors(entries: np.ndarray, crowd_pieces: int) -> np.ndarray:
+def _classify_anchors(entries: np.ndarray, crowd_pieces: int) -> np.ndarray:
     starts, sizes = runs(entries >> NOTE_BITS)
     different = np.add.reduceat(run_heads(entries), starts, dtype=np.int64)
     verdict = np.select([sizes == 1, different > crowd_pieces], [_ALONE, _CROWDED], _SHARED)
@@ -87,6 +97,21 @@ def _at_most_twice(entries: np.ndarray) -> np.ndarray:
     return np.repeat(distinct, np.minimum(counts, 2))
 
 
+def _distinct_pieces(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+) -> tuple[Ragged, np.ndarray]:
+    """The distinct texts of some pieces, and the place of each piece among them.
+
+    In a periodic text a piece starts at every period, so only a few are copied out at a time.
+    """
+    distinct, codes = Ragged.cut(data, starts[:0], sizes[:0]), np.empty(len(starts), np.int32)
+    for part in batches_by_weight(sizes, _CUT_BYTES):
+        known, more = len(distinct), Ragged.cut(data, starts[part], sizes[part])
+        distinct, places = Ragged.concatenate([distinct, more]).dictionary()
+        codes[part] = places[known:]
+    return distinct, codes
+
+
 def _distinct_windows(
     data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int
 ) -> tuple[Ragged, np.ndarray]:
@@ -108,7 +133,7 @@ def _shared_pieces(block: Block, replies: pa.Table, length: int) -> pa.Table:
     starts, windows, entries = cut_pieces(block.texts, length)
     verdict = verdicts(replies)[np.searchsorted(_at_most_twice(entries), entries)]
     shared = np.flatnonzero(verdict != _ALONE)
-    content, codes = Ragged.cut(data, starts[shared], windows[shared] + length - 1).dictionary()
+    content, codes = _distinct_pieces(data, starts[shared], windows[shared] + length - 1)
     _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
     sent, copied = shared[firsts], shared[counts[codes] > 1]
 
@@ -214,7 +239,7 @@ def remove_repeats(
     blocks = TextBlocks.deal(docs, id_col, text_col, block_bytes)
     anchors = blocks.census(
         lambda texts: _at_most_twice(cut_pieces(texts, length)[2]),
-        lambda entries: _judge_anchors(entries, crowd_pieces),
+        lambda entries: _classify_anchors(entries, crowd_pieces),
     )
     pieces = blocks.receive(
         anchors,

@@ -3,7 +3,7 @@
 The method is Gustedt's (2003). The rows of each partition are counted, and a communication matrix
 is drawn from the multivariate hypergeometric law: how many rows each partition sends to each shard.
 Partitions are permuted locally and cut by their row of the matrix, the rows are exchanged, and each
-shard is permuted again. Only the counts and the matrix are on the driver.
+shard is permuted again. Only the counts are collected, and only the matrix is broadcast.
 
 Partitions and permutations come from seeded hashes instead of the physical layout, so a retried
 task, or a run on another cluster, puts every row in the same slot.

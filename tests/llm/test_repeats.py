@@ -51,6 +51,11 @@ def test_removal_matches_counting_every_window(documents, setting, length, optio
     assert_same_rows(found, list(without_repeats(rows, length)))
 
 
+def test_a_very_long_periodic_text_goes_as_one_span(documents):
+    found = remove_repeats(documents([(1, f"<{'ab' * 250_000}>")]))
+    assert records(found) == [(1, 500_002, [{"start": 1, "end": 500_001}], b"<>")]
+
+
 def test_an_empty_table_has_no_repeats(documents):
     assert records(remove_repeats(documents([]))) == []
 
