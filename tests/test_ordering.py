@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from clickstat.operators import joins
 from clickstat.operators.ordering import numbered, running_totals, top_per_group
-from clickstat.operators.split import fold_of, sample_rows, with_split
+from clickstat.operators.split import fold_of, sample_values, with_split
+from clickstat.sources.workspace import Scratch
 from tests.helpers import assert_same_rows, records
 
 
@@ -68,10 +69,13 @@ def test_the_first_of_five_folds_is_the_test_split(spark):
     assert set(records(rows)) == {("test", 0), *(("train", fold) for fold in range(1, 5))}
 
 
-@pytest.mark.parametrize("keyed", [True, False])
-def test_a_sample_repeats_and_is_independent_of_the_split(spark, keyed):
-    rows = with_split(spark.range(20_000), "id")
-    sample = records(sample_rows(rows, 0.05, F.col("id") if keyed else None))
-    assert sample == records(sample_rows(rows, 0.05, F.col("id") if keyed else None))
+def test_a_sample_repeats_and_is_independent_of_the_split(spark):
+    def drawn(partitions):
+        lines = spark.range(0, 20_000, 1, partitions).selectExpr("string(id) AS line")
+        chosen = sample_values(lines, "line", 0.05, Scratch(spark, "test"))
+        return sorted(records(with_split(chosen, "line")))
+
+    sample = drawn(1)
+    assert sample == drawn(7)
     assert len(sample) == pytest.approx(1000, abs=150)
     assert sum(side == "test" for _, side in sample) == pytest.approx(200, abs=70)
