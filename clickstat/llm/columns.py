@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstat.llm.arrays import Ragged
+from clickstat.operators.joins import MAX_BROADCAST_KEYS
 
 
 class _WithCode:
@@ -48,6 +49,18 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def without_ids(docs: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """The rows whose id, null or not, is not in ``ids``, one column of longs from a written table.
+
+    The ids are counted and, if they are few, broadcast. Only otherwise are the texts shuffled.
+    """
+    unwanted = unused_name(docs, "unwanted")
+    ids = ids.toDF(unwanted)
+    if ids.count() <= MAX_BROADCAST_KEYS:
+        ids = F.broadcast(ids)
+    return docs.join(ids, column(id_col).eqNullSafe(F.col(unwanted)), "anti")
+
+
 def among_lowest(draw: Column, wanted: int, count: int) -> Column:
     """A filter on a 64-bit hash that keeps about twice the ``wanted`` lowest of ``count`` draws.
 

@@ -36,7 +36,7 @@ from clickstat.llm.arrays import (
     ranges,
     runs,
 )
-from clickstat.llm.columns import broadcast, column, unused_name, valid_text
+from clickstat.llm.columns import broadcast, column, valid_text, without_ids
 from clickstat.llm.words import plain_words, shingles
 from clickstat.runtime import on_all_cores
 from clickstat.sources.workspace import Scratch
@@ -193,6 +193,5 @@ def drop_contaminated(
 
     Rows that share an id, or have none, stay or go together.
     """
-    flagged = unused_name(docs, "flagged")
-    ids = find_contamination(docs, benchmark, id_col, **options).select("doc_id").toDF(flagged)
-    return docs.join(ids, column(id_col).eqNullSafe(F.col(flagged)), "anti")
+    matches = find_contamination(docs, benchmark, id_col, **options)
+    return without_ids(docs, id_col, matches.select("doc_id"))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from clickstat.llm.arrays import Ragged, mix, runs
 from clickstat.llm.blocks import BLOCK_BYTES, NOTE_BITS, Block, TextBlocks, verdicts
-from clickstat.llm.columns import column, unused_name
+from clickstat.llm.columns import without_ids
 from clickstat.llm.components import connected_components
 from clickstat.llm.words import shingles, spaced_words
 from clickstat.sources.workspace import Scratch
@@ -303,5 +303,4 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The rows of ``docs`` that have the least id of their group, or no id, with all columns."""
     later = near_duplicate_groups(docs, id_col, **options).where("doc_id != component_id")
-    dropped = unused_name(docs, "dropped")
-    return docs.join(later.select("doc_id").toDF(dropped), column(id_col) == F.col(dropped), "anti")
+    return without_ids(docs, id_col, later.select("doc_id"))

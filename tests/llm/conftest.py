@@ -9,7 +9,7 @@ from clickstat.llm.vocabulary_files import tokenizer_file
 from tests.llm.corpora import DOCUMENT
 
 # Names that the operators use for their own working columns.
-CLASHING = ("block", "id", "label", "size", "count", "origin", "Place", "flagged", "dropped", "a.b")
+CLASHING = ("block", "id", "label", "size", "count", "origin", "Place", "unwanted", "a.b")
 
 
 @pytest.fixture(scope="session")

@@ -30,7 +30,7 @@ def corpus_dir(tmp_path_factory):
     lengths = [text and len(text) or 0 for text in TEXTS.values()]
     tables = {
         "documents": {"doc_id": list(TEXTS), "text": list(TEXTS.values()), "n_chars": lengths}
-        | {name: ["extra"] * len(TEXTS) for name in ("score", "original", "dropped", "spans")},
+        | {name: ["extra"] * len(TEXTS) for name in ("score", "original", "unwanted", "spans")},
         "labels": {"doc_id": range(250), "toxic": [int(n in TOXIC) for n in range(250)]},
         "benchmark": {"item_id": [1, 2], "text": [ITEM, prose(30, "absent")]},
     }
