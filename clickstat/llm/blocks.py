@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from clickstat.llm.arrays import Ragged, offsets_of, runs
 from clickstat.llm.columns import column
+from clickstat.llm.hot_keys import salt_hot_keys
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 6
@@ -56,16 +57,17 @@ class TextBlocks:
     def deal(cls, docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> TextBlocks:
         """Deal documents by a hash of id and text, which spreads copies and sources evenly.
 
-        Only rows that are equal in both stay together, and a document is never cut.
+        Rows that are equal in both are salted if they would fill a block. No document is cut.
         """
         content = F.coalesce(column(text_col).cast("binary"), F.lit(b""))
         texts = docs.select(column(id_col).cast("long").alias("doc_id"), content.alias("text"))
-        size = texts.agg(F.sum(F.length("text") + 16)).first()[0] or 0
+        identity = F.xxhash64("doc_id", "text")
+        salted, size = salt_hot_keys(texts, identity, F.length("text") + 16, block_bytes, "salt")
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / block_bytes), 3 * cores)
         tasks = max(math.ceil(count / BLOCKS_PER_TASK), cores)
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(texts.withColumn("block", block).repartition(tasks, "block"), count, tasks)
+        block = F.pmod(F.xxhash64(identity, "salt"), F.lit(count)).alias("block")
+        return cls(salted.select("doc_id", "text", block).repartition(tasks, "block"), count, tasks)
 
     def grouped(self, rows: DataFrame, key: str) -> GroupedData:
         """Group ``rows`` by ``key`` in as many tasks as the blocks have."""

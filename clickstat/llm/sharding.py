@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstat.llm.columns import column, unused_name
+from clickstat.llm.hot_keys import salt_hot_keys
 
 # Bounds the broadcast matrix. Beyond it partitions grow, and their sorts spill.
 MAX_MATRIX_CELLS = 1 << 21
@@ -83,22 +84,25 @@ def shuffle_into_shards(
     """Add ``shard`` and ``slot``, a gapless position from 0 within the shard.
 
     Shard sizes are at most one row apart. ``keys`` should tell rows apart. Rows with equal keys,
-    null or not, still get slots of their own, but start in one partition and may swap slots
-    between runs. Texts play no part. An empty table stays empty, other columns pass through, and
-    existing ``shard`` and ``slot`` columns are replaced.
+    null or not, still get slots of their own, but may swap them between runs. A key with more than
+    ``rows_per_task`` rows is salted, and the order then repeats only on the same input layout.
+    Texts play no part. An empty table stays empty, other columns pass through, and existing
+    ``shard`` and ``slot`` columns are replaced.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    names = ("origin", "place", "cuts", "luck", "part", "passed")
-    origin, place, cuts, luck, part, passed = (unused_name(rows, name) for name in names)
-    identity = [column(key) for key in keys]
-    wanted = max(1024, math.ceil(rows.count() / rows_per_task))
+    names = ("salt", "origin", "place", "cuts", "luck", "part", "passed")
+    salt, origin, place, cuts, luck, part, passed = (unused_name(rows, name) for name in names)
+    key = F.xxhash64(*map(column, keys))
+    salted, count = salt_hot_keys(rows, key, F.lit(1), rows_per_task, salt)
+    identity = [column(name) for name in (*keys, salt)]
+    wanted = max(1024, math.ceil(count / rows_per_task))
     partitions = max(1, min(wanted, MAX_MATRIX_CELLS // shards))
 
     def hashed(purpose: str, *values: Column | str) -> Column:
         return F.xxhash64(F.lit(f"{purpose} {seed}"), *values)
 
-    dealt = rows.withColumn(origin, F.pmod(hashed("origin", *identity), F.lit(partitions)))
+    dealt = salted.withColumn(origin, F.pmod(hashed("origin", *identity), F.lit(partitions)))
     matrix = _cut_points(dealt.select(F.col(origin).alias("origin")), shards, seed)
     local_order = Window.partitionBy(origin).orderBy(hashed("place", *identity), *identity)
     routed = (
