@@ -4,6 +4,10 @@ Deduplication first has to know, for each of a text's many keys, how common it i
 would move a row for every key and document, twice. Here a block sends each of its keys once, packed
 into a few bytes and without any document id, and gets one byte back. However many documents share a
 key, it arrives only once per block.
+
+Keys travel in parcels, one from each block to each bucket of keys. Among very many blocks a parcel
+would hold a single key, so the keys then go through relays, which pool the parcels of many blocks.
+That costs a second hop, keeps a hundred keys in a parcel at 100 TB, and changes no verdict.
 """
 
 from __future__ import annotations
@@ -23,11 +27,17 @@ from clickstat.llm.hot_keys import salt_hot_keys
 
 BLOCK_BYTES = 4 << 20
 BLOCKS_PER_TASK = 6
+# A shuffle tracks every pair of tasks. Beyond this many, a task takes more blocks, one at a time.
+MAX_TASKS = 32_768
+# Beyond this many blocks, a parcel's address would outweigh its keys.
+MAX_DIRECT_BLOCKS = 65_536
 # A census entry is a 48-bit key followed by a note of this many bits.
 NOTE_BITS = np.uint64(16)
 
 # Entries travel as three columns, of which the outer ones compress well.
 _ENTRY = np.dtype([("note", "<u2"), ("low", "<u4"), ("high", "<u2")])
+_PARCEL = "block bigint, bucket bigint, note binary, low binary, high binary"
+_REPLY = "block bigint, bucket bigint, verdicts binary"
 
 
 @dataclass(frozen=True)
@@ -45,6 +55,35 @@ class Block:
         return cls(rows["block"][0].as_py(), rows["doc_id"], Ragged.from_arrow(rows["text"]))
 
 
+def _pack(entries: np.ndarray, sender: int, buckets: int, span: int = 1) -> pa.Table:
+    """Cut sorted entries into a parcel for each ``span`` consecutive buckets."""
+    bucket = (entries >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    destination = bucket.astype(np.int64) // span
+    starts, sizes = runs(destination)
+    fields, offsets = entries.view(_ENTRY), offsets_of(sizes)
+    packed = {name: Ragged(fields[name], offsets).to_binary() for name in _ENTRY.names}
+    address = {"block": np.full(len(starts), sender), "bucket": destination[starts]}
+    return pa.table(address | packed)
+
+
+def _unpack(parcels: pa.Table) -> Ragged:
+    offsets = Ragged.from_arrow(parcels["note"], np.uint16).offsets
+    fields = np.empty(offsets[-1], _ENTRY)
+    for name in _ENTRY.names:
+        fields[name] = Ragged.from_arrow(parcels[name], _ENTRY[name].type).values
+    return Ragged(fields.view(np.uint64), offsets)
+
+
+def _reply(parcels: pa.Table, answer: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    """For each parcel, the bytes that ``answer`` gives to its share of all sorted entries."""
+    entries = _unpack(parcels)
+    order = np.argsort(entries.values)
+    answers = np.empty(len(order), np.uint8)
+    answers[order] = answer(entries.values[order])
+    packed = Ragged(answers, entries.offsets).to_binary()
+    return parcels.select(["block", "bucket"]).append_column("verdicts", packed)
+
+
 @dataclass(frozen=True)
 class TextBlocks:
     """A corpus as (doc_id, text, block). All passes of one query read the same shuffle."""
@@ -65,7 +104,7 @@ class TextBlocks:
         salted, size = salt_hot_keys(texts, identity, F.length("text") + 16, block_bytes, "salt")
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil(size / block_bytes), 3 * cores)
-        tasks = max(math.ceil(count / BLOCKS_PER_TASK), cores)
+        tasks = max(min(math.ceil(count / BLOCKS_PER_TASK), MAX_TASKS), cores)
         block = F.pmod(F.xxhash64(identity, "salt"), F.lit(count)).alias("block")
         return cls(salted.select("doc_id", "text", block).repartition(tasks, "block"), count, tasks)
 
@@ -82,34 +121,32 @@ class TextBlocks:
         blocks for a range of keys, about as many as one block has, and gives one byte for each.
         ``verdicts`` reads a block's part of the result.
         """
-        buckets = np.uint64(self.count)
+        buckets = self.count
+        span = 1 if buckets <= MAX_DIRECT_BLOCKS else math.isqrt(buckets)
 
         def send(rows: pa.Table) -> pa.Table:
-            entries = ask(Block.from_rows(rows).texts)
-            bucket = ((entries >> np.uint64(32)) * buckets >> np.uint64(32)).astype(np.int64)
-            starts, sizes = runs(bucket)
-            fields, offsets = entries.view(_ENTRY), offsets_of(sizes)
-            packed = {name: Ragged(fields[name], offsets).to_binary() for name in _ENTRY.names}
-            block = np.full(len(starts), rows["block"][0].as_py())
-            return pa.table({"block": block, "bucket": bucket[starts], **packed})
-
-        def reply(parcels: pa.Table) -> pa.Table:
-            offsets = Ragged.from_arrow(parcels["note"], np.uint16).offsets
-            fields = np.empty(offsets[-1], _ENTRY)
-            for name in _ENTRY.names:
-                fields[name] = Ragged.from_arrow(parcels[name], _ENTRY[name].type).values
-            entries = fields.view(np.uint64)
-            order = np.argsort(entries)
-            answers = np.empty(len(entries), np.uint8)
-            answers[order] = answer(entries[order])
-            packed = Ragged(answers, offsets).to_binary()
-            return parcels.select(["block", "bucket"]).append_column("verdicts", packed)
-
-        address = "block bigint, bucket bigint"
-        parcels = self.rows.groupBy("block").applyInArrow(
-            send, f"{address}, note binary, low binary, high binary"
-        )
-        return self.grouped(parcels, "bucket").applyInArrow(reply, f"{address}, verdicts binary")
+            block = Block.from_rows(rows)
+            return _pack(ask(block.texts), block.number, buckets, span)
+
+        def answered(parcels: DataFrame) -> DataFrame:
+            by_bucket = self.grouped(parcels, "bucket")
+            return by_bucket.applyInArrow(lambda received: _reply(received, answer), _REPLY)
+
+        def forward(pooled: pa.Table) -> pa.Table:
+            return _pack(np.sort(_unpack(pooled).values), pooled["relay"][0].as_py(), buckets)
+
+        def hand_back(pooled: pa.Table, replies: pa.Table) -> pa.Table:
+            return _reply(pooled, lambda _: verdicts(replies))
+
+        parcels = self.rows.groupBy("block").applyInArrow(send, _PARCEL)
+        if span == 1:
+            return answered(parcels)
+
+        # A relay pools one range of keys from ``span`` blocks, and asks as if it were a block.
+        relayed = parcels.withColumn("relay", F.expr(f"block DIV {span} * {buckets} + bucket"))
+        replies = answered(self.grouped(relayed, "relay").applyInArrow(forward, _PARCEL))
+        waiting = self.grouped(relayed.toDF(*relayed.columns), "relay")
+        return waiting.cogroup(self.grouped(replies, "block")).applyInArrow(hand_back, _REPLY)
 
     def receive(
         self, mail: DataFrame, function: Callable[[Block, pa.Table], pa.Table], schema: str
