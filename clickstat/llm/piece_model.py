@@ -56,13 +56,13 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Read a unigram or BPE model. One with user-defined or unused pieces is refused."""
+        """Read a unigram or BPE model. One with pieces that are marked as unused is refused."""
         fields = list(_fields(content))
         entries = [dict(_fields(value)) for number, value in fields if number == 1]
         algorithm = dict(_fields(b"".join(value for number, value in fields if number == 2))).get(3)
         kinds = np.array([entry.get(3, NORMAL) for entry in entries])
-        if algorithm not in (None, UNIGRAM, BPE) or np.isin(kinds, (USER_DEFINED, UNUSED)).any():
-            raise ValueError("Expected unigram or BPE, without user-defined or unused pieces")
+        if algorithm not in (None, UNIGRAM, BPE) or UNUSED in kinds:
+            raise ValueError("Expected unigram or BPE, without unused pieces")
         scores = np.array([struct.unpack("<f", entry.get(2, bytes(4)))[0] for entry in entries])
         pieces = [entry[1].decode() for entry in entries]
         return cls(content, algorithm or UNIGRAM, pieces, scores, kinds)

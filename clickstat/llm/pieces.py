@@ -2,7 +2,7 @@
 
 The model's own normaliser prepares the text. Each distinct word of a batch is then cut once, by
 ``piece_lattice``. BPE models give exactly the ids of the SentencePiece library; unigram models give
-a path of the best score. No begin or end tokens are added.
+a path of the best score. User-defined pieces always stay whole. No begin or end tokens are added.
 
 A null text has null ids and the reverse, and an empty text has no ids. Each row is treated on its
 own, so repeated rows stay repeated and an empty table stays empty. Other columns pass through; one
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import starmap
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from clickstat.llm.arrays import Ragged, offsets_of, ranges, run_heads
 from clickstat.llm.columns import broadcast, column, unused_name
 from clickstat.llm.piece_lattice import PieceLattice
-from clickstat.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, PieceModel
+from clickstat.llm.piece_model import BYTE, CONTROL, SPACE, UNKNOWN, USER_DEFINED, PieceModel
 from clickstat.llm.vocabulary_files import read_tokenizer
 from clickstat.runtime import on_all_cores
 
@@ -56,6 +56,9 @@ class PieceCodec:
         self.normaliser = SentencePieceProcessor(model_proto=model.content)
         self.has_words = not any(SPACE in piece.lstrip(SPACE) for piece in model.pieces)
         self.byte_ids = np.array(sorted(model.ids_of(BYTE), key=model.pieces.__getitem__))
+        self.fixed_ids = {model.pieces[n].encode(): n for n in model.ids_of(USER_DEFINED)}
+        longest_first = sorted(self.fixed_ids, key=len, reverse=True)
+        self.fixed = re.compile(b"|".join(map(re.escape, longest_first)))
 
         def surface(n: int, piece: str) -> bytes:
             if model.kinds[n] == BYTE:
@@ -83,6 +86,19 @@ class PieceCodec:
         expanded[ranges(places[:-1][is_unknown], spelled.sizes)] = self.byte_ids[spelled.values]
         return Ragged(expanded, places[ids.offsets])
 
+    def _encode_around_fixed(self, words: Ragged) -> Ragged:
+        """Cut out the user-defined pieces, leftmost and longest first, and encode what is left."""
+        content, bounds = words.values.tobytes(), pairwise(words.offsets.tolist())
+        found = [match for word in bounds for match in self.fixed.finditer(content, *word)]
+        spans = np.array([match.span() for match in found], np.int64).reshape(-1, 2)
+        ids = np.array([self.fixed_ids[match[0]] for match in found], np.int32)
+        cuts = np.union1d(words.offsets, spans)
+        parts = self._encode_words(Ragged(words.values, cuts))
+        rows = np.arange(len(parts))
+        rows[cuts.searchsorted(spans[:, 0])] = len(parts) + np.arange(len(ids))
+        chosen = Ragged.concatenate([parts, Ragged(ids, np.arange(len(ids) + 1))]).take(rows)
+        return Ragged(chosen.values, chosen.offsets[cuts.searchsorted(words.offsets)])
+
     def _normalise(self, texts: Ragged) -> Ragged:
         strings = texts.to_binary().view(pa.string()).to_pylist()
         return Ragged.from_arrow(pa.array(map(self.normaliser.normalize, strings), pa.string()))
@@ -92,7 +108,8 @@ class PieceCodec:
         normalised = Ragged.concatenate([self._normalise(part) for part in texts.blocks()])
         words = _split_before_spaces(normalised) if self.has_words else normalised
         distinct, codes = words.dictionary()
-        encoded = [self._encode_words(part) for part in distinct.blocks(INDEX_BYTES)]
+        encode_words = self._encode_around_fixed if self.fixed_ids else self._encode_words
+        encoded = [encode_words(part) for part in distinct.blocks(INDEX_BYTES)]
         by_word = Ragged.concatenate(encoded).take(codes)
         first_words = words.offsets.searchsorted(normalised.offsets)
         ids = Ragged(by_word.values, by_word.offsets[first_words])
