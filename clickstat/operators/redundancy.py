@@ -3,24 +3,48 @@
 The figures are about pairs of rows, but follow from counts: n rows with one value make n(n - 1)
 ordered pairs. Only pairs of columns are ever formed, of integer codes. A token that occurs once can
 be in no equal pair, so the long tail of every category stays out of that step.
+
+Each task counts the combinations in a block of its rows. The counts are shuffled as compressed
+lists, one per two columns and lane, and added up there. A combination's lane follows from its
+codes, and a block sends it once, so common tokens overload no lane.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.functions.wide import name_at
+from clickstat.functions.wide import constant, name_at
 from clickstat.operators.frequency import value_counts
+from clickstat.operators.ordering import numbered
 from clickstat.operators.sparse import with_entries
 from clickstat.roles import ColumnRoles
 from clickstat.sources.tables import small_table
 from clickstat.sources.workspace import Scratch
+from clickstat.tasks import rebatched, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 AGREEMENT_DECIMALS = 9
+# A task holds the codes of this many rows at a time.
+BLOCK_ROWS = 1 << 18
+# Two columns get one lane for every so many rows.
+ROWS_PER_LANE = 1 << 21
+
+
+class _Recurring(NamedTuple):
+    """A column's tokens that occur more than once: how many, and how many cells they fill."""
+
+    tokens: int = 0
+    cells: int = 0
 
 
 def _row_pairs(count: str) -> Column:
@@ -34,20 +58,100 @@ def _margins(counts: DataFrame, beside: Sequence[str]) -> DataFrame:
     return spread.groupBy("a", F.col("pos").alias("b")).agg(F.sum("col"), F.sum(_row_pairs("col")))
 
 
-def _joint(rows: DataFrame, roles: ColumnRoles, counts: DataFrame) -> DataFrame:
+def _deflated(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Ascending keys and their counts. Gaps and counts are small, so most bytes are runs of 0."""
+    numbers = np.concatenate([np.diff(keys, prepend=0), counts], dtype="<i8")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _inflated(data: bytes, size: int) -> np.ndarray:
+    """The inverse of :func:`_deflated` for ``size`` keys."""
+    planes = np.frombuffer(pa.decompress(data, 16 * size, "zstd"), np.uint8).reshape(8, -1)
+    gaps, counts = np.ascontiguousarray(planes.T).view("<i8").reshape(2, size)
+    return np.stack([gaps.cumsum(), counts])
+
+
+def _code_columns(batch: pa.RecordBatch, columns: Sequence[_Recurring]) -> pa.RecordBatch:
+    """A column of codes per category. They count from 1; null and lone tokens get 0."""
+    entries = batch["entries"]
+    code, ordinal = np.divmod(entries.flatten().to_numpy(), len(columns))
+    owners = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
+    codes = np.zeros((len(columns), len(entries)), np.int64)
+    codes[ordinal, owners] = code + 1
+    kinds = [np.min_scalar_type(column.tokens) for column in columns]
+    return pa.record_batch({str(n): codes[n].astype(kind) for n, kind in enumerate(kinds)})
+
+
+def _by_lane(keys: np.ndarray, lane_count: int) -> dict[int, np.ndarray]:
+    """The places of the keys of each lane. Neighbours share a lane, which keeps the gaps small."""
+    scattered = (keys.view(np.uint64) >> 6) * np.uint64(0x9E3779B97F4A7C15) >> 32
+    lanes = (scattered % lane_count).astype(np.min_scalar_type(lane_count))
+    order = np.argsort(lanes, kind="stable")
+    parts = np.split(order, np.flatnonzero(np.diff(lanes[order])) + 1)
+    return {int(lanes[part[0]]): part for part in parts if len(part)}
+
+
+def _count_blocks(
+    batches: Iterator[pa.RecordBatch], columns: Sequence[_Recurring]
+) -> Iterator[pa.RecordBatch]:
+    """Per block of rows, two columns and lane: the counts of the combinations of their codes."""
+    for block in rebatched((_code_columns(batch, columns) for batch in batches), BLOCK_ROWS):
+        codes = [column.to_numpy() for column in block.columns]
+        for b, a in combinations(range(len(columns)), 2):
+            both = np.flatnonzero((codes[a] > 0) & (codes[b] > 0))
+            if not len(both):
+                continue
+            few, many = sorted((a, b), key=lambda ordinal: columns[ordinal].tokens)
+            sizes = columns[few].tokens + 1, columns[many].tokens + 1
+            keys = np.ravel_multi_index((codes[few][both], codes[many][both]), sizes)
+            keys, counts = np.unique(keys, return_counts=True)
+            rows = min(columns[a].cells, columns[b].cells)
+            lanes = _by_lane(keys, math.ceil(rows / ROWS_PER_LANE))
+            yield pa.record_batch(
+                {
+                    "a": [a] * len(lanes),
+                    "b": [b] * len(lanes),
+                    "lane": list(lanes),
+                    "size": [len(part) for part in lanes.values()],
+                    "counts": [_deflated(keys[part], counts[part]) for part in lanes.values()],
+                }
+            )
+
+
+def _merge_lane(lane: pa.Table) -> pa.Table:
+    """Add up a lane's lists: per ``count``, how many ``combinations`` occur that often."""
+    lists = map(_inflated, lane["counts"].to_pylist(), lane["size"].to_pylist())
+    keys, counts = np.hstack(list(lists))
+    order = np.argsort(keys, kind="stable")
+    totals = np.add.reduceat(counts[order], np.flatnonzero(np.diff(keys[order], prepend=-1)))
+    tiers, sizes = np.unique(totals, return_counts=True)
+    pair = {name: pa.repeat(lane[name][0], len(tiers)) for name in ("a", "b")}
+    return pa.table(pair | {"count": tiers, "combinations": sizes})
+
+
+def _joint(rows: DataFrame, roles: ColumnRoles, counts: DataFrame, scratch: Scratch) -> DataFrame:
     """Per two columns, the rows that repeat an earlier combination, and the pairs equal in both."""
-    columns, recurring = roles.categorical, counts.where("row_count > 1")
-    coded = with_entries(rows.select(roles.key, *columns), columns, roles.key, recurring)
-    combined = (
-        coded.select("entries", F.posexplode("entries").alias("place", "one"))
-        .select("one", F.explode(F.slice("entries", 1, "place")).alias("other"))
-        .groupBy("one", "other")
-        .count()
-        .where("count > 1")
+    columns = roles.categorical
+    recurring = counts.where("row_count > 1").select("ordinal", "value", "row_count")
+    recurring, _ = numbered(recurring, ["ordinal", F.desc("row_count"), "value"], scratch.keep)
+    totals = recurring.groupBy("ordinal").agg(F.count("*"), F.sum("row_count")).collect()
+    found = {ordinal: _Recurring(*figures) for ordinal, *figures in totals}
+    sizes = [found.get(ordinal, _Recurring()) for ordinal in range(len(columns))]
+
+    firsts = np.cumsum([0, *(size.tokens for size in sizes)]).tolist()
+    code = F.col("position") - constant(firsts, "array<bigint>")[F.col("ordinal")]
+    table = recurring.withColumn("entry", code * len(columns) + F.col("ordinal"))
+    lists = "a bigint, b bigint, lane bigint, size bigint, counts binary"
+    tiers = (
+        with_entries(rows.select(roles.key, *columns), columns, roles.key, table)
+        .select("entries")
+        .mapInArrow(partial(_count_blocks, columns=sizes), lists)
+        .groupBy("a", "b", "lane")
+        .applyInArrow(_merge_lane, "a bigint, b bigint, count bigint, combinations bigint")
     )
-    ordinals = [F.col(code) % len(columns) for code in ("one", "other")]
-    return combined.groupBy(F.greatest(*ordinals).alias("a"), F.least(*ordinals).alias("b")).agg(
-        F.sum(F.col("count") - 1).alias("repeats"), F.sum(_row_pairs("count")).alias("both")
+    return tiers.groupBy("a", "b").agg(
+        F.sum((F.col("count") - 1) * F.col("combinations")).alias("repeats"),
+        F.sum(_row_pairs("count") * F.col("combinations")).alias("both"),
     )
 
 
@@ -59,16 +163,15 @@ def category_agreement(rows: DataFrame, roles: ColumnRoles) -> DataFrame:
     """
     spark, columns = rows.sparkSession, roles.categorical
     beside = {f"beside_{n}": F.col(name).isNotNull() for n, name in enumerate(columns)}
-    code = F.monotonically_increasing_id() * len(columns) + F.col("ordinal")
-    counts = value_counts(rows, columns, **beside).where("value IS NOT NULL")
-    counts = Scratch(spark, "redundancy").keep(counts.withColumn("entry", code))
+    scratch = Scratch(spark, "redundancy")
+    counts = scratch.keep(value_counts(rows, columns, **beside).where("value IS NOT NULL"))
 
     margins = _margins(counts, list(beside))
     pairs = (
         small_table(spark, combinations(range(len(columns)), 2), "b int, a int")
         .join(margins.toDF("a", "b", "pair_rows", "in_a"), ["a", "b"], "left")
         .join(margins.toDF("b", "a", "same_rows", "in_b"), ["a", "b"], "left")
-        .join(_joint(rows, roles, counts), ["a", "b"], "left")
+        .join(_joint(rows, roles, counts, scratch), ["a", "b"], "left")
         .fillna(0)
     )
     in_a, in_b, both = (

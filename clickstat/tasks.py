@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
 
@@ -13,3 +15,20 @@ def ship_with_tasks(module_name: str) -> None:
     Executors then need NumPy and PyArrow, but no installed copy of this package.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in batches of ``size``; only the last may be shorter."""
+    waiting, count = [], 0
+    for batch in batches:
+        while count + batch.num_rows >= size:
+            full = pa.concat_batches([*waiting, batch.slice(0, size - count)])
+            batch, waiting, count = batch.slice(size - count), [], 0
+            yield full
+        waiting.append(batch)
+        count += batch.num_rows
+    if count:
+        yield pa.concat_batches(waiting)
+
+
+ship_with_tasks(__name__)
