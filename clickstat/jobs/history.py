@@ -44,7 +44,7 @@ def build_click_history(rows: DataFrame, roles: ColumnRoles, output: str) -> Dat
     counted = is_labelled(F.col(label)) & F.col(_DAY).isNotNull()
     daily = value_counts(rows, columns, [_DAY], seen=counted, clicks=counted & (F.col(label) == 1))
     earlier = [_before(name, "ordinal", "value").alias(name) for name in ("seen", "clicks")]
-    daily = scratch.keep(daily.withColumn("entry", F.struct("ordinal", *earlier)))
+    daily = scratch.keep(daily.withColumn("entry", F.struct(*earlier)))
 
     totals = F.sum("seen").alias("row_count"), F.sum("clicks").alias("click_rows")
     days = daily.where("ordinal = 0").groupBy(_DAY).agg(*totals)

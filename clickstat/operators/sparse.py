@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.operators.ordering import numbered
-from clickstat.runtime import on_all_cores
+from clickstat.runtime import has_small_input, on_all_cores
+from clickstat.tasks import rebatched, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 BROADCAST_BYTES = 32 << 20
 ENTRY_OVERHEAD_BYTES = 48
+# Cells are put back together into rows in blocks of about this many.
+BLOCK_CELLS = 1 << 18
 
 _TOKEN = ["ordinal", "value"]
 
@@ -64,6 +76,70 @@ def match_tokens(
     return matches.unionByName(tokens.join(common, _TOKEN, "left_anti").join(scarce, _TOKEN))
 
 
+def _blocks(
+    batches: Iterator[pa.RecordBatch], width: int
+) -> Iterator[tuple[pa.Array, pa.RecordBatch]]:
+    """Blocks of whole rows, each with its cells: ``width`` per row, of which the first holds it."""
+    for block in rebatched(batches, width * max(BLOCK_CELLS // width, 1)):
+        rows = block["_row"].take(np.arange(0, block.num_rows, width))
+        if rows.null_count or block["_row"].null_count != len(rows) * (width - 1):
+            raise ValueError("A token has more than one entry")
+        yield rows, block
+
+
+def _assembled(rows: pa.Array, entries: pa.Array) -> pa.RecordBatch:
+    """The rows with the lists of their entries, given an entry or null for each of their cells."""
+    sizes = np.asarray(entries.is_valid()).reshape(len(rows), -1).sum(axis=1)
+    offsets = np.append(0, sizes.cumsum()).astype(np.int32)
+    lists = pa.ListArray.from_arrays(offsets, entries.drop_null())
+    return pa.record_batch({"_row": rows, "entries": lists})
+
+
+def _regroup(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    return (_assembled(rows, block["entry"]) for rows, block in _blocks(batches, width))
+
+
+def _split_off_misses(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Per block, a record for each token without an entry, and one with all else ``packed``."""
+    for number, (rows, block) in enumerate(_blocks(batches, width)):
+        places = np.flatnonzero(block["miss"].is_valid())
+        known = pa.FixedSizeListArray.from_arrays(block["entry"], width)
+        content = pa.record_batch({"rows": rows, "known": known})
+        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+        with pa.ipc.new_stream(sink, content.schema, options=options) as writer:
+            writer.write_batch(content)
+        packed = sink.getvalue().to_pybytes()
+        # Named by its content, a block can never receive the entries of other rows.
+        origin = f"{TaskContext.get().partitionId()}:{number}:".encode()
+        name = int.from_bytes(hashlib.sha256(origin + packed).digest()[:8], signed=True)
+        # The packed record gets a token that matches nothing but is as evenly spread as any other.
+        ordinals = np.append(places % width, -1 - name % (1 << 30))
+        misses = block["miss"].drop_null()
+        yield pa.record_batch(
+            {
+                "block": np.full(len(ordinals), name, np.int64),
+                "place": np.append(places, len(places)).astype(np.int32),
+                "ordinal": ordinals.astype(np.int32),
+                "value": pa.concat_arrays([misses, pa.nulls(1, misses.type)]),
+                "packed": pa.array([None] * len(places) + [packed]),
+            }
+        )
+
+
+def _fill_in_misses(records: pa.Table) -> pa.Table:
+    """A block's rows with all entries. The ``place`` of its packed record counts the misses."""
+    packed = records.filter(records["packed"].is_valid()).to_pylist()
+    misses = records.filter(records["packed"].is_null())
+    if [record["place"] for record in packed] != [misses.num_rows]:
+        raise RuntimeError("The rows changed between two attempts of a task; store them first")
+    content = pa.ipc.open_stream(packed[0]["packed"]).read_next_batch()
+    known = content["known"].flatten()
+    sources = np.arange(len(known))
+    sources[misses["place"].to_numpy()] = len(known) + np.arange(misses.num_rows)
+    entries = pa.concat_arrays([known, *misses["entry"].cast(known.type).chunks]).take(sources)
+    return pa.Table.from_batches([_assembled(content["rows"], entries)])
+
+
 def with_entries(
     rows: DataFrame,
     columns: Sequence[str],
@@ -71,54 +147,43 @@ def with_entries(
     table: DataFrame,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Replace ``columns`` by ``entries``: in ascending order, the ``entry`` of each known token.
+    """Replace ``columns`` by ``entries``: in column order, the ``entry`` of each known token.
 
     ``table`` is a frequency table with that column, and ``key`` is unique. The rows are read once.
-    Their cells meet the broadcast of the commonest tokens and are regrouped within the same task.
-    Only the cells that found no entry there are then shuffled to the scarce tokens, if there are
-    any.
+    Their cells stream past the broadcast of the commonest tokens, and are regrouped as they come,
+    without a sort. Only the cells that found no entry there are then shuffled to the scarce tokens,
+    if there are any. The rest of the rows follows in compressed blocks, to be completed.
     """
     floor = _broadcast_floor(table, broadcast_bytes)
     is_common = F.col("row_count") >= floor
     others = [name for name in rows.columns if name not in (key, *columns)]
-    packed = on_all_cores(rows, key).withColumn("_row", F.struct(key, *others))
+    if has_small_input(rows):
+        # A shuffle delivers rows in any order, but a retried task has to cut the same blocks.
+        rows = on_all_cores(rows, key).sortWithinPartitions(key)
 
-    def from_first_cell(name: str, place: str) -> Column:
-        return F.when(F.coalesce(place, F.lit(0)) == 0, F.col(name)).alias(name)
-
-    def carried(name: str) -> Column:
-        return F.first(name, ignorenulls=True).alias(name)
-
-    is_miss = F.col("entry").isNull() & F.col("value").isNotNull()
     found = (
-        cells(packed, columns, [key, "_row"])
-        .select(key, from_first_cell("_row", "ordinal"), *_TOKEN)
+        cells(rows.withColumn("_row", F.struct(key, *others)), columns, ["_row"])
         .join(F.broadcast(table.where(is_common).select(*_TOKEN, "entry")), _TOKEN, "left")
-        .groupBy(key)
-        .agg(
-            carried("_row"),
-            F.collect_list("entry").alias("entries"),
-            F.collect_list(F.when(is_miss, F.struct(*_TOKEN))).alias("_misses"),
-        )
+        .select(F.when(F.col("ordinal") == 0, F.col("_row")).alias("_row"), *_TOKEN, "entry")
+    )
+    kinds = {field.name: field.dataType for field in found.schema}
+    result = StructType().add("_row", kinds["_row"]).add("entries", ArrayType(kinds["entry"]))
+    if floor == 1:
+        regroup = partial(_regroup, width=len(columns))
+        return found.select("_row", "entry").mapInArrow(regroup, result).select("_row.*", "entries")
+
+    records = StructType.fromDDL("block bigint, place int, ordinal int")
+    records = records.add("value", kinds["value"]).add("packed", "binary")
+    arrow_result = to_arrow_schema(result)
+    return (
+        found.select("_row", "entry", F.expr("if(entry IS NULL, value, NULL) AS miss"))
+        .mapInArrow(partial(_split_off_misses, width=len(columns)), records)
+        .join(table.where(~is_common).select(*_TOKEN, "entry").hint("merge"), _TOKEN, "left")
+        .select("block", "place", "entry", "packed")
+        .groupBy("block")
+        .applyInArrow(lambda block: _fill_in_misses(block).cast(arrow_result), result)
+        .select("_row.*", "entries")
     )
-    if floor > 1:
-        # A row without a miss gets a key that matches nothing but is as evenly spread as any other.
-        no_ordinal = -1 - F.pmod(F.hash(key), F.lit(1 << 30))
-        found = (
-            found.select("*", F.posexplode_outer("_misses").alias("_place", "_miss"))
-            .select(
-                key,
-                from_first_cell("_row", "_place"),
-                from_first_cell("entries", "_place"),
-                F.coalesce("_miss.ordinal", no_ordinal).alias("ordinal"),
-                "_miss.value",
-            )
-            .join(table.where(~is_common).select(*_TOKEN, "entry").hint("merge"), _TOKEN, "left")
-            .groupBy(key)
-            .agg(carried("_row"), carried("entries"), F.collect_list("entry").alias("_scarce"))
-            .withColumn("entries", F.concat("entries", "_scarce"))
-        )
-    return found.select("_row.*", F.sort_array("entries").alias("entries"))
 
 
 def with_positions(
@@ -131,7 +196,7 @@ def with_positions(
     """Replace ``columns`` by ``positions``, those of the row's tokens that the vocabulary has."""
     table = vocabulary.withColumnRenamed("position", "entry")
     found = with_entries(rows, columns, key, table, broadcast_bytes)
-    return found.withColumnRenamed("entries", "positions")
+    return found.withColumn("positions", F.sort_array("entries")).drop("entries")
 
 
 def indicator_entries(positions: str = "positions") -> Column:
