@@ -36,3 +36,12 @@ def test_rows_are_put_together_across_batches_and_blocks(
 @pytest.mark.parametrize("broadcast_bytes", [200, 1 << 20])
 def test_cells_are_regrouped_without_an_aggregate_that_sorts_them(look_up, capsys, broadcast_bytes):
     assert "Aggregate" not in physical_plan(look_up(broadcast_bytes), capsys)
+
+
+def test_examples_keep_their_arrays_on_the_way_past_scarce_tokens(table, capsys):
+    examples = [(n, [n / 3, -1.0], [], f"u{n % 7}") for n in range(20)]
+    rows = table(examples, "id int, values array<double>, levels array<int>, user string")
+    vocabulary, _ = sparse.numbered_vocabulary(rows, ["user"], commonest_first=True)
+    found = sparse.with_positions(rows, ["user"], "id", vocabulary, broadcast_bytes=0)
+    assert "collect_list" not in physical_plan(found, capsys)
+    assert sorted(found.collect()) == [(*row[:3], [row[0] % 7]) for row in examples]
