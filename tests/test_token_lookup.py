@@ -45,3 +45,11 @@ def test_examples_keep_their_arrays_on_the_way_past_scarce_tokens(table, capsys)
     found = sparse.with_positions(rows, ["user"], "id", vocabulary, broadcast_bytes=0)
     assert "collect_list" not in physical_plan(found, capsys)
     assert sorted(found.collect()) == [(*row[:3], [row[0] % 7]) for row in examples]
+
+
+def test_a_large_table_is_not_shuffled_for_a_vocabulary_that_fits_a_broadcast(spark, table, capsys):
+    known = table([("0", "0"), ("1", "0")], "site string, user string")
+    vocabulary, _ = sparse.numbered_vocabulary(known, COLUMNS)
+    rows = spark.range(10**10).selectExpr("id", "string(id % 2) AS site", "string(id) AS user")
+    found = sparse.with_positions(rows, COLUMNS, "id", vocabulary)
+    assert "hashpartitioning" not in physical_plan(found, capsys)
