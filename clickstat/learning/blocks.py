@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstat.runtime import on_all_cores
+from clickstat.runtime import on_all_cores, session_setting
 from clickstat.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -35,6 +35,9 @@ STORED_BLOCK_ROWS = 8192
 BUNDLE_COMBINATIONS = 1024
 # A pass has at most this many tasks per core, so its partial sums do not grow with the table.
 TASKS_PER_CORE = 4
+# Spark sizes Arrow batches for narrow rows, and would send a task its blocks by the hundred.
+BATCH_BYTES = 1 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Partial sums are added up in a tree, in which no task and not the caller gets many more than this.
 MERGE_FAN_IN = 32
 # Smaller factors change no sum, but their products underflow, which slows the processor down.
@@ -367,7 +370,7 @@ class PackedRows:
         return (count or 0) / self._context.defaultParallelism
 
     def sums(self, probe: Probe) -> Sums:
-        """Run one pass over all rows."""
+        """Run one pass over all rows. A task holds about :data:`BATCH_BYTES` of them at a time."""
         tasks = TASKS_PER_CORE * self._context.defaultParallelism
         work = partial(_sum_partition, shape=self.shape, probe=probe)
         partial_sums = self._blocks.coalesce(tasks).mapInArrow(work, _SUM_SCHEMA)
@@ -375,7 +378,9 @@ class PackedRows:
             tasks = math.ceil(tasks / MERGE_FAN_IN)
             dealt = partial_sums.repartitionById(tasks, F.spark_partition_id())
             partial_sums = dealt.mapInArrow(_merge_partition, _SUM_SCHEMA)
+        with session_setting(self._blocks.sparkSession, BATCH_BYTES_SETTING, str(BATCH_BYTES)):
+            parts = partial_sums.toArrow()["sums"]
         sums = Sums(probe)
-        for part in partial_sums.toArrow()["sums"]:
+        for part in parts:
             sums.flat += np.frombuffer(part.as_buffer())
         return sums
