@@ -9,10 +9,14 @@ from clickstat.operators.fitting import KEEP_COUNT, fit_encoding
 from clickstat.operators.sparse import indicator_entries, numbered_vocabulary, with_positions
 from clickstat.operators.split import is_training
 from clickstat.roles import ColumnRoles
-from clickstat.runtime import on_all_cores
+from clickstat.runtime import on_all_cores, session_setting
 from clickstat.sources.models import save_encoding
 from clickstat.sources.tables import write_table
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Above the number of splits, so that no task has to sort its vectors to write them by split.
+OPEN_FILES = 4
+
 
 def build_feature_table(
     rows: DataFrame, roles: ColumnRoles, output: str, keep_count: int = KEEP_COUNT
@@ -26,7 +30,8 @@ def build_feature_table(
     save_encoding(rows.sparkSession, encoding, output)
     encoded = encoding.encode(on_all_cores(rows, roles.key))
     vectors = encoded.select(roles.key, "split", roles.label, "features")
-    return write_table(vectors, f"{output}/vectors", partition_by=["split"])
+    with session_setting(rows.sparkSession, OPEN_FILES_SETTING, str(OPEN_FILES)):
+        return write_table(vectors, f"{output}/vectors", partition_by=["split"])
 
 
 def build_sparse_vectors(rows: DataFrame, roles: ColumnRoles, output: str) -> DataFrame:
