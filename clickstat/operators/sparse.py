@@ -18,7 +18,7 @@ from clickstat.functions.wide import constant, quoted
 from clickstat.operators.frequency import cells, value_counts
 from clickstat.operators.ordering import numbered
 from clickstat.runtime import has_small_input, on_all_cores
-from clickstat.tasks import rebatched, ship_with_tasks
+from clickstat.tasks import compressed, decompressed, rebatched, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -116,16 +116,29 @@ def _regroup(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
     return (_assembled(rows, block["entry"]) for rows, block in _blocks(batches, width))
 
 
+def _packed(rows: pa.Array, entries: pa.Array) -> bytes:
+    """Rows and the entries of their cells, stored by column, since that is where entries repeat."""
+    columns = map(entries.take, np.arange(len(entries)).reshape(len(rows), -1).T)
+    if pa.types.is_integer(entries.type):
+        columns = (column.dictionary_encode("encode") for column in columns)
+    known = {str(ordinal): column for ordinal, column in enumerate(columns)}
+    return compressed(pa.record_batch({"rows": rows} | known))
+
+
+def _unpacked(packed: bytes) -> tuple[pa.Array, pa.Array]:
+    """The inverse of :func:`_packed`."""
+    rows, *columns = decompressed(packed).columns
+    if pa.types.is_dictionary(columns[0].type):
+        columns = [column.dictionary_decode() for column in columns]
+    by_row = np.arange(len(columns) * len(rows)).reshape(len(columns), -1).T.ravel()
+    return rows, pa.concat_arrays(columns).take(by_row)
+
+
 def _split_off_misses(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """Per block, a record for each token without an entry, and one with all else ``packed``."""
     for number, (rows, block) in enumerate(_blocks(batches, width)):
         places = np.flatnonzero(block["miss"].is_valid())
-        known = pa.FixedSizeListArray.from_arrays(block["entry"], width)
-        content = pa.record_batch({"rows": rows, "known": known})
-        sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
-        with pa.ipc.new_stream(sink, content.schema, options=options) as writer:
-            writer.write_batch(content)
-        packed = sink.getvalue().to_pybytes()
+        packed = _packed(rows, block["entry"])
         # Named by its content, a block can never receive the entries of other rows.
         origin = f"{TaskContext.get().partitionId()}:{number}:".encode()
         name = int.from_bytes(hashlib.sha256(origin + packed).digest()[:8], signed=True)
@@ -149,12 +162,11 @@ def _fill_in_misses(records: pa.Table) -> pa.Table:
     misses = records.filter(records["packed"].is_null())
     if [record["place"] for record in packed] != [misses.num_rows]:
         raise RuntimeError("The rows changed between two attempts of a task; store them first")
-    content = pa.ipc.open_stream(packed[0]["packed"]).read_next_batch()
-    known = content["known"].flatten()
+    rows, known = _unpacked(packed[0]["packed"])
     sources = np.arange(len(known))
     sources[misses["place"].to_numpy()] = len(known) + np.arange(misses.num_rows)
     entries = pa.concat_arrays([known, *misses["entry"].cast(known.type).chunks]).take(sources)
-    return pa.Table.from_batches([_assembled(content["rows"], entries)])
+    return pa.Table.from_batches([_assembled(rows, entries)])
 
 
 def with_entries(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
@@ -31,4 +32,24 @@ def rebatched(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Recor
         yield pa.concat_batches(waiting)
 
 
+def compressed(batch: pa.RecordBatch) -> bytes:
+    """A batch as a single small value, for a shuffle or a file.
+
+    Every eighth byte is taken together, which gathers the mostly equal bytes of 64-bit numbers.
+    """
+    plain, packed = pa.BufferOutputStream(), pa.BufferOutputStream()
+    with pa.ipc.new_stream(plain, batch.schema) as writer:
+        writer.write_batch(batch)
+    with pa.CompressedOutputStream(packed, "zstd") as stream:
+        stream.write(np.frombuffer(plain.getvalue(), np.uint8).reshape(-1, 8).T.tobytes())
+    return packed.getvalue().to_pybytes()
+
+
+def decompressed(packed: bytes) -> pa.RecordBatch:
+    """The inverse of :func:`compressed`."""
+    with pa.CompressedInputStream(pa.BufferReader(packed), "zstd") as stream:
+        plain = np.frombuffer(stream.read(), np.uint8).reshape(8, -1).T.tobytes()
+    return pa.ipc.open_stream(plain).read_next_batch()
+
+
 ship_with_tasks(__name__)

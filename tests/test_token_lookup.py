@@ -1,5 +1,9 @@
 """Looking up the tokens of rows in a table, part of which is too large to broadcast."""
 
+from unittest.mock import Mock
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,3 +57,17 @@ def test_a_large_table_is_not_shuffled_for_a_vocabulary_that_fits_a_broadcast(sp
     rows = spark.range(10**10).selectExpr("id", "string(id % 2) AS site", "string(id) AS user")
     found = sparse.with_positions(rows, COLUMNS, "id", vocabulary)
     assert "hashpartitioning" not in physical_plan(found, capsys)
+
+
+def test_known_entries_cross_the_shuffles_in_about_a_byte_each(monkeypatch):
+    monkeypatch.setattr(sparse, "TaskContext", Mock())
+    random, count, width = np.random.default_rng(0), 10_000, 26
+    positions = random.integers(1 << 24, size=(width, 1000))
+    entries = positions[np.arange(width), np.minimum(random.zipf(1.8, (count, width)), 999)]
+    places = np.arange(entries.size)
+    keys, misses = pa.array(places // width, mask=places % width > 0), pa.nulls(entries.size, "str")
+    cells = pa.record_batch({"_row": keys, "entry": entries.ravel(), "miss": misses})
+    (sent,) = sparse._split_off_misses([cells], width)
+    assert sent.nbytes < 1.2 * entries.size
+    filled = sparse._fill_in_misses(pa.table(sent).append_column("entry", pa.nulls(1, "int64")))
+    assert filled.to_pydict() == {"_row": list(range(count)), "entries": entries.tolist()}
