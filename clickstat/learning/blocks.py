@@ -14,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -37,6 +37,8 @@ BUNDLE_COMBINATIONS = 1024
 TASKS_PER_CORE = 4
 # Spark sizes Arrow batches for narrow rows, and would send a task its blocks by the hundred.
 BATCH_BYTES = 1 << 20
+# Rows take about four times that room before they are packed.
+PACKING_BATCH_BYTES = 4 << 20
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Partial sums are added up in a tree, in which no task and not the caller gets many more than this.
 MERGE_FAN_IN = 32
@@ -354,6 +356,7 @@ class PackedRows:
         self._context = rows.sparkSession.sparkContext
         examples = on_all_cores(rows.select("part", "sign", "values", "levels"))
         self._blocks = examples.mapInArrow(partial(_pack, shape=shape), _BLOCK_SCHEMA)
+        self._row_count: int | None = None
         if cache:
             self._blocks.persist()
 
@@ -363,14 +366,25 @@ class PackedRows:
     def __exit__(self, *error: object) -> None:
         self._blocks.unpersist()
 
-    @cached_property
+    def _fill_cache(self) -> int:
+        """Pack the rows in a job of their own, once, and return their number."""
+        if self._row_count is None:
+            spark = self._blocks.sparkSession
+            with session_setting(spark, BATCH_BYTES_SETTING, str(PACKING_BATCH_BYTES)):
+                (count,) = self._blocks.agg(F.sum("size")).collect()[0]
+            self._row_count = count or 0
+        return self._row_count
+
+    @property
     def rows_per_core(self) -> float:
         """The rows that a core reads in a pass. Counting them fills the cache."""
-        (count,) = self._blocks.agg(F.sum("size")).collect()[0]
-        return (count or 0) / self._context.defaultParallelism
+        return self._fill_cache() / self._context.defaultParallelism
 
     def sums(self, probe: Probe) -> Sums:
         """Run one pass over all rows. A task holds about :data:`BATCH_BYTES` of them at a time."""
+        if self._blocks.is_cached:
+            # A pass that also packed the rows would start a second Python worker on every core.
+            self._fill_cache()
         tasks = TASKS_PER_CORE * self._context.defaultParallelism
         work = partial(_sum_partition, shape=self.shape, probe=probe)
         partial_sums = self._blocks.coalesce(tasks).mapInArrow(work, _SUM_SCHEMA)
